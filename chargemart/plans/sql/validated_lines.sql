@@ -1,0 +1,2 @@
+WITH raw AS (SELECT * FROM $split_lines)
+SELECT * FROM $validated_rows

@@ -1,0 +1,87 @@
+"""The three views of the warehouse that reports start from: by fact, by holder and by cell.
+
+The person dimension is nearly as large as the fact table, and a group holder can own a third of all
+facts, so that join is either salted or preceded by an aggregation. Facts that match no dimension
+row are left out of every view.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chargemart.functions.measures import cell_totals
+from chargemart.operators.joins import lookup_join
+from chargemart.schema import CATEGORIES, DIM_DATE, DIM_PERSON, FACT_CHARGE
+from chargemart.sources.spec import TableSpec
+from chargemart.sources.store import Tables, working_store
+
+SEGMENT = ("region", "sex", "smoker")
+SEGMENT_KEYS = tuple(CATEGORIES[name].key for name in SEGMENT)
+START_ATTRIBUTES = {"start_date": "date", "start_year": "year", "start_quarter": "quarter", "start_month": "month"}
+
+STAR_VIEW = TableSpec.unconstrained(
+    "reports",
+    "star_view",
+    fact_id="bigint",
+    policy_id="bigint",
+    person_id="bigint",
+    age="tinyint",
+    children="tinyint",
+    sex="string",
+    smoker="string",
+    region="string",
+    start_date="date",
+    start_year="smallint",
+    start_quarter="tinyint",
+    start_month="tinyint",
+    annual_charge="decimal(12,2)",
+    currency_code="string",
+)
+
+
+def facts_with_holders(tables: Tables, dated: bool = False, facts: DataFrame | None = None) -> DataFrame:
+    """Facts, the stored ones unless given, with their holder and, if ``dated``, their start day."""
+    facts = tables[FACT_CHARGE] if facts is None else facts
+    rows = lookup_join(facts, tables[DIM_PERSON], "person_key", spread_by="fact_id")
+    if not dated:
+        return rows
+    days = tables[DIM_DATE].select(
+        F.col("date_key").alias("policy_start_date_key"),
+        *[F.col(stored).alias(name) for name, stored in START_ATTRIBUTES.items()],
+    )
+    return lookup_join(rows, days, "policy_start_date_key", spread_by="fact_id", skew_of=facts)
+
+
+def with_labels(rows: DataFrame, tables: Tables, how: str = "inner", spread_by: str | None = None) -> DataFrame:
+    """Add the region, sex and smoker that the rows' three category keys stand for."""
+    for dimension in CATEGORIES.values():
+        rows = lookup_join(rows, tables[dimension], dimension.key, how, spread_by=spread_by)
+    return rows
+
+
+def star_view(tables: Tables, dated: bool = False) -> DataFrame:
+    """One wide row per fact."""
+    return with_labels(facts_with_holders(tables, dated), tables, spread_by="fact_id")
+
+
+def holder_totals(tables: Tables) -> DataFrame:
+    """One row per person with facts: their attributes, ``facts`` and ``total_charge``."""
+    totals = tables[FACT_CHARGE].groupBy("person_key").agg(*cell_totals())
+    return with_labels(totals.join(tables[DIM_PERSON], "person_key"), tables, spread_by="person_key")
+
+
+def charge_cells(tables: Tables, *attributes: str, facts: DataFrame | None = None) -> DataFrame:
+    """``facts`` and ``total_charge`` per segment and further holder or start date attributes.
+
+    Facts are added up under the integer keys, and only the few resulting cells are labelled.
+    """
+    dated = any(name in START_ATTRIBUTES for name in attributes)
+    cells = facts_with_holders(tables, dated, facts).groupBy(*SEGMENT_KEYS, *attributes).agg(*cell_totals())
+    return with_labels(cells, tables)
+
+
+def export_star_view(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Flatten the facts and all five dimensions into one wide table for reporting tools."""
+    with working_store(spark, data_dir, output).load() as load:
+        return load.replace(STAR_VIEW, star_view(load, dated=True))
