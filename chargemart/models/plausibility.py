@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargemart.functions.measures import band_from
 from chargemart.operators.joins import lookup_join
 from chargemart.operators.validation import valid_rows
 from chargemart.plans.validation import validated_staging
@@ -16,13 +16,17 @@ from chargemart.sources.store import read_tables
 
 AGE_BAND = BMI_BAND = 5
 CHARGE_BANDS_PER_DOUBLING = 2
+OBESE_FROM = 30
+
+# How fast the tail of a Laplace distribution falls, in powers of ten per standard deviation.
+TAIL_DECADES_PER_DEVIATION = math.sqrt(2) / math.log(10)
 
 # Each field is judged by its band among the records that share the listed peer columns.
 JUDGED = {
     "age": ("age_band", ()),
     "bmi": ("bmi_band", ("age_band",)),
     "children": ("children", ("age_band",)),
-    "charges": ("charge_band", ("age_band", "smoker", "bmi_band")),
+    "charges": ("charge_band", ("age_band", "smoker", "obese")),
 }
 CELL = ("age_band", "bmi_band", "children", "smoker", "charge_band")
 
@@ -31,8 +35,9 @@ def score_implausible_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all valid staged records by how unlikely their age, bmi, children and charge are together.
 
     A field scores 0 if it is typical of the record's peers, and 3 if only one peer in a thousand is
-    as extreme. ``score`` adds up the four, ``oddest_field`` names the largest, and ``score_rank`` is
-    one more than the number of records with a higher score.
+    as extreme. ``score`` is the root of the four fields' squares, so that one gross oddity outweighs
+    several mild ones. ``oddest_field`` names the largest, and ``score_rank`` is one more than the
+    number of records with a higher score.
 
     Scores depend only on a record's bands, whose combinations the validation rules limit to 1.1
     million. All windows run over those cells; the records themselves are never sorted.
@@ -40,20 +45,22 @@ def score_implausible_records(spark: SparkSession, data_dir: str) -> DataFrame:
     charge_band = F.floor(F.log2(F.col("charges").cast("double") + 1.005) * CHARGE_BANDS_PER_DOUBLING)
     records = valid_rows(validated_staging(read_tables(spark, data_dir))).withColumns(
         {
-            "age_band": band_from(F.col("age"), AGE_BAND),
-            "bmi_band": band_from(F.col("bmi"), BMI_BAND),
+            "age_band": F.floor(F.col("age") / AGE_BAND),
+            "bmi_band": F.floor(F.col("bmi").cast("double") / BMI_BAND),
             "charge_band": charge_band,
         }
     )
     parts = {field: F.col(f"{field}_score") for field in JUDGED}
+    score = F.round(F.sqrt(sum(part * part for part in parts.values())), 6)
     oddest = F.coalesce(*[F.when(part == F.greatest(*parts.values()), field) for field, part in parts.items()])
     by_score = Window.orderBy(F.desc("score"))
     higher = F.sum("count").over(by_score) - F.sum("count").over(by_score.rangeBetween(0, 0))
     cells = (
         records.groupBy(*CELL)
         .count()
+        .withColumn("obese", F.col("bmi_band") * BMI_BAND >= OBESE_FROM)
         .withColumns({f"{field}_score": _surprise(*judged) for field, judged in JUDGED.items()})
-        .select(*CELL, "count", F.round(sum(parts.values()), 6).alias("score"), oddest.alias("oddest_field"))
+        .select(*CELL, "count", score.alias("score"), oddest.alias("oddest_field"))
         .withColumn("score_rank", higher + 1)
     )
     scored = lookup_join(records, cells, CELL, spread_by="row_id", measure=True)
@@ -61,9 +68,20 @@ def score_implausible_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _surprise(band: str, peers: Sequence[str]) -> Column:
-    """Minus the decimal logarithm of the two-sided tail share of a cell's band among its peers."""
+    """Minus the decimal logarithm of the chance that a peer is as extreme as a cell's band.
+
+    It averages two estimates. The share of peers who really are that extreme knows which odd values
+    are common, such as a flat rate. An exponential tail knows how far beyond all others a value lies.
+    """
     ascending = Window.partitionBy(*peers).orderBy(band)
-    everyone = F.sum("count").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    all_peers = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size = F.sum("count").over(all_peers)
     at_most = F.sum("count").over(ascending)
-    at_least = everyone - at_most + F.sum("count").over(ascending.rangeBetween(0, 0))
-    return F.greatest(F.log10(everyone / (2 * F.least(at_most, at_least))), F.lit(0.0))
+    at_least = size - at_most + F.sum("count").over(ascending.rangeBetween(0, 0))
+    observed = F.greatest(F.log10(size / (2 * F.least(at_most, at_least))), F.lit(0.0))
+
+    value = F.col(band)
+    mean, mean_square = (F.sum(F.col("count") * power).over(all_peers) / size for power in (value, value * value))
+    # Bands resolve nothing finer than themselves: a value just over the edge of one is not far out.
+    deviation = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(1.0)))
+    return (observed + TAIL_DECADES_PER_DEVIATION * F.abs(value - mean) / deviation) / 2

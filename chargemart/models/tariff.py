@@ -19,8 +19,8 @@ log = logging.getLogger(__name__)
 
 RATED = ("age_from", "sex", "smoker", "region")
 AGE_BAND, TOP_AGE_BAND = 10, 70
-BALANCE_TOLERANCE = 1e-12
-MAX_SWEEPS = 100_000
+BALANCE_TOLERANCE = 1e-13
+MAX_STEPS = 200
 
 RATING_FACTORS = TableSpec.unconstrained("models", "rating_factors", attribute="string", level="string", factor="double")
 CELL_SCHEMA = (
@@ -51,25 +51,32 @@ def balance_rating_factors(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def _balance(cells: pd.DataFrame) -> tuple[list[tuple[str, str, float]], np.ndarray]:
-    """Rescale one attribute's factors after another until all totals agree; also return the fit."""
+    """The factor of every level, and the fitted charge of every cell."""
+    levels = [(name, level) for name in RATED for level in sorted(set(cells[name]))]
+    belongs = np.array([cells[name] == level for name, level in levels], bool).reshape(len(levels), len(cells)).T
     examples = cells["examples"].to_numpy(float)
-    codes, levels, actual, factors = {}, {}, {}, {}
-    for name in RATED:
-        codes[name], levels[name] = pd.factorize(cells[name], sort=True)
-        actual[name] = np.bincount(codes[name], examples * cells["avg_charge"])
-        factors[name] = np.ones(len(levels[name]))
+    totals = examples * cells["avg_charge"].to_numpy(float)
 
-    fitted = np.ones(len(cells))
-    for _ in range(MAX_SWEEPS):
-        imbalance = 0.0
-        for name in RATED:
-            current = np.bincount(codes[name], examples * fitted)
-            correction = np.divide(actual[name], current, out=np.ones(len(current)), where=current > 0)
-            factors[name] *= correction
-            fitted *= correction[codes[name]]
-            imbalance = np.abs(correction - 1).max(initial=imbalance)
-        if imbalance < BALANCE_TOLERANCE:
-            break
-    else:
-        log.warning("the tariff is still out of balance by %.1e", imbalance)
-    return [(name, str(level), f) for name in RATED for level, f in zip(levels[name], factors[name])], fitted
+    # A level that pays nothing has the factor 0, and its cells say nothing about the other levels.
+    paying = totals @ belongs > 0
+    telling = ~belongs[:, ~paying].any(axis=1)
+    factors = np.zeros(len(levels))
+    if paying.any():
+        design = belongs[telling][:, paying].astype(float)
+        factors[paying] = np.exp(_log_factors(design, examples[telling], totals[telling]))
+    fitted = np.where(belongs, factors, 1).prod(axis=1)
+    return [(name, str(level), factor) for (name, level), factor in zip(levels, factors)], fitted
+
+
+def _log_factors(design: np.ndarray, examples: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Solve the balance equations, which are those of a Poisson regression, by damped Newton steps."""
+    logs = np.full(design.shape[1], np.log(totals.sum() / examples.sum()) / len(RATED))
+    for _ in range(MAX_STEPS):
+        expected = examples * np.exp(design @ logs)
+        if np.allclose(expected @ design, totals @ design, rtol=BALANCE_TOLERANCE, atol=0):
+            return logs
+        weights = np.sqrt(expected)
+        step = np.linalg.lstsq(design * weights[:, None], (totals - expected) / weights, rcond=None)[0]
+        logs += step / max(1, np.abs(design @ step).max())
+    log.warning("the tariff had not balanced after %d steps", MAX_STEPS)
+    return logs

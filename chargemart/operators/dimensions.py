@@ -7,7 +7,7 @@ from datetime import date, datetime
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargemart.functions.dates import SUNDAY, date_key, day_of_week, is_weekend, whole_seconds
@@ -54,13 +54,17 @@ def add_missing_days(calendar: DataFrame, spine: DataFrame, week_start: int = SU
     return _old_and_new(calendar, added)
 
 
+def distinct_values(rows: DataFrame, column: str) -> DataFrame:
+    """Each non-null value of a column, once."""
+    return rows.select(column).filter(F.col(column).isNotNull()).distinct()
+
+
 def extend_dimension(dimension: DataFrame, source: DataFrame, value: str, key: str) -> DataFrame:
     """The dimension and the non-null source values that it lacks, told apart by ``is_new``.
 
     New keys count on from the highest old one, in the order of their values.
     """
-    values = source.select(value).filter(F.col(value).isNotNull()).distinct()
-    unseen = values.join(dimension, value, "left_anti")
+    unseen = distinct_values(source, value).join(dimension, value, "left_anti")
     return _old_and_new(dimension, surrogate_keys(unseen, key, [value], next_key(key, dimension)))
 
 
@@ -115,7 +119,7 @@ def scd1_merge(
 
 
 def _one_row_per_key(source: DataFrame, on: str, attributes: Sequence[str]) -> DataFrame:
-    def varies(name: str):
+    def varies(name: str) -> Column:
         return (F.count(name) > 0) & ((F.count(name) < F.count("*")) | (F.min(name) != F.max(name)))
 
     return source.groupBy(on).agg(

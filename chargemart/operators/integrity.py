@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,9 @@ class KeyColumn(NamedTuple):
     column: str
 
 
+ForeignKeys = Mapping[KeyColumn, KeyColumn]
+
+
 def require_non_empty(rows: DataFrame, message: str) -> DataFrame:
     """Return ``rows``, or raise ``EmptyInputError`` if there are none."""
     if rows.isEmpty():
@@ -75,7 +78,7 @@ def unique_columns(tables: Collection[TableSpec]) -> list[KeyColumn]:
     return [KeyColumn(table, c.name) for table in tables for c in table.columns if c.unique]
 
 
-def foreign_keys(tables: Collection[TableSpec]) -> dict[KeyColumn, KeyColumn]:
+def foreign_keys(tables: Collection[TableSpec]) -> ForeignKeys:
     """Map every referring column to the key it points at."""
     return {
         KeyColumn(table, column.name): KeyColumn(column.parent, column.parent.key)
@@ -84,11 +87,7 @@ def foreign_keys(tables: Collection[TableSpec]) -> dict[KeyColumn, KeyColumn]:
     }
 
 
-def check_keys(
-    frames: Frames,
-    unique: Sequence[KeyColumn] = (),
-    foreign: Mapping[KeyColumn, KeyColumn] | None = None,
-) -> DataFrame:
+def check_keys(frames: Frames, unique: Sequence[KeyColumn] = (), foreign: ForeignKeys | None = None) -> DataFrame:
     """List the values that repeat in a ``unique`` column or that a ``foreign`` key's parent lacks.
 
     Returns ``table_name``, ``column_name``, ``rule_name`` ('unique' or 'foreign_key'), ``n_rows``
@@ -98,44 +97,51 @@ def check_keys(
     share one shuffle, which counts each value in its own column and in those that refer to it. The
     counts are combined before that shuffle, so a hot value costs no more than any other.
     """
-    families: dict[KeyColumn, list[KeyColumn]] = {column: [column] for column in unique}
-    for child, parent in (foreign or {}).items():
-        families.setdefault(parent, [parent]).append(child)
-
+    families = _families(unique, foreign or {})
     findings = []
-    for family, (owner, members) in enumerate(families.items()):
+    for family, members in enumerate(families):
         for place, member in enumerate(members):
-            if place or owner in unique:
+            if place or member in unique:
                 rule, broken = ("foreign_key", f"n0 = 0 AND n{place} > 0") if place else ("unique", "n0 > 1")
                 findings.append(
                     f"IF(family = {family} AND {broken}, struct('{member.table.name}' AS table_name, "
                     f"'{member.column}' AS column_name, '{rule}' AS rule_name, n{place} AS n_rows), NULL)"
                 )
+    counts = [F.expr(f"count_if(place = {place}) AS n{place}") for place in range(max(map(len, families)))]
     return (
-        _count_values(frames, list(families.values()))
+        _key_values(frames, families)
+        .groupBy("family", "number", "text")
+        .agg(*counts)
         .filter("n0 != 1")
         .selectExpr(f"inline(array({', '.join(findings)}))", "coalesce(text, string(number)) AS key_value")
         .filter("n_rows IS NOT NULL")
     )
 
 
-def _count_values(frames: Frames, families: Sequence[Sequence[KeyColumn]]) -> DataFrame:
-    """For each family of columns and each value, count its rows per member: ``n0``, ``n1``, ..."""
-    entries = defaultdict(list)
-    for family, members in enumerate(families):
-        for place, (table, column) in enumerate(members):
-            integral = dict(frames[table].dtypes)[column].endswith("int")
-            number, text = (f"`{column}`", "NULL") if integral else ("NULL", f"`{column}`")
-            entries[table].append(f"{family}, {place}, bigint({number}), string({text})")
-    values = reduce(
-        DataFrame.union,
-        [
-            frames[table].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (family, place, number, text)")
-            for table, rows in entries.items()
-        ],
+def count_key_violations(frames: Frames) -> DataFrame:
+    """One row per declared unique or foreign key that is broken, with its number of ``violations``."""
+    findings = check_keys(frames, unique_columns(frames), foreign_keys(frames))
+    return findings.groupBy("table_name", "column_name", "rule_name").agg(F.sum("n_rows").alias("violations"))
+
+
+def keys_hold(frames: Frames) -> bool:
+    """Whether all declared unique and foreign keys hold; quicker than listing what breaks them.
+
+    Integer keys are packed 64 to a bit mask before the shuffle, which all but removes it for the
+    consecutive keys that loads generate. A key repeats if a mask has fewer bits than rows, and a row
+    is an orphan if it sets a bit that the parent's mask lacks.
+    """
+    masks = (
+        _key_values(frames, _families(unique_columns(frames), foreign_keys(frames)))
+        .selectExpr("*", "shiftright(number, 6) AS block", "shiftleft(1L, int(zeroifnull(number) & 63)) AS bit")
+        .groupBy("family", "block", "text")
+        .agg(
+            F.expr("count_if(place = 0) AS owners"),
+            F.expr("bit_or(IF(place = 0, bit, 0)) AS owned"),
+            F.expr("bit_or(bit) AS used"),
+        )
     )
-    counts = [F.expr(f"count_if(place = {place}) AS n{place}") for place in range(max(map(len, families)))]
-    return values.filter("number IS NOT NULL OR text IS NOT NULL").groupBy("family", "number", "text").agg(*counts)
+    return masks.filter("bit_count(owned) != owners OR used != owned").count() == 0
 
 
 def enforce_constraints(
@@ -146,18 +152,36 @@ def enforce_constraints(
     ``keys_from`` stands in for some tables in the key checks, with null for the keys to excuse.
     """
     by_row = check_rows(frames, rules)
-    by_key = (
-        check_keys({**frames, **(keys_from or {})}, unique_columns(frames), foreign_keys(frames))
-        .groupBy("table_name", "column_name", "rule_name")
-        .agg(F.sum("n_rows").alias("violations"))
-    )
-    row_findings, key_findings = concurrently(by_row.sparkSession, [by_row.collect, by_key.collect])
-    failures = sorted(
-        f"{found.table_name}.{found.column_name} {found.rule_name}: {found.violations} rows"
-        for found in row_findings + key_findings
-        if found.violations
-    )
-    if failures:
-        raise IntegrityError("; ".join(failures))
-    counts = {found.table_name: found.checked_rows for found in row_findings}
+    keyed = {**frames, **(keys_from or {})}
+    findings, keys_are_sound = concurrently(by_row.sparkSession, [by_row.collect, partial(keys_hold, keyed)])
+    counts = {found.table_name: found.checked_rows for found in findings}
+    if not keys_are_sound:
+        findings += count_key_violations(keyed).collect()
+    if failures := sorted(found for found in findings if found.violations):
+        raise IntegrityError(
+            "; ".join(f"{f.table_name}.{f.column_name} {f.rule_name}: {f.violations} rows" for f in failures)
+        )
     return {table: counts[table.name] for table in frames if table.name in counts}
+
+
+def _families(unique: Sequence[KeyColumn], foreign: ForeignKeys) -> list[list[KeyColumn]]:
+    """Group the columns that share their values: first the key, then the columns that refer to it."""
+    families = {column: [column] for column in unique}
+    for child, parent in foreign.items():
+        families.setdefault(parent, [parent]).append(child)
+    return list(families.values())
+
+
+def _key_values(frames: Frames, families: Sequence[Sequence[KeyColumn]]) -> DataFrame:
+    """Every non-null value, as ``number`` or ``text``, with its column's ``family`` and ``place`` in it."""
+    entries = defaultdict(list)
+    for family, members in enumerate(families):
+        for place, (table, column) in enumerate(members):
+            integral = dict(frames[table].dtypes)[column].endswith("int")
+            number, text = (f"`{column}`", "NULL") if integral else ("NULL", f"`{column}`")
+            entries[table].append(f"{family}, {place}, bigint({number}), string({text})")
+    stacks = [
+        frames[table].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (family, place, number, text)")
+        for table, rows in entries.items()
+    ]
+    return reduce(DataFrame.union, stacks).filter("number IS NOT NULL OR text IS NOT NULL")

@@ -1,24 +1,22 @@
 """Consecutive integer keys without sending the rows through one task.
 
 Each task numbers its own rows, and the result is checkpointed so that the numbers survive the loss
-of an executor. Counting the rows of each partition then gives the offset that closes the gaps.
+of an executor. Counting the rows of each partition then gives the offsets that close the gaps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-import pandas as pd
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.runtime import materialize
 
-POSITION = "_position"
-
-# Offsets take one row per partition or file split. Beyond this many they are joined by a shuffle.
-MAX_BROADCAST_OFFSETS = 2_000_000
+# A monotonically increasing id has the partition above this many bits and the row's place below.
+PLACE_BITS = 33
 
 
 def surrogate_keys(rows: DataFrame, key: str, order_by: Sequence[str] = (), start: int = 1) -> DataFrame:
@@ -27,52 +25,33 @@ def surrogate_keys(rows: DataFrame, key: str, order_by: Sequence[str] = (), star
     With a unique ``order_by`` the keys are the same in every run. Without one the order is open
     and the rows are not shuffled.
     """
-    return number_in_place(rows.orderBy(*order_by) if order_by else rows, key, start)
+    if order_by:
+        rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return number_in_place(rows, key, start)
 
 
-def number_in_place(rows: DataFrame, key: str, start: int = 1, restart_by: str | None = None) -> DataFrame:
+def number_in_place(rows: DataFrame, key: str, start: int = 1, apart: str | None = None) -> DataFrame:
     """Add ``key``, counting through the rows in their present order, partition by partition.
 
-    ``restart_by`` names a flag whose values each get their own sequence. Every partition must be
-    sorted by it.
+    ``apart`` names a flag whose true rows are counted separately; in every partition they must
+    come after the false ones.
     """
-    run = [restart_by, "_partition"] if restart_by else ["_partition"]
-    pinned, runs = pin_runs(rows.withColumn("_partition", F.spark_partition_id()), run)
-    runs = runs.sort_values(run)
-    numbered = (runs.groupby(restart_by) if restart_by else runs)["rows"].cumsum()
-    offsets = runs[run].assign(_offset=numbered - runs["last_position"] - 1)
-    return (
-        attach_offsets(pinned, offsets, run)
-        .withColumn(key, F.col(POSITION) + F.col("_offset") + start)
-        .drop("_partition", "_offset", POSITION)
-    )
+    pinned = materialize(rows.withColumn(key, F.monotonically_increasing_id()))
+    partition = F.shiftright(key, PLACE_BITS).cast("int")
+    series = F.col(apart).cast("int") if apart else F.lit(0)
+
+    sizes = np.zeros((pinned.rdd.getNumPartitions(), 2), dtype=np.int64)
+    if len(sizes) > 1 or apart:
+        for row in pinned.groupBy(partition.alias("partition"), series.alias("series")).count().collect():
+            sizes[row["partition"], row["series"]] = row["count"]
+    offsets = sizes.cumsum(axis=0) - sizes
+    offsets[:, 1] -= sizes[:, 0]
+
+    place = F.col(key).bitwiseAND(2**PLACE_BITS - 1)
+    return pinned.withColumn(key, place + F.get(F.lit(offsets.ravel()), 2 * partition + series) + start)
 
 
 def next_key(key: str, *tables: DataFrame) -> int:
     """The key after the highest one in any of the tables; 1 if they are empty."""
-    keys = tables[0].select(key)
-    for table in tables[1:]:
-        keys = keys.union(table.select(key))
+    keys = reduce(DataFrame.union, [table.select(key) for table in tables])
     return (keys.agg(F.max(key)).first()[0] or 0) + 1
-
-
-def pin_runs(rows: DataFrame, run: Sequence[str]) -> tuple[DataFrame, pd.DataFrame]:
-    """Checkpoint rows with their ``POSITION``, and measure each run of them.
-
-    A run is a stretch of neighbouring rows within one partition, identified by the ``run``
-    columns. The summary has ``rows`` and ``last_position`` per run, so it is about as long as the
-    list of tasks or file splits that Spark keeps anyway.
-    """
-    pinned = materialize(rows.withColumn(POSITION, F.monotonically_increasing_id()))
-    runs = pinned.groupBy(*run).agg(F.count("*").alias("rows"), F.max(POSITION).alias("last_position"))
-    return pinned, runs.toArrow().to_pandas()
-
-
-def attach_offsets(pinned: DataFrame, offsets: pd.DataFrame, run: Sequence[str]) -> DataFrame:
-    """Give every pinned row the integer columns that ``offsets`` holds for its run."""
-    dtypes = dict(pinned.dtypes)
-    schema = ", ".join(f"{name} {dtypes.get(name, 'bigint')}" for name in offsets.columns)
-    lookup = pinned.sparkSession.createDataFrame(pa.Table.from_pandas(offsets, preserve_index=False), schema)
-    if len(offsets) <= MAX_BROADCAST_OFFSETS:
-        lookup = F.broadcast(lookup)
-    return pinned.join(lookup, list(run))

@@ -40,7 +40,7 @@ def normalize(raw: DataFrame) -> dict[TableSpec, DataFrame]:
         .withColumn("rejected", F.col("reject_reason").isNotNull())
         .sortWithinPartitions("rejected", "row_id")
     )
-    numbered = number_in_place(labelled, "serial", restart_by="rejected")
+    numbered = number_in_place(labelled, "serial", apart="rejected")
     serial = F.col("serial")
     records = valid_rows(numbered).withColumns(
         {

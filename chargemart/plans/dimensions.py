@@ -15,7 +15,7 @@ from chargemart.operators.dimensions import (
     extend_dimension,
     scd1_merge,
 )
-from chargemart.operators.integrity import EmptyInputError
+from chargemart.operators.integrity import require_non_empty
 from chargemart.operators.joins import lookup_join
 from chargemart.runtime import concurrently
 from chargemart.schema import CATEGORIES, DIM_DATE, DIM_PERSON, HEALTH_PROFILE, INSURANCE_POLICY, PERSON
@@ -35,10 +35,9 @@ def policy_days(tables: Tables) -> DataFrame:
 
     Raises ``EmptyInputError`` if no policy has a start date: such a load would erase all facts.
     """
-    first, last = date_bounds(tables[INSURANCE_POLICY], "policy_start_dt").first()
-    if first is None:
-        raise EmptyInputError("no policy has a start date, so there is nothing to load")
-    return date_spine(tables.spark, first, last)
+    dated = tables[INSURANCE_POLICY].filter(F.col("policy_start_dt").isNotNull())
+    require_non_empty(dated, "no policy has a start date, so there is nothing to load")
+    return date_spine(tables.spark, *date_bounds(dated, "policy_start_dt").first())
 
 
 def write_calendar(load: Load, days: DataFrame) -> DataFrame:

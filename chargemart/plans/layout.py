@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 
 from chargemart.functions.dates import month_of_date_key
 from chargemart.runtime import concurrently
-from chargemart.schema import FACT_CHARGE, HEALTH_PROFILE, PERSON
+from chargemart.schema import FACT_CHARGE, HEALTH_PROFILE, INSURANCE_POLICY, PERSON, POLICY_CHARGE
 from chargemart.sources.spec import TableSpec
 from chargemart.sources.store import Load, Tables, working_store
 
 MONTHLY_FACTS = FACT_CHARGE.extended(start_month="bigint")
-LOOKUP_ORDER = {PERSON: ("region", "sex", "age"), HEALTH_PROFILE: ("smoker", "bmi")}
+LOOKUP_ORDER = {
+    PERSON: ("region", "sex", "age"),
+    HEALTH_PROFILE: ("smoker", "bmi"),
+    INSURANCE_POLICY: ("person_id",),
+    POLICY_CHARGE: ("annual_charge",),
+}
 
 
 def clustered_write(
@@ -38,6 +43,11 @@ def cluster_fact_table(spark: SparkSession, data_dir: str, output: str | None =
         return clustered_write(load, MONTHLY_FACTS, facts, ["person_key"], partition_by=["start_month"])
 
 
+def _write_in_lookup_order(load: Load, *tables: TableSpec) -> None:
+    writes = [partial(clustered_write, load, table, load[table], LOOKUP_ORDER[table]) for table in tables]
+    concurrently(load.spark, writes)
+
+
 def find_cohort(
     tables: Tables, *, region: str, sex: str, ages: tuple[int, int], smoker: str, bmis: tuple[int, int]
 ) -> DataFrame:
@@ -55,5 +65,16 @@ def cluster_people_for_lookup(spark: SparkSession, data_dir: str, output: str |
     The cohort is the obese male smokers of the southeast aged 40 to 64.
     """
     with working_store(spark, data_dir, output).load() as load:
-        concurrently(spark, [partial(clustered_write, load, t, load[t], by) for t, by in LOOKUP_ORDER.items()])
+        _write_in_lookup_order(load, PERSON, HEALTH_PROFILE)
     return find_cohort(load, region="southeast", sex="male", ages=(40, 64), smoker="yes", bmis=(30, 80))
+
+
+def cluster_policies_for_lookup(
+    spark: SparkSession, data_dir: str, output: str | None = None, min_charge: int = 40_000
+) -> DataFrame:
+    """Store policies by holder and charges by amount, then pull the most expensive policies from them."""
+    with working_store(spark, data_dir, output).load() as load:
+        _write_in_lookup_order(load, INSURANCE_POLICY, POLICY_CHARGE)
+    large = load[POLICY_CHARGE].filter(F.col("annual_charge") >= min_charge).dropDuplicates(["policy_id"])
+    policies = load[INSURANCE_POLICY].join(large, "policy_id")
+    return policies.select("policy_id", "person_id", "policy_number", "policy_status", "annual_charge")

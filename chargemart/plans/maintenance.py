@@ -85,7 +85,8 @@ def cascade_delete_people(spark: SparkSession, data_dir: str, output: str | None
 def publish_checked_core(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the rows that satisfy all constraints and quarantine the rest with their dependants.
 
-    Quarantined rows are stored whole; their table, key and reason are returned.
+    Quarantined rows are stored whole and stay there through later runs. Returns the table, key and
+    reason of each.
     """
     with working_store(spark, data_dir, output).load() as load:
         redelivered = {table: load.once(table) for table in (HEALTH_PROFILE, POLICY_CHARGE)}
@@ -93,7 +94,7 @@ def publish_checked_core(spark: SparkSession, data_dir: str, output: str | None
         writes = []
         for table, rows in label_violations(load.frames(CORE) | redelivered).items():
             writes.append(partial(load.replace, table, rows.filter(sound)))
-            writes.append(partial(load.replace, QUARANTINE[table], rows.filter(~sound)))
+            writes.append(partial(load.append, QUARANTINE[table], rows.filter(~sound)))
         concurrently(spark, writes)
     return reduce(DataFrame.union, [_keys_of(table, load[QUARANTINE[table]], "reason") for table in CORE])
 

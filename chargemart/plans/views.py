@@ -1,0 +1,25 @@
+"""Opening the layers to SQL users and reporting tools."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chargemart.schema import CORE, INSURANCE_RAW, INSURANCE_REJECTS, WAREHOUSE
+from chargemart.sources.catalog import create_layers
+from chargemart.sources.store import read_tables
+
+
+def register_catalog_views(spark: SparkSession, data_dir: str, prefix: str = "chargemart") -> DataFrame:
+    """Name each table in the catalog, as in chargemart_mart.dim_person, and count its rows by that name."""
+    tables = read_tables(spark, data_dir)
+    present = [table for table in (INSURANCE_RAW, INSURANCE_REJECTS, *CORE, *WAREHOUSE) if table in tables]
+    counts = [
+        spark.table(view).agg(
+            F.lit(table.layer).alias("layer"), F.lit(table.name).alias("table_name"), F.count("*").alias("n_rows")
+        )
+        for table, view in create_layers(tables, present, prefix).items()
+    ]
+    return reduce(DataFrame.union, counts)

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargemart.operators.integrity import KeyColumn, check_keys, check_rows, foreign_keys, unique_columns
+from chargemart.operators.integrity import (
+    KeyColumn,
+    check_keys,
+    check_rows,
+    count_key_violations,
+    foreign_keys,
+    unique_columns,
+)
 from chargemart.schema import CORE, FACT_CHARGE, WAREHOUSE
 from chargemart.sources.store import read_tables
 
@@ -29,6 +36,13 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated.select("table_name", "column_name", "key_value", "n_rows")
 
 
+def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the constraints that the warehouse tables break, with the number of offending rows."""
+    frames = read_tables(spark, data_dir).frames(WAREHOUSE)
+    by_row = check_rows(frames).drop("checked_rows").filter(F.col("violations") > 0)
+    return by_row.unionByName(count_key_violations(frames))
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the missing parents of every foreign key in the normalized tables and the warehouse."""
     frames = read_tables(spark, data_dir).frames(CORE + WAREHOUSE)

@@ -45,6 +45,32 @@ def _once_per_attribute(cells: DataFrame, attributes: Sequence[str], name: str,
     return cells.unpivot(cells.columns, texts, name, value)
 
 
+def measures_by(tables: Tables, *attributes: str) -> DataFrame:
+    """The headline measures for any mix of segment, holder and start date attributes, or for none."""
+    cells = charge_cells(tables, *[name for name in attributes if name not in SEGMENT])
+    return cells.groupBy(*attributes).agg(*measures.headline_measures())
+
+
+def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the average charge and the smoker premium, in money, percent and multiples, as one row."""
+    return measures_by(read_tables(spark, data_dir))
+
+
+def charge_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the regions on the headline measures, costliest first."""
+    return measures_by(read_tables(spark, data_dir), "region").orderBy(F.desc("avg_charge"), "region")
+
+
+def charge_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the headline measures for every combination of sex, age and number of children."""
+    return measures_by(read_tables(spark, data_dir), "sex", "age", "children")
+
+
+def smoker_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the average charge of each stored smoker value, also of those in neither cohort."""
+    return measures_by(read_tables(spark, data_dir), "smoker").select("smoker", "facts", "avg_charge")
+
+
 def executive_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the average charge and smoker premium overall and by region, sex, age and children."""
     cells = charge_cells(read_tables(spark, data_dir), "age", "children").withColumn("overall", F.lit(ALL))

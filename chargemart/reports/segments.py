@@ -18,6 +18,7 @@ def avg_charge_by_segment(tables: Tables) -> DataFrame:
 
 
 def _costliest_first(segments: DataFrame, n: int | None = None) -> DataFrame:
+    """Rank in one window, which holds no more than a row per combination of three categories."""
     order = [F.desc("avg_charge"), *SEGMENT]
     if n is not None:
         segments = segments.orderBy(*order).limit(n)

@@ -11,7 +11,12 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargemart.operators.keys import POSITION, attach_offsets, pin_runs
+from chargemart.runtime import materialize, small_frame
+
+SPLIT = ["file_path", "file_block_start"]
+
+# A million splits of 128 MB are 128 TB. The offsets of more are joined by a shuffle.
+MAX_BROADCAST_SPLITS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -40,33 +45,45 @@ def read_lines(spark: SparkSession, folder: str, header_lines: int = 1, encoding
     text = F.col("value")
     if encoding.upper() != "UTF-8":
         text = F.decode(text.cast("binary"), encoding)
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        "_metadata.file_path", "_metadata.file_block_start", text.alias("line_text")
-    )
-    split = ["file_path", "file_block_start"]
-    pinned, splits = pin_runs(lines, split)
-
-    # Spark percent-encodes paths, which would put "a b" after "a!".
-    splits = splits.assign(name=splits["file_path"].map(unquote))
-    splits = splits.sort_values(["name", "file_block_start"])
-    last_line_no = splits.groupby("name")["rows"].cumsum()
-    data_lines = (last_line_no - header_lines).clip(lower=0, upper=splits["rows"])
-    offsets = splits[split].assign(
-        line_offset=last_line_no - splits["last_position"],
-        row_offset=data_lines.cumsum() - splits["last_position"],
+    lines = materialize(
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("place"),
+            text.alias("line_text"),
+        )
     )
     return (
-        attach_offsets(pinned, offsets, split)
+        lines.join(_split_offsets(lines, header_lines), SPLIT)
         .select(
-            (F.col(POSITION) + F.col("row_offset")).alias("row_id"),
+            (F.col("place") + F.col("row_offset")).alias("row_id"),
             "file_path",
-            (F.col(POSITION) + F.col("line_offset")).alias("line_no"),
+            (F.col("place") + F.col("line_offset")).alias("line_no"),
             "line_text",
         )
         .filter(F.col("line_no") > header_lines)
     )
 
 
+def _split_offsets(lines: DataFrame, header_lines: int) -> DataFrame:
+    """For each file split, what to add to a line's ``place`` to get its line number and its row id.
+
+    This collects one row per split, a list that Spark holds anyway in order to plan the scan.
+    """
+    sizes = lines.groupBy(SPLIT).agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+    splits = sizes.toArrow().to_pandas()
+    # Spark percent-encodes paths, which would put "a b" after "a!".
+    splits = splits.assign(name=splits["file_path"].map(unquote)).sort_values(["name", "file_block_start"])
+    last_line_no = splits.groupby("name")["lines"].cumsum()
+    last_row_id = (last_line_no - header_lines).clip(lower=0, upper=splits["lines"]).cumsum()
+    offsets = splits[SPLIT].assign(
+        line_offset=last_line_no - splits["last_place"], row_offset=last_row_id - splits["last_place"]
+    )
+    schema = "file_path string, file_block_start bigint, line_offset bigint, row_offset bigint"
+    lookup = small_frame(lines.sparkSession, offsets.itertuples(index=False), schema)
+    return F.broadcast(lookup) if len(offsets) <= MAX_BROADCAST_SPLITS else lookup
+
+
 def split_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     """Split ``line_text`` into one text column per field.
 

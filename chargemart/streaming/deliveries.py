@@ -62,7 +62,7 @@ def route_lines(lines: DataFrame, store: Store, every: str | None = None) -> Str
         concurrently(load.spark, [partial(load.append, table, rows) for table, rows in routes.items()])
 
     labelled = _validated(lines).withColumn("failed_field", first_failure(FIELDS, lambda rule: rule.field))
-    return publish_stream(labelled, store, "route_lines", write, every=every)
+    return publish_stream(labelled, store, [ACCEPTED_LINES, REJECTED_LINES], write, every=every)
 
 
 def routed_lines(tables: Tables) -> DataFrame:
@@ -83,4 +83,4 @@ def track_reject_rates(lines: DataFrame, store: Store, every: str | None = None)
     def write(days: DataFrame, load: Load) -> None:
         load.replace(DAILY_REJECT_RATES, days)
 
-    return publish_stream(rates, store, "reject_rates", write, mode="complete", every=every)
+    return publish_stream(rates, store, [DAILY_REJECT_RATES], write, mode="complete", every=every)

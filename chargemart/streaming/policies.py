@@ -53,7 +53,7 @@ def track_policy_intake(policies: DataFrame, store: Store, every: str | None = N
         )
         load.replace(POLICY_INTAKE, weeks)
 
-    return publish_stream(daily, store, "policy_intake", write, mode="complete", every=every)
+    return publish_stream(daily, store, [POLICY_INTAKE], write, mode="complete", every=every)
 
 
 def track_number_clashes(policies: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -69,10 +69,9 @@ def track_number_clashes(policies: DataFrame, store: Store, every: str | None =
     )
 
     def write(clashes: DataFrame, load: Load) -> None:
-        load.create(NUMBER_CLASHES)
         # A count only grows, so the entry with the most policies is the current one.
         current = F.max(F.struct("policies", "first_policy_id", "last_created_at")).alias("current")
         merged = load[NUMBER_CLASHES].unionByName(clashes).groupBy("policy_number").agg(current)
         load.replace(NUMBER_CLASHES, merged.select("policy_number", "current.*"))
 
-    return publish_stream(changed, store, "number_clashes", write, mode="update", every=every, large_state=True)
+    return publish_stream(changed, store, [NUMBER_CLASHES], write, mode="update", every=every, large_state=True)

@@ -6,7 +6,7 @@ small instead by aggregating to days where possible, and held in RocksDB where i
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -35,7 +35,7 @@ def watch_folder(spark: SparkSession, folder: str, table: TableSpec, files_per_b
 def publish_stream(
     stream: DataFrame,
     store: Store,
-    name: str,
+    targets: Sequence[TableSpec],
     write: Callable[[DataFrame, Load], object],
     *,
     mode: str = "append",
@@ -44,10 +44,16 @@ def publish_stream(
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch to ``write`` as one load of ``store``.
 
-    The batch number is published with the tables, so a batch that Spark replays after a stop is
-    recognized and changes nothing. The query's checkpoint lives in the store under ``name``. With
-    ``every``, such as '5 minutes', it keeps running; otherwise it ends when it has caught up.
+    The ``targets`` are created if absent, and the first gives its name to the query's checkpoint in
+    the store. The batch number is published with the tables, so a batch that Spark replays after a
+    stop is recognized and changes nothing. With ``every``, such as '5 minutes', the query keeps
+    running; otherwise it ends when it has caught up.
     """
+    name = targets[0].name
+    published = store.tables()
+    if not all(table in published for table in targets):
+        with store.load() as load:
+            load.create(*targets)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.tables().manifest.batches.get(name, -1):

@@ -59,7 +59,7 @@ def upsert_people(people: DataFrame, store: Store, every: str | None = None) ->
         others = dimension.join(arrivals, "person_id", "left_anti")
         load.replace(DIM_PERSON, others.unionByName(merged.drop("merge_action")))
 
-    return publish_stream(people, store, "upsert_people", write, every=every)
+    return publish_stream(people, store, [DIM_PERSON], write, every=every)
 
 
 def people_with_old_keys(before: Tables, after: Tables) -> DataFrame:
@@ -95,7 +95,7 @@ def pair_policies_and_charges(
         facts = lookup_join(materialize(batch), holders, "person_id", spread_by="policy_id")
         load.append(ARRIVED_FACTS, facts.withColumn("policy_start_date_key", date_key(F.col("policy_start_dt"))))
 
-    return publish_stream(pairs, store, "charge_facts", write, mode="update", every=every, large_state=True)
+    return publish_stream(pairs, store, [ARRIVED_FACTS], write, mode="update", every=every, large_state=True)
 
 
 def track_regional_kpis(facts: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -105,11 +105,10 @@ def track_regional_kpis(facts: DataFrame, store: Store, every: str | None = None
     """
 
     def write(batch: DataFrame, load: Load) -> None:
-        load.create(SEGMENT_TOTALS)
         added = charge_cells(load, facts=batch).select(SEGMENT_TOTALS.names)
         sums = [F.sum(name).alias(name) for name in ("facts", "total_charge")]
         totals = load.replace(SEGMENT_TOTALS, load[SEGMENT_TOTALS].union(added).groupBy(*SEGMENT).agg(*sums))
         total_charge = F.sum("total_charge").alias("total_charge")
         load.replace(REGIONAL_KPIS, totals.groupBy("region").agg(total_charge, *measures.headline_measures()))
 
-    return publish_stream(facts, store, "regional_kpis", write, every=every)
+    return publish_stream(facts, store, [REGIONAL_KPIS, SEGMENT_TOTALS], write, every=every)
