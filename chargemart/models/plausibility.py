@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chargemart.operators.joins import lookup_join
 from chargemart.operators.validation import valid_rows
 from chargemart.plans.validation import validated_staging
+from chargemart.runtime import materialize
 from chargemart.schema import FIELD_NAMES
 from chargemart.sources.store import read_tables
 
@@ -39,7 +40,7 @@ def score_implausible_records(spark: SparkSession, data_dir: str) -> DataFrame:
     several mild ones. ``oddest_field`` names the largest, and ``score_rank`` is one more than the
     number of records with a higher score.
 
-    Scores depend only on a record's bands, whose combinations the validation rules limit to 1.1
+    Scores depend only on a record's bands, whose combinations the validation rules limit to about a
     million. All windows run over those cells; the records themselves are never sorted.
     """
     charge_band = F.floor(F.log2(F.col("charges").cast("double") + 1.005) * CHARGE_BANDS_PER_DOUBLING)
@@ -63,7 +64,7 @@ def score_implausible_records(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*CELL, "count", score.alias("score"), oddest.alias("oddest_field"))
         .withColumn("score_rank", higher + 1)
     )
-    scored = lookup_join(records, cells, CELL, spread_by="row_id", measure=True)
+    scored = lookup_join(records, materialize(cells), CELL, spread_by="row_id", measure=True)
     return scored.select("row_id", *FIELD_NAMES, "score", "oddest_field", "score_rank")
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargemart.functions.measures import variance
 from chargemart.models.examples import holder_examples
 from chargemart.operators.kmeans import kmeans
 from chargemart.runtime import materialize
@@ -18,10 +17,5 @@ def cluster_risk_profiles(spark: SparkSession, data_dir: str, k: int = 6) -> Dat
     """Group policyholders by age, bmi, family size and log cost, each in standard deviations."""
     holders = holder_examples(read_tables(spark, data_dir)).withColumn("log_charge", F.log1p("mean_charge"))
     people = materialize(holders.select("person_id", *[F.col(name).cast("double") for name in FEATURES]))
-    moments = people.agg(*[F.array(F.avg(name), F.sqrt(variance(name))) for name in FEATURES]).first()
-    standardized = {
-        name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in zip(FEATURES, moments)
-    }
-    clustered = kmeans(people.withColumns(standardized), "person_id", FEATURES, k)
+    clustered = kmeans(people, "person_id", FEATURES, k)
     return clustered.select("person_id", (F.col("cluster") + 1).alias("cluster_no"), "distance")

@@ -22,7 +22,9 @@ AGE_BAND, TOP_AGE_BAND = 10, 70
 BALANCE_TOLERANCE = 1e-13
 MAX_STEPS = 200
 
-RATING_FACTORS = TableSpec.unconstrained("models", "rating_factors", attribute="string", level="string", factor="double")
+RATING_FACTORS = TableSpec.unconstrained(
+    "models", "rating_factors", attribute="string", level="string", factor="double"
+)
 CELL_SCHEMA = (
     "age_from int, sex string, smoker string, region string, examples bigint, avg_charge double, fitted_charge double"
 )

@@ -5,7 +5,7 @@ Both operators take stored tables, parents before children, and follow their dec
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
@@ -22,20 +22,20 @@ def cascade_delete(frames: Frames, table: TableSpec, keys: DataFrame) -> dict[Ta
 
     ``keys`` holds distinct keys of existing rows. Repeated rows go or stay in all their copies.
     """
-    deleted = {table: materialize(keys.select(table.key))}
-    remaining = {**frames, table: frames[table].join(deleted[table], table.key, "left_anti")}
-    parents = {column.parent for child in frames for column in child.foreign_keys}
     # Copies of a row differ only in their place, which is the same whenever a stored table is read.
-    place = F.monotonically_increasing_id()
+    match = partial(lookup_join, spread_by=F.monotonically_increasing_id(), measure=True)
+    parents = {column.parent for child in frames for column in child.foreign_keys}
+    deleted = {table: materialize(keys.select(table.key))}
+    remaining = {**frames, table: match(frames[table], deleted[table], table.key, "left_anti")}
     for child in frames:
         lost = []
         for column in (c for c in child.foreign_keys if c.parent in deleted):
             rows, gone = remaining[child], deleted[column.parent].toDF(column.name)
-            remaining[child] = lookup_join(rows, gone, column.name, "left_anti", spread_by=place)
+            remaining[child] = match(rows, gone, column.name, "left_anti")
             if child in parents:
-                lost.append(lookup_join(rows, gone, column.name, "left_semi", spread_by=place).select(child.key))
+                lost.append(match(rows.select(*{child.key, column.name}), gone, column.name, "left_semi"))
         if lost:
-            deleted[child] = materialize(reduce(DataFrame.union, lost))
+            deleted[child] = materialize(reduce(DataFrame.union, [rows.select(child.key) for rows in lost]))
     return remaining
 
 
@@ -49,11 +49,12 @@ def label_violations(frames: Frames) -> dict[TableSpec, DataFrame]:
     labelled: dict[TableSpec, DataFrame] = {}
     for table, source in frames.items():
         rows, duplicate, orphan = source, F.lit(False), F.lit(False)
+        annotate = partial(lookup_join, how="left", spread_by=table.key, skew_of=source)
         for column in table.foreign_keys:
             sound = labelled[column.parent].filter(F.col("reason").isNull())
             found = f"_found_{column.name}"
             parents = sound.select(F.col(column.parent.key).alias(column.name), F.lit(True).alias(found))
-            rows = lookup_join(rows, parents, column.name, "left", spread_by=table.key)
+            rows = annotate(rows, parents, column.name)
             orphan |= F.col(column.name).isNotNull() & F.col(found).isNull()
         for column in (c for c in table.columns[1:] if c.unique):
             first = f"_first_{column.name}"
@@ -64,7 +65,7 @@ def label_violations(frames: Frames) -> dict[TableSpec, DataFrame]:
                 .filter(F.col("_rows") > 1)
                 .drop("_rows")
             )
-            rows = lookup_join(rows, repeated, column.name, "left", spread_by=table.key, skew_of=source)
+            rows = annotate(rows, materialize(repeated), column.name, measure=True)
             duplicate |= F.col(first) < F.col(table.key)
         invalid = reduce(or_, (breach for _, _, breach in row_breaches(table)), F.lit(False))
         reason = F.when(invalid, "invalid").when(duplicate, "duplicate").when(orphan, "orphan")

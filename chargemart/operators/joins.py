@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargemart.runtime import materialize
+from chargemart.runtime import shuffle_partitions
 
 # A table this small is broadcast even in a session that has automatic broadcasts turned off.
 TINY_BYTES = 64 * 1024
@@ -17,7 +18,9 @@ TINY_BYTES = 64 * 1024
 HOT_KEY_ROWS = 50_000
 HOT_KEY_SAMPLE = 0.001
 MAX_HOT_KEYS = 1_000
-SALTS_PER_PARTITION = 4
+
+# Shards are hashed to partitions, so they are cut this much finer than needed to come out even.
+SHARD_FINENESS = 4
 
 
 def lookup_join(
@@ -33,53 +36,54 @@ def lookup_join(
     """Join ``rows`` to a ``lookup`` that has at most one row per key.
 
     A lookup within the session's broadcast limit is broadcast. A larger one is joined by a shuffle
-    in which each hot key is salted: its rows are spread over all partitions by ``spread_by``, their
-    id, or else by all their columns, and its one lookup row is repeated to meet them. The result is
-    that of a plain join either way.
+    in which each hot key is salted: its rows are dealt into shards by ``spread_by``, their id, or
+    else by all their columns, and its one lookup row is repeated for each shard. The result is that
+    of a plain join either way.
 
     Finding the hot keys scans the key column of ``rows``; if they are costly to compute, name the
-    table they come from as ``skew_of``. Set ``measure`` for a lookup that is probably small although
-    it derives from large tables: it is computed once and judged by its real size.
+    table they come from as ``skew_of``. Set ``measure`` for a materialized lookup that is probably
+    small although it derives from large tables, to have it judged by its real size.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     on = [on] if isinstance(on, str) else list(on)
-    if measure:
-        lookup = materialize(lookup)
-    size = _measured_bytes(lookup) if measure else estimated_bytes(lookup)
-    if size <= _broadcast_limit(lookup):
+    if is_small(lookup, measure):
         return rows.join(F.broadcast(lookup), on, how)
 
-    hot = hot_key_filter(rows if skew_of is None else skew_of, on)
-    if hot is None:
+    shards = shards_per_key(rows if skew_of is None else skew_of, on)
+    if shards is None:
         return rows.join(lookup, on, how)
-    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     identity = F.xxhash64(*rows.columns) if spread_by is None else F.xxhash64(spread_by)
-    spread = rows.withColumn("_salt", F.when(hot, F.pmod(identity, salts)).otherwise(0))
-    last_salt = F.when(hot, salts - 1).otherwise(0).cast("bigint")
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    spread = rows.withColumn("_salt", F.pmod(identity, shards).cast("int"))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def hot_key_filter(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that is true for keys with too many rows for one task, or None without any.
+def shards_per_key(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """Into how many shards to cut the rows of a key: 1 unless it is hot. None if no key is hot.
 
     The sample only steers how work is divided, never the result. Keys travel as hashes, so null,
     composite and very long keys need no special care.
     """
-    if estimated_bytes(rows) <= _broadcast_limit(rows):
+    if is_small(rows):
         return None
     fingerprint = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in key])
-    largest = (
+    threshold = HOT_KEY_ROWS * HOT_KEY_SAMPLE
+    hot = dict(
         rows.select(*key)
         .sample(HOT_KEY_SAMPLE, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
+        .groupBy(fingerprint)
         .count()
-        .filter(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
+        .filter(F.col("count") >= threshold)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    return fingerprint.isin([row.fingerprint for row in largest]) if largest else None
+    if not hot:
+        return None
+    partitions = shuffle_partitions(rows.sparkSession)
+    shards = [math.ceil(SHARD_FINENESS * min(sampled / threshold, partitions)) for sampled in hot.values()]
+    by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(shards))
+    return F.when(fingerprint.isin(*hot), by_key[fingerprint]).otherwise(1)
 
 
 def anti_join_new(source: DataFrame, target: DataFrame, on: str) -> DataFrame:
@@ -90,17 +94,20 @@ def anti_join_new(source: DataFrame, target: DataFrame, on: str) -> DataFrame:
     return source.join(target.select(on).distinct(), on, "left_anti")
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's planner assumes, from file sizes; it errs high after filters and joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def is_small(rows: DataFrame, measure: bool = False) -> bool:
+    """Whether the rows are within the session's broadcast limit.
+
+    This goes by the size that Spark's planner derives from the files, which gives no credit for
+    filters, joins or grouping. With ``measure``, rows that fail that test are sized by a scan.
+    """
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    limit = max(settings.autoBroadcastJoinThreshold(), TINY_BYTES)
+    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit:
+        return True
+    return measure and _measured_bytes(rows) <= limit
 
 
 def _measured_bytes(rows: DataFrame) -> int:
     texts = [name for name, dtype in rows.dtypes if dtype in ("string", "binary")]
-    width = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(0))
-    return rows.agg(F.sum(width + 8 * (len(rows.columns) + 1))).first()[0] or 0
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return max(settings.autoBroadcastJoinThreshold(), TINY_BYTES)
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(8 * (len(rows.columns) + 1)))
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0

@@ -1,7 +1,7 @@
 """K-means that needs few passes over the data.
 
-Many restarts on a fixed-size sample find good starting centres, so that the passes over all rows,
-each a single aggregation, only have to refine them.
+Many restarts on a sample of a few thousand points find good starting centres, so that the passes over
+all rows, each a single aggregation, only have to refine them.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargemart.functions.measures import variance
+
 log = logging.getLogger(__name__)
 
 SEED_ROWS = 4096
@@ -25,13 +27,19 @@ def kmeans(
 ) -> DataFrame:
     """Add each point's ``cluster``, from 0, and its ``distance`` to the mean of that cluster.
 
-    Passes go on until at most the share ``tolerance`` of points is nearer to another cluster's mean.
-    Fewer than ``k`` distinct points give fewer clusters. ``points`` should be materialized.
+    The features are replaced by their standard scores first. Passes go on until at most the share
+    ``tolerance`` of points is nearer to another cluster's mean. Fewer than ``k`` distinct points give
+    fewer clusters. ``points`` should be materialized.
     """
-    sample = points.orderBy(F.xxhash64(key)).limit(SEED_ROWS).select(*features).toArrow().to_pandas()
-    if sample.empty:
+    size, *moments = points.agg(F.count("*"), *[F.array(F.avg(x), F.sqrt(variance(x))) for x in features]).first()
+    if not size:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    centres = _seed_centres(sample.to_numpy(), k)
+    points = points.withColumns(
+        {x: (F.col(x) - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(features, moments)}
+    )
+    lot = F.xxhash64(key) / 2.0**64 + 0.5
+    sample = points.filter(lot <= SEED_ROWS / size).select(*features).toArrow().to_pandas()
+    centres = _seed_centres(sample.sort_values(list(features)).to_numpy(), k)
     cluster = _nearest(features, centres)
     means, _ = _refine(points, features, centres, cluster, cluster)
     for _ in range(max_passes):

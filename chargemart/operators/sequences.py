@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargemart.operators.joins import hot_key_filter
+from chargemart.operators.joins import shards_per_key
 from chargemart.runtime import materialize
 
 
@@ -31,10 +31,11 @@ def in_sequence(
         previous = {f"previous_{name}": F.lag(name).over(window) for name in carry}
         return part.withColumns({"position": F.row_number().over(window).cast("bigint"), **previous})
 
-    hot = hot_key_filter(rows if skew_of is None else skew_of, [by])
-    if hot is None:
+    shards = shards_per_key(rows if skew_of is None else skew_of, [by])
+    if shards is None:
         return walk(rows, [by])
 
+    hot = shards > 1
     ranges = rows.filter(hot).repartitionByRange(by, *order_by)
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     last_row = F.max(F.struct(*dict.fromkeys([*order_by, *carry])))
@@ -50,12 +51,14 @@ def in_sequence(
         )
     )
     opens_slice = F.col("position") == 1
-    stitched = walk(sliced, [by, "_slice"]).join(seams, [by, "_slice"]).select(
-        *rows.columns,
-        (F.col("position") + F.col("_before")).alias("position"),
-        *[
-            F.when(opens_slice, F.col("_previous")[name]).otherwise(F.col(f"previous_{name}")).alias(f"previous_{name}")
-            for name in carry
-        ],
+    across_seam = {
+        f"previous_{name}": F.when(opens_slice, F.col("_previous")[name]).otherwise(F.col(f"previous_{name}"))
+        for name in carry
+    }
+    stitched = (
+        walk(sliced, [by, "_slice"])
+        .join(seams, [by, "_slice"])
+        .withColumns({"position": F.col("position") + F.col("_before"), **across_seam})
+        .drop("_slice", "_before", "_previous")
     )
     return walk(rows.filter(~hot), [by]).unionByName(stitched)

@@ -52,10 +52,12 @@ def write_category(load: Load, name: str) -> DataFrame:
 
 def dimension_source(people: DataFrame, profiles: DataFrame, tables: Tables) -> DataFrame:
     """The people whom the dimension can describe, with their categories replaced by keys."""
-    source = people.dropna(subset=["age", "children"]).join(profiles, "person_id")
+    sources = {PERSON: people.dropna(subset=["age", "children"]), HEALTH_PROFILE: profiles}
     for name, dimension in CATEGORIES.items():
-        source = lookup_join(source, tables[dimension], name, spread_by="person_id")
-    return source.select("person_id", *PERSON_ATTRIBUTES)
+        table = CATEGORY_SOURCES[name]
+        sources[table] = lookup_join(sources[table], tables[dimension], name, spread_by="person_id")
+    profile = sources[HEALTH_PROFILE].dropDuplicates(["person_id"])
+    return sources[PERSON].join(profile, "person_id").select("person_id", *PERSON_ATTRIBUTES)
 
 
 def merge_people(dimension: DataFrame, source: DataFrame, run_time: datetime, start: int | None = None) -> DataFrame:
@@ -72,7 +74,7 @@ def merge_people(dimension: DataFrame, source: DataFrame, run_time: datetime, st
 
 
 def write_people(load: Load) -> DataFrame:
-    source = dimension_source(load[PERSON], load.once(HEALTH_PROFILE), load)
+    source = dimension_source(load[PERSON], load[HEALTH_PROFILE], load)
     return load.replace(MERGED_PERSON, merge_people(load[DIM_PERSON], source, load.run_time))
 
 

@@ -9,6 +9,7 @@ from chargemart.functions.measures import MONEY_TOTAL, band_from
 from chargemart.operators.joins import lookup_join
 from chargemart.operators.ranking import exact_percentiles, value_runs
 from chargemart.reports.star import SEGMENT, SEGMENT_KEYS, facts_with_holders, star_view, with_labels
+from chargemart.runtime import materialize
 from chargemart.schema import FACT_CHARGE
 from chargemart.sources.store import read_tables
 
@@ -48,7 +49,7 @@ def charge_outliers(spark: SparkSession, data_dir: str, fence: int = 3) -> DataF
     charge = F.col("annual_charge")
     direction = F.when(charge > F.col("highest"), "high").when(charge < F.col("lowest"), "low")
     return (
-        lookup_join(facts, fences, peers, spread_by="fact_id", measure=True)
+        lookup_join(facts, materialize(fences), peers, spread_by="fact_id", measure=True)
         .select("fact_id", "policy_id", *peers, charge, "q1", "q3", direction.alias("direction"))
         .filter(F.col("direction").isNotNull())
     )

@@ -6,25 +6,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargemart.functions.measures import ALL, or_all
-from chargemart.reports.star import star_view
+from chargemart.reports.star import SEGMENT_KEYS, facts_with_holders, with_labels
 from chargemart.schema import INSURANCE_POLICY
 from chargemart.sources.store import read_tables
 
 PERCENTS = (5, 25, 50, 75, 95, 99)
 
+# The tasks' sketches are merged in this many bundles first, so that no task has to merge them all.
+SKETCH_BUNDLES = 64
 
-def approx_charge_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 2000) -> DataFrame:
+
+def approx_charge_quantiles(spark: SparkSession, data_dir: str, sketch_size: int = 8192) -> DataFrame:
     """Estimate charge quantiles by region and smoker status, with subtotals.
 
-    Each is a real charge whose rank among n facts is off by at most n over ``accuracy``.
+    Every fact enters one KLL sketch, and subtotals are merged from those. An estimate is always a real
+    charge; with the default ``sketch_size`` its rank is off by less than 0.04% in 99 cases of 100.
     """
-    charges = F.percentile_approx("annual_charge", [percent / 100 for percent in PERCENTS], accuracy)
+    tables = read_tables(spark, data_dir)
+    cents = (F.col("annual_charge") * 100).cast("bigint")
+    sketches = (
+        facts_with_holders(tables)
+        .withColumn("bundle", F.spark_partition_id() % SKETCH_BUNDLES)
+        .groupBy(*SEGMENT_KEYS, "bundle")
+        .agg(F.count("*").alias("facts"), F.kll_sketch_agg_bigint(cents, sketch_size).alias("sketch"))
+    )
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in PERCENTS]))
+    charge = (F.col("cents").cast("decimal(14,0)") / 100).cast("decimal(12,2)")
     return (
-        star_view(read_tables(spark, data_dir))
+        with_labels(sketches, tables)
         .cube("region", "smoker")
-        .agg(F.count("*").alias("facts"), F.lit(list(PERCENTS)).alias("pct"), charges.alias("charge"))
-        .select(or_all("region"), or_all("smoker"), "facts", F.inline(F.arrays_zip("pct", "charge")))
-        .select("region", "smoker", "pct", "facts", "charge")
+        .agg(F.sum("facts").alias("facts"), F.kll_merge_agg_bigint("sketch", sketch_size).alias("sketch"))
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), quantiles)).alias("pct", "cents"))
+        .select(or_all("region"), or_all("smoker"), "pct", "facts", charge.alias("charge"))
     )
 
 

@@ -39,6 +39,10 @@ def build_session(name: str = "chargemart", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make sure checkpoints have a home.
 

@@ -74,4 +74,4 @@ def track_number_clashes(policies: DataFrame, store: Store, every: str | None =
         merged = load[NUMBER_CLASHES].unionByName(clashes).groupBy("policy_number").agg(current)
         load.replace(NUMBER_CLASHES, merged.select("policy_number", "current.*"))
 
-    return publish_stream(changed, store, [NUMBER_CLASHES], write, mode="update", every=every, large_state=True)
+    return publish_stream(changed, store, [NUMBER_CLASHES], write, mode="update", every=every)

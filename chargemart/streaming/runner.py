@@ -11,10 +11,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from chargemart.runtime import session_settings
+from chargemart.runtime import session_settings, shuffle_partitions
 from chargemart.sources.spec import TableSpec
 from chargemart.sources.store import Load, Store
 
+# State of a few thousand rows gains nothing from more stores than this, however large the cluster.
+SMALL_STATE_PARTITIONS = 32
+
 ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,7 +43,6 @@ def publish_stream(
     *,
     mode: str = "append",
     every: str | None = None,
-    large_state: bool = False,
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch to ``write`` as one load of ``store``.
 
@@ -70,5 +72,12 @@ def publish_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(publish)
     )
-    with session_settings(stream.sparkSession, ON_DISK_STATE if large_state else {}):
+    with session_settings(stream.sparkSession, _state_settings(stream.sparkSession, mode)):
         return writer.start()
+
+
+def _state_settings(spark: SparkSession, mode: str) -> dict[str, str]:
+    """A query that emits its complete state with every batch has little of it; any other may have much."""
+    if mode == "complete":
+        return {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), SMALL_STATE_PARTITIONS))}
+    return ON_DISK_STATE

@@ -95,7 +95,7 @@ def pair_policies_and_charges(
         facts = lookup_join(materialize(batch), holders, "person_id", spread_by="policy_id")
         load.append(ARRIVED_FACTS, facts.withColumn("policy_start_date_key", date_key(F.col("policy_start_dt"))))
 
-    return publish_stream(pairs, store, [ARRIVED_FACTS], write, mode="update", every=every, large_state=True)
+    return publish_stream(pairs, store, [ARRIVED_FACTS], write, mode="update", every=every)
 
 
 def track_regional_kpis(facts: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from chargemart.operators import joins
-from chargemart.runtime import build_session, session_settings
+from chargemart.runtime import SHARED_FOLDER_SETTING, build_session, session_settings
 from chargemart.sources.store import Store
 from tests.odd_tables import odd_rows
 from tests.support import write_tables
@@ -17,13 +17,14 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
     session = build_session("chargemart tests", settings)
+    if not session.conf.get(SHARED_FOLDER_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 

@@ -15,8 +15,8 @@ from chargemart import schema
 EPOCH = datetime(2024, 12, 20, tzinfo=timezone.utc)
 REGIONS = list(schema.REGIONS.values)
 ODD_TEXT = {
-    "age": [None, "", "  ", "4\r0", "+33", "-0", "121", "-1", "40.0", "2147483648", "\t28", "４２", "7 ", "007"],
-    "sex": [None, " MALE ", "male\r", '"male"', "女", "m", "female "],
+    "age": [None, "", "  ", "4\r0", "+33", "-0", "121", "-1", "40.0", "2147483648", "\t28", "４２", "7\u2028", "007"],
+    "sex": [None, " MALE ", "male\r", '"male"', "女", "m", "female\u00a0"],
     "bmi": [None, "9.995", "9.994", "80.004", "80.005", "999.995", "2e1", "31.", ".", "NaN", "25." + "4" * 60],
     "children": [None, "20", "21", "two", "٣", "1 \r"],
     "smoker": [None, "YES ", "y", "🚬", "no" + " " * 60],
@@ -102,7 +102,7 @@ def _lines(draw):
         (name, number, text, EPOCH + timedelta(days=day))
         for name, (day, lines) in files.items()
         # The line numbers of one file have gaps.
-        for number, text in zip(range(1, 9999, 3 if name == "a!.csv" else 1), [f"﻿age,{name}", *lines])
+        for number, text in zip(range(1, 9999, 3 if name == "a!.csv" else 1), [f"\ufeffage,{name}", *lines])
     ]
 
 
@@ -113,7 +113,7 @@ def _person(draw, person_id, raw):
         person_id,
         _mostly(draw, draw.choice([30, 40, 41, 64, 120]), [None, -1, 127]),
         _mostly(draw, draw.choice(["male", "female"]), [None, "Male", "", "not recorded at all"]),
-        _mostly(draw, draw.choice(REGIONS), [None, "southeast ", "🌍", "￮", "x" * 21]),
+        _mostly(draw, draw.choice(REGIONS), [None, "southeast ", "🌍", "\uffee", "x" * 21]),
         _mostly(draw, draw.randrange(3), [None, 21]),
         draw.choice([None, None, raw[-2][0], 77_777, *(row[0] for row in draw.sample(raw, 6))]),
         _moment(draw),
@@ -161,7 +161,7 @@ def _dim_person(draw, person_ids):
             person_id,
             draw.choice([30, 40]),
             draw.randrange(2),
-            _mostly(draw, draw.choice([7, -2]), [3, 0]),
+            _mostly(draw, draw.choice([7, -2]), [3, 8]),
             _mostly(draw, draw.choice([-3, -7]), [-9, 0]),
             _mostly(draw, draw.choice([2**33, 1, 4]), [0]),
             _moment(draw),

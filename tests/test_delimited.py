@@ -28,7 +28,7 @@ def test_every_line_is_staged_as_it_is(spark, tmp_path):
         ("é" * 50 + LINE[2:], ["é" * 50, *FIELDS[1:]], False),
         ("é" * 51 + LINE[2:], ["é" * 51, *FIELDS[1:]], True),
     ]
-    (tmp_path / "a.csv").write_bytes("\n".join(["﻿any,header", *(line for line, _, _ in cases)]).encode())
+    (tmp_path / "a.csv").write_bytes("\n".join(["\ufeffany,header", *(line for line, _, _ in cases)]).encode())
     staged = ingest_delimited(spark, str(tmp_path), CSV_LAYOUT).select("row_id", *FIELD_NAMES, "malformed")
     assert tuples(staged) == [(n, *fields, malformed) for n, (_, fields, malformed) in enumerate(cases, start=1)]
 

@@ -9,6 +9,8 @@ from chargemart.plans.core import run_core
 from chargemart.schema import CORE, HEALTH_PROFILE, INSURANCE_POLICY, PERSON, POLICY_CHARGE
 from chargemart.sources.store import working_store
 
+FAR_BELOW = -(2**62) - 1
+
 
 @pytest.fixture(scope="module")
 def clean(spark, odd_dir):
@@ -31,7 +33,7 @@ def changed(frames, table, column, values):
         (PERSON, "sex", {1: None}, "person.sex not_null: 1 rows"),
         (INSURANCE_POLICY, "policy_number", {1: "x" * 31}, "insurance_policy.policy_number width: 1 rows"),
         (INSURANCE_POLICY, "policy_number", {1: "POL-000002"}, "insurance_policy.policy_number unique: 2 rows"),
-        (PERSON, "stg_row_id", {1: None, 2: None, 3: -(2**62) - 1, 4: -(2**62) - 1}, "person.stg_row_id unique: 2 rows"),
+        (PERSON, "stg_row_id", {1: None, 2: None, 3: FAR_BELOW, 4: FAR_BELOW}, "person.stg_row_id unique: 2 rows"),
         (HEALTH_PROFILE, "person_id", {1: 63}, "health_profile.person_id unique: 2 rows"),
         (POLICY_CHARGE, "policy_id", {1: 0}, "policy_charge.policy_id foreign_key: 1 rows"),
         (INSURANCE_POLICY, "person_id", {1: 2**40, 2: 2**40}, "insurance_policy.person_id foreign_key: 2 rows"),

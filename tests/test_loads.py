@@ -156,7 +156,7 @@ def test_staging_reports_its_count_and_first_rows(store, delivery):
     stage_files(store, delivery)
     report = stage_files(store, delivery)
     assert report.counts == {"rows_loaded": 13}
-    assert [(row.row_id, row.age) for row in report.preview] == [(1, "20"), (2, "20"), *((n, "50") for n in range(3, 11))]
+    assert [(row.row_id, row.age) for row in report.preview] == list(enumerate(["20"] * 2 + ["50"] * 8, start=1))
 
 
 def test_files_reach_the_warehouse_and_a_rerun_changes_nothing(store, delivery):

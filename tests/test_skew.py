@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chargemart.operators import joins
-from chargemart.operators.joins import anti_join_new, hot_key_filter, lookup_join
+from chargemart.operators.joins import anti_join_new, lookup_join, shards_per_key
 from chargemart.operators.ranking import exact_percentiles, top_per_group, value_runs
 from chargemart.operators.sequences import in_sequence
 from chargemart.runtime import session_settings, small_frame
@@ -65,8 +65,8 @@ def test_a_lookup_cannot_keep_unmatched_lookup_rows(spark):
 
 def test_the_default_sample_finds_a_hot_key(spark):
     rows = spark.range(3_000_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
-    assert tuples(rows.filter(hot_key_filter(rows, ["key"])).distinct()) == [(-1,)]
-    assert hot_key_filter(spark.range(3_000_000), ["id"]) is None
+    assert tuples(rows.filter(shards_per_key(rows, ["key"]) > 1).distinct()) == [(-1,)]
+    assert shards_per_key(spark.range(3_000_000), ["id"]) is None
 
 
 def test_null_keys_in_the_target_hide_no_new_rows(spark, skewed):

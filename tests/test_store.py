@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chargemart.runtime import SHARED_FOLDER_SETTING, concurrently, shared_folder
 from chargemart.schema import DIM_SEX, PERSON, POLICY_CHARGE
 from chargemart.sources.catalog import create_layers
+from chargemart.sources.files import Folder
 from chargemart.sources.spec import TableSpec
 from chargemart.sources.store import ConcurrentLoadError, Store, read_tables, working_store
 from tests.support import file_contents, tuples
@@ -107,7 +108,8 @@ def test_catalog_views_follow_the_published_tables(spark, tmp_path):
 
 
 def test_scratch_copies_go_to_the_shared_folder(spark, odd_dir):
-    assert working_store(spark, odd_dir).location.startswith("file:" + spark.conf.get(SHARED_FOLDER_SETTING))
+    named = spark.conf.get(SHARED_FOLDER_SETTING, spark.sparkContext.getCheckpointDir())
+    assert working_store(spark, odd_dir).location.startswith(Folder(spark, named).location)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -26,13 +26,13 @@ CASES = [
     ("age", "2147483648", None, "age not numeric"),
     ("age", "40.0", None, "age not numeric"),
     ("age", "\t28", None, "age not numeric"),
-    ("age", "28 ", None, "age not numeric"),
+    ("age", "28\u2028", None, "age not numeric"),
     ("age", "４２", None, "age not numeric"),
     ("age", "   ", None, "age not numeric"),
     ("age", None, None, "age not numeric"),
     ("sex", " MALE ", "male", None),
     ("sex", "male\r", "male\r", "invalid sex"),
-    ("sex", "female ", "female ", "invalid sex"),
+    ("sex", "female\u00a0", "female\u00a0", "invalid sex"),
     ("sex", "MÄNNLICH", "männlich", "invalid sex"),
     ("sex", None, None, "invalid sex"),
     ("bmi", "9.995", Decimal("10.00"), None),
