@@ -2,6 +2,7 @@
 
 from chargemart.models import plausibility, prediction, profiles, regression, segmentation, tariff
 from chargemart.plans import (
+    catalog,
     core,
     dimensions,
     end_to_end,
@@ -11,11 +12,10 @@ from chargemart.plans import (
     recovery,
     staging,
     validation,
-    views,
     warehouse,
 )
 from chargemart.quality import constraints, deliveries, reconciliation, staged
-from chargemart.reports import dashboard, distribution, estimates, portfolio, premium, segments, star
+from chargemart.reports import dashboard, distribution, estimates, export, portfolio, premium, segments
 
 _ALL = (
     staging.preview_staging,
@@ -39,7 +39,7 @@ _ALL = (
     layout.cluster_fact_table,
     layout.cluster_people_for_lookup,
     layout.cluster_policies_for_lookup,
-    views.register_catalog_views,
+    catalog.register_catalog_views,
     constraints.check_value_constraints,
     constraints.check_required_and_widths,
     constraints.check_unique_keys,
@@ -73,6 +73,7 @@ _ALL = (
     estimates.approx_charge_quantiles,
     estimates.approx_distinct_policyholders,
     estimates.approx_heavy_policyholders,
+    export.export_star_view,
     portfolio.policy_status_mix,
     portfolio.policyholder_portfolios,
     portfolio.policy_charge_changes,
@@ -84,7 +85,6 @@ _ALL = (
     segments.ranked_segments,
     segments.costliest_policies_per_segment,
     segments.sample_facts_for_audit,
-    star.export_star_view,
     plausibility.score_implausible_records,
     prediction.predict_annual_charge,
     prediction.predict_smoker_status,

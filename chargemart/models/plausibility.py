@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from chargemart.operators.joins import lookup_join
 from chargemart.operators.validation import valid_rows
-from chargemart.plans.validation import validated_staging
 from chargemart.runtime import materialize
 from chargemart.schema import FIELD_NAMES
 from chargemart.sources.store import read_tables
+from chargemart.views.staged import validated_staging
 
 AGE_BAND = BMI_BAND = 5
 CHARGE_BANDS_PER_DOUBLING = 2

@@ -8,12 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargemart.functions.cleansing import (
-    clean_category,
-    clean_numeric_text,
-    safe_cast_decimal,
-    safe_cast_int,
-)
+from chargemart.functions.cleansing import clean_category, clean_numeric_text, safe_cast_decimal, safe_cast_int
 from chargemart.sources.spec import Between, OneOf
 
 

@@ -24,7 +24,7 @@ from chargemart.schema import (
     POLICY_CHARGE,
 )
 from chargemart.sources.spec import TableSpec
-from chargemart.sources.store import Store, Tables, working_store
+from chargemart.sources.store import Store, working_store
 
 
 def normalize(raw: DataFrame) -> dict[TableSpec, DataFrame]:
@@ -71,11 +71,6 @@ def run_core(store: Store, run_time: datetime | None = None) -> LoadReport:
     return LoadReport.of(counts, last_rejects).logged("core")
 
 
-def lineage_map(tables: Tables) -> DataFrame:
-    """The ``stg_row_id`` and ``person_id`` of every person who came from a staged row."""
-    return tables[PERSON].filter(F.col("stg_row_id").isNotNull()).select("stg_row_id", "person_id")
-
-
 def load_core_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reload the normalized tables from staging, and return each person's record as stored."""
     store = working_store(spark, data_dir, output)
@@ -87,8 +82,19 @@ def load_core_tables(spark: SparkSession, data_dir: str, output: str | None = No
         .join(tables[INSURANCE_POLICY], "person_id")
         .join(tables[POLICY_CHARGE], "policy_id")
         .select(
-            *("person_id", "stg_row_id", "age", "sex", "region", "children", "bmi", "smoker"),
-            *("policy_id", "policy_number", "policy_start_dt", "policy_status"),
-            *("annual_charge", "currency_code"),
+            "person_id",
+            "stg_row_id",
+            "age",
+            "sex",
+            "region",
+            "children",
+            "bmi",
+            "smoker",
+            "policy_id",
+            "policy_number",
+            "policy_start_dt",
+            "policy_status",
+            "annual_charge",
+            "currency_code",
         )
     )

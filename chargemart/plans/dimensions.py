@@ -8,13 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargemart.operators.dimensions import (
-    add_missing_days,
-    date_bounds,
-    date_spine,
-    extend_dimension,
-    scd1_merge,
-)
+from chargemart.operators.dimensions import add_missing_days, date_bounds, date_spine, extend_dimension, scd1_merge
 from chargemart.operators.integrity import require_non_empty
 from chargemart.operators.joins import lookup_join
 from chargemart.runtime import concurrently
@@ -41,10 +35,12 @@ def policy_days(tables: Tables) -> DataFrame:
 
 
 def write_calendar(load: Load, days: DataFrame) -> DataFrame:
+    """Store the date dimension with those of ``days`` that it lacks."""
     return load.replace(DIM_DATE.extended(is_new="boolean"), add_missing_days(load[DIM_DATE], days))
 
 
 def write_category(load: Load, name: str) -> DataFrame:
+    """Store one category dimension with the values of its source table that it lacks."""
     dimension = CATEGORIES[name]
     members = extend_dimension(load[dimension], load[CATEGORY_SOURCES[name]], name, dimension.key)
     return load.replace(dimension.extended(is_new="boolean"), members)
@@ -61,6 +57,7 @@ def dimension_source(people: DataFrame, profiles: DataFrame, tables: Tables) ->
 
 
 def merge_people(dimension: DataFrame, source: DataFrame, run_time: datetime, start: int | None = None) -> DataFrame:
+    """The dimension after a Type 1 merge of ``source``, with each row's ``merge_action``."""
     return scd1_merge(
         dimension,
         source,
@@ -74,6 +71,7 @@ def merge_people(dimension: DataFrame, source: DataFrame, run_time: datetime, st
 
 
 def write_people(load: Load) -> DataFrame:
+    """Store the person dimension merged with all current people."""
     source = dimension_source(load[PERSON], load[HEALTH_PROFILE], load)
     return load.replace(MERGED_PERSON, merge_people(load[DIM_PERSON], source, load.run_time))
 

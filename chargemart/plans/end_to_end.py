@@ -18,9 +18,9 @@ from chargemart.plans.report import LoadReport
 from chargemart.plans.staging import stage_files, stage_lines
 from chargemart.plans.warehouse import run_mart
 from chargemart.reports.segments import costliest_segments
-from chargemart.reports.star import star_view, with_labels
 from chargemart.schema import DIM_PERSON, FACT_CHARGE, INSURANCE_LINES
 from chargemart.sources.store import Store, working_store
+from chargemart.views.star import star_view, with_labels
 
 NEXT_DELIVERY_FROM = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
@@ -43,8 +43,16 @@ def csv_folder_to_warehouse(spark: SparkSession, folder: str, output: str | None
     store = working_store(spark, None, output)
     build_from_files(store, folder)
     return star_view(store.tables()).select(
-        *("policy_id", "person_key", "policy_start_date_key"),
-        *("age", "children", "sex", "smoker", "region", "annual_charge", "currency_code"),
+        "policy_id",
+        "person_key",
+        "policy_start_date_key",
+        "age",
+        "children",
+        "sex",
+        "smoker",
+        "region",
+        "annual_charge",
+        "currency_code",
     )
 
 
@@ -79,7 +87,13 @@ def reload_next_delivery(
         with_labels(tables[DIM_PERSON], tables, spread_by="person_key")
         .join(tables[FACT_CHARGE], "person_key", "left")
         .select(
-            *("person_id", "person_key", "age", "children", "sex", "smoker", "region"),
+            "person_id",
+            "person_key",
+            "age",
+            "children",
+            "sex",
+            "smoker",
+            "region",
             created_run.alias("created_run"),
             "annual_charge",
         )

@@ -3,36 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chargemart.operators.joins import lookup_join
 from chargemart.operators.keys import surrogate_keys
-from chargemart.schema import DIM_DATE, DIM_PERSON, FACT_CHARGE, INSURANCE_POLICY, POLICY_CHARGE
-from chargemart.sources.store import Load, Tables, working_store
-
-
-def known_charges(tables: Tables) -> DataFrame:
-    """One row for each policy whose charge is not null."""
-    return tables[POLICY_CHARGE].filter(F.col("annual_charge").isNotNull()).dropDuplicates(["policy_id"])
-
-
-def resolve_policies(tables: Tables, how: str = "inner") -> DataFrame:
-    """Give each policy its holder's key, its start date's key and its charge.
-
-    An inner join drops a policy that lacks any of them, and a left join leaves the gap null.
-    """
-    holders = tables[DIM_PERSON].select("person_id", "person_key")
-    days = tables[DIM_DATE].select(
-        F.col("date").alias("policy_start_dt"), F.col("date_key").alias("policy_start_date_key")
-    )
-    policies = lookup_join(tables[INSURANCE_POLICY], holders, "person_id", how, spread_by="policy_id")
-    policies = lookup_join(
-        policies, days, "policy_start_dt", how, spread_by="policy_id", skew_of=tables[INSURANCE_POLICY]
-    )
-    return policies.join(known_charges(tables), "policy_id", how)
+from chargemart.schema import FACT_CHARGE
+from chargemart.sources.store import Load, working_store
+from chargemart.views.normalized import resolve_policies
 
 
 def write_facts(load: Load) -> DataFrame:
+    """Replace the facts with one per policy that has a charge, a known holder and a known start day."""
     facts = resolve_policies(load).select(
         "policy_id", "person_key", "policy_start_date_key", "annual_charge", "currency_code"
     )

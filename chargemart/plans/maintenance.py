@@ -12,12 +12,12 @@ from chargemart.operators.cascade import cascade_delete, label_violations
 from chargemart.operators.joins import anti_join_new, lookup_join
 from chargemart.operators.keys import next_key, surrogate_keys
 from chargemart.operators.validation import valid_rows, validate
-from chargemart.plans.core import lineage_map
-from chargemart.plans.validation import validated_staging
 from chargemart.runtime import concurrently, materialize
 from chargemart.schema import CORE, FIELDS, HEALTH_PROFILE, INSURANCE_POLICY, INSURANCE_RAW, PERSON, POLICY_CHARGE
 from chargemart.sources.spec import TableSpec
 from chargemart.sources.store import working_store
+from chargemart.views.normalized import lineage_map
+from chargemart.views.staged import validated_staging
 
 QUARANTINE = {
     table: TableSpec("audit", f"quarantined_{table.name}", table.columns).extended(reason="string")

@@ -10,6 +10,7 @@ from chargemart.plans.report import PREVIEW_ROWS, LoadReport
 from chargemart.schema import CSV_LAYOUT, INSURANCE_RAW
 from chargemart.sources.delimited import ingest_delimited, split_fields
 from chargemart.sources.store import Store, read_tables, working_store
+from chargemart.views.staged import data_lines
 
 STAGED = INSURANCE_RAW.extended(malformed="boolean")
 
@@ -21,7 +22,7 @@ def stage_files(store: Store, folder: str, encoding: str = "UTF-8") -> LoadRepor
 
 def stage_lines(store: Store, lines: DataFrame) -> LoadReport:
     """Replace the staging table with lines of the landing table, numbered as their files would be."""
-    data = lines.filter(CSV_LAYOUT.is_data(F.col("line_no"))).select("file_name", "line_no", "line_text")
+    data = data_lines(lines).select("file_name", "line_no", "line_text")
     numbered = surrogate_keys(data, "row_id", order_by=["file_name", "line_no"])
     return _replace_staging(store, split_fields(numbered, CSV_LAYOUT))
 

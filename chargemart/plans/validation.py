@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargemart.operators.keys import surrogate_keys
-from chargemart.operators.validation import rejected_rows, validate
+from chargemart.operators.validation import rejected_rows
 from chargemart.plans.report import PREVIEW_ROWS
 from chargemart.runtime import materialize
-from chargemart.schema import FIELDS, INSURANCE_RAW, INSURANCE_REJECTS
+from chargemart.schema import INSURANCE_REJECTS
 from chargemart.sources.spec import TableSpec
 from chargemart.sources.store import Tables, read_tables, working_store
+from chargemart.views.staged import validated_staging
 
 VALIDATED = TableSpec.unconstrained(
     "staging",
@@ -28,11 +29,6 @@ VALIDATED = TableSpec.unconstrained(
 )
 
 
-def validated_staging(tables: Tables) -> DataFrame:
-    """Every staged row with its typed fields and its ``reject_reason``."""
-    return validate(tables[INSURANCE_RAW], FIELDS)
-
-
 def _rejects(tables: Tables) -> DataFrame:
     """The rejected ids and reasons, kept so that staging is validated only once."""
     return materialize(rejected_rows(validated_staging(tables)).select("row_id", "reject_reason"))

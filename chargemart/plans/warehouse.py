@@ -21,11 +21,11 @@ from chargemart.plans.dimensions import (
 )
 from chargemart.plans.facts import write_facts
 from chargemart.plans.report import LoadReport
-from chargemart.reports.star import SEGMENT_KEYS, facts_with_holders, with_labels
 from chargemart.runtime import concurrently
 from chargemart.schema import CATEGORIES, DIM_PERSON, FACT_CHARGE, WAREHOUSE
 from chargemart.sources.spec import TableSpec
 from chargemart.sources.store import Load, Store, working_store
+from chargemart.views.star import SEGMENT_KEYS, facts_with_holders, with_labels
 
 
 class LoadStopped(RuntimeError):
@@ -79,8 +79,17 @@ def load_warehouse(spark: SparkSession, data_dir: str, output: str | None = None
     run_mart(store)
     tables = store.tables()
     return with_labels(facts_with_holders(tables), tables, "left", spread_by="fact_id").select(
-        *("policy_id", "fact_id", "person_key", "age", "children", "sex", "smoker", "region"),
-        *("policy_start_date_key", "annual_charge", "currency_code"),
+        "policy_id",
+        "fact_id",
+        "person_key",
+        "age",
+        "children",
+        "sex",
+        "smoker",
+        "region",
+        "policy_start_date_key",
+        "annual_charge",
+        "currency_code",
     )
 
 

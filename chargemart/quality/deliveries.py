@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from chargemart.functions.measures import money_sum
 from chargemart.operators.joins import lookup_join
 from chargemart.operators.sequences import in_sequence
-from chargemart.operators.validation import validate
 from chargemart.runtime import materialize
-from chargemart.schema import CSV_LAYOUT, FIELDS, INSURANCE_LINES
-from chargemart.sources.delimited import split_fields
+from chargemart.schema import CSV_LAYOUT, INSURANCE_LINES
 from chargemart.sources.store import read_tables
+from chargemart.views.staged import validated_lines
 
 DIGEST_PARTS = 3
 HEX_DIGITS_PER_PART = 15
@@ -25,7 +24,7 @@ def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     is_data = CSV_LAYOUT.is_data(F.col("line_no"))
     rejected = F.col("reject_reason").isNotNull()
     return (
-        validate(split_fields(lines, CSV_LAYOUT), FIELDS)
+        validated_lines(lines)
         .groupBy("file_name")
         .agg(
             F.count_if(is_data).alias("data_lines"),

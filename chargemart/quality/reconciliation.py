@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 from chargemart.functions.measures import MONEY_TOTAL
 from chargemart.operators.joins import lookup_join
 from chargemart.operators.validation import rejected_rows
-from chargemart.plans.core import lineage_map
-from chargemart.plans.facts import known_charges, resolve_policies
 from chargemart.plans.report import CONTROL_COUNTS
-from chargemart.plans.validation import validated_staging
 from chargemart.schema import (
     DIM_PERSON,
     FACT_CHARGE,
@@ -24,6 +21,8 @@ from chargemart.schema import (
     POLICY_CHARGE,
 )
 from chargemart.sources.store import read_tables
+from chargemart.views.normalized import known_charges, lineage_map, resolve_policies
+from chargemart.views.staged import validated_staging
 
 STAGED_ATTRIBUTES = ("age", "sex", "region", "children")
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from chargemart.operators.profiling import count_failures, invalid_values, profile_text
 from chargemart.operators.ranking import top_per_group
 from chargemart.operators.validation import valid_rows
-from chargemart.plans.validation import validated_staging
-from chargemart.schema import CSV_LAYOUT, FIELD_NAMES, FIELDS, INSURANCE_RAW
+from chargemart.schema import CSV_LAYOUT, FIELDS, FIELD_NAMES, INSURANCE_RAW
 from chargemart.sources.store import read_tables
+from chargemart.views.staged import validated_staging
 
 
 def count_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:

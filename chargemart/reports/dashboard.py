@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from chargemart.functions import measures
 from chargemart.functions.measures import ALL, MONEY_TOTAL, or_all
-from chargemart.reports.star import SEGMENT, SEGMENT_KEYS, charge_cells, facts_with_holders, with_labels
 from chargemart.schema import DIM_DATE, DIM_REGION
 from chargemart.sources.spec import TableSpec
 from chargemart.sources.store import Tables, read_tables, working_store
+from chargemart.views.star import SEGMENT, SEGMENT_KEYS, charge_cells, facts_with_holders, with_labels
 
 # A selection lists the accepted values of some slicers and leaves the others open.
 Selection = Mapping[str, Sequence[str | int]]

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from chargemart.functions.measures import MONEY_TOTAL, band_from
 from chargemart.operators.joins import lookup_join
 from chargemart.operators.ranking import exact_percentiles, value_runs
-from chargemart.reports.star import SEGMENT, SEGMENT_KEYS, facts_with_holders, star_view, with_labels
 from chargemart.runtime import materialize
 from chargemart.schema import FACT_CHARGE
 from chargemart.sources.store import read_tables
+from chargemart.views.star import SEGMENT, SEGMENT_KEYS, facts_with_holders, star_view, with_labels
 
 PERCENTILES = {"min_charge": 0, "p25": 25, "p50": 50, "p75": 75, "p90": 90, "p99": 99, "max_charge": 100}
 

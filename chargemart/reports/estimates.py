@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargemart.functions.measures import ALL, or_all
-from chargemart.reports.star import SEGMENT_KEYS, facts_with_holders, with_labels
 from chargemart.schema import INSURANCE_POLICY
 from chargemart.sources.store import read_tables
+from chargemart.views.star import SEGMENT_KEYS, facts_with_holders, with_labels
 
 PERCENTS = (5, 25, 50, 75, 95, 99)
 

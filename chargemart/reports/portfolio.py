@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from chargemart.functions.measures import MONEY_TOTAL, money_sum
 from chargemart.operators.sequences import in_sequence
-from chargemart.plans.facts import known_charges
-from chargemart.reports.star import holder_totals
 from chargemart.schema import HEALTH_PROFILE, INSURANCE_POLICY, PERSON
 from chargemart.sources.store import read_tables
+from chargemart.views.normalized import known_charges
+from chargemart.views.star import holder_totals
 
 
 def policy_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargemart.functions import measures
-from chargemart.plans.facts import known_charges
-from chargemart.reports.star import charge_cells, holder_totals
 from chargemart.schema import BMIS, HEALTH_PROFILE, INSURANCE_POLICY, SMOKER_STATES
 from chargemart.sources.store import read_tables
+from chargemart.views.normalized import known_charges
+from chargemart.views.star import charge_cells, holder_totals
 
 Z_95 = 1.96
 

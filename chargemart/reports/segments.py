@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from chargemart.functions.measures import exact_mean
 from chargemart.operators.ranking import top_per_group
-from chargemart.reports.star import SEGMENT, SEGMENT_KEYS, charge_cells, facts_with_holders, with_labels
 from chargemart.sources.store import Tables, read_tables
+from chargemart.views.star import SEGMENT, SEGMENT_KEYS, charge_cells, facts_with_holders, with_labels
 
 
 def avg_charge_by_segment(tables: Tables) -> DataFrame:

@@ -1,8 +1,8 @@
 """Parquet tables that are published together or not at all.
 
 A load writes every table to a new folder and ends by adding one small manifest that says which
-folders make up each table. Readers follow the newest manifest, so they never see half a load, and
-nothing is ever overwritten or deleted::
+folders or files make up each table. Readers follow the newest manifest, so they never see half a
+load, and nothing is ever overwritten or deleted::
 
     <location>/<layer>/<table>/<id>/            Parquet files
     <location>/_versions/<n>/manifest.json      what readers see
@@ -21,8 +21,10 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargemart.runtime import new_folder
 from chargemart.sources.files import Folder
@@ -112,6 +114,25 @@ class Load(Tables):
         self.create(table)
         return self._write(table, rows, self.folders(table), ())
 
+    def upsert(self, table: TableSpec, rows: DataFrame, on: str) -> None:
+        """Put materialized ``rows`` in place of those with the same unique ``on``, or add them.
+
+        Of an unpartitioned table, only the files that hold a replaced row are written again.
+        """
+        keys = rows.select(on, F.lit(True).alias("replaced"))
+        files = (
+            self[table]
+            .select(on, "_metadata.file_path")
+            .join(keys, on, "left")
+            .groupBy("file_path")
+            .agg(F.bool_or("replaced"))
+            .collect()
+        )
+        stale = [unquote(path) for path, replaced in files if replaced]
+        kept = [unquote(path) for path, replaced in files if not replaced] if stale else self.folders(table)
+        survivors = self._read(table, stale).join(keys, on, "left_anti")
+        self._write(table, survivors.unionByName(table.conform(rows, self.run_time)), kept, ())
+
     def save_progress(self) -> None:
         """Let a restart with the same load id continue from here. Readers see nothing yet."""
         if self._progress:

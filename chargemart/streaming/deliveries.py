@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chargemart.functions.dates import utc_date
-from chargemart.operators.validation import first_failure, rejected_rows, valid_rows, validate
+from chargemart.operators.validation import first_failure, rejected_rows, valid_rows
 from chargemart.runtime import concurrently
-from chargemart.schema import CSV_LAYOUT, FIELDS
-from chargemart.sources.delimited import split_fields
+from chargemart.schema import FIELDS
 from chargemart.sources.spec import TableSpec
 from chargemart.sources.store import Load, Store, Tables
 from chargemart.streaming.runner import publish_stream
+from chargemart.views.staged import data_lines, validated_lines
 
 ACCEPTED_LINES = TableSpec.unconstrained(
     "staging",
@@ -50,10 +50,6 @@ DAILY_REJECT_RATES = TableSpec.unconstrained(
 )
 
 
-def _validated(lines: DataFrame) -> DataFrame:
-    return validate(split_fields(lines.filter(CSV_LAYOUT.is_data(F.col("line_no"))), CSV_LAYOUT), FIELDS)
-
-
 def route_lines(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append each landed line to the accepted table or, with its raw text, to the reject log."""
 
@@ -61,7 +57,8 @@ def route_lines(lines: DataFrame, store: Store, every: str | None = None) -> Str
         routes = {ACCEPTED_LINES: valid_rows(batch), REJECTED_LINES: rejected_rows(batch)}
         concurrently(load.spark, [partial(load.append, table, rows) for table, rows in routes.items()])
 
-    labelled = _validated(lines).withColumn("failed_field", first_failure(FIELDS, lambda rule: rule.field))
+    failed_field = first_failure(FIELDS, lambda rule: rule.field)
+    labelled = validated_lines(data_lines(lines)).withColumn("failed_field", failed_field)
     return publish_stream(labelled, store, [ACCEPTED_LINES, REJECTED_LINES], write, every=every)
 
 
@@ -74,7 +71,7 @@ def routed_lines(tables: Tables) -> DataFrame:
 def track_reject_rates(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the counts of landed and rejected lines for each UTC day. State is one row per day."""
     rates = (
-        _validated(lines)
+        validated_lines(data_lines(lines))
         .groupBy(utc_date(F.col("landed_at")).alias("landed_date"))
         .agg(F.count("*").alias("data_lines"), F.count("reject_reason").alias("rejected_lines"))
         .withColumn("reject_rate", F.col("rejected_lines") / F.col("data_lines"))

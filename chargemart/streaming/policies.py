@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chargemart.functions.dates import utc_date
+from chargemart.runtime import materialize
 from chargemart.sources.spec import TableSpec
 from chargemart.sources.store import Load, Store
 from chargemart.streaming.runner import publish_stream
@@ -69,9 +70,6 @@ def track_number_clashes(policies: DataFrame, store: Store, every: str | None =
     )
 
     def write(clashes: DataFrame, load: Load) -> None:
-        # A count only grows, so the entry with the most policies is the current one.
-        current = F.max(F.struct("policies", "first_policy_id", "last_created_at")).alias("current")
-        merged = load[NUMBER_CLASHES].unionByName(clashes).groupBy("policy_number").agg(current)
-        load.replace(NUMBER_CLASHES, merged.select("policy_number", "current.*"))
+        load.upsert(NUMBER_CLASHES, materialize(clashes), "policy_number")
 
     return publish_stream(changed, store, [NUMBER_CLASHES], write, mode="update", every=every)

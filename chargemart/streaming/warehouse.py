@@ -11,12 +11,12 @@ from chargemart.functions.dates import date_key
 from chargemart.operators.joins import lookup_join
 from chargemart.operators.keys import next_key
 from chargemart.plans.dimensions import PERSON_ATTRIBUTES, dimension_source, merge_people
-from chargemart.reports.star import SEGMENT, charge_cells
 from chargemart.runtime import materialize
 from chargemart.schema import DIM_PERSON, HEALTH_PROFILE
 from chargemart.sources.spec import TableSpec
 from chargemart.sources.store import Load, Store, Tables
 from chargemart.streaming.runner import publish_stream
+from chargemart.views.star import SEGMENT, charge_cells
 
 ARRIVED_FACTS = TableSpec.unconstrained(
     "mart",
@@ -45,8 +45,8 @@ REGIONAL_KPIS = TableSpec.unconstrained(
 def upsert_people(people: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Merge arriving people into the store's person dimension; their keys never change afterwards.
 
-    Only the arrivals' own profiles and dimension rows take part in a merge. The rest of the dimension
-    is copied, without a shuffle for as long as the batch is small enough to broadcast.
+    Only the arrivals' own profiles and dimension rows take part in a merge, and only the files that
+    hold a changed person are written again.
     """
 
     def write(batch: DataFrame, load: Load) -> None:
@@ -56,8 +56,7 @@ def upsert_people(people: DataFrame, store: Store, every: str | None = None) ->
         profiles = load.once(HEALTH_PROFILE).join(arrivals, "person_id", "left_semi")
         source = dimension_source(batch, profiles, load)
         merged = merge_people(known, source, load.run_time, next_key("person_key", dimension))
-        others = dimension.join(arrivals, "person_id", "left_anti")
-        load.replace(DIM_PERSON, others.unionByName(merged.drop("merge_action")))
+        load.upsert(DIM_PERSON, merged.filter(F.col("merge_action").isin("inserted", "updated")), "person_id")
 
     return publish_stream(people, store, [DIM_PERSON], write, every=every)
 

@@ -7,7 +7,7 @@ import pytest
 from chargemart.definitions import definition
 from chargemart.reports.estimates import PERCENTS, approx_charge_quantiles, approx_distinct_policyholders
 from chargemart.reports.segments import sample_facts_for_audit
-from chargemart.reports.star import SEGMENT
+from chargemart.views.star import SEGMENT
 from tests.odd_tables import odd_rows
 from tests.support import run_sql, tuples, write_tables
 

@@ -6,8 +6,8 @@ import pytest
 
 from chargemart.jobs import JOBS
 from chargemart.operators.validation import valid_rows
-from chargemart.plans.validation import validated_staging
 from chargemart.sources.store import read_tables
+from chargemart.views.staged import validated_staging
 from tests.support import physical_plan
 
 REPORTS = [name for name, job in JOBS.items() if job.__module__.startswith("chargemart.reports")]

@@ -42,6 +42,19 @@ def test_a_failed_load_publishes_none_of_its_tables(spark, store):
     assert RIGHT not in store.tables()
 
 
+def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, tmp_path):
+    store, table = Store(spark, str(tmp_path / "50% a+b")), LEFT.extended(label="string")
+    with store.load() as load:
+        old_files = load.replace(table, spark.range(9, numPartitions=3).withColumn("label", F.lit("old"))).inputFiles()
+    for ids, label in [((8, 11), "first"), ((10, 12), "second"), ((20, 21), "third")]:
+        with store.load() as load:
+            load.upsert(table, spark.range(*ids).withColumn("label", F.lit(label)), "id")
+    stored = store.tables()[table]
+    changed = [(8, "first"), (9, "first"), (10, "second"), (11, "second"), (20, "third")]
+    assert tuples(stored) == [(n, "old") for n in range(8)] + changed
+    assert len(set(old_files) & set(stored.inputFiles())) == 2
+
+
 def test_the_newest_version_is_found_however_many_there_are(store):
     for version in range(1, 20):
         with store.load() as load:

@@ -53,9 +53,11 @@ def feed(request, spark, tmp_path, as_if_large):
     publish = Store._publish
 
     def crash(store, load):
-        if request.param == "crash after publishing":
+        is_batch = bool(load.changes.batches)
+        if not is_batch or request.param == "crash after publishing":
             publish(store, load)
-        raise OSError("power cut")
+        if is_batch:
+            raise OSError("power cut")
 
     return Feed(spark, tmp_path, crash)
 
@@ -155,4 +157,5 @@ def test_a_job_can_keep_running(spark, store, tmp_path):
         assert query.isActive
     finally:
         query.stop()
-    assert (store.tables().version, store.tables()[deliveries.ACCEPTED_LINES].count()) == (2, 2)
+    assert store.tables().manifest.batches == {"accepted_lines": 1}
+    assert store.tables()[deliveries.ACCEPTED_LINES].count() == 2

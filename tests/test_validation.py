@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chargemart.operators.validation import Field, Rule, rejected_rows, valid_rows, validate
 from chargemart.runtime import session_settings, small_frame
-from chargemart.schema import FIELD_NAMES, FIELDS, INSURANCE_RAW
+from chargemart.schema import FIELDS, FIELD_NAMES, INSURANCE_RAW
 
 VALID = dict(zip(FIELD_NAMES, ["40", "male", "25.5", "1", "no", "northeast", "1000.00"]))
 
