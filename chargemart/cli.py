@@ -1,4 +1,4 @@
-"""The command line: ``python -m chargemart list | run | load``."""
+"""The command line: ``python -m chargemart list | run | load | stream``."""
 
 from __future__ import annotations
 
@@ -8,10 +8,14 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
+from pyspark.sql import SparkSession
+
 from chargemart.jobs import JOBS
 from chargemart.plans.end_to_end import build_from_files
 from chargemart.runtime import build_session
 from chargemart.sources.store import Store
+from chargemart.streaming.jobs import STREAMS
+from chargemart.streaming.runner import watch_folder
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -23,8 +27,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chargemart", description="A Spark warehouse for insurance charges.")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="name the batch jobs").set_defaults(command=_list)
+    commands.add_parser("list", help="name the jobs").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run one batch job and show its first rows")
     run.add_argument("job", choices=JOBS, metavar="JOB")
@@ -39,12 +44,25 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--output", required=True, help="the store to publish to")
     load.add_argument("--reset", action="store_true", help="discard the dimensions and their keys first")
     load.set_defaults(command=_load)
+
+    stream = commands.add_parser("stream", help="run one streaming job, resuming where it stopped")
+    stream.add_argument("job", choices=STREAMS, metavar="JOB")
+    stream.add_argument("--inbox", required=True, help="where Parquet files arrive, in a folder per table")
+    stream.add_argument("--output", required=True, help="the store to publish to")
+    stream.add_argument("--data", help="where to find the static tables that the store lacks")
+    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    stream.set_defaults(command=_stream)
     return parser
 
 
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    return build_session(settings=dict(setting.split("=", 1) for setting in arguments.conf))
+
+
 def _list(_: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+    for command, jobs in {"run": JOBS.values(), "stream": [job for job, _ in STREAMS.values()]}.items():
+        for job in jobs:
+            print(f"{command:7}{job.__name__:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -53,7 +71,7 @@ def _run(arguments: argparse.Namespace) -> None:
     if arguments.output and "output" not in accepted:
         raise SystemExit(f"{arguments.job} publishes no table; use --save to keep its result")
     offered = {"output": arguments.output, "run_time": datetime.now(timezone.utc)}
-    spark = build_session()
+    spark = _session(arguments)
     result = job(spark, arguments.data, **{name: value for name, value in offered.items() if name in accepted})
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -62,8 +80,16 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _load(arguments: argparse.Namespace) -> None:
-    report = build_from_files(Store(build_session(), arguments.output), arguments.folder, reset=arguments.reset)
+    store = Store(_session(arguments), arguments.output)
+    report = build_from_files(store, arguments.folder, reset=arguments.reset)
     for name, rows in report.counts.items():
         print(f"{name:16}{rows:>14,}")
     for segment in report.preview:
         print(f"{segment.cost_rank:2}. {segment.region}, {segment.sex}, smoker {segment.smoker}: {segment.avg_charge}")
+
+
+def _stream(arguments: argparse.Namespace) -> None:
+    job, sources = STREAMS[arguments.job]
+    spark = _session(arguments)
+    streams = [watch_folder(spark, f"{arguments.inbox}/{table.name}", table) for table in sources]
+    job(*streams, Store(spark, arguments.output, base=arguments.data), arguments.every).awaitTermination()

@@ -142,7 +142,7 @@ def rank_cost_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("factor", "level", "overall")
         .agg(
             measures.facts().alias("facts"),
-            measures.average_charge().alias("mean"),
+            measures.exact_mean(F.sum("total_charge"), F.sum("facts")).alias("mean"),
             F.sum(F.col("within") + F.col("facts") * (cell_mean - F.col("overall")) ** 2).alias("squares"),
         )
     )
@@ -152,7 +152,7 @@ def rank_cost_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.min_by("level", F.struct(-F.col("mean"), "level")).alias("costliest"),
             F.min_by("level", F.struct("mean", "level")).alias("cheapest"),
-            (F.max("mean") - F.min("mean")).alias("spread"),
+            (F.max("mean") - F.min("mean")).cast("double").alias("spread"),
             F.try_divide(explained, F.sum("squares")).alias("variance_share"),
         )
         .withColumn("driver_rank", F.row_number().over(Window.orderBy(F.desc("spread"), "factor")))

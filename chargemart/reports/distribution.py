@@ -71,6 +71,7 @@ def cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = F.expr("least(end, ((slot + 1) * n + 99) div 100) - greatest(first, (slot * n + 99) div 100)")
     percentiles = (
         runs.withColumn("slot", F.explode(spanned))
+        .filter(shared > 0)
         .groupBy((F.col("slot") + 1).cast("int").alias("percentile_no"))
         .agg(
             F.sum(shared).alias("holders"),

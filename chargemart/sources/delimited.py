@@ -29,7 +29,7 @@ class Layout:
     max_width: int = 50
 
     def is_data(self, line_no: Column) -> Column:
-        return line_no > self.header_lines
+        return ~line_no.between(1, self.header_lines)
 
 
 def read_lines(spark: SparkSession, folder: str, header_lines: int = 1, encoding: str = "UTF-8") -> DataFrame:

@@ -8,8 +8,8 @@ load, and nothing is ever overwritten or deleted::
     <location>/_versions/<n>/manifest.json      what readers see
     <location>/_progress/<name>/manifest.json   finished steps of an unpublished load
 
-A store may start from a *base*: another store or a folder of ``<table>.parquet`` exports. Its
-manifest then points at the base's files, which makes a working copy of any size free.
+A store may lie over a *base*: another store or a folder of ``<table>.parquet`` exports. Tables that
+it has never written are inherited from there, which makes a working copy of any size free.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
-from urllib.parse import unquote
+from urllib.parse import quote_plus, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +37,20 @@ class ConcurrentLoadError(RuntimeError):
 
 @dataclass
 class Manifest:
-    """The folders of each table, and the last batch that each stream has published."""
+    """The folders of each written and each inherited table, and each stream's last published batch."""
 
     tables: dict[str, list[str]] = field(default_factory=dict)
+    inherited: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def visible(self) -> dict[str, list[str]]:
+        return self.inherited | self.tables
+
     def updated(self, changes: Manifest) -> Manifest:
-        return Manifest(self.tables | changes.tables, self.batches | changes.batches)
+        return Manifest(
+            self.tables | changes.tables, self.inherited | changes.inherited, self.batches | changes.batches
+        )
 
 
 class Tables:
@@ -53,6 +60,7 @@ class Tables:
         self.spark = spark
         self.manifest = manifest
         self.version = version
+        self._opened: dict[tuple, DataFrame] = {}
 
     def __contains__(self, table: TableSpec) -> bool:
         return table.name in self._visible()
@@ -73,14 +81,18 @@ class Tables:
         return {table: self[table] for table in tables}
 
     def _visible(self) -> dict[str, list[str]]:
-        return self.manifest.tables
+        return self.manifest.visible
 
     def _read(self, table: TableSpec, folders: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(table.schema).parquet(*folders)
-        if rows.columns != table.names:
-            rows = rows.select(table.names)
-        # The explicit limit lets the optimizer drop joins with a table that has no files.
-        return rows if folders else rows.limit(0)
+        """Open the folders only once, because listing the files of a large table is slow."""
+        source = (table, *folders)
+        if source not in self._opened:
+            rows = self.spark.read.schema(table.schema).parquet(*folders)
+            if rows.columns != table.names:
+                rows = rows.select(table.names)
+            # The explicit limit lets the optimizer drop joins with a table that has no files.
+            self._opened[source] = rows if folders else rows.limit(0)
+        return self._opened[source]
 
 
 class Load(Tables):
@@ -91,7 +103,7 @@ class Load(Tables):
         super().__init__(store.spark, published.manifest, published.version)
         self.run_time = run_time or datetime.now(timezone.utc)
         self._store = store
-        self._progress = load_id and f"_progress/{load_id}-after-{self.version}"
+        self._progress = load_id and f"_progress/{quote_plus(load_id)}-after-{self.version}"
         self.changes = (self._progress and store.read_manifest(self._progress)) or Manifest()
 
     def has_written(self, table: TableSpec) -> bool:
@@ -139,7 +151,7 @@ class Load(Tables):
             self._store.add_manifest(self._progress, self.changes)
 
     def _visible(self) -> dict[str, list[str]]:
-        return self.manifest.tables | self.changes.tables
+        return self.manifest.visible | self.changes.tables
 
     def _write(self, table: TableSpec, rows: DataFrame, kept: list[str], partition_by: Sequence[str]) -> DataFrame:
         folder = f"{self._store.location}/{table.layer}/{table.name}/{uuid.uuid4().hex}"
@@ -155,15 +167,13 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, location)
         self.location = self._folder.location
-        self._base = base
+        self._base = Manifest(inherited=read_tables(spark, base).manifest.visible if base else {})
 
     def tables(self) -> Tables:
         """What readers see now. Later loads don't change the returned tables."""
         version = self._latest_version()
-        if version:
-            return Tables(self.spark, self.read_manifest(f"_versions/{version}"), version)
-        start = read_tables(self.spark, self._base).manifest if self._base else Manifest()
-        return Tables(self.spark, start, 0)
+        published = self.read_manifest(f"_versions/{version}") if version else Manifest()
+        return Tables(self.spark, published.updated(self._base), version)
 
     @contextmanager
     def load(self, load_id: str | None = None, run_time: datetime | None = None) -> Iterator[Load]:
@@ -227,7 +237,7 @@ def read_tables(spark: SparkSession, location: str) -> Tables:
 
 
 def working_store(spark: SparkSession, data_dir: str | None, output: str | None = None) -> Store:
-    """A store at ``output`` that starts as a copy of ``data_dir`` and never writes there.
+    """A store at ``output`` that lies over ``data_dir`` and never writes there.
 
     Without ``output`` it is a new location in the cluster's shared folder.
     """

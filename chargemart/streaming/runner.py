@@ -58,7 +58,10 @@ def publish_stream(
             load.create(*targets)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.tables().manifest.batches.get(name, -1):
+        last_published = store.tables().manifest.batches.get(name, -1)
+        if batch_id < last_published:
+            raise RuntimeError(f"the checkpoint of {name} is behind its table; was it removed or restored?")
+        if batch_id == last_published:
             # The batch must still run, or its stateful operators would not save their state.
             batch.write.format("noop").mode("append").save()
             return

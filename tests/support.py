@@ -11,10 +11,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chargemart.definitions import definition
+from chargemart.jobs import JOBS
 from chargemart.schema import CORE, INSURANCE_LINES, INSURANCE_RAW, WAREHOUSE
 from chargemart.sources.spec import TableSpec
 
@@ -60,6 +62,13 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_close, got, wanted)), f"{names}: {got} is not {wanted}"
 
 
+def assert_matches_definition(spark: SparkSession, name: str, data_dir: str) -> int:
+    """Compare a job with its SQL, and return the number of rows."""
+    expected = run_sql(data_dir, definition(name))
+    assert_same_rows(JOBS[name](spark, data_dir).toArrow(), expected)
+    return expected.num_rows
+
+
 def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -2,17 +2,23 @@ import pytest
 
 from chargemart import cli
 from chargemart.jobs import JOBS
+from chargemart.schema import INSURANCE_LINES
+from chargemart.sources.store import read_tables
+from chargemart.streaming.deliveries import DAILY_REJECT_RATES
+from chargemart.streaming.jobs import STREAMS
+from tests.odd_tables import EPOCH
+from tests.support import tuples, write_rows
 
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()
-    assert [line.split()[0] for line in lines] == list(JOBS)
+    assert [line.split()[1] for line in lines] == [*JOBS, *STREAMS]
     assert all(line.endswith(".") for line in lines)
 
 
@@ -29,6 +35,13 @@ def test_a_delivery_is_loaded_and_reported_on(spark, tmp_path, capsys):
     assert spark.read.parquet(str(result)).count() == 1
 
 
+def test_a_stream_catches_up_with_its_inbox(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", str(tmp_path / "store")
+    write_rows(inbox / "insurance_lines" / "a.parquet", INSURANCE_LINES, [("a.csv", 2, "", EPOCH)])
+    cli.main(["stream", "track_reject_rates", "--inbox", str(inbox), "--output", store])
+    assert tuples(read_tables(spark, store)[DAILY_REJECT_RATES]) == [(EPOCH.date(), 1, 1, 1.0)]
+
+
 def test_a_report_refuses_an_output_store():
     with pytest.raises(SystemExit, match="--save"):
         cli.main(["run", "top_segments", "--data", "anywhere", "--output", "elsewhere"])

@@ -92,20 +92,20 @@ def test_a_second_load_overwrites_inserts_and_keeps(store):
 def test_a_restart_reuses_the_stopped_loads_dimensions(store, monkeypatch):
     export(store, FIRST_PEOPLE)
     with pytest.raises(LoadStopped):
-        run_mart(store, load_id="monday", run_time=FIRST_RUN, should_stop=lambda: True)
+        run_mart(store, load_id="2025-01-01T02:00", run_time=FIRST_RUN, should_stop=lambda: True)
     assert not any(table in store.tables() for table in WAREHOUSE)
 
     monkeypatch.delattr(warehouse, "write_people")
-    assert run_mart(store, load_id="monday", run_time=SECOND_RUN).counts["fact_rows"] == 3
+    assert run_mart(store, load_id="2025-01-01T02:00", run_time=SECOND_RUN).counts["fact_rows"] == 3
     assert tuples(store.tables()[DIM_PERSON].select("created_utc").distinct()) == [(FIRST_RUN,)]
 
 
 def test_saved_progress_is_ignored_once_the_input_has_changed(store):
     export(store, FIRST_PEOPLE)
     with pytest.raises(LoadStopped):
-        run_mart(store, load_id="monday", should_stop=lambda: True)
+        run_mart(store, load_id="2025-01-01T02:00", should_stop=lambda: True)
     export(store, SECOND_PEOPLE)
-    run_mart(store, load_id="monday")
+    run_mart(store, load_id="2025-01-01T02:00")
     assert tuples(store.tables()[DIM_PERSON].select("person_id")) == [(1,), (2,), (4,)]
 
 

@@ -86,6 +86,13 @@ def test_a_working_copy_leaves_its_base_alone(spark, odd_dir, tmp_path):
     assert file_contents(odd_dir) == before
 
 
+def test_a_store_keeps_its_own_tables_and_follows_newer_exports(spark, odd_dir, empty_dir, tmp_path):
+    with working_store(spark, odd_dir, str(tmp_path)).load() as load:
+        load.replace(DIM_SEX, load[DIM_SEX])
+    tables = working_store(spark, empty_dir, str(tmp_path)).tables()
+    assert (tables[DIM_SEX].count(), tables[PERSON].count()) == (3, 0)
+
+
 def test_missing_tables_are_errors_rather_than_empty(spark, store, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_tables(spark, str(tmp_path / "misspelt"))

@@ -147,6 +147,14 @@ def test_policy_numbers_are_remembered(feed):
     assert tuples(tables[policies.NUMBER_CLASHES]) == [("A", 3, 9, NOW), ("B", 2, 1, NOW)]
 
 
+def test_a_lost_checkpoint_is_an_error_rather_than_skipped_rows(spark, store, tmp_path):
+    with store.load() as load:
+        load.changes.batches["accepted_lines"] = 5
+    write_rows(tmp_path / "inbox" / "a.parquet", INSURANCE_LINES, [("a", 2, GOOD_LINE, NOW)])
+    with pytest.raises(StreamingQueryException, match="behind its table"):
+        deliveries.route_lines(watch_folder(spark, str(tmp_path / "inbox"), INSURANCE_LINES), store).awaitTermination()
+
+
 def test_a_job_can_keep_running(spark, store, tmp_path):
     for line_no in (2, 3):
         write_rows(tmp_path / "inbox" / f"{line_no}.parquet", INSURANCE_LINES, [("a", line_no, GOOD_LINE, NOW)])
