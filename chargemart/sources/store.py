@@ -23,7 +23,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 from urllib.parse import quote_plus, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargemart.runtime import new_folder
@@ -126,10 +126,11 @@ class Load(Tables):
         self.create(table)
         return self._write(table, rows, self.folders(table), ())
 
-    def upsert(self, table: TableSpec, rows: DataFrame, on: str) -> None:
+    def upsert(self, table: TableSpec, rows: DataFrame, on: str, delete: Column | None = None) -> None:
         """Put materialized ``rows`` in place of those with the same unique ``on``, or add them.
 
-        Of an unpartitioned table, only the files that hold a replaced row are written again.
+        Rows for which ``delete`` is true just remove their stored counterpart. Only the files that
+        hold such a counterpart are written again; the table must be unpartitioned.
         """
         keys = rows.select(on, F.lit(True).alias("replaced"))
         files = (
@@ -143,7 +144,8 @@ class Load(Tables):
         stale = [unquote(path) for path, replaced in files if replaced]
         kept = [unquote(path) for path, replaced in files if not replaced] if stale else self.folders(table)
         survivors = self._read(table, stale).join(keys, on, "left_anti")
-        self._write(table, survivors.unionByName(table.conform(rows, self.run_time)), kept, ())
+        added = table.conform(rows if delete is None else rows.filter(~delete.eqNullSafe(True)), self.run_time)
+        self._write(table, survivors.unionByName(added), kept, ())
 
     def save_progress(self) -> None:
         """Let a restart with the same load id continue from here. Readers see nothing yet."""

@@ -1,7 +1,7 @@
 """Reading folders as streams, and publishing each micro-batch exactly once.
 
 None of the jobs sets a watermark: rows may arrive months late and must still count. State is kept
-small instead by aggregating to days where possible, and held in RocksDB where it has a row per policy.
+small instead, as daily totals or as just the rows that still wait. Where it cannot be, it is in RocksDB.
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ def publish_stream(
 
 
 def _state_settings(spark: SparkSession, mode: str) -> dict[str, str]:
-    """A query that emits its complete state with every batch has little of it; any other may have much."""
+    """A query that emits its complete state with every batch has little; one that emits updates has much."""
     if mode == "complete":
         return {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), SMALL_STATE_PARTITIONS))}
-    return ON_DISK_STATE
+    return ON_DISK_STATE if mode == "update" else {}

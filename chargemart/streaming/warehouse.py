@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,7 @@ from chargemart.functions.dates import date_key
 from chargemart.operators.joins import lookup_join
 from chargemart.operators.keys import next_key
 from chargemart.plans.dimensions import PERSON_ATTRIBUTES, dimension_source, merge_people
-from chargemart.runtime import materialize
+from chargemart.runtime import concurrently, materialize
 from chargemart.schema import DIM_PERSON, HEALTH_PROFILE
 from chargemart.sources.spec import TableSpec
 from chargemart.sources.store import Load, Store, Tables
@@ -27,6 +29,15 @@ ARRIVED_FACTS = TableSpec.unconstrained(
     annual_charge="decimal(12,2)",
     currency_code="string",
 )
+WAITING_HALVES = TableSpec.unconstrained(
+    "staging",
+    "waiting_policies_and_charges",
+    policy_id="bigint",
+    person_id="bigint",
+    policy_start_dt="date",
+    annual_charge="decimal(12,2)",
+    currency_code="string",
+)
 SEGMENT_TOTALS = TableSpec.unconstrained(
     "reports", "segment_totals", **dict.fromkeys(SEGMENT, "string"), facts="bigint", total_charge=measures.MONEY_TOTAL
 )
@@ -73,28 +84,31 @@ def pair_policies_and_charges(
 ) -> StreamingQuery:
     """Append one fact for each policy once both it and its charge have arrived, in either order.
 
-    The two halves meet in an aggregation, not a join: it collapses any number of copies of a charge
-    before the shuffle. A pair whose holder is not in the person dimension at that moment is left to
-    the next batch load.
+    A half without its partner waits in a table that is published with the facts, and leaves it when
+    they meet. Unlike the state of a stream join, that table doesn't grow with the policies that are
+    done. A policy arrives only once, so a late copy of its charge finds no partner and adds nothing.
+
+    A pair whose holder is not in the person dimension at that moment is left to the next batch load.
     """
-    halves = policies.select("policy_id", "person_id", "policy_start_dt").unionByName(
-        charges, allowMissingColumns=True
-    )
-    # A late copy of a charge makes the aggregation emit its pair again, hence the deduplication. Its
-    # second column puts it in a stage of its own: Spark 4.1 cannot open both state stores in one task.
-    pairs = (
-        halves.groupBy("policy_id")
-        .agg(*[F.max(name).alias(name) for name in halves.columns[1:]])
-        .dropna(subset=["policy_start_dt", "annual_charge"])
-        .dropDuplicates(["policy_id", "person_id"])
-    )
+    dated = policies.select("policy_id", "person_id", "policy_start_dt").dropna(subset=["policy_start_dt"])
+    halves = dated.unionByName(charges.dropna(subset=["annual_charge"]), allowMissingColumns=True)
 
     def write(batch: DataFrame, load: Load) -> None:
+        partners = load[WAITING_HALVES].join(batch.select("policy_id").distinct(), "policy_id", "left_semi")
+        # Grouping, unlike a join, collapses any number of copies of a charge before the shuffle.
+        merged = [F.max(name).alias(name) for name in WAITING_HALVES.names[1:]]
+        met = materialize(partners.unionByName(batch).groupBy("policy_id").agg(*merged))
+        paired = F.col("policy_start_dt").isNotNull() & F.col("annual_charge").isNotNull()
         holders = load[DIM_PERSON].select("person_id", "person_key")
-        facts = lookup_join(materialize(batch), holders, "person_id", spread_by="policy_id")
-        load.append(ARRIVED_FACTS, facts.withColumn("policy_start_date_key", date_key(F.col("policy_start_dt"))))
-
-    return publish_stream(pairs, store, [ARRIVED_FACTS], write, mode="update", every=every)
+        facts = lookup_join(met.filter(paired), holders, "person_id", spread_by="policy_id")
+        facts = facts.withColumn("policy_start_date_key", date_key(F.col("policy_start_dt")))
+        writes = [
+            partial(load.append, ARRIVED_FACTS, facts),
+            partial(load.upsert, WAITING_HALVES, met, "policy_id", delete=paired),
+        ]
+        concurrently(load.spark, writes)
+
+    return publish_stream(halves, store, [ARRIVED_FACTS, WAITING_HALVES], write, every=every)
 
 
 def track_regional_kpis(facts: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

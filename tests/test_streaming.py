@@ -115,6 +115,8 @@ def test_policies_and_charges_wait_for_each_other(feed):
         (2, 20, 20250610, 200, "USD"),
         (3, 10, 20250610, -300, "usd"),
     ]
+    waiting = feed.store.tables()[warehouse.WAITING_HALVES].select("policy_id", "annual_charge")
+    assert tuples(waiting) == [(1, 100), (4, 400), (5, None), (7, None), (8, 800)]
 
 
 def test_regional_measures_grow_with_each_batch(feed):
