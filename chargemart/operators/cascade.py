@@ -33,9 +33,9 @@ def cascade_delete(frames: Frames, table: TableSpec, keys: DataFrame) -> dict[Ta
             rows, gone = remaining[child], deleted[column.parent].toDF(column.name)
             remaining[child] = match(rows, gone, column.name, "left_anti")
             if child in parents:
-                lost.append(match(rows.select(*{child.key, column.name}), gone, column.name, "left_semi"))
+                lost.append(match(rows, gone, column.name, "left_semi").select(child.key))
         if lost:
-            deleted[child] = materialize(reduce(DataFrame.union, [rows.select(child.key) for rows in lost]))
+            deleted[child] = materialize(reduce(DataFrame.union, lost))
     return remaining
 
 
@@ -47,27 +47,36 @@ def label_violations(frames: Frames) -> dict[TableSpec, DataFrame]:
     without a reason satisfy all constraints.
     """
     labelled: dict[TableSpec, DataFrame] = {}
-    for table, source in frames.items():
-        rows, duplicate, orphan = source, F.lit(False), F.lit(False)
-        annotate = partial(lookup_join, how="left", spread_by=table.key, skew_of=source)
-        for column in table.foreign_keys:
-            sound = labelled[column.parent].filter(F.col("reason").isNull())
-            found = f"_found_{column.name}"
-            parents = sound.select(F.col(column.parent.key).alias(column.name), F.lit(True).alias(found))
-            rows = annotate(rows, parents, column.name)
-            orphan |= F.col(column.name).isNotNull() & F.col(found).isNull()
-        for column in (c for c in table.columns[1:] if c.unique):
-            first = f"_first_{column.name}"
-            repeated = (
-                source.filter(F.col(column.name).isNotNull())
-                .groupBy(column.name)
-                .agg(F.min(table.key).alias(first), F.count("*").alias("_rows"))
-                .filter(F.col("_rows") > 1)
-                .drop("_rows")
-            )
-            rows = annotate(rows, materialize(repeated), column.name, measure=True)
-            duplicate |= F.col(first) < F.col(table.key)
-        invalid = reduce(or_, (breach for _, _, breach in row_breaches(table)), F.lit(False))
-        reason = F.when(invalid, "invalid").when(duplicate, "duplicate").when(orphan, "orphan")
-        labelled[table] = materialize(rows.select(*table.names, reason.alias("reason")))
+    for table, rows in frames.items():
+        labelled[table] = materialize(_with_reason(table, rows, labelled))
     return labelled
+
+
+def _with_reason(table: TableSpec, source: DataFrame, labelled: Frames) -> DataFrame:
+    annotate = partial(lookup_join, how="left", spread_by=table.key, skew_of=source)
+    rows, orphan, duplicate = source, F.lit(False), F.lit(False)
+    for column in table.foreign_keys:
+        found = f"_found_{column.name}"
+        sound = labelled[column.parent].filter(F.col("reason").isNull())
+        parents = sound.select(F.col(column.parent.key).alias(column.name), F.lit(True).alias(found))
+        rows = annotate(rows, parents, column.name)
+        orphan |= F.col(column.name).isNotNull() & F.col(found).isNull()
+    for column in (c for c in table.columns[1:] if c.unique):
+        first = f"_first_{column.name}"
+        repeated = _repeated_values(source, column.name, table.key).toDF(column.name, first)
+        rows = annotate(rows, materialize(repeated), column.name, measure=True)
+        duplicate |= F.col(first) < F.col(table.key)
+    invalid = reduce(or_, (breach for _, _, breach in row_breaches(table)), F.lit(False))
+    reason = F.when(invalid, "invalid").when(duplicate, "duplicate").when(orphan, "orphan")
+    return rows.select(*table.names, reason.alias("reason"))
+
+
+def _repeated_values(rows: DataFrame, column: str, key: str) -> DataFrame:
+    """Each value that several rows hold, with the lowest key among them."""
+    return (
+        rows.filter(F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(F.min(key).alias(key), F.count("*").alias("_rows"))
+        .filter(F.col("_rows") > 1)
+        .drop("_rows")
+    )

@@ -54,7 +54,8 @@ def lookup_join(
     if shards is None:
         return rows.join(lookup, on, how)
     identity = F.xxhash64(*rows.columns) if spread_by is None else F.xxhash64(spread_by)
-    spread = rows.withColumn("_salt", F.pmod(identity, shards).cast("int"))
+    # The salt is never null. Saying so spares a null filter that would compute it a second time.
+    spread = rows.withColumn("_salt", F.coalesce(F.pmod(identity, shards).cast("int"), F.lit(0)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.runtime import materialize
@@ -19,7 +19,7 @@ from chargemart.runtime import materialize
 PLACE_BITS = 33
 
 
-def surrogate_keys(rows: DataFrame, key: str, order_by: Sequence[str] = (), start: int = 1) -> DataFrame:
+def surrogate_keys(rows: DataFrame, key: str, order_by: Sequence[str | Column] = (), start: int = 1) -> DataFrame:
     """Add ``key``, counting from ``start`` without gaps.
 
     With a unique ``order_by`` the keys are the same in every run. Without one the order is open
@@ -40,6 +40,7 @@ def number_in_place(rows: DataFrame, key: str, start: int = 1, apart: str | None
     partition = F.shiftright(key, PLACE_BITS).cast("int")
     series = F.col(apart).cast("int") if apart else F.lit(0)
 
+    # Two counts per partition are all that is collected. A lone series in a lone partition needs none.
     sizes = np.zeros((pinned.rdd.getNumPartitions(), 2), dtype=np.int64)
     if len(sizes) > 1 or apart:
         for row in pinned.groupBy(partition.alias("partition"), series.alias("series")).count().collect():

@@ -9,6 +9,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargemart.operators.joins import lookup_join
+from chargemart.runtime import materialize
+
 TOP_SHARDS = 256
 
 
@@ -37,35 +40,34 @@ def value_runs(rows: DataFrame, by: Sequence[str], amount: str, wanted: Column |
     ``group_rows``. ``wanted`` is a condition on those three counts that picks out the runs holding
     certain positions; bands of amounts without such a position are skipped.
 
-    Equal amounts are counted before the shuffle, and the running count is made in two levels: over
-    bands, and within each band. A band is the square root of the cents, so for amounts below ten
-    billion neither level puts more than two million rows into one window, whatever the group size.
+    ``rows`` should be materialized, as they are read twice: once to count them per band of amounts,
+    and once to count equal amounts within the bands. Only counts are shuffled. A band is the square
+    root of the cents, so for amounts below ten billion neither the bands of a group nor the amounts of
+    a band put more than two million rows into one window, whatever the size of the group.
     """
     value = F.col(amount)
-    band = (F.signum(value) * F.sqrt(F.abs(value) * 100)).cast("bigint")
+    band = (F.signum(value) * F.sqrt(F.abs(value.cast("double")) * 100)).cast("bigint")
     wanted = F.lit(True) if wanted is None else wanted
-    counts = (
-        rows.filter(value.isNotNull())
-        .groupBy(*by, amount)
-        .agg(F.count("*").alias("rows"))
-        .withColumn("_band", F.coalesce(band, F.lit(0)))
-    )
-    slot = [*by, "_band"]
-    group = Window.partitionBy(*by)
+    # As a struct, the join key also matches groups that are null.
+    banded = rows.filter(value.isNotNull()).select(F.struct(*by, band.alias("band")).alias("slot"), amount)
+
+    group = Window.partitionBy(*[F.col("slot")[name] for name in by])
     bands = (
-        counts.groupBy(*slot)
-        .agg(F.sum("rows").alias("rows"))
-        .withColumn("rows_before", F.sum("rows").over(group.orderBy("_band")) - F.col("rows"))
+        banded.groupBy("slot")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("rows_before", F.sum("rows").over(group.orderBy("slot.band")) - F.col("rows"))
         .withColumn("group_rows", F.sum("rows").over(group))
         .filter(wanted)
-        .select(*[F.col(name).alias(f"_of_{name}") for name in slot], "rows_before", "group_rows")
+        .drop("rows")
     )
-    within_band = F.sum("rows").over(Window.partitionBy(*slot).orderBy(amount)) - F.col("rows")
+    within_band = F.sum("rows").over(Window.partitionBy("slot").orderBy(amount)) - F.col("rows")
     return (
-        counts.join(bands, [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in slot])
+        lookup_join(banded, materialize(bands), "slot", spread_by=F.monotonically_increasing_id(), measure=True)
+        .groupBy("slot", "rows_before", "group_rows", amount)
+        .agg(F.count("*").alias("rows"))
         .withColumn("rows_before", F.col("rows_before") + within_band)
         .filter(wanted)
-        .select(*by, amount, "rows", "rows_before", "group_rows")
+        .select(*[F.col("slot")[name].alias(name) for name in by], amount, "rows", "rows_before", "group_rows")
     )
 
 
@@ -73,7 +75,7 @@ def exact_percentiles(rows: DataFrame, by: Sequence[str], amount: str, percents:
     """One row per group with ``group_rows`` and a column for each of the named ``percents``.
 
     Percentile p is the amount at position ceil(n * p / 100), with no interpolation; 0 gives the
-    lowest amount and 100 the highest.
+    lowest amount and 100 the highest. ``rows`` should be materialized.
     """
 
     def holds(percent: int) -> Column:

@@ -21,6 +21,7 @@ PERSON_ATTRIBUTES = ("age", "children", "sex_key", "smoker_key", "region_key")
 # Stored dimensions also record what the last load did to each row.
 MERGED_PERSON = DIM_PERSON.extended(merge_action="string")
 
+# The stamp of a stand-alone merge whose caller names no time. The command line always names one.
 SCHEDULED_MERGE_TIME = datetime.fromisoformat("2026-01-01T02:00:00+00:00")
 
 
@@ -48,12 +49,15 @@ def write_category(load: Load, name: str) -> DataFrame:
 
 def dimension_source(people: DataFrame, profiles: DataFrame, tables: Tables) -> DataFrame:
     """The people whom the dimension can describe, with their categories replaced by keys."""
-    sources = {PERSON: people.dropna(subset=["age", "children"]), HEALTH_PROFILE: profiles}
-    for name, dimension in CATEGORIES.items():
-        table = CATEGORY_SOURCES[name]
-        sources[table] = lookup_join(sources[table], tables[dimension], name, spread_by="person_id")
-    profile = sources[HEALTH_PROFILE].dropDuplicates(["person_id"])
-    return sources[PERSON].join(profile, "person_id").select("person_id", *PERSON_ATTRIBUTES)
+
+    def with_keys(rows: DataFrame, *categories: str) -> DataFrame:
+        for name in categories:
+            rows = lookup_join(rows, tables[CATEGORIES[name]], name, spread_by="person_id")
+        return rows
+
+    described = with_keys(people.dropna(subset=["age", "children"]), "region", "sex")
+    smoking = with_keys(profiles, "smoker").dropDuplicates(["person_id"])
+    return described.join(smoking, "person_id").select("person_id", *PERSON_ATTRIBUTES)
 
 
 def merge_people(dimension: DataFrame, source: DataFrame, run_time: datetime, start: int | None = None) -> DataFrame:

@@ -10,12 +10,15 @@ from chargemart.sources.store import Load, working_store
 from chargemart.views.normalized import resolve_policies
 
 
-def write_facts(load: Load) -> DataFrame:
-    """Replace the facts with one per policy that has a charge, a known holder and a known start day."""
+def write_facts(load: Load, ordered: bool = False) -> DataFrame:
+    """Replace the facts with one per policy that has a charge, a known holder and a known start day.
+
+    Nothing refers to a fact's id, so the sort that makes it repeatable is left out unless ``ordered``.
+    """
     facts = resolve_policies(load).select(
         "policy_id", "person_key", "policy_start_date_key", "annual_charge", "currency_code"
     )
-    return load.replace(FACT_CHARGE, surrogate_keys(facts, "fact_id"))
+    return load.replace(FACT_CHARGE, surrogate_keys(facts, "fact_id", ["policy_id"] if ordered else []))
 
 
 def reload_charge_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -42,6 +42,8 @@ def run_mart(
 ) -> LoadReport:
     """Extend the dimensions and replace the facts; the first load, or a ``reset``, starts empty.
 
+    A reset also numbers the facts by policy, so the same input always rebuilds the very same keys.
+
     ``should_stop`` is asked once the dimensions are written, so that a scheduler can end a load that
     overruns its window. After such a stop, or a crash, a load with the same ``load_id`` reuses those
     dimensions and goes on with the facts. Without an id it simply starts over.
@@ -52,7 +54,7 @@ def run_mart(
             load.save_progress()
         if should_stop and should_stop():
             raise LoadStopped("stopped between the dimensions and the facts")
-        write_facts(load)
+        write_facts(load, ordered=reset)
         counts = _check(load)
     return LoadReport.of(counts).logged("warehouse")
 

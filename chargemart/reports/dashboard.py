@@ -172,6 +172,7 @@ def monthly_charge_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         charge_cells(tables, "start_year", "start_month")
         .unionByName(empty_months, allowMissingColumns=True)
+        # One shuffle of these few cells serves the grouping and both windows.
         .repartition("region")
         .groupBy(*month)
         .agg(

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargemart.functions.measures import MONEY_TOTAL, band_from
+from chargemart.functions.measures import band_from, money_sum
 from chargemart.operators.joins import lookup_join
-from chargemart.operators.ranking import exact_percentiles, value_runs
+from chargemart.operators.keys import surrogate_keys
+from chargemart.operators.ranking import exact_percentiles
 from chargemart.runtime import materialize
 from chargemart.schema import FACT_CHARGE
 from chargemart.sources.store import read_tables
@@ -19,7 +20,8 @@ PERCENTILES = {"min_charge": 0, "p25": 25, "p50": 50, "p75": 75, "p90": 90, "p99
 def segment_charge_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact charge percentiles per segment, since a few large charges distort the averages."""
     tables = read_tables(spark, data_dir)
-    percentiles = exact_percentiles(facts_with_holders(tables), SEGMENT_KEYS, "annual_charge", PERCENTILES)
+    charges = materialize(facts_with_holders(tables).select(*SEGMENT_KEYS, "annual_charge"))
+    percentiles = exact_percentiles(charges, SEGMENT_KEYS, "annual_charge", PERCENTILES)
     return with_labels(percentiles, tables).select(*SEGMENT, F.col("group_rows").alias("facts"), *PERCENTILES)
 
 
@@ -41,8 +43,8 @@ def charge_outliers(spark: SparkSession, data_dir: str, fence: int = 3) -> DataF
 
     Far is more than ``fence`` interquartile ranges beyond the nearer quartile.
     """
-    facts = star_view(read_tables(spark, data_dir))
     peers = ["age", "smoker"]
+    facts = materialize(star_view(read_tables(spark, data_dir)).select("fact_id", "policy_id", *peers, "annual_charge"))
     quartiles = exact_percentiles(facts, peers, "annual_charge", {"q1": 25, "q3": 75})
     reach = fence * (F.col("q3") - F.col("q1"))
     fences = quartiles.withColumns({"lowest": F.col("q1") - reach, "highest": F.col("q3") + reach})
@@ -50,35 +52,28 @@ def charge_outliers(spark: SparkSession, data_dir: str, fence: int = 3) -> DataF
     direction = F.when(charge > F.col("highest"), "high").when(charge < F.col("lowest"), "low")
     return (
         lookup_join(facts, materialize(fences), peers, spread_by="fact_id", measure=True)
-        .select("fact_id", "policy_id", *peers, charge, "q1", "q3", direction.alias("direction"))
+        .select(*facts.columns, "q1", "q3", direction.alias("direction"))
         .filter(F.col("direction").isNotNull())
     )
 
 
 def cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the share of all charges that falls on each percent of holders, costliest first.
-
-    Holders with equal totals are interchangeable, so they are never sorted one by one: each run of
-    equal totals is divided among the percentiles that it spans.
-    """
+    """Show the share of all charges that falls on each percent of holders, costliest first."""
     facts = read_tables(spark, data_dir)[FACT_CHARGE]
     holders = facts.groupBy("person_key").agg(F.sum("annual_charge").alias("total"))
-    # Counted from 0 at the costliest holder, a run has the places from `first` up to but not `end`.
-    runs = value_runs(holders, [], "total").selectExpr(
-        "total", "group_rows AS n", "group_rows - rows_before - `rows` AS first", "group_rows - rows_before AS end"
-    )
-    spanned = F.expr("sequence(100 * first div n, 100 * (end - 1) div n)")
-    shared = F.expr("least(end, ((slot + 1) * n + 99) div 100) - greatest(first, (slot * n + 99) div 100)")
+    # Comparing wide decimals is slow; the floating-point total settles nearly every comparison first.
+    order = [F.desc("rough_total"), F.desc("total"), "person_key"]
+    ranked = surrogate_keys(holders.withColumn("rough_total", F.col("total").cast("double")), "place", order, start=0)
     percentiles = (
-        runs.withColumn("slot", F.explode(spanned))
-        .filter(shared > 0)
-        .groupBy((F.col("slot") + 1).cast("int").alias("percentile_no"))
+        ranked.withColumn("all_holders", ranked.agg(F.count("*")).scalar())
+        .groupBy(F.expr("int(100 * place div all_holders) + 1").alias("percentile_no"))
         .agg(
-            F.sum(shared).alias("holders"),
-            F.sum(shared * F.col("total")).cast(MONEY_TOTAL).alias("total_charge"),
+            F.count("*").alias("holders"),
+            money_sum("total").alias("total_charge"),
             F.min("total").alias("lowest_total"),
         )
     )
+    # These windows see at most 100 rows.
     so_far = Window.orderBy("percentile_no")
     everyone = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = F.try_divide(*(F.sum("total_charge").over(window).cast("double") for window in (so_far, everyone)))

@@ -72,6 +72,7 @@ def approx_heavy_policyholders(spark: SparkSession, data_dir: str, one_in: int =
     """
     policies = read_tables(spark, data_dir)[INSURANCE_POLICY]
     candidates = policies.freqItems(["person_id"], support=0.5 / one_in).first()[0]
+    # All other holders fall into one null group, so the window below sees only the candidates and that.
     candidate = F.when(F.col("person_id").isin(candidates), F.col("person_id"))
     return (
         policies.groupBy(candidate.alias("person_id"))

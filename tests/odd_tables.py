@@ -25,8 +25,8 @@ ODD_TEXT = {
 }
 
 
-def odd_rows() -> dict:
-    draw = random.Random(7)
+def odd_rows(seed: int = 7) -> dict:
+    draw = random.Random(seed)
     person_ids = [-400, -5, 0, *range(1, 400, 3), 999_999, 1_000_001, 2**40, 2**40 + 1]
     raw = [(row_id, *_fields(draw)) for row_id in draw.sample(range(-50, 900), 400)]
     raw += [(2**50 + n, "40", " Male", "30.0", "1", "no", "southeast", f"2400.00{n % 3}") for n in range(60)]

@@ -2,15 +2,17 @@
 
 from datetime import date, datetime, timezone
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from chargemart.definitions import definition
 from chargemart.jobs import JOBS
 from chargemart.operators.dimensions import ConflictingSourceError, scd1_merge
 from chargemart.operators.integrity import EmptyInputError, IntegrityError, enforce_constraints
 from chargemart.plans import maintenance, warehouse
-from chargemart.plans.end_to_end import build_from_files
+from chargemart.plans.end_to_end import build_from_files, load_delivery
 from chargemart.plans.staging import stage_files
 from chargemart.plans.warehouse import LoadStopped, run_mart
 from chargemart.reports.dashboard import slice_measures
@@ -22,6 +24,7 @@ from chargemart.schema import (
     DIM_REGION,
     FACT_CHARGE,
     HEALTH_PROFILE,
+    INSURANCE_LINES,
     INSURANCE_POLICY,
     INSURANCE_RAW,
     INSURANCE_REJECTS,
@@ -30,7 +33,8 @@ from chargemart.schema import (
     WAREHOUSE,
 )
 from chargemart.sources.store import read_tables, working_store
-from tests.support import tuples
+from tests.odd_tables import odd_rows
+from tests.support import run_sql, tuples, write_tables
 
 FIRST_RUN = datetime(2025, 1, 1, 2, tzinfo=timezone.utc)
 SECOND_RUN = datetime(2025, 2, 1, 2, tzinfo=timezone.utc)
@@ -159,7 +163,7 @@ def test_staging_reports_its_count_and_first_rows(store, delivery):
     assert [(row.row_id, row.age) for row in report.preview] == list(enumerate(["20"] * 2 + ["50"] * 8, start=1))
 
 
-def test_files_reach_the_warehouse_and_a_rerun_changes_nothing(store, delivery):
+def test_files_reach_the_warehouse_and_a_restart_ends_with_the_same_tables(store, delivery, request):
     report = build_from_files(store, delivery, run_time=FIRST_RUN)
     loaded = dict.fromkeys(["oltp_persons", "oltp_policies", "oltp_charges", "dim_person_rows", "fact_rows"], 12)
     assert report.counts == {"rows_loaded": 13, "rejected_rows": 1, **loaded}
@@ -170,10 +174,29 @@ def test_files_reach_the_warehouse_and_a_rerun_changes_nothing(store, delivery):
     everything = [INSURANCE_RAW, INSURANCE_REJECTS, *CORE, *WAREHOUSE]
     first = contents(store.tables(), everything)
     assert first["insurance_rejects"] == [(1, 2, "bmi out of range", FIRST_RUN)]
+
+    # Start again, die after the dimensions, and restart with quite different physical plans.
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(warehouse, "write_facts", Mock(side_effect=OSError("power cut")))
+        build_from_files(store, delivery, run_time=FIRST_RUN)
+    request.getfixturevalue("as_if_large")
     build_from_files(store, delivery, run_time=FIRST_RUN)
     assert contents(store.tables(), everything) == first
 
 
+def test_no_row_and_no_cent_is_lost_between_the_layers(spark, tmp_path, as_if_large):
+    data_dir = write_tables(tmp_path, odd_rows(seed=11))
+    files = run_sql(data_dir, definition("delivery_quality_report")).to_pandas()
+    store = working_store(spark, data_dir)
+    load_delivery(store, store.tables()[INSURANCE_LINES], reset=True, run_time=FIRST_RUN)
+
+    tables = store.tables()
+    staged, rejected = (tables[table].count() for table in (INSURANCE_RAW, INSURANCE_REJECTS))
+    assert (staged, rejected) == (files.data_lines.sum(), files.rejected_lines.sum())
+    assert {tables[table].count() for table in (*CORE, DIM_PERSON, FACT_CHARGE)} == {staged - rejected}
+    assert tables[FACT_CHARGE].agg(F.sum("annual_charge")).first()[0] == files.accepted_charges.sum()
+
+
 def test_a_delivery_without_valid_lines_leaves_the_warehouse_alone(spark, odd_dir, tmp_path):
     (tmp_path / "a.csv").write_text("header\nnonsense\n")
     store = working_store(spark, odd_dir)

@@ -41,9 +41,6 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, odd_dir, name):
     assert re.search("WindowGroupLimit .* Partial", physical_plan(JOBS[name](spark, odd_dir)))
 
 
-@pytest.mark.parametrize("name", ["segment_charge_percentiles", "cost_concentration"])
-def test_rank_reports_scan_the_facts_once(spark, odd_dir, as_if_large, name):
-    report = JOBS[name](spark, odd_dir)
-    report.collect()
-    executed = physical_plan(report).split("== Initial Plan ==")[0]
-    assert len(re.findall(r"FileScan parquet \[[^]]*annual_charge", executed)) == 1
+@pytest.mark.parametrize("name", ["segment_charge_percentiles", "charge_outliers", "cost_concentration"])
+def test_rank_reports_do_not_go_back_to_the_facts_for_their_later_passes(spark, odd_dir, name):
+    assert not re.search(r"FileScan parquet \[[^]]*annual_charge", physical_plan(JOBS[name](spark, odd_dir)))
