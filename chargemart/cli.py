@@ -11,9 +11,10 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from chargemart.jobs import JOBS
+from chargemart.operators.integrity import EmptyInputError, IntegrityError
 from chargemart.plans.end_to_end import build_from_files
 from chargemart.runtime import build_session
-from chargemart.sources.store import Store
+from chargemart.sources.store import ConcurrentLoadError, Store
 from chargemart.streaming.jobs import STREAMS
 from chargemart.streaming.runner import watch_folder
 
@@ -22,7 +23,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("chargemart").setLevel(logging.INFO)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except (FileNotFoundError, EmptyInputError, IntegrityError, ConcurrentLoadError) as refusal:
+        raise SystemExit(f"chargemart: {refusal}") from refusal
 
 
 def _parser() -> argparse.ArgumentParser:

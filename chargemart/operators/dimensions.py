@@ -93,9 +93,9 @@ def scd1_merge(
     Repeated source rows count once, and conflicting ones raise ``ConflictingSourceError``.
     """
     incoming = _one_row_per_key(source, on, attributes)
-    absent = F.col("_conflict").isNull()
+    absent, is_new = F.col("_conflict").isNull(), F.col(key).isNull()
     same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in attributes))
-    action = F.when(absent, "kept").when(F.col(key).isNull(), "inserted").when(same, "unchanged")
+    action = F.when(absent, "kept").when(is_new, "inserted").when(same, "unchanged")
     merged = materialize(
         target.join(incoming, on, "full").select(
             key,
@@ -106,19 +106,24 @@ def scd1_merge(
             "_conflict",
         )
     )
-    highest, conflicts, example = merged.agg(
-        F.max(key), F.count_if("_conflict"), F.min(F.when(F.col("_conflict"), F.col(on)))
+    highest, newcomers, conflicts, example = merged.agg(
+        F.max(key), F.count_if(is_new), F.count_if("_conflict"), F.min(F.when(F.col("_conflict"), F.col(on)))
     ).first()
     if conflicts:
         raise ConflictingSourceError(f"{conflicts} values of {on} have conflicting rows, first {example}")
+    merged = merged.drop("_conflict")
+    if not newcomers:
+        return merged
 
     start = (highest or 0) + 1 if start is None else start
-    inserted = surrogate_keys(merged.filter(F.col(key).isNull()), key, [on], start)
+    inserted = surrogate_keys(merged.filter(is_new), key, [on], start)
     inserted = inserted.withColumn(created, whole_seconds(run_time))
-    return merged.filter(F.col(key).isNotNull()).unionByName(inserted).drop("_conflict")
+    return merged.filter(~is_new).unionByName(inserted)
 
 
 def _one_row_per_key(source: DataFrame, on: str, attributes: Sequence[str]) -> DataFrame:
+    """The ``_new_`` attributes of each key, and a never-null ``_conflict`` flag if its rows disagree."""
+
     def varies(name: str) -> Column:
         return (F.count(name) > 0) & ((F.count(name) < F.count("*")) | (F.min(name) != F.max(name)))
 

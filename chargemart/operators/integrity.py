@@ -58,20 +58,19 @@ def check_rows(frames: Frames, rules: Collection[str] = ROW_RULES) -> DataFrame:
 
     Returns ``table_name``, ``column_name``, ``rule_name``, ``violations`` and ``checked_rows``.
     """
-
-    def counts(table: TableSpec) -> DataFrame:
-        findings = [
-            F.struct(
-                F.lit(column).alias("column_name"),
-                F.lit(rule).alias("rule_name"),
-                F.count_if(breach).alias("violations"),
+    findings = []
+    for table, rows in frames.items():
+        if breaches := list(row_breaches(table, rules)):
+            counts = F.array(*[F.count_if(breach) for _, _, breach in breaches])
+            labelled = ", ".join(f"'{column}', '{rule}', counts[{n}]" for n, (column, rule, _) in enumerate(breaches))
+            findings.append(
+                rows.agg(counts.alias("counts"), F.count("*").alias("checked_rows")).selectExpr(
+                    f"'{table.name}' AS table_name",
+                    f"stack({len(breaches)}, {labelled}) AS (column_name, rule_name, violations)",
+                    "checked_rows",
+                )
             )
-            for column, rule, breach in row_breaches(table, rules)
-        ]
-        totals = frames[table].agg(F.array(*findings).alias("findings"), F.count("*").alias("checked_rows"))
-        return totals.select(F.lit(table.name).alias("table_name"), F.inline("findings"), "checked_rows")
-
-    return reduce(DataFrame.union, [counts(table) for table in frames if any(row_breaches(table, rules))])
+    return reduce(DataFrame.union, findings)
 
 
 def unique_columns(tables: Collection[TableSpec]) -> list[KeyColumn]:

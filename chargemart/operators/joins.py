@@ -13,14 +13,18 @@ from chargemart.runtime import shuffle_partitions
 # A table this small is broadcast even in a session that has automatic broadcasts turned off.
 TINY_BYTES = 64 * 1024
 
-# A key is hot from about this many rows, judged on a sample. Only the largest keys are split, which
-# leaves every other key with less than a thousandth of the rows; those join in the ordinary way.
-HOT_KEY_ROWS = 50_000
-HOT_KEY_SAMPLE = 0.001
+# A key is hot if its rows would fill this much of an average partition. It is then cut into shards
+# that each fill a much smaller part, because shards are hashed to partitions and land unevenly.
+HOT_KEY_FILL = 1 / 4
+SHARD_FILL = 1 / 16
+
+# Only the largest keys are split. Any other has under a thousandth of the rows and joins as usual.
 MAX_HOT_KEYS = 1_000
 
-# Shards are hashed to partitions, so they are cut this much finer than needed to come out even.
-SHARD_FINENESS = 4
+# Keys are judged on a sample of about this size, and only if it holds enough of their rows.
+SAMPLE_BYTES_PER_PARTITION = 16 * 1024
+MIN_SAMPLE_FRACTION = 0.001
+MIN_SAMPLED_ROWS = 20
 
 
 def lookup_join(
@@ -69,22 +73,27 @@ def shards_per_key(rows: DataFrame, key: Sequence[str]) -> Column | None:
     if is_small(rows):
         return None
     fingerprint = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in key])
-    threshold = HOT_KEY_ROWS * HOT_KEY_SAMPLE
-    hot = dict(
+    partitions = shuffle_partitions(rows.sparkSession)
+    fraction = SAMPLE_BYTES_PER_PARTITION * partitions / _estimated_bytes(rows)
+    largest = dict(
         rows.select(*key)
-        .sample(HOT_KEY_SAMPLE, seed=0)
-        .groupBy(fingerprint)
+        .sample(min(max(fraction, MIN_SAMPLE_FRACTION), 1.0), seed=0)
+        .rollup(fingerprint)
         .count()
-        .filter(F.col("count") >= threshold)
+        .filter(F.col("count") >= MIN_SAMPLED_ROWS)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .take(MAX_HOT_KEYS + 1)
     )
-    if not hot:
+    per_partition = largest.pop(None, 0) / partitions
+    shards = {
+        hot: math.ceil(sampled / (per_partition * SHARD_FILL))
+        for hot, sampled in largest.items()
+        if sampled >= per_partition * HOT_KEY_FILL
+    }
+    if not shards:
         return None
-    partitions = shuffle_partitions(rows.sparkSession)
-    shards = [math.ceil(SHARD_FINENESS * min(sampled / threshold, partitions)) for sampled in hot.values()]
-    by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(shards))
-    return F.when(fingerprint.isin(*hot), by_key[fingerprint]).otherwise(1)
+    by_key = F.map_from_arrays(F.lit(list(shards)), F.lit(list(shards.values())))
+    return F.when(fingerprint.isin(*shards), by_key[fingerprint]).otherwise(1)
 
 
 def anti_join_new(source: DataFrame, target: DataFrame, on: str) -> DataFrame:
@@ -103,9 +112,11 @@ def is_small(rows: DataFrame, measure: bool = False) -> bool:
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     limit = max(settings.autoBroadcastJoinThreshold(), TINY_BYTES)
-    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit:
-        return True
-    return measure and _measured_bytes(rows) <= limit
+    return _estimated_bytes(rows) <= limit or (measure and _measured_bytes(rows) <= limit)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _measured_bytes(rows: DataFrame) -> int:

@@ -16,7 +16,7 @@ STAGED = INSURANCE_RAW.extended(malformed="boolean")
 
 
 def stage_files(store: Store, folder: str, encoding: str = "UTF-8") -> LoadReport:
-    """Replace the staging table with the data lines of the CSV files under ``folder``."""
+    """Create or replace the staging table with the data lines of the CSV files under ``folder``."""
     return _replace_staging(store, ingest_delimited(store.spark, folder, CSV_LAYOUT, encoding))
 
 

@@ -50,6 +50,13 @@ class ColumnSpec:
     default: str | None = None
     stamped: bool = False
 
+    def default_value(self, run_time: datetime) -> Column:
+        if self.stamped:
+            return whole_seconds(run_time)
+        if self.default is None and not self.nullable:
+            raise ValueError(f"{self.name} is required and has no default")
+        return F.lit(self.default)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -88,15 +95,12 @@ class TableSpec:
 
     def conform(self, rows: DataFrame, run_time: datetime) -> DataFrame:
         """Give ``rows`` exactly the declared columns and types, filling in the defaults."""
-        present = set(rows.columns)
-
-        def value(column: ColumnSpec) -> Column:
-            if column.name in present:
-                return F.col(column.name)
-            if column.stamped:
-                return whole_seconds(run_time)
-            if column.default is None and not column.nullable:
-                raise ValueError(f"{self.name}.{column.name} is required and has no default")
-            return F.lit(column.default)
-
-        return rows.select([value(c).cast(c.dtype).alias(c.name) for c in self.columns])
+        present = dict(rows.dtypes)
+
+        def conformed(column: ColumnSpec) -> Column | str:
+            if present.get(column.name) == column.dtype:
+                return column.name
+            value = F.col(column.name) if column.name in present else column.default_value(run_time)
+            return value.cast(column.dtype).alias(column.name)
+
+        return rows.select([conformed(column) for column in self.columns])

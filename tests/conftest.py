@@ -58,8 +58,6 @@ def store(spark, tmp_path) -> Store:
 def as_if_large(spark, monkeypatch):
     """Make small tables take the paths of large ones: no broadcasts, hot keys, many partitions."""
     monkeypatch.setattr(joins, "TINY_BYTES", 1500)
-    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

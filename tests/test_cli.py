@@ -42,6 +42,11 @@ def test_a_stream_catches_up_with_its_inbox(spark, tmp_path):
     assert tuples(read_tables(spark, store)[DAILY_REJECT_RATES]) == [(EPOCH.date(), 1, 1, 1.0)]
 
 
+def test_a_wrong_location_ends_with_a_plain_message(tmp_path):
+    with pytest.raises(SystemExit, match="there are no tables"):
+        cli.main(["run", "top_segments", "--data", str(tmp_path)])
+
+
 def test_a_report_refuses_an_output_store():
     with pytest.raises(SystemExit, match="--save"):
         cli.main(["run", "top_segments", "--data", "anywhere", "--output", "elsewhere"])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chargemart import schema
+from chargemart.runtime import session_settings
 from chargemart.schema import DIM_PERSON, FACT_CHARGE, INSURANCE_LINES, INSURANCE_POLICY, PERSON, POLICY_CHARGE
 from chargemart.sources.store import Store, working_store
 from chargemart.streaming import deliveries, policies, warehouse
@@ -119,6 +120,13 @@ def test_policies_and_charges_wait_for_each_other(feed):
     assert tuples(waiting) == [(1, 100), (4, 400), (5, None), (7, None), (8, 800)]
 
 
+def test_pairing_works_without_adaptive_execution(spark, tmp_path):
+    arrivals = {INSURANCE_POLICY: [policy(1), policy(2)], POLICY_CHARGE: [(1, 100, "USD")]}
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tables = Feed(spark, tmp_path, crash=None).run(warehouse.pair_policies_and_charges, arrivals)
+    assert tuples(tables[warehouse.ARRIVED_FACTS]) == [(1, 10, 20250610, 100, "USD")]
+
+
 def test_regional_measures_grow_with_each_batch(feed):
     def facts(*entries):
         return {FACT_CHARGE: [(fact_id, 1, key, 20250610, charge, "USD", NOW) for fact_id, key, charge in entries]}
