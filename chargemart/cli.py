@@ -39,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="a store, or a folder of <table>.parquet exports")
     run.add_argument("--output", help="the store that the job publishes to; by default a scratch copy")
+    run.add_argument("--load-id", help="names the input, so that a restarted load_warehouse skips finished steps")
     run.add_argument("--save", help="a new folder for the whole result, as Parquet")
     run.add_argument("--show", type=int, default=20, help="how many rows to print")
     run.set_defaults(command=_run)
@@ -47,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("folder")
     load.add_argument("--output", required=True, help="the store to publish to")
     load.add_argument("--reset", action="store_true", help="discard the dimensions and their keys first")
+    load.add_argument("--encoding", default="UTF-8", choices=["UTF-8", "ISO-8859-1"])
     load.set_defaults(command=_load)
 
     stream = commands.add_parser("stream", help="run one streaming job, resuming where it stopped")
@@ -74,7 +76,9 @@ def _run(arguments: argparse.Namespace) -> None:
     accepted = inspect.signature(job).parameters
     if arguments.output and "output" not in accepted:
         raise SystemExit(f"{arguments.job} publishes no table; use --save to keep its result")
-    offered = {"output": arguments.output, "run_time": datetime.now(timezone.utc)}
+    if arguments.load_id and "load_id" not in accepted:
+        raise SystemExit(f"{arguments.job} saves no progress; just run it again")
+    offered = {"output": arguments.output, "load_id": arguments.load_id, "run_time": datetime.now(timezone.utc)}
     spark = _session(arguments)
     result = job(spark, arguments.data, **{name: value for name, value in offered.items() if name in accepted})
     if arguments.save:
@@ -85,7 +89,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _load(arguments: argparse.Namespace) -> None:
     store = Store(_session(arguments), arguments.output)
-    report = build_from_files(store, arguments.folder, reset=arguments.reset)
+    report = build_from_files(store, arguments.folder, reset=arguments.reset, encoding=arguments.encoding)
     for name, rows in report.counts.items():
         print(f"{name:16}{rows:>14,}")
     for segment in report.preview:

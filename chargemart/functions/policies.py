@@ -7,17 +7,20 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIRST_START = date(2024, 1, 1)
+# The number format, range of start dates and status of a generated policy.
+NUMBER_PREFIX, NUMBER_DIGITS = "POL-", 6
+FIRST_START, START_CYCLE_DAYS = date(2024, 1, 1), 365
+STATUS = "active"
 
 
-def policy_number(person_id: Column, prefix: str = "POL-", width: int = 6) -> Column:
+def policy_number(person_id: Column, prefix: str = NUMBER_PREFIX, width: int = NUMBER_DIGITS) -> Column:
     """The prefix and the id, padded to ``width`` digits. Longer ids stay whole, and so unique."""
     digits = F.ltrim(person_id.cast("string"), F.lit("-"))
     padded = F.when(F.length(digits) < width, F.lpad(digits, width, "0")).otherwise(digits)
     return F.concat(F.when(person_id < 0, prefix + "-").otherwise(prefix), padded)
 
 
-def policy_start_date(person_id: Column, first: date = FIRST_START, cycle: int = 365) -> Column:
+def policy_start_date(person_id: Column, first: date = FIRST_START, cycle: int = START_CYCLE_DAYS) -> Column:
     """A start date that spreads people evenly over ``cycle`` days from ``first``."""
     return F.date_add(F.lit(first.isoformat()).cast("date"), (person_id % cycle).cast("int"))
 
@@ -27,5 +30,5 @@ def standard_policy(person_id: Column) -> dict[str, Column]:
     return {
         "policy_number": policy_number(person_id),
         "policy_start_dt": policy_start_date(person_id),
-        "policy_status": F.lit("active"),
+        "policy_status": F.lit(STATUS),
     }

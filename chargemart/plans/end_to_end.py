@@ -25,14 +25,16 @@ from chargemart.views.star import star_view, with_labels
 NEXT_DELIVERY_FROM = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
-def build_from_files(store: Store, folder: str, *, reset: bool = True, run_time: datetime | None = None) -> LoadReport:
+def build_from_files(
+    store: Store, folder: str, *, reset: bool = True, run_time: datetime | None = None, encoding: str = "UTF-8"
+) -> LoadReport:
     """Load the CSV files under ``folder`` through all layers.
 
     Without ``reset`` the warehouse keeps its dimensions and their keys. The report has the counts
     of every layer and the ten costliest segments.
     """
     run_time = run_time or datetime.now(timezone.utc)
-    counts = stage_files(store, folder).counts
+    counts = stage_files(store, folder, encoding).counts
     counts |= run_core(store, run_time).counts
     counts |= run_mart(store, reset=reset, run_time=run_time).counts
     return LoadReport(counts, costliest_segments(store.tables()).collect()).logged("all layers")

@@ -75,10 +75,12 @@ def _check(load: Load) -> dict[TableSpec, int]:
     return enforce_constraints(load.frames(WAREHOUSE), rules=["not_null"], keys_from={DIM_PERSON: people})
 
 
-def load_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_warehouse(
+    spark: SparkSession, data_dir: str, output: str | None = None, load_id: str | None = None
+) -> DataFrame:
     """Refresh the warehouse from the normalized tables, and return its facts with their holders."""
     store = working_store(spark, data_dir, output)
-    run_mart(store)
+    run_mart(store, load_id=load_id)
     tables = store.tables()
     return with_labels(facts_with_holders(tables), tables, "left", spread_by="fact_id").select(
         "policy_id",

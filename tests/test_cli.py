@@ -2,7 +2,7 @@ import pytest
 
 from chargemart import cli
 from chargemart.jobs import JOBS
-from chargemart.schema import INSURANCE_LINES
+from chargemart.schema import INSURANCE_LINES, INSURANCE_RAW
 from chargemart.sources.store import read_tables
 from chargemart.streaming.deliveries import DAILY_REJECT_RATES
 from chargemart.streaming.jobs import STREAMS
@@ -25,9 +25,10 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_a_delivery_is_loaded_and_reported_on(spark, tmp_path, capsys):
     inbox, store, result = (tmp_path / name for name in ("inbox", "store", "result"))
     inbox.mkdir()
-    # A record made up for the test.
-    (inbox / "a.csv").write_text("header\n50,female,30,0,yes,southeast,300\n")
-    cli.main(["load", str(inbox), "--output", str(store)])
+    # Records made up for the test.
+    (inbox / "a.csv").write_text("header\n50,female,30,0,yes,southeast,300\n50,male,30,0,sí\n", encoding="latin-1")
+    cli.main(["load", str(inbox), "--output", str(store), "--encoding", "ISO-8859-1"])
+    assert tuples(read_tables(spark, str(store))[INSURANCE_RAW].select("smoker")) == [("sí",), ("yes",)]
     assert "southeast, female, smoker yes: 300.000000" in capsys.readouterr().out
 
     cli.main(["run", "ranked_segments", "--data", str(store), "--save", str(result)])
@@ -35,6 +36,11 @@ def test_a_delivery_is_loaded_and_reported_on(spark, tmp_path, capsys):
     assert spark.read.parquet(str(result)).count() == 1
 
 
+def test_a_warehouse_load_saves_its_progress_under_the_given_id(odd_dir, tmp_path):
+    cli.main(["run", "load_warehouse", "--data", odd_dir, "--output", str(tmp_path), "--load-id", "monday"])
+    assert [path.name for path in (tmp_path / "_progress").iterdir()] == ["monday-after-0"]
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, tmp_path):
     inbox, store = tmp_path / "inbox", str(tmp_path / "store")
     write_rows(inbox / "insurance_lines" / "a.parquet", INSURANCE_LINES, [("a.csv", 2, "", EPOCH)])
