@@ -22,11 +22,12 @@ def cascade_delete(frames: Frames, table: TableSpec, keys: DataFrame) -> dict[Ta
 
     ``keys`` holds distinct keys of existing rows. Repeated rows go or stay in all their copies.
     """
-    # Copies of a row differ only in their place, which is the same whenever a stored table is read.
-    match = partial(lookup_join, spread_by=F.monotonically_increasing_id(), measure=True)
+    # Copies of a row differ only in their place. It is taken before any shuffle, so retries find it the same.
+    remaining = {name: rows.withColumn("_place", F.monotonically_increasing_id()) for name, rows in frames.items()}
+    match = partial(lookup_join, spread_by="_place", measure=True)
     parents = {column.parent for child in frames for column in child.foreign_keys}
     deleted = {table: materialize(keys.select(table.key))}
-    remaining = {**frames, table: match(frames[table], deleted[table], table.key, "left_anti")}
+    remaining[table] = match(remaining[table], deleted[table], table.key, "left_anti")
     for child in frames:
         lost = []
         for column in (c for c in child.foreign_keys if c.parent in deleted):
@@ -36,7 +37,7 @@ def cascade_delete(frames: Frames, table: TableSpec, keys: DataFrame) -> dict[Ta
                 lost.append(match(rows, gone, column.name, "left_semi").select(child.key))
         if lost:
             deleted[child] = materialize(reduce(DataFrame.union, lost))
-    return remaining
+    return {name: rows.select(frames[name].columns) for name, rows in remaining.items()}
 
 
 def label_violations(frames: Frames) -> dict[TableSpec, DataFrame]:
