@@ -72,6 +72,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def spool(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, and free the shuffles that made it.
+
+    Unlike a checkpoint, the copy is compact, has a known size and lets readers skip columns. It keeps
+    neither the partitions nor the order of the rows.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "spool")
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a handful of tuples into a DataFrame without starting Python workers."""
     struct = StructType.fromDDL(schema)
