@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chargemart.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # These settings affect speed and display only; results are the same in any session.
@@ -78,8 +80,21 @@ def spool(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the copy is compact, has a known size and lets readers skip columns. It keeps
     neither the partitions nor the order of the rows.
     """
+    return _spool_to(new_folder(rows.sparkSession, "spool"), rows)
+
+
+@contextmanager
+def temporary_spool(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``spool`` whose tables go into a new folder of their own, which is removed when the block ends."""
+    folder = Folder(spark, new_folder(spark, "spool"))
+    try:
+        yield lambda rows: _spool_to(f"{folder.location}/{uuid.uuid4().hex}", rows)
+    finally:
+        folder.remove()
+
+
+def _spool_to(folder: str, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    folder = new_folder(spark, "spool")
     with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)

@@ -44,3 +44,7 @@ class Folder:
         target = self._path(new_name)
         self._system.mkdirs(target.getParent())
         return self._system.rename(self._path(name), target)
+
+    def remove(self) -> None:
+        """Delete this folder and all in it. Only for a scratch folder that the caller has just made."""
+        self._system.delete(self._root, True)
