@@ -55,6 +55,13 @@ def look_up(table: np.ndarray, values: np.ndarray, keys: np.ndarray, default: fl
     return np.append(values, default)[find(table, keys)]
 
 
+def dense_ids(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values and each value's place among them, sorting only the distinct ones."""
+    encoded = pa.array(values).dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places[encoded.indices.to_numpy()]
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit polynomial hash of each ``values[start:end]``, at a cost independent of its length."""
     powers = np.cumprod(np.broadcast_to(HASH_BASE, len(values) + 1))
@@ -88,3 +95,18 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
 def flat_lists(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     """The values of all lists and each list's offset. A null list is empty."""
     return lists.flatten(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
+def pack(**arrays: np.ndarray) -> bytes:
+    """Named arrays as one compressed value, which Spark stores and moves without looking inside."""
+    row = pa.record_batch({name: list_array([0, len(array)], array) for name, array in arrays.items()})
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, row.schema, options=options) as writer:
+        writer.write(row)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(packed: pa.BinaryScalar) -> dict[str, np.ndarray]:
+    row = pa.ipc.open_stream(packed.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+    return {name: row[name].values.to_numpy() for name in row.schema.names}

@@ -80,6 +80,18 @@ def attach(docs: DataFrame, key: Column, results: DataFrame, how: str = "left")
     return with_fields(joined, F.col(values_name)).drop(key_name, values_name)
 
 
+def shielded(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let an operator filter rows and change ``text``, and return exactly the input's columns, whatever it adds."""
+    others = docs.drop("text").columns
+    result = operator(docs.select("doc_id", "text", F.struct(*map(quoted, others)).alias("others")))
+    return result.select([F.col("others")[name].alias(name) if name in others else name for name in docs.columns])
+
+
+def quoted(name: str) -> str:
+    """A column's name as Spark must be told it, even if it has dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def chunks_of(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of texts with about ``limit`` bytes, or of lists with so many elements."""
     sizes = values.value_lengths() if isinstance(values, pa.ListArray) else pc.binary_length(values)
@@ -90,11 +102,20 @@ def utf8_of(texts: pa.Array) -> list[bytes]:
     return texts.fill_null("").cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
+def flat_column(table: pa.Table, name: str) -> np.ndarray:
+    """The values of all lists of a column."""
+    return pc.list_flatten(table[name]).to_numpy()
+
+
 def record_batch(columns: Mapping[str, Any], schema: pa.Schema) -> pa.RecordBatch:
     """Columns given as lists, numpy arrays or Arrow arrays, in the order and types of a schema."""
     return pa.record_batch([columns[name] for name in schema.names], schema)
 
 
+def table_of(columns: Mapping[str, Any], struct: StructType) -> pa.Table:
+    return pa.table(record_batch(columns, to_arrow_schema(struct)))
+
+
 def chunked_udf(work: Callable[..., Mapping[str, Any]], fields: str, limit: int = CHUNK_BYTES) -> Callable[..., Column]:
     """A column function that gives a struct of ``fields`` for each row.
 
@@ -119,13 +140,13 @@ def map_chunks(
     fields: str,
     limit: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Turn each chunk of ``rows``, sized by their column ``text``, into any number of rows of ``fields``."""
+    """Turn each chunk of ``rows``, sized by their first column, into any number of rows of ``fields``."""
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks_of(batch["text"], limit):
+            for chunk in chunks_of(batch[0], limit):
                 yield record_batch(work(batch[chunk]), schema)
 
     return rows.mapInArrow(run, struct)

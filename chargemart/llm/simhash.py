@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from chargemart.llm.components import connected_components, unite
-from chargemart.llm.corpus import chunked_udf, map_blocks, or_empty, read_texts, row_key, unused_name, utf8_of
+from chargemart.llm.corpus import chunked_udf, map_blocks, or_empty, quoted, read_texts, row_key, unused_name, utf8_of
 from chargemart.llm.gray_index import GrayIndex
 from chargemart.operators.joins import lookup_join
 from chargemart.runtime import spool
@@ -96,7 +96,7 @@ def drop_near_duplicates(
     leaders = members.filter(F.col("key") == F.col("leader")).select("key").distinct()
     key, rank = unused_name(docs, "row_key"), unused_name(docs, "rank")
     kept = docs.withColumn(key, row_key(id_col, text_col)).join(leaders.toDF(key), key, "left_semi")
-    rest = F.to_json(F.struct(*[f"`{name}`" for name in docs.drop(text_col).columns]))
+    rest = F.to_json(F.struct(*map(quoted, docs.drop(text_col).columns)))
     ranked = kept.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rest)))
     return ranked.filter(F.col(rank) == 1).drop(key, rank)
 
