@@ -19,9 +19,10 @@ from chargemart.runtime import spool, temporary_spool
 
 WILDCARD = "<*>"
 
-# Tokens that are variable on sight: ASCII with a digit, an at sign or a URL scheme.
-VARIABLE_SIGN = r"[0-9@]|://"
-VARIABLE_TOKEN = rf"(?<!\S)(?=[!-~]*?(?:{VARIABLE_SIGN}))[!-~]++(?!\S)"
+# A token with a digit, an at sign or a URL scheme is variable on sight. In a script that is written without
+# blanks a token is a whole sentence, so there only the run of other characters is.
+_FIELD_CHARACTER = r"[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
+VARIABLE_TOKEN = rf"(?<!{_FIELD_CHARACTER}){_FIELD_CHARACTER}*?(?:[0-9@]|://){_FIELD_CHARACTER}*+"
 
 
 def remove_template_lines(

@@ -91,7 +91,7 @@ def _score_shard(
     contexts = flat_column(tokens, "contexts")
     places = find(model["words"], contexts)
     pairs = places << 32 | find(model["words"], flat_column(tokens, "words"))
-    bonuses = look_up(np.int64(model["contexts"]) << 32 | model["dishes"], model["bonus"], pairs, 0.0)
+    bonuses = look_up(model["contexts"].astype(np.int64) << 32 | model["dishes"], model["bonus"], pairs, 0.0)
     counts = np.append(model["customers"], 0)
     keys, texts = dense_ids(flat_column(tokens, "keys"))
     sums = {

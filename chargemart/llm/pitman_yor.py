@@ -135,7 +135,7 @@ class _Sampler:
         struct = StructType.fromDDL(", ".join([*(f"{name} long" for name in fixed), drawn]))
 
         def seat_words(words: pa.RecordBatch) -> pa.Table:
-            random = np.random.default_rng([sweep, abs(words["word"][0].as_py())])
+            random = np.random.default_rng([sweep, 2, abs(words["word"][0].as_py())])
             tables, sent = (words[name].to_numpy() + words[f"more_{name}"].to_numpy() for name in ("tables", "sent"))
             parent_tables = self.parent.draw_tables(sent, np.full(len(sent), rate), random)
             mass = sent - self.parent.discount * parent_tables
@@ -182,7 +182,8 @@ class _Sampler:
                 in_parent, backoff = in_parent + of_words / len(sweeps), backoff + new_table / len(sweeps)
             bonus = np.log10(of_pairs / len(sweeps) / backoff[pairs.contexts] / in_parent[pairs.dishes])
             base = np.log10(in_parent * backoff / (prior.strength + customers))
-            model = {**vars(pairs), "customers": customers, "base": np.float32(base), "bonus": np.float32(bonus)}
+            logs = {"base": base.astype(np.float32), "bonus": bonus.astype(np.float32)}
+            model = {**vars(pairs), "customers": customers, **logs}
             return table_of({"shard": shard["shard"].to_pylist(), "model": [pack(**model)]}, struct)
 
         served = _menus(shards, "pairs").join(state.select("word", "customers", "history"), "word")
@@ -192,8 +193,8 @@ class _Sampler:
         self, shard: pa.Table, sweep: int, pairs: Pairs, pulls: np.ndarray, weights: np.ndarray
     ) -> np.ndarray:
         """The seating of a shard in a sweep. It is seeded, so it is drawn again when needed instead of stored."""
-        totals, random = self.totals[sweep], np.random.default_rng([sweep, shard["shard"][0].as_py(), 1])
-        in_parent = (np.float64(weights) + totals.spare) / totals.all_weights
+        totals, random = self.totals[sweep], np.random.default_rng([sweep, 1, shard["shard"][0].as_py()])
+        in_parent = (weights.astype(np.float64) + totals.spare) / totals.all_weights
         rates = np.maximum(pulls[pairs.contexts] * in_parent[pairs.dishes], 1e-300)
         return self.contexts.draw_tables(pairs.customers, rates, random)
 

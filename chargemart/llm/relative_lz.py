@@ -58,7 +58,8 @@ class ReferenceBlock:
         first = np.maximum(starts[:-1], ends[:-1] - min_words) + 1
         last = np.minimum(ends[:-1] - 1, ends[1:] - min_words)
         across = ranges(first, np.maximum(last - first + 1, 0) * (ends[:-1] == starts[1:]))
-        starts, ends = np.append(starts, across), np.append(ends, across + self.longest_match(across))
+        starts = np.append(starts[ends - starts >= min_words], across)
+        ends = starts + self.longest_match(starts)
 
         long = ends - starts >= min_words
         passages = np.searchsorted(self.starts, starts[long], side="right") - 1
