@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from chargemart.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "CHARGEMART_LOCAL_SCRATCH"
 
 # These settings affect speed and display only; results are the same in any session.
 RECOMMENDED_SETTINGS = {
@@ -49,14 +50,14 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make sure checkpoints have a home.
 
     The cluster names it in ``spark.checkpoint.dir``. Only a single-process session without that
-    setting falls back to a temporary folder.
+    setting falls back, to ``CHARGEMART_LOCAL_SCRATCH`` or else to ``_scratch`` in its warehouse folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="chargemart-")
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -75,7 +76,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spool(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder, and free the shuffles that made it.
+    """Compute ``rows`` once into a Parquet table in the shared folder.
 
     Unlike a checkpoint, the copy is compact, has a known size and lets readers skip columns. It keeps
     neither the partitions nor the order of the rows.
@@ -85,19 +86,22 @@ def spool(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary_spool(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A ``spool`` whose tables go into a new folder of their own, which is removed when the block ends."""
+    """A ``spool`` for a job of many steps, which keeps the job's use of disk low.
+
+    Inside the block, each step's shuffle files are freed as soon as it ends. The tables go into a new
+    folder of their own, which is removed with the block.
+    """
     folder = Folder(spark, new_folder(spark, "spool"))
     try:
-        yield lambda rows: _spool_to(f"{folder.location}/{uuid.uuid4().hex}", rows)
+        with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            yield lambda rows: _spool_to(f"{folder.location}/{uuid.uuid4().hex}", rows)
     finally:
         folder.remove()
 
 
 def _spool_to(folder: str, rows: DataFrame) -> DataFrame:
-    spark = rows.sparkSession
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
