@@ -44,8 +44,8 @@ class BigramModel:
 
 def train_bigram_model(
     docs: DataFrame,
-    contexts: PitmanYor = PitmanYor(discount=0.85, strength=100.0),
-    parent: PitmanYor = PitmanYor(discount=0.7, strength=100.0),
+    contexts: PitmanYor = PitmanYor(discount=0.75, strength=1.0),
+    parent: PitmanYor = PitmanYor(discount=0.75, strength=1.0),
     *,
     burn_in: int = 3,
     samples: int = 3,
