@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chargemart.operators.joins import lookup_join
 from chargemart.operators.validation import valid_rows
-from chargemart.runtime import materialize
+from chargemart.runtime import materialize, spool
 from chargemart.schema import FIELD_NAMES
 from chargemart.sources.store import read_tables
 from chargemart.views.staged import validated_staging
@@ -44,7 +44,7 @@ def score_implausible_records(spark: SparkSession, data_dir: str) -> DataFrame:
     million. All windows run over those cells; the records themselves are never sorted.
     """
     charge_band = F.floor(F.log2(F.col("charges").cast("double") + 1.005) * CHARGE_BANDS_PER_DOUBLING)
-    records = valid_rows(validated_staging(read_tables(spark, data_dir))).withColumns(
+    records = spool(valid_rows(validated_staging(read_tables(spark, data_dir)))).withColumns(
         {
             "age_band": F.floor(F.col("age") / AGE_BAND),
             "bmi_band": F.floor(F.col("bmi").cast("double") / BMI_BAND),

@@ -18,8 +18,7 @@ from chargemart.sources.store import read_tables
 # The usual thresholds of overweight and of the first two classes of obesity.
 BMI_THRESHOLDS = (25, 30, 35)
 
-# In training, a charge counts as no more than this many standard deviations up, on a log scale.
-OUTLIER_DEVIATIONS = 3
+OUTLIER_DEVIATIONS = 3.0
 
 # Evidence of smoking is graded in steps from LOWEST_GRADE to HIGHEST_GRADE. At 0 a person pays what
 # a like non-smoker would, and at SMOKER_GRADE what a like smoker would.
@@ -40,18 +39,24 @@ def _charge_terms(smokes: Column) -> dict[str, Column]:
     }
 
 
-def fit_charge_model(people: DataFrame) -> LinearFit:
-    """Learn ``mean_charge`` from the attributes. Each person counts once, even a group holder."""
-    log_charge = F.log1p("mean_charge")
-    ceiling = people.agg(F.expm1(F.avg(log_charge) + OUTLIER_DEVIATIONS * F.stddev_pop(log_charge))).first()[0]
-    return least_squares(people, _charge_terms(F.col("smoker") == "yes"), F.least("mean_charge", F.lit(ceiling)))
+def fit_charge_model(people: DataFrame, clip: float | None = OUTLIER_DEVIATIONS) -> LinearFit:
+    """Learn ``mean_charge`` from the attributes. Each person counts once, even a group holder.
+
+    A charge counts as no more than ``clip`` standard deviations above the mean, on a log scale, so that
+    one absurd amount cannot bend the fit. With None, every charge counts in full.
+    """
+    charge = F.col("mean_charge")
+    if clip is not None:
+        ceiling = people.agg(F.expm1(F.avg(F.log1p(charge)) + clip * F.stddev_pop(F.log1p(charge)))).first()[0]
+        charge = F.least(charge, F.lit(ceiling))
+    return least_squares(people, _charge_terms(F.col("smoker") == "yes"), charge)
 
 
 def expected_charge(model: LinearFit, smokes: Column) -> Column:
     return F.greatest(model.predict(_charge_terms(smokes)), F.lit(0.0))
 
 
-def predict_annual_charge(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_annual_charge(spark: SparkSession, data_dir: str, clip: float | None = OUTLIER_DEVIATIONS) -> DataFrame:
     """Learn the annual charge from holders' attributes, and score the held-out people's policies."""
     examples = materialize(policy_examples(read_tables(spark, data_dir)))
     people = (
@@ -59,13 +64,13 @@ def predict_annual_charge(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("person_id", *ATTRIBUTES)
         .agg(F.avg(F.col("annual_charge").cast("double")).alias("mean_charge"))
     )
-    predicted = expected_charge(fit_charge_model(materialize(people)), F.col("smoker") == "yes")
+    predicted = expected_charge(fit_charge_model(materialize(people), clip), F.col("smoker") == "yes")
     return examples.filter(is_held_out()).select(
         "policy_id", "person_id", "annual_charge", predicted.alias("predicted_charge")
     )
 
 
-def predict_smoker_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_smoker_status(spark: SparkSession, data_dir: str, clip: float | None = OUTLIER_DEVIATIONS) -> DataFrame:
     """Give held-out people's probability of smoking, to find declarations that look wrong.
 
     The charge model says what a person would pay as a smoker and as a non-smoker. Where their real
@@ -73,7 +78,7 @@ def predict_smoker_status(spark: SparkSession, data_dir: str) -> DataFrame:
     about the same evidence is the probability.
     """
     people = materialize(holder_examples(read_tables(spark, data_dir)).drop("examples", "total_charge"))
-    model = fit_charge_model(people.filter(~is_held_out()))
+    model = fit_charge_model(people.filter(~is_held_out()), clip)
     if_smoker, if_not = (expected_charge(model, F.lit(smokes)) for smokes in (True, False))
     evidence = F.zeroifnull(F.try_divide(F.col("mean_charge") - if_not, if_smoker - if_not))
     grade = F.least(F.greatest(F.rint(evidence * SMOKER_GRADE), F.lit(LOWEST_GRADE)), F.lit(HIGHEST_GRADE))

@@ -17,5 +17,5 @@ def cluster_risk_profiles(spark: SparkSession, data_dir: str, k: int = 6) -> Dat
     """Group policyholders by age, bmi, family size and log cost, each in standard deviations."""
     holders = holder_examples(read_tables(spark, data_dir)).withColumn("log_charge", F.log1p("mean_charge"))
     people = materialize(holders.select("person_id", *[F.col(name).cast("double") for name in FEATURES]))
-    clustered = kmeans(people, "person_id", FEATURES, k)
+    clustered = kmeans(people, FEATURES, k)
     return clustered.select("person_id", (F.col("cluster") + 1).alias("cluster_no"), "distance")

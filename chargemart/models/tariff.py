@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +9,18 @@ from pyspark.sql import functions as F
 
 from chargemart.functions.measures import band_from
 from chargemart.models.examples import policy_examples
+from chargemart.operators.kmeans import NotConvergedError
 from chargemart.runtime import small_frame
 from chargemart.sources.spec import TableSpec
 from chargemart.sources.store import working_store
 
-log = logging.getLogger(__name__)
-
 RATED = ("age_from", "sex", "smoker", "region")
 AGE_BAND, TOP_AGE_BAND = 10, 70
-BALANCE_TOLERANCE = 1e-13
 MAX_STEPS = 200
 
+# Steps aim for the first relative gap. Rounding can keep them from it, but never from the second.
+BALANCE_TOLERANCE, WORST_BALANCE = 1e-13, 1e-9
+
 RATING_FACTORS = TableSpec.unconstrained(
     "models", "rating_factors", attribute="string", level="string", factor="double"
 )
@@ -80,5 +79,6 @@ def _log_factors(design: np.ndarray, examples: np.ndarray, totals: np.ndarray) -
         weights = np.sqrt(expected)
         step = np.linalg.lstsq(design * weights[:, None], (totals - expected) / weights, rcond=None)[0]
         logs += step / max(1, np.abs(design @ step).max())
-    log.warning("the tariff had not balanced after %d steps", MAX_STEPS)
+    if not np.allclose(examples * np.exp(design @ logs) @ design, totals @ design, rtol=WORST_BALANCE, atol=0):
+        raise NotConvergedError(f"the tariff had not balanced after {MAX_STEPS} steps")
     return logs

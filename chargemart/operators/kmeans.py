@@ -1,35 +1,35 @@
-"""K-means that needs few passes over the data.
-
-Many restarts on a sample of a few thousand points find good starting centres, so that the passes over
-all rows, each a single aggregation, only have to refine them.
-"""
+"""K-means over all rows: k-means|| finds the centres, and exact passes, each one aggregation, settle them."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.functions.measures import variance
+from chargemart.runtime import concurrently
+
+RESTARTS = 3
+STEPS_PER_RESTART = 10
 
-log = logging.getLogger(__name__)
 
-SEED_ROWS = 4096
-SEED_RESTARTS = 10
-SEED_STEPS = 30
+class NotConvergedError(ArithmeticError):
+    """An iterative fit used up its steps. Its result would be wrong, so there is none."""
 
 
 def kmeans(
-    points: DataFrame, key: str, features: Sequence[str], k: int, tolerance: float = 0.01, max_passes: int = 50
+    points: DataFrame, features: Sequence[str], k: int, tolerance: float = 0.01, max_passes: int = 50
 ) -> DataFrame:
     """Add each point's ``cluster``, from 0, and its ``distance`` to the mean of that cluster.
 
     The features are replaced by their standard scores first. Passes go on until at most the share
     ``tolerance`` of points is nearer to another cluster's mean. Fewer than ``k`` distinct points give
-    fewer clusters. ``points`` should be materialized.
+    fewer clusters. ``points`` should be materialized. Raises ``NotConvergedError`` after ``max_passes``.
     """
     size, *moments = points.agg(F.count("*"), *[F.array(F.avg(x), F.sqrt(variance(x))) for x in features]).first()
     if not size:
@@ -37,9 +37,7 @@ def kmeans(
     points = points.withColumns(
         {x: (F.col(x) - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(features, moments)}
     )
-    lot = F.xxhash64(key) / 2.0**64 + 0.5
-    sample = points.filter(lot <= SEED_ROWS / size).select(*features).toArrow().to_pandas()
-    centres = _seed_centres(sample.sort_values(list(features)).to_numpy(), k)
+    centres = _starting_centres(points, features, k)
     cluster = _nearest(features, centres)
     means, _ = _refine(points, features, centres, cluster, cluster)
     for _ in range(max_passes):
@@ -49,7 +47,7 @@ def kmeans(
             break
         cluster, means = better, better_means
     else:
-        log.warning("k-means had not settled after %d passes", max_passes)
+        raise NotConvergedError(f"k-means had not settled after {max_passes} passes")
     distance = F.sqrt(F.get(_squared_distances(features, means), "cluster"))
     return points.withColumn("cluster", cluster).withColumn("distance", distance)
 
@@ -87,18 +85,9 @@ def _refine(
     return means, sum(row.moved for row in summary) / sum(row.points for row in summary)
 
 
-def _seed_centres(sample: np.ndarray, k: int) -> np.ndarray:
-    """The best of several local k-means runs from random distinct points of the sample."""
-    random = np.random.default_rng(0)
-    distinct = np.unique(sample, axis=0)
-    outcomes = []
-    for _ in range(SEED_RESTARTS):
-        centres = random.choice(distinct, min(k, len(distinct)), replace=False)
-        for _ in range(SEED_STEPS):
-            # Squared distances, less each point's own squared length, which no centre affects.
-            costs = (centres**2).sum(axis=1) - 2 * sample @ centres.T
-            nearest = costs.argmin(axis=1)
-            for index in np.unique(nearest):
-                centres[index] = sample[nearest == index].mean(axis=0)
-        outcomes.append((costs.min(axis=1).sum(), centres))
-    return min(outcomes, key=lambda outcome: outcome[0])[1]
+def _starting_centres(points: DataFrame, features: Sequence[str], k: int) -> np.ndarray:
+    """The best of a few short runs. Each draws points by their squared distance, so it finds even a rare group."""
+    vectors = points.select(array_to_vector(F.array(*features)).alias("features"))
+    runs = [partial(KMeans(k=k, seed=seed, maxIter=STEPS_PER_RESTART).fit, vectors) for seed in range(RESTARTS)]
+    best = min(concurrently(points.sparkSession, runs), key=lambda model: model.summary.trainingCost)
+    return np.array(best.clusterCenters())

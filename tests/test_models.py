@@ -9,14 +9,17 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from chargemart.definitions import definition
+from chargemart.models import tariff
 from chargemart.models.plausibility import score_implausible_records
 from chargemart.models.prediction import predict_annual_charge, predict_smoker_status
 from chargemart.models.profiles import cluster_risk_profiles
 from chargemart.models.regression import charge_correlations, fit_charge_regression
 from chargemart.models.segmentation import FEATURES, discover_cost_segments
 from chargemart.models.tariff import RATED, RATING_FACTORS, balance_rating_factors
+from chargemart.operators.kmeans import NotConvergedError, kmeans
 from chargemart.schema import HEALTH_PROFILE, INSURANCE_POLICY, INSURANCE_RAW, PERSON, POLICY_CHARGE
 from chargemart.sources.store import read_tables
 from tests.odd_tables import EPOCH, REGIONS
@@ -172,6 +175,29 @@ def test_equal_people_share_a_profile(spark, tmp_path):
     assert np.allclose(found.distance, 0)
 
 
+def test_a_dozen_unlike_points_among_many_get_clusters_of_their_own(spark):
+    unlike = F.when(F.col("id") < 12, F.col("id") + 1.0).otherwise(0.0)
+    clustered = kmeans(spark.range(200_000).select(unlike.alias("x"), (unlike % 5).alias("y")), ["x", "y"], 6)
+    clusters, squares = clustered.agg(F.count_distinct("cluster"), F.sum(F.col("distance") ** 2)).first()
+    assert clusters == 6 and squares < 0.1 * 2 * 200_000
+
+
+def test_fits_that_do_not_converge_raise_and_publish_nothing(spark, odd_dir, store, monkeypatch):
+    with pytest.raises(NotConvergedError):
+        kmeans(spark.range(100).select(F.sqrt("id").alias("x")), ["x"], 3, tolerance=-1, max_passes=1)
+    monkeypatch.setattr(tariff, "MAX_STEPS", 1)
+    with pytest.raises(NotConvergedError):
+        balance_rating_factors(spark, odd_dir, store.location)
+    assert RATING_FACTORS not in store.tables()
+
+
+def test_an_absurd_charge_bends_predictions_only_without_the_clip(spark, tmp_path):
+    people = [person | {"charge": 10**9} if n < 4 else person for n, person in enumerate(invented_people(1500))]
+    data_dir = insure(tmp_path, people)
+    clipped, whole = (predict_annual_charge(spark, data_dir, clip).toPandas() for clip in (3, None))
+    assert clipped.predicted_charge.mean() < 20_000 < whole.predicted_charge.mean()
+
+
 def assert_tariff_balances(spark, data_dir, output):
     examples = examples_of(data_dir)
     examples["age_from"] = (examples.age // 10 * 10).clip(upper=70)
