@@ -1,3 +1,3 @@
 """A Spark warehouse for insurance charges: from delivered CSV files to reports and models."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -16,11 +16,6 @@ def date_key(day: Column) -> Column:
     return F.year(day).cast("bigint") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def month_of_date_key(key: Column) -> Column:
-    """The number yyyyMM of a yyyyMMdd key."""
-    return F.call_function("div", key, F.lit(100))
-
-
 def day_of_week(day: Column, week_start: int = SUNDAY) -> Column:
     """The day's place, from 1, in a week that begins on ``week_start`` (Monday 1 to Sunday 7)."""
     return F.pmod(F.weekday(day) + 1 - week_start, 7) + 1

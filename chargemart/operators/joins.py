@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,6 @@ TINY_BYTES = 64 * 1024
 HOT_KEY_FILL = 1 / 4
 SHARD_FILL = 1 / 16
 
-# Only the largest keys are split. Any other has under a thousandth of the rows and joins as usual.
-MAX_HOT_KEYS = 1_000
-
 # Keys are judged on a sample of about this size, and only if it holds enough of their rows.
 SAMPLE_BYTES_PER_PARTITION = 16 * 1024
 MIN_SAMPLE_FRACTION = 0.001
@@ -68,7 +65,8 @@ def shards_per_key(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """Into how many shards to cut the rows of a key: 1 unless it is hot. None if no key is hot.
 
     The sample only steers how work is divided, never the result. Keys travel as hashes, so null,
-    composite and very long keys need no special care.
+    composite and very long keys need no special care. Every hot key is split: there can be only a few
+    for each partition, and that is all that is collected.
     """
     if is_small(rows):
         return None
@@ -82,7 +80,7 @@ def shards_per_key(rows: DataFrame, key: Sequence[str]) -> Column | None:
         .count()
         .filter(F.col("count") >= MIN_SAMPLED_ROWS)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS + 1)
+        .take(math.ceil(partitions / HOT_KEY_FILL) + 1)
     )
     per_partition = largest.pop(None, 0) / partitions
     shards = {
@@ -104,22 +102,37 @@ def anti_join_new(source: DataFrame, target: DataFrame, on: str) -> DataFrame:
     return source.join(target.select(on).distinct(), on, "left_anti")
 
 
+def rows_with_keys(batch: DataFrame, on: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that narrows large tables to the keys of a batch, at a cost that follows the batch.
+
+    The keys' range reaches the scan, which skips the files and pages of a table ordered by that key.
+    The keys themselves are broadcast if they measure within the session's limit, and shuffled otherwise.
+    """
+    key = F.col(on)
+    low, high, size = batch.agg(F.min(key), F.max(key), F.sum(_row_bytes(batch.select(on)))).first()
+    keys = batch.select(on)
+    keys = F.broadcast(keys) if (size or 0) <= _broadcast_limit(batch) else keys.distinct()
+    return lambda rows: rows.filter(key.between(F.lit(low), F.lit(high))).join(keys, on, "left_semi")
+
+
 def is_small(rows: DataFrame, measure: bool = False) -> bool:
     """Whether the rows are within the session's broadcast limit.
 
     This goes by the size that Spark's planner derives from the files, which gives no credit for
     filters, joins or grouping. With ``measure``, rows that fail that test are sized by a scan.
     """
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    limit = max(settings.autoBroadcastJoinThreshold(), TINY_BYTES)
-    return _estimated_bytes(rows) <= limit or (measure and _measured_bytes(rows) <= limit)
+    limit = _broadcast_limit(rows)
+    return _estimated_bytes(rows) <= limit or (measure and (rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0) <= limit)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return max(rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), TINY_BYTES)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _measured_bytes(rows: DataFrame) -> int:
+def _row_bytes(rows: DataFrame) -> Column:
     texts = [name for name, dtype in rows.dtypes if dtype in ("string", "binary")]
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(8 * (len(rows.columns) + 1)))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(8 * (len(rows.columns) + 1)))

@@ -7,19 +7,66 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargemart.schema import CORE, INSURANCE_RAW, INSURANCE_REJECTS, WAREHOUSE
-from chargemart.sources.catalog import create_layers
-from chargemart.sources.store import read_tables
+from chargemart.plans.layout import cluster_facts
+from chargemart.plans.warehouse import run_mart
+from chargemart.schema import BY_START_MONTH, CORE, FACT_CHARGE, INSURANCE_RAW, INSURANCE_REJECTS, WAREHOUSE
+from chargemart.sources.store import Store, working_store
 
+PREFIX = "chargemart"
 
-def register_catalog_views(spark: SparkSession, data_dir: str, prefix: str = "chargemart") -> DataFrame:
-    """Name each table in the catalog, as in chargemart_mart.dim_person, and count its rows by that name."""
-    tables = read_tables(spark, data_dir)
-    present = [table for table in (INSURANCE_RAW, INSURANCE_REJECTS, *CORE, *WAREHOUSE) if table in tables]
+# What a report reader would write. Counting per holder first keeps a group holder out of the join.
+MONTHLY_REGIONAL_TOTALS = """
+    WITH held AS (
+        SELECT start_month, person_key, count(*) AS facts, sum(annual_charge) AS total_charge
+        FROM IDENTIFIER(:mart || '.fact_insurance_charge')
+        LEFT SEMI JOIN IDENTIFIER(:mart || '.dim_date') ON policy_start_date_key = date_key
+        GROUP BY start_month, person_key
+    )
+    SELECT :phase AS phase, bigint(start_month) AS start_month, region, sum(facts) AS facts,
+        count(DISTINCT person_id) AS holders, CAST(sum(total_charge) AS decimal(22, 2)) AS total_charge
+    FROM held
+    JOIN IDENTIFIER(:mart || '.dim_person') USING (person_key)
+    JOIN IDENTIFIER(:mart || '.dim_region') USING (region_key)
+    GROUP BY start_month, region
+"""
+
+
+def register_catalog_views(
+    spark: SparkSession, data_dir: str, output: str | None = None, prefix: str = PREFIX, location: str | None = None
+) -> DataFrame:
+    """Name each table in the catalog, as in chargemart_mart.dim_person, and count its rows by that name.
+
+    The names follow every later load of ``output``. Their databases lie under ``location``, by default
+    in the session's warehouse folder.
+    """
+    with working_store(spark, data_dir, output).load() as load:
+        present = [table for table in (INSURANCE_RAW, INSURANCE_REJECTS, *CORE, *WAREHOUSE) if table in load]
+        views = load.name_in_catalog(present, prefix, location)
     counts = [
         spark.table(view).agg(
             F.lit(table.layer).alias("layer"), F.lit(table.name).alias("table_name"), F.count("*").alias("n_rows")
         )
-        for table, view in create_layers(tables, present, prefix).items()
+        for table, view in zip(present, views)
     ]
     return reduce(DataFrame.union, counts)
+
+
+def serve_warehouse(store: Store, prefix: str = PREFIX, location: str | None = None) -> None:
+    """Lay the facts out by month and person, and name the warehouse in the catalog. Loads keep both up."""
+    with store.load() as load:
+        if load.stored(FACT_CHARGE).partition_by != BY_START_MONTH:
+            cluster_facts(load)
+        load.name_in_catalog(WAREHOUSE, prefix, location)
+
+
+def serve_warehouse_across_loads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Serve the warehouse by SQL names, and report through them by month and region before and after a refresh.
+
+    A scratch copy is served as chargemart_trial_mart, so that it never takes over the readers' names.
+    """
+    store, prefix = working_store(spark, data_dir, output), PREFIX if output else f"{PREFIX}_trial"
+    serve_warehouse(store, prefix)
+    # A query keeps the files that its names stood for when it was written.
+    before = spark.sql(MONTHLY_REGIONAL_TOTALS, {"mart": f"{prefix}_mart", "phase": "before"})
+    run_mart(store)
+    return before.union(spark.sql(MONTHLY_REGIONAL_TOTALS, {"mart": f"{prefix}_mart", "phase": "after"}))

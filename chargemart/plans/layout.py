@@ -1,20 +1,25 @@
-"""Table layouts that do the work of indexes: filters skip folders, files and pages."""
+"""Table layouts that do the work of indexes: filters skip folders, files and pages. Later loads keep them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargemart.functions.dates import month_of_date_key
 from chargemart.runtime import concurrently
-from chargemart.schema import FACT_CHARGE, HEALTH_PROFILE, INSURANCE_POLICY, PERSON, POLICY_CHARGE
+from chargemart.schema import (
+    BY_START_MONTH,
+    FACT_CHARGE,
+    HEALTH_PROFILE,
+    INSURANCE_POLICY,
+    MONTHLY_FACTS,
+    PERSON,
+    POLICY_CHARGE,
+)
 from chargemart.sources.spec import TableSpec
 from chargemart.sources.store import Load, Tables, working_store
 
-MONTHLY_FACTS = FACT_CHARGE.extended(start_month="bigint")
 LOOKUP_ORDER = {
     PERSON: ("region", "sex", "age"),
     HEALTH_PROFILE: ("smoker", "bmi"),
@@ -23,29 +28,19 @@ LOOKUP_ORDER = {
 }
 
 
-def clustered_write(
-    load: Load, table: TableSpec, rows: DataFrame, sort_by: Sequence[str], partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Rewrite stored rows so that each file covers a narrow range of the ``sort_by`` columns.
-
-    Ties are broken by the rows' present place, so even a value that fills a third of the table, or
-    a heap of identical rows, is spread over evenly sized files.
-    """
-    order = [*partition_by, *sort_by, "_place"]
-    placed = rows.withColumn("_place", F.monotonically_increasing_id())
-    return load.replace(table, placed.repartitionByRange(*order).sortWithinPartitions(*order), partition_by)
+def cluster_facts(load: Load) -> DataFrame:
+    load.cluster(FACT_CHARGE, ["person_key"], BY_START_MONTH)
+    return load[MONTHLY_FACTS]
 
 
 def cluster_fact_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the facts in one folder per start month, ordered by person."""
     with working_store(spark, data_dir, output).load() as load:
-        facts = load[FACT_CHARGE].withColumn("start_month", month_of_date_key(F.col("policy_start_date_key")))
-        return clustered_write(load, MONTHLY_FACTS, facts, ["person_key"], partition_by=["start_month"])
+        return cluster_facts(load)
 
 
 def _write_in_lookup_order(load: Load, *tables: TableSpec) -> None:
-    writes = [partial(clustered_write, load, table, load[table], LOOKUP_ORDER[table]) for table in tables]
-    concurrently(load.spark, writes)
+    concurrently(load.spark, [partial(load.cluster, table, LOOKUP_ORDER[table]) for table in tables])
 
 
 def find_cohort(

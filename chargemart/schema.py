@@ -14,6 +14,9 @@ SMOKER_STATES = OneOf(("yes", "no"))
 REGIONS = OneOf(("northeast", "northwest", "southeast", "southwest"))
 POLICY_STATES = OneOf(("active", "expired", "cancelled"))
 
+# Deliveries name no currency; their charges are in this one.
+CURRENCY = "USD"
+
 # The fields of a delivered line, in order. A row is rejected for the first rule that it breaks.
 FIELDS = (
     number_field("age", AGES),
@@ -106,7 +109,7 @@ POLICY_CHARGE = TableSpec(
     (
         _key("policy_id", parent=INSURANCE_POLICY),
         ColumnSpec("annual_charge", "decimal(12,2)", check=CHARGES),
-        ColumnSpec("currency_code", "string", width=3, default="USD"),
+        ColumnSpec("currency_code", "string", width=3, default=CURRENCY),
     ),
 )
 
@@ -166,6 +169,10 @@ FACT_CHARGE = TableSpec(
     ),
 )
 
+# Facts can be stored in a folder per start month, the number yyyyMM, and then be read with it.
+BY_START_MONTH = {"start_month": "policy_start_date_key div 100"}
+MONTHLY_FACTS = FACT_CHARGE.extended(start_month="bigint")
+
 # Parents come before their children.
 CORE = (PERSON, HEALTH_PROFILE, INSURANCE_POLICY, POLICY_CHARGE)
 WAREHOUSE = (DIM_DATE, DIM_SEX, DIM_SMOKER, DIM_REGION, DIM_PERSON, FACT_CHARGE)

@@ -1,41 +1,52 @@
-"""Catalog names for published tables, for people and tools that speak SQL."""
+"""Catalog names for published tables, for people and tools that speak SQL.
+
+Each name is a view, which the store points at the new files whenever it publishes. Views own no files,
+so replacing or dropping them never deletes data.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import SparkSession
 
-from chargemart.runtime import new_folder
+from chargemart.sources.manifest import Manifest, StoredTable
 from chargemart.sources.spec import TableSpec
-from chargemart.sources.store import Tables
 
 
-def create_layers(tables: Tables, specs: Sequence[TableSpec], prefix: str = "chargemart") -> dict[TableSpec, str]:
-    """Create the database ``<prefix>_<layer>`` for each layer, with a view of each table.
+def describe_view(table: TableSpec, prefix: str, location: str | None) -> tuple[str, dict]:
+    """The quoted name of a table in the database ``<prefix>_<layer>``, and all that is needed to define it."""
+    database = f"{prefix}_{table.layer}"
+    return f"{_quoted(database)}.{_quoted(table.name)}", {
+        "database": database,
+        "location": location and f"{location}/{database}.db",
+        "table": table.name,
+        "columns": {column.name: column.dtype for column in table.columns},
+    }
+
 
-    Returns each view's quoted name. The views show this version of the tables; call again after a
-    load to move them on. Views own no files, so replacing or dropping them never deletes data.
-    """
-    spark = tables.spark
-    databases = {spec.layer: _quoted(f"{prefix}_{spec.layer}") for spec in specs}
-    for database in databases.values():
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{location}}",
-            location=new_folder(spark, "database"),
-        )
-    views = {spec: f"{databases[spec.layer]}.{_quoted(spec.name)}" for spec in specs}
-    for spec, view in views.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select(spec, tables.folders(spec))}")
-    return views
+def create_layers(spark: SparkSession, manifest: Manifest) -> None:
+    """Create the databases that are absent, and define the manifest's views in the order that they were named."""
+    for database, location in {view["database"]: view["location"] for view in manifest.views.values()}.items():
+        place = f" LOCATION {_literal(location)}" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}{place}")
+    for name, view in manifest.views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_select(view['columns'], manifest.visible[view['table']])}")
 
 
-def _select(spec: TableSpec, folders: Sequence[str]) -> str:
-    columns = ", ".join(
-        f"CAST({_quoted(c.name) if folders else 'NULL'} AS {c.dtype}) AS {_quoted(c.name)}"
-        for c in spec.columns
-    )
-    parts = [f"SELECT {columns} FROM parquet.{_quoted(folder)}" for folder in folders]
-    return " UNION ALL ".join(parts) or f"SELECT {columns} LIMIT 0"
+def _select(dtypes: dict[str, str], table: StoredTable) -> str:
+    """The table's columns, and its partition columns so that readers can skip folders by them."""
+    if not table.folders:
+        nulls = ", ".join(f"CAST(NULL AS {dtype}) AS {_quoted(name)}" for name, dtype in dtypes.items())
+        derived = [f"{expression} AS {_quoted(name)}" for name, expression in table.partition_by.items()]
+        return f"SELECT {', '.join(['*', *derived])} FROM (SELECT {nulls}) LIMIT 0"
+    typed = [f"CAST({_quoted(name)} AS {dtype}) AS {_quoted(name)}" for name, dtype in dtypes.items()]
+    columns = ", ".join([*typed, *map(_quoted, table.partition_by)])
+    live = f" WHERE _metadata.file_path NOT IN ({', '.join(map(_literal, table.retired))})" if table.retired else ""
+    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{_quoted(folder)}{live}" for folder in table.folders)
 
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

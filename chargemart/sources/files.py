@@ -22,9 +22,17 @@ class Folder:
         return self._system.exists(self._path(name))
 
     def names(self, pattern: str) -> list[str]:
-        """The entries directly in this folder that match a glob pattern."""
+        """The names, without their folders, of the entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._system.globStatus(self._path(pattern)) or []]
 
+    def count(self, pattern: str) -> int:
+        return len(self._system.globStatus(self._path(pattern)) or [])
+
+    def last_changes(self, pattern: str) -> dict[str, int]:
+        """When each matching file, or each matching folder's list of entries, was last changed."""
+        statuses = self._system.globStatus(self._path(pattern)) or []
+        return {status.getPath().getName(): status.getModificationTime() for status in statuses}
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:

@@ -1,7 +1,7 @@
 """Parquet tables that are published together or not at all.
 
 A load writes every table to a new folder and ends by adding one small manifest that says which
-folders or files make up each table. Readers follow the newest manifest, so they never see half a
+folders make up each table. Readers follow the newest manifest, so they never see half a
 load, and nothing is ever overwritten or deleted::
 
     <location>/<layer>/<table>/<id>/            Parquet files
@@ -9,50 +9,38 @@ load, and nothing is ever overwritten or deleted::
     <location>/_progress/<name>/manifest.json   finished steps of an unpublished load
 
 A store may lie over a *base*: another store or a folder of ``<table>.parquet`` exports. Tables that
-it has never written are inherited from there, which makes a working copy of any size free.
+it has never written are inherited from there, which makes a working copy of any size free. The base
+stays the system of record for the exported layers: a new export there supersedes the working copy.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import replace
 from datetime import datetime, timezone
+from functools import reduce
 from urllib.parse import quote_plus, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargemart.operators.joins import rows_with_keys
 from chargemart.runtime import new_folder
+from chargemart.sources.catalog import create_layers, describe_view
 from chargemart.sources.files import Folder
+from chargemart.sources.manifest import Manifest, StoredTable, digest
 from chargemart.sources.spec import TableSpec
 
+EXPORTED_LAYERS = ("landing", "staging", "core")
+
 
 class ConcurrentLoadError(RuntimeError):
     """Another load published one of the same tables first."""
 
 
-@dataclass
-class Manifest:
-    """The folders of each written and each inherited table, and each stream's last published batch."""
-
-    tables: dict[str, list[str]] = field(default_factory=dict)
-    inherited: dict[str, list[str]] = field(default_factory=dict)
-    batches: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def visible(self) -> dict[str, list[str]]:
-        return self.inherited | self.tables
-
-    def updated(self, changes: Manifest) -> Manifest:
-        return Manifest(
-            self.tables | changes.tables, self.inherited | changes.inherited, self.batches | changes.batches
-        )
-
-
 class Tables:
     """A consistent set of tables: ``tables[PERSON]`` reads one with its declared schema."""
 
@@ -65,13 +53,13 @@ class Tables:
     def __contains__(self, table: TableSpec) -> bool:
         return table.name in self._visible()
 
-    def folders(self, table: TableSpec) -> list[str]:
+    def stored(self, table: TableSpec) -> StoredTable:
         if table not in self:
             raise LookupError(f"there is no table {table.name}")
         return self._visible()[table.name]
 
     def __getitem__(self, table: TableSpec) -> DataFrame:
-        return self._read(table, self.folders(table))
+        return self._read(table, self.stored(table))
 
     def once(self, table: TableSpec) -> DataFrame:
         """Read a table whose export may deliver a row again, keeping one copy per key."""
@@ -80,18 +68,27 @@ class Tables:
     def frames(self, tables: Sequence[TableSpec]) -> dict[TableSpec, DataFrame]:
         return {table: self[table] for table in tables}
 
-    def _visible(self) -> dict[str, list[str]]:
+    def is_current(self, table: TableSpec, source: TableSpec) -> bool:
+        """Whether a table exists and was made from the present rows of ``source``."""
+        return table in self and self.stored(table).made_from.get(source.name) == self.stored(source).stamp
+
+    def _visible(self) -> dict[str, StoredTable]:
         return self.manifest.visible
 
-    def _read(self, table: TableSpec, folders: Sequence[str]) -> DataFrame:
+    def _read(self, table: TableSpec, stored: StoredTable) -> DataFrame:
         """Open the folders only once, because listing the files of a large table is slow."""
-        source = (table, *folders)
+        source = table, stored.stamp
         if source not in self._opened:
-            rows = self.spark.read.schema(table.schema).parquet(*folders)
+            reader = self.spark.read.schema(table.schema)
+            # Spark finds the partitions under only one folder at a time.
+            parts = map(reader.parquet, stored.folders) if stored.partition_by and stored.folders else None
+            rows = reduce(DataFrame.union, parts) if parts else reader.parquet(*stored.folders)
+            if stored.retired:
+                rows = rows.filter(~F.col("_metadata.file_path").isin(stored.retired))
             if rows.columns != table.names:
                 rows = rows.select(table.names)
             # The explicit limit lets the optimizer drop joins with a table that has no files.
-            self._opened[source] = rows if folders else rows.limit(0)
+            self._opened[source] = rows if stored.folders else rows.limit(0)
         return self._opened[source]
 
 
@@ -103,7 +100,8 @@ class Load(Tables):
         super().__init__(store.spark, published.manifest, published.version)
         self.run_time = run_time or datetime.now(timezone.utc)
         self._store = store
-        self._progress = load_id and f"_progress/{quote_plus(load_id)}-after-{self.version}"
+        inputs = digest({name: table.stamp for name, table in self.manifest.visible.items()})
+        self._progress = load_id and f"_progress/{quote_plus(load_id)}-from-{inputs}"
         self.changes = (self._progress and store.read_manifest(self._progress)) or Manifest()
 
     def has_written(self, table: TableSpec) -> bool:
@@ -114,52 +112,99 @@ class Load(Tables):
         self.clear(*[table for table in tables if table not in self])
 
     def clear(self, *tables: TableSpec) -> None:
-        """Recreate tables empty."""
-        self.changes.tables.update({table.name: [] for table in tables})
+        """Recreate tables empty. They keep their layout."""
+        self.changes.tables.update({table.name: self._emptied(table) for table in tables})
 
-    def replace(self, table: TableSpec, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(table, rows, [], partition_by)
+    def replace(self, table: TableSpec, rows: DataFrame, made_from: TableSpec | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored. ``is_current`` tracks ``made_from``."""
+        empty = self._emptied(table)
+        if made_from:
+            empty.made_from[made_from.name] = self.stored(made_from).stamp
+        return self._write(table, rows, empty)
 
     def append(self, table: TableSpec, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to an unpartitioned table, and return the added rows as stored."""
+        """Add ``rows`` to a table, and return the added rows as stored."""
         self.create(table)
-        return self._write(table, rows, self.folders(table), ())
+        return self._write(table, rows, self.stored(table))
+
+    def cluster(self, table: TableSpec, sort_by: Sequence[str], partition_by: Mapping[str, str] | None = None) -> None:
+        """Rewrite a table in a layout that all later writes keep: see ``StoredTable``.
+
+        Ties are broken by the rows' present place, so even a value that fills a third of the table, or
+        a heap of identical rows, is spread over evenly sized files.
+        """
+        layout = replace(self._emptied(table), sort_by=list(sort_by), partition_by=dict(partition_by or {}))
+        if self.stored(table).folders:
+            self._write(table, self[table], layout, tie_break=F.monotonically_increasing_id())
+        else:
+            self.changes.tables[table.name] = layout
 
     def upsert(self, table: TableSpec, rows: DataFrame, on: str, delete: Column | None = None) -> None:
         """Put materialized ``rows`` in place of those with the same unique ``on``, or add them.
 
-        Rows for which ``delete`` is true just remove their stored counterpart. Only the files that
-        hold such a counterpart are written again; the table must be unpartitioned.
+        Rows for which ``delete`` is true just remove their stored counterpart. Only the files that hold
+        such a counterpart are written again, and in ranges of the key, so that from then on a batch of
+        near keys reads and rewrites few. The table must be unpartitioned.
         """
-        keys = rows.select(on, F.lit(True).alias("replaced"))
-        files = (
-            self[table]
-            .select(on, "_metadata.file_path")
-            .join(keys, on, "left")
-            .groupBy("file_path")
-            .agg(F.bool_or("replaced"))
-            .collect()
-        )
-        stale = [unquote(path) for path, replaced in files if replaced]
-        kept = [unquote(path) for path, replaced in files if not replaced] if stale else self.folders(table)
-        survivors = self._read(table, stale).join(keys, on, "left_anti")
+        stored, keys, stale = replace(self.stored(table), sort_by=[on]), rows.select(on), []
+        if stored.folders:
+            touched = rows_with_keys(keys, on)(self[table].select(on, "_metadata.file_path"))
+            stale = sorted(row.file_path for row in touched.select("file_path").distinct().collect())
+        survivors = self._read(table, StoredTable([*map(unquote, stale)])).join(keys, on, "left_anti")
         added = table.conform(rows if delete is None else rows.filter(~delete.eqNullSafe(True)), self.run_time)
-        self._write(table, survivors.unionByName(added), kept, ())
+        self._write(table, survivors.unionByName(added), self._without(stored, stale))
+
+    def name_in_catalog(self, tables: Sequence[TableSpec], prefix: str, location: str | None = None) -> list[str]:
+        """Give tables the SQL names ``<prefix>_<layer>.<table>``, which follow this and every later load.
+
+        The databases are created under ``location``, or else in the session's warehouse.
+        """
+        views = dict(describe_view(table, prefix, location) for table in tables)
+        self.changes.views.update(views)
+        return list(views)
 
     def save_progress(self) -> None:
-        """Let a restart with the same load id continue from here. Readers see nothing yet."""
+        """Let a restart with the same load id and input continue from here. Readers see nothing yet."""
         if self._progress:
             self._store.add_manifest(self._progress, self.changes)
 
-    def _visible(self) -> dict[str, list[str]]:
+    def _visible(self) -> dict[str, StoredTable]:
         return self.manifest.visible | self.changes.tables
 
-    def _write(self, table: TableSpec, rows: DataFrame, kept: list[str], partition_by: Sequence[str]) -> DataFrame:
+    def _emptied(self, table: TableSpec) -> StoredTable:
+        before = self._visible().get(table.name, StoredTable())
+        return StoredTable(sort_by=before.sort_by, partition_by=before.partition_by, made_from=self._export_of(table))
+
+    def _export_of(self, table: TableSpec) -> dict[str, str]:
+        export = self.manifest.inherited.get(table.name)
+        return {table.name: export.stamp} if export and table.layer in EXPORTED_LAYERS else {}
+
+    def _without(self, stored: StoredTable, files: list[str]) -> StoredTable:
+        """Retire some files, and forget the folders that have no other."""
+        folders, retired = [], []
+        for folder in stored.folders:
+            gone = [path for path in (*stored.retired, *files) if f"{unquote(path)}/".startswith(f"{folder}/")]
+            if not gone or len(gone) < Folder(self.spark, folder).count("[!_.]*"):
+                folders.append(folder)
+                retired += gone
+        return replace(stored, folders=folders, retired=retired)
+
+    def _write(
+        self, table: TableSpec, rows: DataFrame, kept: StoredTable, tie_break: Column | None = None
+    ) -> DataFrame:
+        """Add one folder to what is ``kept`` of a table, in its layout."""
         folder = f"{self._store.location}/{table.layer}/{table.name}/{uuid.uuid4().hex}"
-        table.conform(rows, self.run_time).write.parquet(folder, partitionBy=partition_by or None)
-        self.changes.tables[table.name] = [*kept, folder]
-        return self._read(table, [folder])
+        rows = table.conform(rows, self.run_time)
+        if order := [*kept.partition_by, *kept.sort_by]:
+            derived = {name: F.expr(expression) for name, expression in kept.partition_by.items()}
+            rows = rows.withColumns({**derived, "_tie": F.xxhash64(*table.names) if tie_break is None else tie_break})
+            rows = rows.repartitionByRange(*order, "_tie").drop("_tie").sortWithinPartitions(*order)
+        rows.write.parquet(folder, partitionBy=list(kept.partition_by) or None)
+        # A partitioned write of no rows leaves no file, and SQL cannot read such a folder.
+        added = [folder] if not kept.partition_by or Folder(self.spark, folder).count("*=*") else []
+        made_from = kept.made_from | self._export_of(table)
+        self.changes.tables[table.name] = replace(kept, folders=[*kept.folders, *added], made_from=made_from)
+        return self._read(table, StoredTable(added, partition_by=kept.partition_by))
 
 
 class Store:
@@ -169,13 +214,14 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, location)
         self.location = self._folder.location
-        self._base = Manifest(inherited=read_tables(spark, base).manifest.visible if base else {})
+        has_base = base and Folder(spark, base).location != self.location
+        self._base = read_tables(spark, base).manifest.visible if has_base else _exports(self._folder)
 
     def tables(self) -> Tables:
         """What readers see now. Later loads don't change the returned tables."""
         version = self._latest_version()
         published = self.read_manifest(f"_versions/{version}") if version else Manifest()
-        return Tables(self.spark, published.updated(self._base), version)
+        return Tables(self.spark, published.over(self._base), version)
 
     @contextmanager
     def load(self, load_id: str | None = None, run_time: datetime | None = None) -> Iterator[Load]:
@@ -187,11 +233,13 @@ class Store:
         load = Load(self, load_id, run_time)
         yield load
         self._publish(load)
+        if load.manifest.views or load.changes.views:
+            create_layers(self.spark, self.tables().manifest)
 
     def read_manifest(self, name: str) -> Manifest | None:
         if not self._folder.exists(f"{name}/manifest.json"):
             return None
-        return Manifest(**json.loads(self._folder.read_text(f"{name}/manifest.json")))
+        return Manifest.from_json(self._folder.read_text(f"{name}/manifest.json"))
 
     def add_manifest(self, name: str, manifest: Manifest) -> bool:
         """Store a manifest under a new name; false if another writer took the name first.
@@ -199,7 +247,7 @@ class Store:
         Renaming a folder never replaces one that has content, so exactly one writer wins.
         """
         draft = f"_drafts/{uuid.uuid4().hex}"
-        self._folder.create_text(f"{draft}/manifest.json", json.dumps(asdict(manifest), indent=1))
+        self._folder.create_text(f"{draft}/manifest.json", manifest.to_json())
         self._folder.rename(draft, name)
         stored = self.read_manifest(name)
         if stored is None:
@@ -228,14 +276,10 @@ class Store:
 
 def read_tables(spark: SparkSession, location: str) -> Tables:
     """Open a store, or a plain folder of ``<table>.parquet`` exports, for reading."""
-    published = Store(spark, location).tables()
-    if published.version:
-        return published
-    folder = Folder(spark, location)
-    exports = {name.removesuffix(".parquet"): [f"{folder.location}/{name}"] for name in folder.names("*.parquet")}
-    if not exports:
-        raise FileNotFoundError(f"there are no tables in {folder.location}")
-    return Tables(spark, Manifest(exports), 0)
+    tables = Store(spark, location).tables()
+    if not (tables.version or tables.manifest.visible):
+        raise FileNotFoundError(f"there are no tables in {Folder(spark, location).location}")
+    return tables
 
 
 def working_store(spark: SparkSession, data_dir: str | None, output: str | None = None) -> Store:
@@ -244,3 +288,10 @@ def working_store(spark: SparkSession, data_dir: str | None, output: str | None
     Without ``output`` it is a new location in the cluster's shared folder.
     """
     return Store(spark, output or new_folder(spark, "store"), base=data_dir)
+
+
+def _exports(folder: Folder) -> dict[str, StoredTable]:
+    return {
+        name.removesuffix(".parquet"): StoredTable([f"{folder.location}/{name}"], modified=last_change)
+        for name, last_change in folder.last_changes("*.parquet").items()
+    }

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
+from datetime import datetime, timezone
 from io import StringIO
 from pathlib import Path
 
@@ -12,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +25,9 @@ from chargemart.sources.spec import TableSpec
 
 INPUT_TABLES = (INSURANCE_LINES, INSURANCE_RAW, *CORE, *WAREHOUSE)
 
+# The time of the run in those SQL definitions whose result shows one.
+DEFINED_RUN_TIME = datetime(2026, 1, 1, 2, tzinfo=timezone.utc)
+
 
 def write_rows(path: Path, table: TableSpec, rows: Iterable[Sequence]) -> None:
     schema = to_arrow_schema(StructType.fromDDL(table.schema))
@@ -65,7 +71,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_definition(spark: SparkSession, name: str, data_dir: str) -> int:
     """Compare a job with its SQL, and return the number of rows."""
     expected = run_sql(data_dir, definition(name))
-    assert_same_rows(JOBS[name](spark, data_dir).toArrow(), expected)
+    timed = {"run_time": DEFINED_RUN_TIME} if "run_time" in inspect.signature(JOBS[name]).parameters else {}
+    assert_same_rows(JOBS[name](spark, data_dir, **timed).toArrow(), expected)
     return expected.num_rows
 
 
@@ -81,5 +88,9 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def files_read(rows: DataFrame) -> set[str]:
+    return {path for [path] in rows.select(F.input_file_name()).distinct().collect()}
+
+
 def file_contents(folder: str) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chargemart.operators import joins
 from chargemart.operators.joins import anti_join_new, lookup_join, shards_per_key
 from chargemart.operators.ranking import exact_percentiles, top_per_group, value_runs
 from chargemart.operators.sequences import in_sequence
@@ -39,8 +38,13 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, how, first_key):
     assert largest_share(joined) < 0.15
 
 
-def test_hot_keys_beyond_the_salted_ones_still_join(spark, skewed, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
+def test_every_hot_key_is_split_however_many_partitions_make_them_hot(spark, as_if_large):
+    rows = spark.range(1100 * 30).select((F.col("id") % 1100).alias("key"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert rows.agg(F.min(shards_per_key(rows, ["key"]))).first()[0] > 1
+
+
+def test_composite_hot_keys_join(spark, skewed):
     lookup = skewed.groupBy("key", "day").count()
     assert tuples(lookup_join(skewed, lookup, ["key", "day"], "left")) == tuples(
         skewed.join(lookup, ["key", "day"], "left")

@@ -1,3 +1,4 @@
+import json
 from datetime import datetime, timezone
 from functools import partial
 from types import SimpleNamespace
@@ -6,13 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from chargemart.runtime import SHARED_FOLDER_SETTING, concurrently, shared_folder
+from chargemart.runtime import SHARED_FOLDER_SETTING, concurrently, session_settings, shared_folder
 from chargemart.schema import DIM_SEX, PERSON, POLICY_CHARGE
-from chargemart.sources.catalog import create_layers
 from chargemart.sources.files import Folder
 from chargemart.sources.spec import TableSpec
 from chargemart.sources.store import ConcurrentLoadError, Store, read_tables, working_store
-from tests.support import file_contents, tuples
+from tests.support import file_contents, files_read, tuples
 
 LEFT = TableSpec.unconstrained("test", "left", id="bigint")
 RIGHT = TableSpec.unconstrained("test", "right", id="bigint")
@@ -45,14 +45,36 @@ def test_a_failed_load_publishes_none_of_its_tables(spark, store):
 def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, tmp_path):
     store, table = Store(spark, str(tmp_path / "50% a+b")), LEFT.extended(label="string")
     with store.load() as load:
-        old_files = load.replace(table, spark.range(9, numPartitions=3).withColumn("label", F.lit("old"))).inputFiles()
+        old_files = files_read(load.replace(table, spark.range(9, numPartitions=3).withColumn("label", F.lit("old"))))
     for ids, label in [((8, 11), "first"), ((10, 12), "second"), ((20, 21), "third")]:
         with store.load() as load:
             load.upsert(table, spark.range(*ids).withColumn("label", F.lit(label)), "id")
     stored = store.tables()[table]
     changed = [(8, "first"), (9, "first"), (10, "second"), (11, "second"), (20, "third")]
     assert tuples(stored) == [(n, "old") for n in range(8)] + changed
-    assert len(set(old_files) & set(stored.inputFiles())) == 2
+    assert len(old_files & files_read(stored)) == 2
+
+
+def test_an_upsert_of_near_keys_rewrites_and_records_few_of_many_files(spark, store, as_if_large):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}), store.load() as load:
+        load.replace(LEFT, spark.range(100_000).repartition("id"))
+        load.cluster(LEFT, ["id"])
+    before = files_read(store.tables()[LEFT])
+    with store.load() as load:
+        load.upsert(LEFT, spark.range(50_000, 50_200), "id", delete=F.col("id") < 50_100)
+        [view] = load.name_in_catalog([LEFT], "upserted")
+    stored = store.tables().stored(LEFT)
+    assert len(before) == 32 and len(before - files_read(store.tables()[LEFT])) == len(stored.retired) <= 2
+    assert len(stored.folders) == 2
+    copy = working_store(spark, store.location).tables()
+    assert store.tables()[LEFT].count() == spark.table(view).count() == copy[LEFT].count() == 99_900
+
+
+def test_a_manifest_that_lists_only_folders_is_still_read(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "rows"))
+    manifest = {"tables": {"left": [str(tmp_path / "rows")]}, "inherited": {}, "batches": {}}
+    Folder(spark, str(tmp_path)).create_text("_versions/1/manifest.json", json.dumps(manifest))
+    assert read_tables(spark, str(tmp_path))[LEFT].count() == 3
 
 
 def test_the_newest_version_is_found_however_many_there_are(store):
@@ -117,13 +139,13 @@ def test_catalog_views_follow_the_published_tables(spark, tmp_path):
         load.append(LEFT, spark.range(2))
         load.append(LEFT, spark.range(1))
         load.create(RIGHT)
-    create_layers(store.tables(), [LEFT, RIGHT], prefix="views")
+        load.name_in_catalog([LEFT, RIGHT], prefix="views", location=str(tmp_path / "a catalog's folder"))
+    assert "catalog's" in spark.catalog.getDatabase("views_test").locationUri
     assert tuples(spark.table("views_test.left")) == [(0,), (0,), (1,)]
     assert spark.table("views_test.right").dtypes == [("id", "bigint")]
     assert spark.table("views_test.right").count() == 0
 
-    publish(store, RIGHT, 4)
-    create_layers(store.tables(), [LEFT, RIGHT], prefix="views")
+    publish(Store(spark, store.location), RIGHT, 4)
     assert spark.table("views_test.right").count() == 4
 
 
