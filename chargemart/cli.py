@@ -6,7 +6,6 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +13,7 @@ from chargemart.jobs import JOBS
 from chargemart.operators.integrity import EmptyInputError, IntegrityError
 from chargemart.plans.end_to_end import build_from_files
 from chargemart.runtime import build_session
+from chargemart.sources.delimited import UnreadableFileError
 from chargemart.sources.store import ConcurrentLoadError, Store
 from chargemart.streaming.jobs import STREAMS
 from chargemart.streaming.runner import watch_folder
@@ -22,16 +22,17 @@ from chargemart.streaming.runner import watch_folder
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("chargemart").setLevel(logging.INFO)
+    logging.getLogger("chargemart").setLevel(logging.DEBUG if arguments.show_rows else logging.INFO)
     try:
         arguments.command(arguments)
-    except (FileNotFoundError, EmptyInputError, IntegrityError, ConcurrentLoadError) as refusal:
+    except (FileNotFoundError, UnreadableFileError, EmptyInputError, IntegrityError, ConcurrentLoadError) as refusal:
         raise SystemExit(f"chargemart: {refusal}") from refusal
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chargemart", description="A Spark warehouse for insurance charges.")
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
+    parser.add_argument("--show-rows", action="store_true", help="log sample rows of a load; they hold health data")
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="name the jobs").set_defaults(command=_list)
 
@@ -78,7 +79,7 @@ def _run(arguments: argparse.Namespace) -> None:
         raise SystemExit(f"{arguments.job} publishes no table; use --save to keep its result")
     if arguments.load_id and "load_id" not in accepted:
         raise SystemExit(f"{arguments.job} saves no progress; just run it again")
-    offered = {"output": arguments.output, "load_id": arguments.load_id, "run_time": datetime.now(timezone.utc)}
+    offered = {"output": arguments.output, "load_id": arguments.load_id}
     spark = _session(arguments)
     result = job(spark, arguments.data, **{name: value for name, value in offered.items() if name in accepted})
     if arguments.save:
@@ -92,7 +93,7 @@ def _load(arguments: argparse.Namespace) -> None:
     report = build_from_files(store, arguments.folder, reset=arguments.reset, encoding=arguments.encoding)
     for name, rows in report.counts.items():
         print(f"{name:16}{rows:>14,}")
-    for segment in report.preview:
+    for segment in report.previews["costliest_segments"]:
         print(f"{segment.cost_rank:2}. {segment.region}, {segment.sex}, smoker {segment.smoker}: {segment.avg_charge}")
 
 

@@ -1,4 +1,4 @@
-"""Maintaining calendar, category and Type 1 dimensions. Keys that exist never change."""
+"""Maintaining calendar, category, Type 1 and Type 2 dimensions. Keys that exist never change."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from datetime import date, datetime
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargemart.functions.dates import SUNDAY, date_key, day_of_week, is_weekend, whole_seconds
+from chargemart.operators.joins import is_small
 from chargemart.operators.keys import next_key, surrogate_keys
 from chargemart.runtime import materialize
 
@@ -54,22 +55,32 @@ def add_missing_days(calendar: DataFrame, spine: DataFrame, week_start: int = SU
     return _old_and_new(calendar, added)
 
 
-def distinct_values(rows: DataFrame, column: str) -> DataFrame:
-    """Each non-null value of a column, once."""
-    return rows.select(column).filter(F.col(column).isNotNull()).distinct()
+def distinct_values(*sources: DataFrame) -> DataFrame:
+    """Each non-null ``value`` of each ``column`` of the sources once, from one scan of each."""
+    stacked = reduce(DataFrame.union, [rows.unpivot([], rows.columns, "column", "value") for rows in sources])
+    return stacked.filter(F.col("value").isNotNull()).distinct()
 
 
-def extend_dimension(dimension: DataFrame, source: DataFrame, value: str, key: str) -> DataFrame:
-    """The dimension and the non-null source values that it lacks, told apart by ``is_new``.
+def extend_dimension(dimension: DataFrame, values: DataFrame, column: str, key: str) -> DataFrame:
+    """The dimension and those ``distinct_values`` of its column that it lacks, told apart by ``is_new``.
 
-    New keys count on from the highest old one, in the order of their values.
+    New keys count on from the highest old one, in the order of their values. A dimension of checked
+    small size, as nearly all are, is extended by a single task.
     """
-    unseen = distinct_values(source, value).join(dimension, value, "left_anti")
-    return _old_and_new(dimension, surrogate_keys(unseen, key, [value], next_key(key, dimension)))
+    values = values.filter(F.col("column") == column).select(F.col("value").alias(column))
+    if not (is_small(dimension) and is_small(values)):
+        unseen = values.join(dimension, column, "left_anti")
+        return _old_and_new(dimension, surrogate_keys(unseen, key, [column], next_key(key, dimension)))
+    unseen = F.bool_and("is_new").over(Window.partitionBy(column))
+    members = _old_and_new(dimension, values).coalesce(1).withColumn("unseen", unseen).filter("unseen OR NOT is_new")
+    so_far = Window.orderBy("is_new", column)
+    new_key = F.zeroifnull(F.max(key).over(so_far)) + F.count_if("is_new").over(so_far)
+    return members.withColumn(key, F.coalesce(key, new_key)).drop("unseen")
 
 
 def _old_and_new(old: DataFrame, new: DataFrame) -> DataFrame:
-    return old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    old, new = old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))
+    return old.unionByName(new, allowMissingColumns=True)
 
 
 def scd1_merge(
@@ -121,6 +132,28 @@ def scd1_merge(
     return merged.filter(~is_new).unionByName(inserted)
 
 
+def scd2_merge(
+    history: DataFrame, source: DataFrame, *, on: str, attributes: Sequence[str], run_time: datetime
+) -> DataFrame:
+    """Continue a Type 2 history, which has ``version_no``, ``valid_from`` and ``valid_to``, from one row per key.
+
+    Where an attribute differs from the open version, that ends and the next begins, at ``run_time`` or, if
+    later, when it began. A new key gets its first version. All else stays, and ended versions are not shuffled.
+    """
+    is_open, now = F.col("valid_to").isNull(), F.greatest(whole_seconds(run_time), "valid_from")
+    incoming = source.select(on, F.struct(*attributes).alias("_new"))
+    known = F.col("version_no").isNotNull()
+    changed = F.col("_new").isNotNull() & (~known | (F.col("_new") != F.struct(*attributes)))
+
+    def version(number: Column, values: Sequence[str], start: Column, end: Column) -> Column:
+        return F.struct(number.alias("version_no"), *values, start.alias("valid_from"), end.alias("valid_to"))
+
+    old = version(F.col("version_no"), attributes, F.col("valid_from"), F.when(changed, now))
+    new = version(F.zeroifnull("version_no") + 1, ["_new.*"], now, F.lit(None).cast("timestamp"))
+    versions = F.inline(F.array_compact(F.array(F.when(known, old), F.when(changed, new))))
+    return history.filter(~is_open).unionByName(history.filter(is_open).join(incoming, on, "full").select(on, versions))
+
+
 def _one_row_per_key(source: DataFrame, on: str, attributes: Sequence[str]) -> DataFrame:
     """The ``_new_`` attributes of each key, and a never-null ``_conflict`` flag if its rows disagree."""
 

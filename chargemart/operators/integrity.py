@@ -7,7 +7,7 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chargemart.runtime import concurrently
@@ -34,11 +34,11 @@ class KeyColumn(NamedTuple):
 ForeignKeys = Mapping[KeyColumn, KeyColumn]
 
 
-def require_non_empty(rows: DataFrame, message: str) -> DataFrame:
-    """Return ``rows``, or raise ``EmptyInputError`` if there are none."""
-    if rows.isEmpty():
+def require_non_empty(rows: DataFrame, message: str) -> Row:
+    """Return the first row, or raise ``EmptyInputError`` if there is none."""
+    if (first := rows.first()) is None:
         raise EmptyInputError(message)
-    return rows
+    return first
 
 
 def row_breaches(table: TableSpec, rules: Collection[str] = ROW_RULES) -> Iterator[tuple[str, str, Column]]:

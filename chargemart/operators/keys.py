@@ -1,6 +1,6 @@
 """Consecutive integer keys without sending the rows through one task.
 
-Each task numbers its own rows, and the result is checkpointed so that the numbers survive the loss
+Each task numbers its own rows, and the result is spooled so that the numbers survive the loss
 of an executor. Counting the rows of each partition then gives the offsets that close the gaps.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargemart.runtime import materialize
+from chargemart.runtime import spool
 
 # A monotonically increasing id has the partition above this many bits and the row's place below.
 PLACE_BITS = 33
@@ -36,20 +36,23 @@ def number_in_place(rows: DataFrame, key: str, start: int = 1, apart: str | None
     ``apart`` names a flag whose true rows are counted separately; in every partition they must
     come after the false ones.
     """
-    pinned = materialize(rows.withColumn(key, F.monotonically_increasing_id()))
+    pinned = spool(rows.withColumn(key, F.monotonically_increasing_id()))
     partition = F.shiftright(key, PLACE_BITS).cast("int")
     series = F.col(apart).cast("int") if apart else F.lit(0)
 
-    # Two counts per partition are all that is collected. A lone series in a lone partition needs none.
-    sizes = np.zeros((pinned.rdd.getNumPartitions(), 2), dtype=np.int64)
-    if len(sizes) > 1 or apart:
-        for row in pinned.groupBy(partition.alias("partition"), series.alias("series")).count().collect():
+    # Two counts per partition are all that is collected. A lone series in a lone file needs none.
+    sizes = np.zeros((1, 2), dtype=np.int64)
+    if apart or len(pinned.inputFiles()) > 1:
+        counts = pinned.groupBy(partition.alias("partition"), series.alias("series")).count().collect()
+        sizes = np.zeros((max((row["partition"] for row in counts), default=0) + 1, 2), dtype=np.int64)
+        for row in counts:
             sizes[row["partition"], row["series"]] = row["count"]
     offsets = sizes.cumsum(axis=0) - sizes
     offsets[:, 1] -= sizes[:, 0]
 
     place = F.col(key).bitwiseAND(2**PLACE_BITS - 1)
-    return pinned.withColumn(key, place + F.get(F.lit(offsets.ravel()), 2 * partition + series) + start)
+    before = F.zeroifnull(F.get(F.lit(offsets.ravel()), 2 * partition + series))
+    return pinned.withColumn(key, before + place + start)
 
 
 def next_key(key: str, *tables: DataFrame) -> int:

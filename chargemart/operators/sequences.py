@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargemart.operators.joins import shards_per_key
-from chargemart.runtime import materialize
+from chargemart.runtime import materialize, spool
 
 
 def in_sequence(
@@ -35,7 +35,8 @@ def in_sequence(
     if shards is None:
         return walk(rows, [by])
 
-    hot = shards > 1
+    # Rows that are costly to compute are kept, since hot and other groups each read them.
+    hot, rows = shards > 1, rows if skew_of is None else spool(rows)
     ranges = rows.filter(hot).repartitionByRange(by, *order_by)
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     last_row = F.max(F.struct(*dict.fromkeys([*order_by, *carry])))

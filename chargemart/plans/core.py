@@ -11,23 +11,16 @@ from pyspark.sql import functions as F
 from chargemart.functions.policies import standard_policy
 from chargemart.operators.integrity import enforce_constraints
 from chargemart.operators.keys import number_in_place
-from chargemart.operators.validation import rejected_rows, valid_rows, validate
+from chargemart.operators.validation import rejected_rows, valid_rows
 from chargemart.plans.report import PREVIEW_ROWS, LoadReport
 from chargemart.runtime import concurrently
-from chargemart.schema import (
-    FIELDS,
-    HEALTH_PROFILE,
-    INSURANCE_POLICY,
-    INSURANCE_RAW,
-    INSURANCE_REJECTS,
-    PERSON,
-    POLICY_CHARGE,
-)
+from chargemart.schema import HEALTH_PROFILE, INSURANCE_POLICY, INSURANCE_REJECTS, PERSON, POLICY_CHARGE
 from chargemart.sources.spec import TableSpec
-from chargemart.sources.store import Store, working_store
+from chargemart.sources.store import Store, Tables, working_store
+from chargemart.views.staged import validated_staging
 
 
-def normalize(raw: DataFrame) -> dict[TableSpec, DataFrame]:
+def normalize(tables: Tables) -> dict[TableSpec, DataFrame]:
     """Split staged rows into the reject log and one person, profile, policy and charge each.
 
     Valid and rejected rows are numbered separately, by ``row_id``, from a single sort. A policy
@@ -36,7 +29,7 @@ def normalize(raw: DataFrame) -> dict[TableSpec, DataFrame]:
     """
     # Partitioning comes first because it samples its input, which would validate every row twice.
     labelled = (
-        validate(raw.repartitionByRange("row_id"), FIELDS)
+        validated_staging(tables, lambda rows: rows.repartitionByRange("row_id"))
         .withColumn("rejected", F.col("reject_reason").isNotNull())
         .sortWithinPartitions("rejected", "row_id")
     )
@@ -63,12 +56,12 @@ def normalize(raw: DataFrame) -> dict[TableSpec, DataFrame]:
 def run_core(store: Store, run_time: datetime | None = None) -> LoadReport:
     """Replace the reject log and the normalized tables, publishing them only if all checks pass."""
     with store.load(run_time=run_time) as load:
-        tables = normalize(load[INSURANCE_RAW])
+        tables = normalize(load)
         concurrently(store.spark, [partial(load.replace, table, rows) for table, rows in tables.items()])
         counts = enforce_constraints(load.frames(tables))
     newest = F.col("reject_id") > counts[INSURANCE_REJECTS] - PREVIEW_ROWS
     last_rejects = load[INSURANCE_REJECTS].filter(newest).orderBy(F.desc("reject_id"))
-    return LoadReport.of(counts, last_rejects).logged("core")
+    return LoadReport.of(counts, last_rejects=last_rejects).logged("core")
 
 
 def load_core_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

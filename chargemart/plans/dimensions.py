@@ -8,31 +8,34 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargemart.operators.dimensions import add_missing_days, date_bounds, date_spine, extend_dimension, scd1_merge
+from chargemart.operators.dimensions import (
+    add_missing_days,
+    date_bounds,
+    date_spine,
+    distinct_values,
+    extend_dimension,
+    scd1_merge,
+)
 from chargemart.operators.integrity import require_non_empty
 from chargemart.operators.joins import lookup_join
-from chargemart.runtime import concurrently
+from chargemart.runtime import concurrently, spool
 from chargemart.schema import CATEGORIES, DIM_DATE, DIM_PERSON, HEALTH_PROFILE, INSURANCE_POLICY, PERSON
 from chargemart.sources.store import Load, Tables, working_store
 
-CATEGORY_SOURCES = {"region": PERSON, "sex": PERSON, "smoker": HEALTH_PROFILE}
 PERSON_ATTRIBUTES = ("age", "children", "sex_key", "smoker_key", "region_key")
 
 # Stored dimensions also record what the last load did to each row.
 MERGED_PERSON = DIM_PERSON.extended(merge_action="string")
 
-# The stamp of a stand-alone merge whose caller names no time. The command line always names one.
-SCHEDULED_MERGE_TIME = datetime.fromisoformat("2026-01-01T02:00:00+00:00")
-
 
 def policy_days(tables: Tables) -> DataFrame:
     """The days from a week before the first policy start to a week after the last.
 
     Raises ``EmptyInputError`` if no policy has a start date: such a load would erase all facts.
     """
-    dated = tables[INSURANCE_POLICY].filter(F.col("policy_start_dt").isNotNull())
-    require_non_empty(dated, "no policy has a start date, so there is nothing to load")
-    return date_spine(tables.spark, *date_bounds(dated, "policy_start_dt").first())
+    bounds = date_bounds(tables[INSURANCE_POLICY], "policy_start_dt").dropna()
+    first, last = require_non_empty(bounds, "no policy has a start date, so there is nothing to load")
+    return date_spine(tables.spark, first, last)
 
 
 def write_calendar(load: Load, days: DataFrame) -> DataFrame:
@@ -40,11 +43,16 @@ def write_calendar(load: Load, days: DataFrame) -> DataFrame:
     return load.replace(DIM_DATE.extended(is_new="boolean"), add_missing_days(load[DIM_DATE], days))
 
 
-def write_category(load: Load, name: str) -> DataFrame:
-    """Store one category dimension with the values of its source table that it lacks."""
-    dimension = CATEGORIES[name]
-    members = extend_dimension(load[dimension], load[CATEGORY_SOURCES[name]], name, dimension.key)
-    return load.replace(dimension.extended(is_new="boolean"), members)
+def write_categories(load: Load, people: DataFrame, profiles: DataFrame) -> list[DataFrame]:
+    """Store the three category dimensions with the values of these people that they lack."""
+    values = spool(distinct_values(people.select("region", "sex"), profiles.select("smoker")))
+
+    def write(name: str) -> DataFrame:
+        dimension = CATEGORIES[name]
+        members = extend_dimension(load[dimension], values, name, dimension.key)
+        return load.replace(dimension.extended(is_new="boolean"), members)
+
+    return concurrently(load.spark, [partial(write, name) for name in CATEGORIES])
 
 
 def dimension_source(people: DataFrame, profiles: DataFrame, tables: Tables) -> DataFrame:
@@ -74,9 +82,15 @@ def merge_people(dimension: DataFrame, source: DataFrame, run_time: datetime, st
     )
 
 
-def write_people(load: Load) -> DataFrame:
-    """Store the person dimension merged with all current people."""
+def write_people(load: Load, renumbered: bool = False) -> DataFrame:
+    """Store the person dimension merged with all current people.
+
+    People who were just ``renumbered`` from 1 enter a new dimension under their own ids, with no merge or sort.
+    """
     source = dimension_source(load[PERSON], load[HEALTH_PROFILE], load)
+    if renumbered and not load.stored(DIM_PERSON).folders:
+        first_load = {"person_key": F.col("person_id"), "merge_action": F.lit("inserted")}
+        return load.replace(MERGED_PERSON, source.withColumns(first_load))
     return load.replace(MERGED_PERSON, merge_people(load[DIM_PERSON], source, load.run_time))
 
 
@@ -89,7 +103,7 @@ def extend_calendar(spark: SparkSession, data_dir: str, output: str | None = Non
 def extend_category_dimensions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add unseen region, sex and smoker values to their dimensions, as they are spelt."""
     with working_store(spark, data_dir, output).load() as load:
-        written = concurrently(spark, [partial(write_category, load, name) for name in CATEGORIES])
+        written = write_categories(load, load[PERSON], load[HEALTH_PROFILE])
     members = [
         rows.select(
             F.lit(name).alias("dimension_name"),
@@ -103,12 +117,12 @@ def extend_category_dimensions(spark: SparkSession, data_dir: str, output: str |
 
 
 def merge_person_dimension(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = SCHEDULED_MERGE_TIME
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Upsert current people into the person dimension, against the categories as they stand.
 
-    Newcomers are stamped with ``run_time``, the time that the run was scheduled for, so repeating
-    a run reproduces it exactly.
+    Newcomers are stamped with ``run_time``, by default the present. Name the time that the run was
+    scheduled for, and repeating the run reproduces it exactly.
     """
     with working_store(spark, data_dir, output).load(run_time=run_time) as load:
         merged = write_people(load)

@@ -31,19 +31,21 @@ def build_from_files(
     """Load the CSV files under ``folder`` through all layers.
 
     Without ``reset`` the warehouse keeps its dimensions and their keys. The report has the counts
-    of every layer and the ten costliest segments.
+    of every layer, the first staged rows, the last stored rejects and the costliest segments.
     """
     run_time = run_time or datetime.now(timezone.utc)
-    counts = stage_files(store, folder, encoding).counts
-    counts |= run_core(store, run_time).counts
-    counts |= run_mart(store, reset=reset, run_time=run_time).counts
-    return LoadReport(counts, costliest_segments(store.tables()).collect()).logged("all layers")
+    report = stage_files(store, folder, encoding)
+    report |= run_core(store, run_time)
+    report |= run_mart(store, reset=reset, run_time=run_time, renumbered=True)
+    return report | LoadReport.of({}, costliest_segments=costliest_segments(store.tables()))
 
 
-def csv_folder_to_warehouse(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def csv_folder_to_warehouse(
+    spark: SparkSession, folder: str, output: str | None = None, encoding: str = "UTF-8"
+) -> DataFrame:
     """Take a folder of CSV files to a new warehouse, and return its facts with their attributes."""
     store = working_store(spark, None, output)
-    build_from_files(store, folder)
+    build_from_files(store, folder, encoding=encoding)
     return star_view(store.tables()).select(
         "policy_id",
         "person_key",
@@ -62,7 +64,7 @@ def load_delivery(store: Store, lines: DataFrame, *, reset: bool, run_time: date
     """Load lines of the landing table through all layers."""
     stage_lines(store, lines)
     run_core(store, run_time)
-    run_mart(store, reset=reset, run_time=run_time)
+    run_mart(store, reset=reset, run_time=run_time, renumbered=True)
 
 
 def reload_next_delivery(

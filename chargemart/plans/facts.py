@@ -10,14 +10,17 @@ from chargemart.sources.store import Load, working_store
 from chargemart.views.normalized import resolve_policies
 
 
-def write_facts(load: Load, ordered: bool = False) -> DataFrame:
+def write_facts(load: Load, ordered: bool = False, renumbered: bool = False) -> DataFrame:
     """Replace the facts with one per policy that has a charge, a known holder and a known start day.
 
     Nothing refers to a fact's id, so the sort that makes it repeatable is left out unless ``ordered``.
+    Policies that were just ``renumbered`` from 1 all become facts, and lend them their ids.
     """
     facts = resolve_policies(load).select(
         "policy_id", "person_key", "policy_start_date_key", "annual_charge", "currency_code"
     )
+    if renumbered:
+        return load.replace(FACT_CHARGE, facts.withColumn("fact_id", facts["policy_id"]))
     return load.replace(FACT_CHARGE, surrogate_keys(facts, "fact_id", ["policy_id"] if ordered else []))
 
 

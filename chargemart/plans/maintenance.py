@@ -11,11 +11,12 @@ from chargemart.functions.policies import standard_policy
 from chargemart.operators.cascade import cascade_delete, label_violations
 from chargemart.operators.joins import anti_join_new, lookup_join
 from chargemart.operators.keys import next_key, surrogate_keys
-from chargemart.operators.validation import valid_rows, validate
-from chargemart.runtime import concurrently, materialize
-from chargemart.schema import CORE, FIELDS, HEALTH_PROFILE, INSURANCE_POLICY, INSURANCE_RAW, PERSON, POLICY_CHARGE
+from chargemart.operators.validation import valid_rows
+from chargemart.plans.report import log
+from chargemart.runtime import concurrently, materialize, spool
+from chargemart.schema import CORE, HEALTH_PROFILE, INSURANCE_POLICY, PERSON, POLICY_CHARGE
 from chargemart.sources.spec import TableSpec
-from chargemart.sources.store import working_store
+from chargemart.sources.store import Load, Tables, working_store
 from chargemart.views.normalized import lineage_map
 from chargemart.views.staged import validated_staging
 
@@ -23,6 +24,29 @@ QUARANTINE = {
     table: TableSpec("audit", f"quarantined_{table.name}", table.columns).extended(reason="string")
     for table in CORE
 }
+REISSUED_NUMBERS = TableSpec.unconstrained(
+    "audit", "reissued_policy_numbers", policy_id="bigint", policy_number="string"
+)
+
+
+def unloaded_records(tables: Tables) -> DataFrame:
+    """The valid staged rows that no person came from, by ``stg_row_id``."""
+    loaded = lineage_map(tables).withColumnRenamed("stg_row_id", "row_id")
+    records = valid_rows(validated_staging(tables, lambda rows: anti_join_new(rows, loaded, "row_id")))
+    return materialize(records.withColumnRenamed("row_id", "stg_row_id"))
+
+
+def append_policies(load: Load, policies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add policies, and return them and those of them whose number was already in use.
+
+    A number follows from the holder's id, so a clash is logged and audited, but stops nothing.
+    """
+    used = load[INSURANCE_POLICY].select("policy_number").distinct()
+    added = load.append(INSURANCE_POLICY, policies)
+    clashing = load.append(REISSUED_NUMBERS, added.join(used, "policy_number"))
+    if clashes := clashing.count():
+        log.warning("%d new policies have a number that is already in use; see %s", clashes, REISSUED_NUMBERS.name)
+    return added, clashing
 
 
 def append_new_people(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -31,11 +55,8 @@ def append_new_people(spark: SparkSession, data_dir: str, output: str | None = N
     Ids count on from the highest in either table, so that nobody inherits an orphaned profile.
     """
     with working_store(spark, data_dir, output).load() as load:
-        staged = load[INSURANCE_RAW].withColumnRenamed("row_id", "stg_row_id")
-        unloaded = anti_join_new(staged, lineage_map(load), "stg_row_id")
         start = next_key("person_id", load[PERSON], load[HEALTH_PROFILE])
-        valid = materialize(valid_rows(validate(unloaded, FIELDS)).drop("charges"))
-        people = surrogate_keys(valid, "person_id", ["stg_row_id"], start)
+        people = surrogate_keys(unloaded_records(load).drop("charges"), "person_id", ["stg_row_id"], start)
         added, profiles = concurrently(spark, [partial(load.append, t, people) for t in (PERSON, HEALTH_PROFILE)])
     return added.join(profiles, "person_id").select(
         "stg_row_id", "person_id", "age", "sex", "region", "children", "bmi", "smoker"
@@ -43,29 +64,29 @@ def append_new_people(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def issue_missing_policies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Give every person without a policy the standard generated one."""
+    """Give every person without a policy the standard generated one, and audit numbers that were in use."""
     with working_store(spark, data_dir, output).load() as load:
         policies = load[INSURANCE_POLICY]
         uninsured = anti_join_new(load[PERSON].select("person_id"), policies, "person_id")
         numbered = surrogate_keys(uninsured, "policy_id", ["person_id"], next_key("policy_id", policies))
-        added = load.append(INSURANCE_POLICY, numbered.withColumns(standard_policy(F.col("person_id"))))
+        added, _ = append_policies(load, numbered.withColumns(standard_policy(F.col("person_id"))))
     return added.select("person_id", "policy_id", "policy_number", "policy_start_dt", "policy_status")
 
 
 def backfill_policy_charges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give each policy without a charge row the charge of the staged row its holder came from."""
     with working_store(spark, data_dir, output).load() as load:
-        policies, lineage = load[INSURANCE_POLICY], lineage_map(load)
-        staged = valid_rows(validated_staging(load)).select(
-            F.col("row_id").alias("stg_row_id"), F.col("charges").alias("annual_charge")
-        )
+        policies = load[INSURANCE_POLICY]
         uncharged = anti_join_new(policies, load[POLICY_CHARGE], "policy_id")
-        holder_charges = lookup_join(lineage, staged, "stg_row_id", spread_by="person_id")
-        charges = lookup_join(uncharged, holder_charges, "person_id", spread_by="policy_id", skew_of=policies)
-        charges = materialize(charges.select("policy_id", "stg_row_id", "annual_charge"))
+        traced = lookup_join(uncharged, lineage_map(load), "person_id", spread_by="policy_id", skew_of=policies)
+        traced = spool(traced.select("policy_id", F.col("stg_row_id").alias("row_id")))
+        wanted = traced.select("row_id").distinct()
+        staged = valid_rows(validated_staging(load, lambda rows: rows.join(wanted, "row_id", "left_semi")))
+        charges = lookup_join(traced, staged.select("row_id", "charges"), "row_id", spread_by="policy_id")
+        charges = materialize(charges.withColumnsRenamed({"row_id": "stg_row_id", "charges": "annual_charge"}))
         load.append(POLICY_CHARGE, charges)
-    traced = POLICY_CHARGE.extended(stg_row_id="bigint").conform(charges, load.run_time)
-    return traced.select("policy_id", "stg_row_id", "annual_charge", "currency_code")
+    charges = POLICY_CHARGE.extended(stg_row_id="bigint").conform(charges, load.run_time)
+    return charges.select("policy_id", "stg_row_id", "annual_charge", "currency_code")
 
 
 def cascade_delete_people(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -86,17 +107,15 @@ def publish_checked_core(spark: SparkSession, data_dir: str, output: str | None
     """Keep the rows that satisfy all constraints and quarantine the rest with their dependants.
 
     Quarantined rows are stored whole and stay there through later runs. Returns the table, key and
-    reason of each.
+    reason of each row that this run added to them.
     """
     with working_store(spark, data_dir, output).load() as load:
         redelivered = {table: load.once(table) for table in (HEALTH_PROFILE, POLICY_CHARGE)}
-        sound = F.col("reason").isNull()
-        writes = []
-        for table, rows in label_violations(load.frames(CORE) | redelivered).items():
-            writes.append(partial(load.replace, table, rows.filter(sound)))
-            writes.append(partial(load.append, QUARANTINE[table], rows.filter(~sound)))
-        concurrently(spark, writes)
-    return reduce(DataFrame.union, [_keys_of(table, load[QUARANTINE[table]], "reason") for table in CORE])
+        labelled, sound = label_violations(load.frames(CORE) | redelivered), F.col("reason").isNull()
+        set_aside = [partial(load.append, QUARANTINE[table], labelled[table].filter(~sound)) for table in CORE]
+        keep = [partial(load.replace, table, labelled[table].filter(sound)) for table in CORE]
+        written = concurrently(spark, set_aside + keep)
+    return reduce(DataFrame.union, [_keys_of(table, rows, "reason") for table, rows in zip(CORE, written)])
 
 
 def _keys_of(table: TableSpec, rows: DataFrame, *others: str) -> DataFrame:

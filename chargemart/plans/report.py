@@ -27,19 +27,23 @@ PREVIEW_ROWS = 10
 
 @dataclass(frozen=True)
 class LoadReport:
-    """Control counts, and a few rows to look over."""
+    """Control counts, and a few rows to look over under each heading."""
 
     counts: dict[str, int]
-    preview: list[Row] = field(default_factory=list)
+    previews: dict[str, list[Row]] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, row_counts: Mapping[TableSpec, int], preview: DataFrame | None = None) -> LoadReport:
+    def of(cls, row_counts: Mapping[TableSpec, int], **previews: DataFrame) -> LoadReport:
         counts = {CONTROL_COUNTS[t.name]: n for t, n in row_counts.items() if t.name in CONTROL_COUNTS}
-        return cls(counts, [] if preview is None else preview.take(PREVIEW_ROWS))
+        return cls(counts, {heading: rows.take(PREVIEW_ROWS) for heading, rows in previews.items()})
+
+    def __or__(self, later: LoadReport) -> LoadReport:
+        return LoadReport(self.counts | later.counts, self.previews | later.previews)
 
     def logged(self, step: str) -> LoadReport:
         """Log the counts. Previews can hold health data, so they appear only at debug level."""
         log.info("%s: %s", step, ", ".join(f"{name}={n}" for name, n in self.counts.items()))
-        for row in self.preview:
-            log.debug("%s: %s", step, row.asDict())
+        for heading, rows in self.previews.items():
+            for row in rows:
+                log.debug("%s: %s", heading, row.asDict())
         return self

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chargemart.operators.keys import surrogate_keys
 from chargemart.plans.report import PREVIEW_ROWS, LoadReport
 from chargemart.schema import CSV_LAYOUT, INSURANCE_RAW
-from chargemart.sources.delimited import ingest_delimited, split_fields
+from chargemart.sources.delimited import ingest_delimited, pinned_splits, split_fields
 from chargemart.sources.store import Store, read_tables, working_store
 from chargemart.views.staged import data_lines
 
@@ -17,7 +17,8 @@ STAGED = INSURANCE_RAW.extended(malformed="boolean")
 
 def stage_files(store: Store, folder: str, encoding: str = "UTF-8") -> LoadReport:
     """Create or replace the staging table with the data lines of the CSV files under ``folder``."""
-    return _replace_staging(store, ingest_delimited(store.spark, folder, CSV_LAYOUT, encoding))
+    with pinned_splits(store.spark):
+        return _replace_staging(store, ingest_delimited(store.spark, folder, CSV_LAYOUT, encoding))
 
 
 def stage_lines(store: Store, lines: DataFrame) -> LoadReport:
@@ -32,13 +33,13 @@ def _replace_staging(store: Store, rows: DataFrame) -> LoadReport:
         staged = load.replace(STAGED, rows)
     # Ids start at 1, so this filter lets the preview skip all but the first row group.
     first_rows = staged.filter(F.col("row_id") <= PREVIEW_ROWS).orderBy("row_id")
-    return LoadReport.of({STAGED: staged.count()}, first_rows).logged("staging")
+    return LoadReport.of({STAGED: staged.count()}, first_staged_rows=first_rows).logged("staging")
 
 
-def stage_csv_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stage_csv_folder(spark: SparkSession, folder: str, output: str | None = None, encoding: str = "UTF-8") -> DataFrame:
     """Load a folder of CSV files into the all-text staging table, numbering every data line."""
     store = working_store(spark, None, output)
-    stage_files(store, folder)
+    stage_files(store, folder, encoding)
     return store.tables()[STAGED]
 
 

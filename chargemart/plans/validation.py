@@ -9,24 +9,9 @@ from chargemart.operators.keys import surrogate_keys
 from chargemart.operators.validation import rejected_rows
 from chargemart.plans.report import PREVIEW_ROWS
 from chargemart.runtime import materialize
-from chargemart.schema import INSURANCE_REJECTS
-from chargemart.sources.spec import TableSpec
-from chargemart.sources.store import Tables, read_tables, working_store
-from chargemart.views.staged import validated_staging
-
-VALIDATED = TableSpec.unconstrained(
-    "staging",
-    "insurance_validated",
-    row_id="bigint",
-    age_i="int",
-    sex_txt="string",
-    bmi_d="decimal(5,2)",
-    children_i="int",
-    smoker_txt="string",
-    region_txt="string",
-    charges_d="decimal(12,2)",
-    reject_reason="string",
-)
+from chargemart.schema import INSURANCE_RAW, INSURANCE_REJECTS
+from chargemart.sources.store import Load, Tables, read_tables, working_store
+from chargemart.views.staged import VALIDATED, validated_staging
 
 
 def _rejects(tables: Tables) -> DataFrame:
@@ -34,17 +19,30 @@ def _rejects(tables: Tables) -> DataFrame:
     return materialize(rejected_rows(validated_staging(tables)).select("row_id", "reject_reason"))
 
 
+def write_validated(load: Load) -> DataFrame:
+    """Store the typed and labelled rows of staging, unless those of this staging table are stored already."""
+    if not load.is_current(VALIDATED, INSURANCE_RAW):
+        load.replace(VALIDATED, validated_staging(load).toDF(*VALIDATED.names), made_from=INSURANCE_RAW)
+    return load[VALIDATED]
+
+
+def write_rejects(load: Load) -> DataFrame:
+    return load.replace(INSURANCE_REJECTS, surrogate_keys(_rejects(load), "reject_id", ["row_id"]))
+
+
 def validate_staged_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every staged row, cleansed and typed, with the first rule that it breaks."""
+    """Store every staged row, cleansed and typed, with the first rule that it breaks.
+
+    Later jobs on the same store read these rows instead of parsing staging, until that is loaded again.
+    """
     with working_store(spark, data_dir, output).load() as load:
-        return load.replace(VALIDATED, validated_staging(load).toDF(*VALIDATED.names))
+        return write_validated(load)
 
 
 def write_reject_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the log of invalid staged rows, with the reason and the time of this run."""
     with working_store(spark, data_dir, output).load() as load:
-        log = load.replace(INSURANCE_REJECTS, surrogate_keys(_rejects(load), "reject_id", ["row_id"]))
-    return log.select("row_id", "reject_id", "reject_reason", "rejected_at")
+        return write_rejects(load).select("row_id", "reject_id", "reject_reason", "rejected_at")
 
 
 def latest_rejects(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:

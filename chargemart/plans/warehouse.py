@@ -16,13 +16,13 @@ from chargemart.plans.dimensions import (
     PERSON_ATTRIBUTES,
     policy_days,
     write_calendar,
-    write_category,
+    write_categories,
     write_people,
 )
 from chargemart.plans.facts import write_facts
 from chargemart.plans.report import LoadReport
 from chargemart.runtime import concurrently
-from chargemart.schema import CATEGORIES, DIM_PERSON, FACT_CHARGE, WAREHOUSE
+from chargemart.schema import DIM_PERSON, FACT_CHARGE, HEALTH_PROFILE, PERSON, WAREHOUSE
 from chargemart.sources.spec import TableSpec
 from chargemart.sources.store import Load, Store, working_store
 from chargemart.views.star import SEGMENT_KEYS, facts_with_holders, with_labels
@@ -39,33 +39,36 @@ def run_mart(
     run_time: datetime | None = None,
     load_id: str | None = None,
     should_stop: Callable[[], bool] | None = None,
+    renumbered: bool = False,
 ) -> LoadReport:
     """Extend the dimensions and replace the facts; the first load, or a ``reset``, starts empty.
 
     A reset also numbers the facts by policy, so the same input always rebuilds the very same keys.
+    ``renumbered`` says that the normalized tables come straight from ``run_core``. Their ids then run
+    from 1 without gaps and serve as those keys, which saves sorting them.
 
     ``should_stop`` is asked once the dimensions are written, so that a scheduler can end a load that
-    overruns its window. After such a stop, or a crash, a load with the same ``load_id`` reuses those
-    dimensions and goes on with the facts. Without an id it simply starts over.
+    overruns its window. After such a stop, or a crash, a load with the same ``load_id``, input and
+    ``reset`` reuses those dimensions and goes on with the facts. Any other simply starts over.
     """
-    with store.load(load_id, run_time) as load:
+    with store.load(load_id and f"{load_id}-{'reset' if reset else 'refresh'}", run_time) as load:
         if not load.has_written(DIM_PERSON):
-            _write_dimensions(load, reset)
+            _write_dimensions(load, reset, renumbered)
             load.save_progress()
         if should_stop and should_stop():
             raise LoadStopped("stopped between the dimensions and the facts")
-        write_facts(load, ordered=reset)
+        write_facts(load, ordered=reset, renumbered=renumbered)
         counts = _check(load)
     return LoadReport.of(counts).logged("warehouse")
 
 
-def _write_dimensions(load: Load, reset: bool) -> None:
+def _write_dimensions(load: Load, reset: bool, renumbered: bool) -> None:
     days = policy_days(load)
     if reset or not any(table in load for table in WAREHOUSE):
         load.clear(*WAREHOUSE)
-    categories = [partial(write_category, load, name) for name in CATEGORIES]
-    concurrently(load.spark, [partial(write_calendar, load, days), *categories])
-    write_people(load)
+    categories = partial(write_categories, load, load[PERSON], load[HEALTH_PROFILE])
+    concurrently(load.spark, [partial(write_calendar, load, days), categories])
+    write_people(load, renumbered)
 
 
 def _check(load: Load) -> dict[TableSpec, int]:

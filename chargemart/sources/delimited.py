@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import re
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count, takewhile
 from operator import or_
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargemart.runtime import materialize, small_frame
+from chargemart.operators.joins import is_small
+from chargemart.runtime import session_settings, spool
+from chargemart.sources.files import Folder
 
-SPLIT = ["file_path", "file_block_start"]
+# The names that Spark's readers skip, and those among them that writers and desktops leave beside the data.
+UNREADABLE_GLOB = "{_*,.*,*._COPYING_}"
+HARMLESS_NAME = re.compile(r"_SUCCESS|\..*\.crc|\.DS_Store|_.*=.*")
 
-# A million splits of 128 MB are 128 TB. The offsets of more are joined by a shuffle.
-MAX_BROADCAST_SPLITS = 1_000_000
+
+class UnreadableFileError(RuntimeError):
+    """A delivery has files that Spark would skip without a word."""
 
 
 @dataclass(frozen=True)
@@ -37,51 +43,76 @@ def read_lines(spark: SparkSession, folder: str, header_lines: int = 1, encoding
 
     Returns ``row_id``, ``file_path``, ``line_no`` and ``line_text``. ``row_id`` runs from 1
     without gaps, by path and then by line. Only LF ends a line, so a CR stays in the text.
-    ``encoding`` may also be ISO-8859-1 or US-ASCII.
+    ``encoding`` may also be ISO-8859-1 or US-ASCII. A file or folder that Spark cannot read because of
+    its name raises ``UnreadableFileError``.
 
-    Large files are read in parallel splits and the lines are never shuffled: counting each split
-    is enough to tell where its lines stand in their file and in the whole delivery.
+    Large files are read in parallel splits, and the lines are neither copied nor sorted: a first scan
+    counts each split, which tells where its lines stand in their file and in the whole delivery. The
+    result is a second scan, which fails if it meets other splits; ``pinned_splits`` rules that out.
     """
+    _refuse_unreadable_files(Folder(spark, folder))
     text = F.col("value")
     if encoding.upper() != "UTF-8":
         text = F.decode(text.cast("binary"), encoding)
-    lines = materialize(
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("place"),
-            text.alias("line_text"),
-        )
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.xxhash64("_metadata").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        text.alias("line_text"),
     )
+    offsets = spool(_split_offsets(lines, header_lines))
+    changed = F.raise_error(F.lit("the files or their splits changed between counting and reading"))
+    place = F.when(F.col("place").between(F.col("first_place"), F.col("last_place")), F.col("place")).otherwise(changed)
     return (
-        lines.join(_split_offsets(lines, header_lines), SPLIT)
+        lines.join(F.broadcast(offsets) if is_small(offsets) else offsets, "split", "left")
         .select(
-            (F.col("place") + F.col("row_offset")).alias("row_id"),
+            (place + F.col("row_offset")).alias("row_id"),
             "file_path",
-            (F.col("place") + F.col("line_offset")).alias("line_no"),
+            (place + F.zeroifnull("line_offset")).alias("line_no"),
             "line_text",
         )
         .filter(F.col("line_no") > header_lines)
     )
 
 
+def pinned_splits(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, files are split alike in every scan, even if executors come and go."""
+    name = "spark.sql.files.minPartitionNum"
+    return session_settings(spark, {name: spark.conf.get(name, None) or str(spark.sparkContext.defaultParallelism)})
+
+
+def _refuse_unreadable_files(folder: Folder) -> None:
+    levels = takewhile(lambda level: folder.count(f"{level}*"), ("*/" * depth for depth in count()))
+    hidden = {name for level in levels for name in folder.names(level + UNREADABLE_GLOB)}
+    if names := sorted(name for name in hidden if not HARMLESS_NAME.fullmatch(name)):
+        raise UnreadableFileError(f"rename or remove these entries of {folder.location}: {', '.join(names)}")
+
+
 def _split_offsets(lines: DataFrame, header_lines: int) -> DataFrame:
     """For each file split, what to add to a line's ``place`` to get its line number and its row id.
 
-    This collects one row per split, a list that Spark holds anyway in order to plan the scan.
+    The running sums take one row per split, a list that Spark holds anyway in order to plan the scan.
     """
-    sizes = lines.groupBy(SPLIT).agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-    splits = sizes.toArrow().to_pandas()
     # Spark percent-encodes paths, which would put "a b" after "a!".
-    splits = splits.assign(name=splits["file_path"].map(unquote)).sort_values(["name", "file_block_start"])
-    last_line_no = splits.groupby("name")["lines"].cumsum()
-    last_row_id = (last_line_no - header_lines).clip(lower=0, upper=splits["lines"]).cumsum()
-    offsets = splits[SPLIT].assign(
-        line_offset=last_line_no - splits["last_place"], row_offset=last_row_id - splits["last_place"]
+    name = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    last_line_no = F.sum("lines").over(Window.partitionBy("name").orderBy("file_block_start"))
+    data_lines = F.least("lines", F.greatest(F.col("last_line_no") - header_lines, F.lit(0)))
+    last_row_id = F.sum(data_lines).over(Window.orderBy("name", "file_block_start"))
+    return (
+        lines.groupBy("split", "file_path", "file_block_start")
+        .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"), F.max("place").alias("last_place"))
+        .repartition(1)
+        .withColumn("name", name)
+        .withColumn("last_line_no", last_line_no)
+        .select(
+            "split",
+            "first_place",
+            "last_place",
+            (F.col("last_line_no") - F.col("last_place")).alias("line_offset"),
+            (last_row_id - F.col("last_place")).alias("row_offset"),
+        )
     )
-    schema = "file_path string, file_block_start bigint, line_offset bigint, row_offset bigint"
-    lookup = small_frame(lines.sparkSession, offsets.itertuples(index=False), schema)
-    return F.broadcast(lookup) if len(offsets) <= MAX_BROADCAST_SPLITS else lookup
 
 
 def split_fields(lines: DataFrame, layout: Layout) -> DataFrame:

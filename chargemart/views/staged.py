@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargemart.operators.validation import validate
-from chargemart.schema import CSV_LAYOUT, FIELDS, INSURANCE_RAW
+from chargemart.schema import CSV_LAYOUT, FIELD_NAMES, FIELDS, INSURANCE_RAW
 from chargemart.sources.delimited import split_fields
+from chargemart.sources.spec import TableSpec
 from chargemart.sources.store import Tables
 
+VALIDATED = TableSpec.unconstrained(
+    "staging",
+    "insurance_validated",
+    row_id="bigint",
+    age_i="int",
+    sex_txt="string",
+    bmi_d="decimal(5,2)",
+    children_i="int",
+    smoker_txt="string",
+    region_txt="string",
+    charges_d="decimal(12,2)",
+    reject_reason="string",
+)
+
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Landed lines without the headers."""
@@ -21,6 +38,11 @@ def validated_lines(lines: DataFrame) -> DataFrame:
     return validate(split_fields(lines, CSV_LAYOUT), FIELDS)
 
 
-def validated_staging(tables: Tables) -> DataFrame:
-    """Every staged row with its typed fields and its ``reject_reason``."""
-    return validate(tables[INSURANCE_RAW], FIELDS)
+def validated_staging(tables: Tables, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Staged rows with their typed fields and their ``reject_reason``: the stored ones, if those are current.
+
+    ``prepare`` filters or partitions the rows by ``row_id`` before any text is parsed.
+    """
+    if tables.is_current(VALIDATED, INSURANCE_RAW):
+        return prepare(tables[VALIDATED].toDF("row_id", *FIELD_NAMES, "reject_reason"))
+    return validate(prepare(tables[INSURANCE_RAW]), FIELDS)

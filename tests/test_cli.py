@@ -36,9 +36,18 @@ def test_a_delivery_is_loaded_and_reported_on(spark, tmp_path, capsys):
     assert spark.read.parquet(str(result)).count() == 1
 
 
+@pytest.mark.parametrize("flags", [[], ["--show-rows"]])
+def test_staged_and_rejected_rows_are_shown_only_on_request(tmp_path, caplog, flags):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.csv").write_text("header\nnonsense\n")
+    with pytest.raises(SystemExit, match="nothing to load"):
+        cli.main([*flags, "load", str(tmp_path / "inbox"), "--output", str(tmp_path / "store")])
+    assert ("nonsense" in caplog.text) == ("rejected_at" in caplog.text) == bool(flags)
+
+
 def test_a_warehouse_load_saves_its_progress_under_the_given_id(odd_dir, tmp_path):
     cli.main(["run", "load_warehouse", "--data", odd_dir, "--output", str(tmp_path), "--load-id", "monday"])
-    assert [path.name for path in (tmp_path / "_progress").iterdir()] == ["monday-after-0"]
+    assert [path.name.partition("-from-")[0] for path in (tmp_path / "_progress").iterdir()] == ["monday-refresh"]
 
 
 def test_a_stream_catches_up_with_its_inbox(spark, tmp_path):

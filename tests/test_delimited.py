@@ -3,15 +3,18 @@
 import gzip
 
 import pytest
+from pyspark.errors import PySparkException
 
+from chargemart.operators import joins
+from chargemart.plans.staging import stage_csv_folder
 from chargemart.runtime import session_settings
 from chargemart.schema import CSV_LAYOUT, FIELD_NAMES
-from chargemart.sources import delimited
-from chargemart.sources.delimited import Layout, ingest_delimited, read_lines
+from chargemart.sources.delimited import Layout, UnreadableFileError, ingest_delimited, read_lines
 from tests.support import tuples
 
 LINE = "40,male,25.5,1,no,northeast,1000.00"
 FIELDS = LINE.split(",")
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "1"}
 
 
 def test_every_line_is_staged_as_it_is(spark, tmp_path):
@@ -33,16 +36,16 @@ def test_every_line_is_staged_as_it_is(spark, tmp_path):
     assert tuples(staged) == [(n, *fields, malformed) for n, (_, fields, malformed) in enumerate(cases, start=1)]
 
 
-@pytest.mark.parametrize(("header_lines", "broadcast_splits"), [(0, 10_000), (1, 10_000), (25, 0)])
+@pytest.mark.parametrize(("header_lines", "broadcast_bytes"), [(0, 10_000), (1, 10_000), (25, 0)])
 def test_lines_are_numbered_by_name_and_position_across_splits(
-    spark, tmp_path, monkeypatch, header_lines, broadcast_splits
+    spark, tmp_path, monkeypatch, header_lines, broadcast_bytes
 ):
-    monkeypatch.setattr(delimited, "MAX_BROADCAST_SPLITS", broadcast_splits)
+    monkeypatch.setattr(joins, "TINY_BYTES", broadcast_bytes)
     sizes = {"b.csv": 400, "a b.csv": 3, "a!.csv": 90, "Z+%41.csv": 30, "header.csv": 1, "empty.csv": 0}
     files = {name: [f"{name} {n}" + "x" * (700 * (n == 40)) for n in range(size)] for name, size in sizes.items()}
     for name, lines in files.items():
         (tmp_path / name).write_text("".join(line + "\n" for line in lines))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "1"}):
+    with session_settings(spark, {**SMALL_SPLITS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         lines = tuples(read_lines(spark, str(tmp_path), header_lines).select("row_id", "line_no", "line_text"))
     data = [entry for name in sorted(files) for entry in list(enumerate(files[name], start=1))[header_lines:]]
     assert lines == [(row_id, *entry) for row_id, entry in enumerate(data, start=1)]
@@ -59,3 +62,26 @@ def test_a_folder_without_data_lines_gives_no_rows(spark, tmp_path):
     assert read_lines(spark, str(tmp_path)).count() == 0
     (tmp_path / "a.csv").write_text("header\n")
     assert read_lines(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("name", ["_backlog.csv", ".b.csv", "inner/_old/c.csv", "d.csv._COPYING_"])
+def test_files_that_spark_would_skip_are_refused_by_name(spark, tmp_path, name):
+    for harmless in ("a.csv", "_SUCCESS", ".DS_Store"):
+        (tmp_path / harmless).write_text(f"header\n{LINE}\n")
+    assert read_lines(spark, str(tmp_path)).count() == 1
+    (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+    (tmp_path / name).write_text(f"header\n{LINE}\n")
+    with pytest.raises(UnreadableFileError, match=f": {'_old' if '/' in name else name}$"):
+        read_lines(spark, str(tmp_path))
+
+
+def test_splits_that_change_between_the_scans_are_an_error_rather_than_wrong_numbers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{LINE}\n" * 50)
+    lines = read_lines(spark, str(tmp_path))
+    with session_settings(spark, SMALL_SPLITS), pytest.raises(PySparkException, match="splits changed"):
+        lines.collect()
+
+
+def test_a_folder_is_staged_in_its_encoding(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("header\nsí\n", encoding="latin-1")
+    assert stage_csv_folder(spark, str(tmp_path), encoding="ISO-8859-1").first().age == "sí"

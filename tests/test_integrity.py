@@ -61,6 +61,6 @@ def test_a_deletion_cascades_down_but_not_up(spark, clean):
 
 
 def test_an_empty_input_is_refused(spark):
-    assert require_non_empty(spark.range(1), "no rows").count() == 1
+    assert require_non_empty(spark.range(1), "no rows").id == 0
     with pytest.raises(EmptyInputError, match="no rows"):
         require_non_empty(spark.range(0), "no rows")
