@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from chargemart.functions import measures
 from chargemart.functions.measures import ALL, MONEY_TOTAL, or_all
-from chargemart.schema import DIM_DATE, DIM_REGION
+from chargemart.schema import CATEGORIES, DIM_DATE, DIM_PERSON, DIM_REGION
 from chargemart.sources.spec import TableSpec
 from chargemart.sources.store import Tables, read_tables, working_store
-from chargemart.views.star import SEGMENT, SEGMENT_KEYS, charge_cells, facts_with_holders, with_labels
+from chargemart.views.star import SEGMENT, SEGMENT_KEYS, charge_cells, facts_of_years, facts_with_holders, with_labels
 
 # A selection lists the accepted values of some slicers and leaves the others open.
 Selection = Mapping[str, Sequence[str | int]]
@@ -109,14 +109,28 @@ def slicer_cube(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def slice_measures(tables: Tables, selections: Mapping[str, Selection]) -> DataFrame:
-    """The headline measures of each named selection, also of one that holds no facts."""
+    """The headline measures of each named selection, also of one that holds no facts.
+
+    A slicer that every selection sets narrows the facts or the holders before they are joined.
+    """
 
     def figures(name: str, selection: Selection) -> Column:
         chosen = reduce(and_, (F.col(slicer).isin(*values) for slicer, values in selection.items()), F.lit(True))
         return F.struct(F.lit(name).alias("selection"), *measures.headline_measures(chosen))
 
     rows = F.array(*[figures(name, selection) for name, selection in selections.items()])
-    return charge_cells(tables, "start_year").agg(rows.alias("selections")).select(F.inline("selections"))
+    facts, holders = None, tables[DIM_PERSON]
+    for slicer in SLICERS:
+        if not all(slicer in selection for selection in selections.values()):
+            continue
+        values = {value for selection in selections.values() for value in selection[slicer]}
+        if dimension := CATEGORIES.get(slicer):
+            members = tables[dimension].filter(F.col(slicer).isin(*values)).collect()
+            holders = holders.filter(F.col(dimension.key).isin([member[dimension.key] for member in members]))
+        else:
+            facts = facts_of_years(tables, values)
+    cells = charge_cells(tables, "start_year", facts=facts, holders=holders)
+    return cells.agg(rows.alias("selections")).select(F.inline("selections"))
 
 
 def sliced_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

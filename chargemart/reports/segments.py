@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chargemart.functions.measures import exact_mean
 from chargemart.operators.ranking import top_per_group
+from chargemart.runtime import spool
 from chargemart.sources.store import Tables, read_tables
 from chargemart.views.star import SEGMENT, SEGMENT_KEYS, charge_cells, facts_with_holders, with_labels
 
@@ -53,7 +54,7 @@ def sample_facts_for_audit(spark: SparkSession, data_dir: str, n: int = 50, seed
     The draw takes the lowest hashes of the fact ids, so it doesn't depend on row order.
     """
     tables = read_tables(spark, data_dir)
-    facts = facts_with_holders(tables)
+    facts = spool(facts_with_holders(tables).select("fact_id", *SEGMENT_KEYS, "annual_charge"))
     lot = F.xxhash64(F.lit(seed), "fact_id")
     drawn = top_per_group(facts, SEGMENT_KEYS, [lot, "fact_id"], n, "draw", "fact_id")
     sizes = facts.groupBy(*SEGMENT_KEYS).count()

@@ -7,12 +7,14 @@ row are left out of every view.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargemart.functions.measures import cell_totals
-from chargemart.operators.joins import lookup_join
-from chargemart.schema import CATEGORIES, DIM_DATE, DIM_PERSON, FACT_CHARGE
+from chargemart.functions.measures import cell_totals, money_sum
+from chargemart.operators.joins import is_small, lookup_join
+from chargemart.schema import BY_START_MONTH, CATEGORIES, DIM_DATE, DIM_PERSON, FACT_CHARGE, MONTHLY_FACTS
 from chargemart.sources.store import Tables
 
 SEGMENT = ("region", "sex", "smoker")
@@ -20,17 +22,22 @@ SEGMENT_KEYS = tuple(CATEGORIES[name].key for name in SEGMENT)
 START_ATTRIBUTES = {"start_date": "date", "start_year": "year", "start_quarter": "quarter", "start_month": "month"}
 
 
-def facts_with_holders(tables: Tables, dated: bool = False, facts: DataFrame | None = None) -> DataFrame:
-    """Facts, the stored ones unless given, with their holder and, if ``dated``, their start day."""
-    facts = tables[FACT_CHARGE] if facts is None else facts
+def facts_with_holders(tables: Tables, dated: bool = False) -> DataFrame:
+    """Facts with their holder and, if ``dated``, their start day."""
+    facts = tables[FACT_CHARGE]
     rows = lookup_join(facts, tables[DIM_PERSON], "person_key", spread_by="fact_id")
-    if not dated:
-        return rows
-    days = tables[DIM_DATE].select(
-        F.col("date_key").alias("policy_start_date_key"),
-        *[F.col(stored).alias(name) for name, stored in START_ATTRIBUTES.items()],
-    )
-    return lookup_join(rows, days, "policy_start_date_key", spread_by="fact_id", skew_of=facts)
+    return _with_start_day(rows, tables, skew_of=facts) if dated else rows
+
+
+def facts_of_years(tables: Tables, years: Collection[int]) -> DataFrame:
+    """The facts from the first to the last of some start years, by filters that reach the scan."""
+    days = tables[DIM_DATE].filter(F.col("year").isin(*years))
+    first, last = days.agg(F.zeroifnull(F.min("date_key")), F.coalesce(F.max("date_key"), F.lit(-1))).first()
+    facts = tables[FACT_CHARGE]
+    if tables.stored(FACT_CHARGE).partition_by == BY_START_MONTH:
+        in_months = F.col("start_month").between(first // 100, last // 100)
+        facts = tables[MONTHLY_FACTS].filter(in_months).drop("start_month")
+    return facts.filter(F.col("policy_start_date_key").between(first, last))
 
 
 def with_labels(rows: DataFrame, tables: Tables, how: str = "inner", spread_by: str | None = None) -> DataFrame:
@@ -51,11 +58,30 @@ def holder_totals(tables: Tables) -> DataFrame:
     return with_labels(totals.join(tables[DIM_PERSON], "person_key"), tables, spread_by="person_key")
 
 
-def charge_cells(tables: Tables, *attributes: str, facts: DataFrame | None = None) -> DataFrame:
+def charge_cells(
+    tables: Tables, *attributes: str, facts: DataFrame | None = None, holders: DataFrame | None = None
+) -> DataFrame:
     """``facts`` and ``total_charge`` per segment and further holder or start date attributes.
 
-    Facts are added up under the integer keys, and only the few resulting cells are labelled.
+    All stored facts and holders count unless others are given. Facts are added up under the integer keys,
+    and only the few resulting cells are labelled. Holders too many to broadcast are joined with totals per
+    holder, so that a group holder is no hot key.
     """
-    dated = any(name in START_ATTRIBUTES for name in attributes)
-    cells = facts_with_holders(tables, dated, facts).groupBy(*SEGMENT_KEYS, *attributes).agg(*cell_totals())
-    return with_labels(cells, tables)
+    facts = tables[FACT_CHARGE] if facts is None else facts
+    holders = tables[DIM_PERSON] if holders is None else holders
+    of_start = [name for name in attributes if name in START_ATTRIBUTES]
+    rows, totals = _with_start_day(facts, tables, skew_of=facts) if of_start else facts, cell_totals()
+    if is_small(holders):
+        holders = F.broadcast(holders)
+    else:
+        rows = rows.groupBy("person_key", *of_start).agg(*totals)
+        totals = F.sum("facts").alias("facts"), money_sum("total_charge").alias("total_charge")
+    return with_labels(rows.join(holders, "person_key").groupBy(*SEGMENT_KEYS, *attributes).agg(*totals), tables)
+
+
+def _with_start_day(rows: DataFrame, tables: Tables, skew_of: DataFrame) -> DataFrame:
+    days = tables[DIM_DATE].select(
+        F.col("date_key").alias("policy_start_date_key"),
+        *[F.col(stored).alias(name) for name, stored in START_ATTRIBUTES.items()],
+    )
+    return lookup_join(rows, days, "policy_start_date_key", spread_by="fact_id", skew_of=skew_of)

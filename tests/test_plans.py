@@ -8,6 +8,7 @@ from chargemart.jobs import JOBS
 from chargemart.operators.validation import valid_rows
 from chargemart.sources.store import read_tables
 from chargemart.views.staged import validated_staging
+from chargemart.views.star import star_view
 from tests.support import physical_plan
 
 REPORTS = [name for name, job in JOBS.items() if job.__module__.startswith("chargemart.reports")]
@@ -31,11 +32,21 @@ def test_the_segment_report_reads_two_fact_columns_and_sorts_only_the_top(spark,
 
 
 def test_a_large_person_dimension_is_salted_and_only_categories_are_broadcast(spark, odd_dir, as_if_large):
-    plan = physical_plan(JOBS["top_segments"](spark, odd_dir))
+    plan = physical_plan(star_view(read_tables(spark, odd_dir)))
     assert re.search(r"hashpartitioning\(person_key#\w+, _salt", plan)
     assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["smoker_key", "sex_key", "region_key"]
 
 
+def test_reports_add_up_each_holders_facts_before_joining_a_large_dimension(spark, odd_dir, as_if_large):
+    plan = physical_plan(JOBS["top_segments"](spark, odd_dir))
+    assert re.search(r"HashAggregate\(keys=\[person_key#\w+\], functions=\[partial_", plan) and "_salt" not in plan
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["smoker_key", "sex_key", "region_key"]
+
+
+def test_the_audit_sample_joins_the_facts_once(spark, odd_dir):
+    assert "person_key" not in physical_plan(JOBS["sample_facts_for_audit"](spark, odd_dir))
+
+
 @pytest.mark.parametrize("name", ["costliest_policies_per_segment", "sample_facts_for_audit"])
 def test_top_rows_are_chosen_before_the_shuffle(spark, odd_dir, name):
     assert re.search("WindowGroupLimit .* Partial", physical_plan(JOBS[name](spark, odd_dir)))

@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from chargemart.jobs import JOBS
 from chargemart.schema import DIM_PERSON, FACT_CHARGE
 from tests.odd_tables import EPOCH, odd_rows
 from tests.support import assert_matches_definition, write_tables
@@ -49,3 +50,18 @@ def tied_dir(request, tmp_path_factory):
 @pytest.mark.parametrize("name", REPORTS)
 def test_ties_and_zeros(spark, tied_dir, name):
     assert_matches_definition(spark, name, tied_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "descending"),
+    [
+        ("charge_by_region", "avg_charge", True),
+        ("top_segments", "avg_charge", True),
+        ("ranked_segments", "avg_charge", True),
+        ("latest_rejects", "reject_id", True),
+        ("preview_staging", "row_id", False),
+    ],
+)
+def test_rankings_and_previews_come_in_order(spark, odd_dir, as_if_large, name, column, descending):
+    values = [row[column] for row in JOBS[name](spark, odd_dir).collect()]
+    assert len(set(values)) > 2 and values == sorted(values, reverse=descending)
