@@ -72,4 +72,4 @@ def track_number_clashes(policies: DataFrame, store: Store, every: str | None =
     def write(clashes: DataFrame, load: Load) -> None:
         load.upsert(NUMBER_CLASHES, materialize(clashes), "policy_number")
 
-    return publish_stream(changed, store, [NUMBER_CLASHES], write, mode="update", every=every)
+    return publish_stream(changed, store, [NUMBER_CLASHES], write, mode="update", every=every, keyed_by="policy_number")

@@ -6,12 +6,14 @@ small instead, as daily totals or as just the rows that still wait. Where it can
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chargemart.runtime import session_settings, shuffle_partitions
+from chargemart.sources.files import Folder
 from chargemart.sources.spec import TableSpec
 from chargemart.sources.store import Load, Store
 
@@ -43,23 +45,26 @@ def publish_stream(
     *,
     mode: str = "append",
     every: str | None = None,
+    keyed_by: str | None = None,
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch to ``write`` as one load of ``store``.
 
     The ``targets`` are created if absent, and the first gives its name to the query's checkpoint in
-    the store. The batch number is published with the tables, so a batch that Spark replays after a
-    stop is recognized and changes nothing. With ``every``, such as '5 minutes', the query keeps
-    running; otherwise it ends when it has caught up.
+    the store. The query's id and the batch number are published with the tables, so a batch that Spark
+    replays after a stop changes nothing, and a lost checkpoint is an error. With ``every``, such as
+    '5 minutes', the query keeps running; otherwise it ends when it has caught up.
+
+    Targets that are looked up by a key are ordered by it once, before the first batch, so that each
+    batch reads and rewrites only the files with its own keys.
     """
     name = targets[0].name
-    published = store.tables()
-    if not all(table in published for table in targets):
-        with store.load() as load:
-            load.create(*targets)
+    checkpoint = Folder(store.spark, f"{store.location}/_streams/{name}")
+    _prepare_targets(store, targets, keyed_by)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        last_published = store.tables().manifest.batches.get(name, -1)
-        if batch_id < last_published:
+        published, query_id = store.tables().manifest, json.loads(checkpoint.read_text("metadata"))["id"]
+        last_published = published.batches.get(name, -1)
+        if batch_id < last_published or published.query_ids.get(name, query_id) != query_id:
             raise RuntimeError(f"the checkpoint of {name} is behind its table; was it removed or restored?")
         if batch_id == last_published:
             # The batch must still run, or its stateful operators would not save their state.
@@ -67,11 +72,11 @@ def publish_stream(
             return
         with store.load() as load:
             write(batch, load)
-            load.changes.batches[name] = batch_id
+            load.changes.batches[name], load.changes.query_ids[name] = batch_id, query_id
 
     writer = (
         stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{store.location}/_streams/{name}")
+        .option("checkpointLocation", checkpoint.location)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(publish)
     )
@@ -79,6 +84,17 @@ def publish_stream(
         return writer.start()
 
 
+def _prepare_targets(store: Store, targets: Sequence[TableSpec], keyed_by: str | None) -> None:
+    published = store.tables()
+    ready = [t for t in targets if t in published and (not keyed_by or published.stored(t).sort_by == [keyed_by])]
+    if len(ready) < len(targets):
+        with store.load() as load:
+            load.create(*targets)
+            for table in targets:
+                if keyed_by and table not in ready:
+                    load.cluster(table, [keyed_by])
+
+
 def _state_settings(spark: SparkSession, mode: str) -> dict[str, str]:
     """A query that emits its complete state with every batch has little; one that emits updates has much."""
     if mode == "complete":

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chargemart.functions import measures
 from chargemart.functions.dates import date_key
-from chargemart.operators.joins import lookup_join
+from chargemart.operators.joins import lookup_join, rows_with_keys
 from chargemart.operators.keys import next_key
 from chargemart.plans.dimensions import PERSON_ATTRIBUTES, dimension_source, merge_people
 from chargemart.runtime import concurrently, materialize
@@ -38,6 +38,7 @@ WAITING_HALVES = TableSpec.unconstrained(
     annual_charge="decimal(12,2)",
     currency_code="string",
 )
+HIGHEST_PERSON_KEY = TableSpec.unconstrained("mart", "highest_person_key", person_key="bigint")
 SEGMENT_TOTALS = TableSpec.unconstrained(
     "reports", "segment_totals", **dict.fromkeys(SEGMENT, "string"), facts="bigint", total_charge=measures.MONEY_TOTAL
 )
@@ -57,19 +58,21 @@ def upsert_people(people: DataFrame, store: Store, every: str | None = None) ->
     """Merge arriving people into the store's person dimension; their keys never change afterwards.
 
     Only the arrivals' own profiles and dimension rows take part in a merge, and only the files that
-    hold a changed person are written again.
+    hold a changed person are written again. The highest key is kept, so no batch scans the dimension
+    for it unless another load came between.
     """
 
     def write(batch: DataFrame, load: Load) -> None:
-        arrivals = batch.select("person_id").distinct()
-        dimension = load[DIM_PERSON]
-        known = dimension.join(arrivals, "person_id", "left_semi")
-        profiles = load.once(HEALTH_PROFILE).join(arrivals, "person_id", "left_semi")
-        source = dimension_source(batch, profiles, load)
-        merged = merge_people(known, source, load.run_time, next_key("person_key", dimension))
+        of_arrivals = rows_with_keys(batch, "person_id")
+        keys = load[HIGHEST_PERSON_KEY if load.is_current(HIGHEST_PERSON_KEY, DIM_PERSON) else DIM_PERSON]
+        start = next_key("person_key", keys)
+        source = dimension_source(batch, of_arrivals(load[HEALTH_PROFILE]), load)
+        merged = merge_people(of_arrivals(load[DIM_PERSON]), source, load.run_time, start)
         load.upsert(DIM_PERSON, merged.filter(F.col("merge_action").isin("inserted", "updated")), "person_id")
+        highest = F.greatest(F.max("person_key"), F.lit(start - 1)).alias("person_key")
+        load.replace(HIGHEST_PERSON_KEY, merged.agg(highest), made_from=DIM_PERSON)
 
-    return publish_stream(people, store, [DIM_PERSON], write, every=every)
+    return publish_stream(people, store, [DIM_PERSON], write, every=every, keyed_by="person_id")
 
 
 def people_with_old_keys(before: Tables, after: Tables) -> DataFrame:
@@ -86,7 +89,7 @@ def pair_policies_and_charges(
 
     A half without its partner waits in a table that is published with the facts, and leaves it when
     they meet. Unlike the state of a stream join, that table doesn't grow with the policies that are
-    done. A policy arrives only once, so a late copy of its charge finds no partner and adds nothing.
+    done. A late copy of a charge whose fact exists is dropped.
 
     A pair whose holder is not in the person dimension at that moment is left to the next batch load.
     """
@@ -94,12 +97,13 @@ def pair_policies_and_charges(
     halves = dated.unionByName(charges.dropna(subset=["annual_charge"]), allowMissingColumns=True)
 
     def write(batch: DataFrame, load: Load) -> None:
-        partners = load[WAITING_HALVES].join(batch.select("policy_id").distinct(), "policy_id", "left_semi")
+        of_arrivals = rows_with_keys(batch, "policy_id")
         # Grouping, unlike a join, collapses any number of copies of a charge before the shuffle.
         merged = [F.max(name).alias(name) for name in WAITING_HALVES.names[1:]]
-        met = materialize(partners.unionByName(batch).groupBy("policy_id").agg(*merged))
+        met = of_arrivals(load[WAITING_HALVES]).unionByName(batch).groupBy("policy_id").agg(*merged)
+        met = materialize(met.join(of_arrivals(load[ARRIVED_FACTS]), "policy_id", "left_anti"))
         paired = F.col("policy_start_dt").isNotNull() & F.col("annual_charge").isNotNull()
-        holders = load[DIM_PERSON].select("person_id", "person_key")
+        holders = rows_with_keys(met.filter(paired), "person_id")(load[DIM_PERSON].select("person_id", "person_key"))
         facts = lookup_join(met.filter(paired), holders, "person_id", spread_by="policy_id")
         facts = facts.withColumn("policy_start_date_key", date_key(F.col("policy_start_dt")))
         writes = [
@@ -108,7 +112,7 @@ def pair_policies_and_charges(
         ]
         concurrently(load.spark, writes)
 
-    return publish_stream(halves, store, [ARRIVED_FACTS, WAITING_HALVES], write, every=every)
+    return publish_stream(halves, store, [ARRIVED_FACTS, WAITING_HALVES], write, every=every, keyed_by="policy_id")
 
 
 def track_regional_kpis(facts: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -118,7 +122,8 @@ def track_regional_kpis(facts: DataFrame, store: Store, every: str | None = None
     """
 
     def write(batch: DataFrame, load: Load) -> None:
-        added = charge_cells(load, facts=batch).select(SEGMENT_TOTALS.names)
+        holders = rows_with_keys(batch, "person_key")(load[DIM_PERSON])
+        added = charge_cells(load, facts=batch, holders=holders).select(SEGMENT_TOTALS.names)
         sums = [F.sum(name).alias(name) for name in ("facts", "total_charge")]
         totals = load.replace(SEGMENT_TOTALS, load[SEGMENT_TOTALS].union(added).groupBy(*SEGMENT).agg(*sums))
         total_charge = F.sum("total_charge").alias("total_charge")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chargemart import schema
-from chargemart.runtime import session_settings
+from chargemart.runtime import session_settings, small_frame
 from chargemart.schema import DIM_PERSON, FACT_CHARGE, INSURANCE_LINES, INSURANCE_POLICY, PERSON, POLICY_CHARGE
 from chargemart.sources.store import Store, working_store
 from chargemart.streaming import deliveries, policies, warehouse
@@ -117,7 +117,7 @@ def test_policies_and_charges_wait_for_each_other(feed):
         (3, 10, 20250610, -300, "usd"),
     ]
     waiting = feed.store.tables()[warehouse.WAITING_HALVES].select("policy_id", "annual_charge")
-    assert tuples(waiting) == [(1, 100), (4, 400), (5, None), (7, None), (8, 800)]
+    assert tuples(waiting) == [(4, 400), (5, None), (7, None), (8, 800)]
 
 
 def test_pairing_works_without_adaptive_execution(spark, tmp_path):
@@ -165,6 +165,26 @@ def test_a_lost_checkpoint_is_an_error_rather_than_skipped_rows(spark, store, tm
         deliveries.route_lines(watch_folder(spark, str(tmp_path / "inbox"), INSURANCE_LINES), store).awaitTermination()
 
 
+def test_a_checkpoint_lost_after_the_first_batch_is_an_error_too(spark, store, tmp_path):
+    lines = tmp_path / "inbox"
+    write_rows(lines / "a.parquet", INSURANCE_LINES, [("a", 2, GOOD_LINE, NOW)])
+    deliveries.route_lines(watch_folder(spark, str(lines), INSURANCE_LINES), store).awaitTermination()
+    (tmp_path / "store" / "_streams").rename(tmp_path / "lost")
+    write_rows(lines / "b.parquet", INSURANCE_LINES, [("b", 2, GOOD_LINE, NOW)])
+    with pytest.raises(StreamingQueryException, match="behind its table"):
+        deliveries.route_lines(watch_folder(spark, str(lines), INSURANCE_LINES), store).awaitTermination()
+
+
+def test_streamed_people_are_numbered_after_those_that_another_load_added(spark, tmp_path):
+    feed = Feed(spark, tmp_path, crash=None)
+    feed.run(warehouse.upsert_people, {PERSON: [(3, 33, "male", "southeast", 0, None, NOW)]})
+    with feed.store.load() as load:
+        load.append(DIM_PERSON, small_frame(spark, [(70, 7, 30, 0, 1, 1, 1, NOW)], DIM_PERSON.schema))
+    tables = feed.run(warehouse.upsert_people, {PERSON: [(4, 44, "male", "southeast", 0, None, NOW)]})
+    assert dict(tuples(tables[DIM_PERSON].select("person_id", "person_key"))) == {1: 10, 2: 20, 3: 21, 7: 70, 4: 71}
+    assert tables.stored(DIM_PERSON).sort_by == ["person_id"]
+
+
 def test_a_job_can_keep_running(spark, store, tmp_path):
     for line_no in (2, 3):
         write_rows(tmp_path / "inbox" / f"{line_no}.parquet", INSURANCE_LINES, [("a", line_no, GOOD_LINE, NOW)])
