@@ -7,6 +7,8 @@ from chargemart.plans import (
     dimensions,
     end_to_end,
     facts,
+    history,
+    increment,
     layout,
     maintenance,
     recovery,
@@ -15,7 +17,7 @@ from chargemart.plans import (
     warehouse,
 )
 from chargemart.quality import constraints, deliveries, reconciliation, staged
-from chargemart.reports import dashboard, distribution, estimates, export, portfolio, premium, segments
+from chargemart.reports import accrual, dashboard, distribution, estimates, export, portfolio, premium, segments
 
 _ALL = (
     staging.preview_staging,
@@ -35,11 +37,14 @@ _ALL = (
     warehouse.load_warehouse,
     warehouse.rebuild_warehouse,
     end_to_end.reload_next_delivery,
+    increment.load_staged_increment,
+    history.keep_person_history,
     recovery.resume_stopped_load,
     layout.cluster_fact_table,
     layout.cluster_people_for_lookup,
     layout.cluster_policies_for_lookup,
     catalog.register_catalog_views,
+    catalog.serve_warehouse_across_loads,
     constraints.check_value_constraints,
     constraints.check_required_and_widths,
     constraints.check_unique_keys,
@@ -66,6 +71,7 @@ _ALL = (
     dashboard.sliced_kpis,
     dashboard.rank_cost_drivers,
     dashboard.monthly_charge_trend,
+    accrual.accrue_earned_charges,
     distribution.segment_charge_percentiles,
     distribution.charge_histogram,
     distribution.charge_outliers,

@@ -1,15 +1,19 @@
 """Clustered tables keep every row and let filters skip files."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from chargemart.plans.catalog import serve_warehouse_across_loads
+from chargemart.plans.increment import load_staged_increment
 from chargemart.plans.layout import (
     LOOKUP_ORDER,
     cluster_fact_table,
     cluster_people_for_lookup,
     cluster_policies_for_lookup,
 )
+from chargemart.reports.dashboard import slice_measures
 from chargemart.schema import FACT_CHARGE, HEALTH_PROFILE
 from chargemart.sources.store import read_tables
 from tests.support import physical_plan, tuples
@@ -50,3 +54,28 @@ def test_a_heap_of_copies_is_spread_over_files(spark, odd_dir, tmp_path, as_if_l
     cluster_people_for_lookup(spark, odd_dir, str(tmp_path))
     sizes = [len(file) for file in stored_files(tmp_path / "core" / HEALTH_PROFILE.name, ["bmi"])]
     assert max(sizes) < 0.3 * sum(sizes)
+
+
+def test_served_facts_keep_their_layout_and_their_name_through_loads(spark, odd_dir, tmp_path, as_if_large):
+    serve_warehouse_across_loads(spark, odd_dir, str(tmp_path))
+    load_staged_increment(spark, odd_dir, str(tmp_path))
+    tables = read_tables(spark, str(tmp_path))
+    refreshed, appended = (Path(folder.removeprefix("file:")) for folder in tables.stored(FACT_CHARGE).folders)
+    for folder in (refreshed, appended):
+        assert (months := list(folder.glob("start_month=*")))
+        for month in months:
+            assert_files_continue_one_order(stored_files(month, ["person_key"]))
+
+    served = spark.table("chargemart_mart.fact_insurance_charge")
+    assert tuples(served.drop("start_month")) == tuples(tables[FACT_CHARGE])
+    assert physical_plan(served.filter("start_month = 202401")).count("PartitionFilters: [isnotnull(start_month") == 2
+
+
+def test_a_selection_reaches_the_scans(spark, odd_dir, tmp_path):
+    cluster_fact_table(spark, odd_dir, str(tmp_path))
+    tables, selection = read_tables(spark, str(tmp_path)), {"chosen": {"start_year": [2024], "region": ["southeast"]}}
+    narrow, whole = slice_measures(tables, selection), slice_measures(tables, {**selection, "all": {}})
+    plan = physical_plan(narrow, "formatted")
+    assert re.search(r"PartitionFilters: .*start_month#\w+ >= 2024", plan)
+    assert "GreaterThanOrEqual(policy_start_date_key,2024" in plan and "EqualTo(region_key," in plan
+    assert narrow.first().facts > 0 and tuples(narrow) == tuples(whole.filter("selection = 'chosen'"))

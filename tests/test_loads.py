@@ -11,8 +11,10 @@ from chargemart.definitions import definition
 from chargemart.jobs import JOBS
 from chargemart.operators.dimensions import ConflictingSourceError, scd1_merge
 from chargemart.operators.integrity import EmptyInputError, IntegrityError, enforce_constraints
-from chargemart.plans import maintenance, warehouse
+from chargemart.plans import increment, maintenance, warehouse
 from chargemart.plans.end_to_end import build_from_files, load_delivery
+from chargemart.plans.history import keep_person_history
+from chargemart.plans.increment import run_increment
 from chargemart.plans.staging import stage_files
 from chargemart.plans.warehouse import LoadStopped, run_mart
 from chargemart.reports.dashboard import slice_measures
@@ -33,8 +35,9 @@ from chargemart.schema import (
     WAREHOUSE,
 )
 from chargemart.sources.store import read_tables, working_store
+from chargemart.views.staged import validated_staging
 from tests.odd_tables import odd_rows
-from tests.support import run_sql, tuples, write_tables
+from tests.support import physical_plan, run_sql, tuples, write_tables
 
 FIRST_RUN = datetime(2025, 1, 1, 2, tzinfo=timezone.utc)
 SECOND_RUN = datetime(2025, 2, 1, 2, tzinfo=timezone.utc)
@@ -113,6 +116,15 @@ def test_saved_progress_is_ignored_once_the_input_has_changed(store):
     assert tuples(store.tables()[DIM_PERSON].select("person_id")) == [(1,), (2,), (4,)]
 
 
+def test_a_reset_does_not_resume_a_stopped_refresh(store):
+    export(store, FIRST_PEOPLE)
+    run_mart(store)
+    export(store, SECOND_PEOPLE)
+    with pytest.raises(LoadStopped):
+        run_mart(store, load_id="monday", should_stop=lambda: True)
+    assert run_mart(store, load_id="monday", reset=True).counts == {"dim_person_rows": 3, "fact_rows": 3}
+
+
 def test_a_load_without_start_dates_writes_nothing(store, tmp_path):
     export(store, [(1, 30, "female", "no", "northwest", None)])
     with pytest.raises(EmptyInputError):
@@ -160,14 +172,17 @@ def test_staging_reports_its_count_and_first_rows(store, delivery):
     stage_files(store, delivery)
     report = stage_files(store, delivery)
     assert report.counts == {"rows_loaded": 13}
-    assert [(row.row_id, row.age) for row in report.preview] == list(enumerate(["20"] * 2 + ["50"] * 8, start=1))
+    first_rows = report.previews["first_staged_rows"]
+    assert [(row.row_id, row.age) for row in first_rows] == list(enumerate(["20"] * 2 + ["50"] * 8, start=1))
 
 
 def test_files_reach_the_warehouse_and_a_restart_ends_with_the_same_tables(store, delivery, request):
     report = build_from_files(store, delivery, run_time=FIRST_RUN)
     loaded = dict.fromkeys(["oltp_persons", "oltp_policies", "oltp_charges", "dim_person_rows", "fact_rows"], 12)
     assert report.counts == {"rows_loaded": 13, "rejected_rows": 1, **loaded}
-    assert [tuple(row) for row in report.preview] == [
+    assert [row.row_id for row in report.previews["first_staged_rows"]] == list(range(1, 11))
+    assert [(row.row_id, row.rejected_at.astimezone()) for row in report.previews["last_rejects"]] == [(2, FIRST_RUN)]
+    assert [tuple(row) for row in report.previews["costliest_segments"]] == [
         ("southeast", "female", "yes", 300, 1),
         ("northwest", "male", "no", Decimal("100.01"), 2),
     ]
@@ -264,3 +279,81 @@ def test_checked_tables_are_sound_and_no_row_is_lost(spark, odd_dir, tmp_path):
     for table, quarantine in maintenance.QUARANTINE.items():
         assert checked[quarantine].filter(F.col("reason").isNull()).isEmpty()
         assert tuples(checked[table].union(checked[quarantine].drop("reason"))) == tuples(given[table].distinct())
+
+
+@pytest.mark.parametrize("second_place", ["monday", "tuesday"])
+def test_a_new_export_supersedes_the_working_copies(spark, tmp_path, second_place):
+    output = str(tmp_path / "output")
+    maintenance.publish_checked_core(spark, write_tables(tmp_path / "monday", odd_rows(seed=1)), output)
+    second = write_tables(tmp_path / second_place, odd_rows(seed=2))
+    assert contents(working_store(spark, second, output).tables(), CORE) == contents(read_tables(spark, second), CORE)
+    quarantined = maintenance.publish_checked_core(spark, second, output)
+    assert tuples(quarantined) == tuples(run_sql(second, definition("publish_checked_core")))
+
+
+def test_a_merge_stamps_newcomers_with_the_present_by_default(spark, odd_dir):
+    started = datetime.now(timezone.utc).replace(microsecond=0)
+    newcomers = JOBS["merge_person_dimension"](spark, odd_dir).filter("merge_action = 'inserted'")
+    [(stamp,)] = tuples(newcomers.select("created_utc").distinct())
+    assert started <= stamp <= datetime.now(timezone.utc)
+
+
+def test_a_refresh_numbers_its_facts_without_gaps(spark, odd_dir, as_if_large):
+    ids = tuples(JOBS["load_warehouse"](spark, odd_dir).select("fact_id"))
+    assert ids and ids == [(n,) for n in range(1, len(ids) + 1)]
+
+
+def test_stored_validation_is_read_until_staging_changes(spark, odd_dir, store, delivery, monkeypatch):
+    JOBS["validate_staged_rows"](spark, odd_dir, store.location)
+    with monkeypatch.context() as patch:
+        patch.delattr("chargemart.views.staged.validate")
+        for name in ("write_reject_log", "backfill_policy_charges", "append_new_people", "load_core_tables"):
+            expected = run_sql(odd_dir, definition(name))
+            assert tuples(JOBS[name](spark, odd_dir, store.location).select(expected.column_names)) == tuples(expected)
+    stage_files(store, delivery)
+    restaged = validated_staging(store.tables())
+    assert "RLIKE" in physical_plan(restaged) and restaged.count() == 13
+
+
+def test_an_increment_appends_once_and_reports_numbers_in_use(store, delivery, monkeypatch):
+    export(store, FIRST_PEOPLE)
+    run_mart(store, run_time=FIRST_RUN)
+    stage_files(store, delivery)
+    with store.load() as load:
+        orphan = [(9, 20, "POL-000022", None, None, FIRST_RUN)]
+        load.append(INSURANCE_POLICY, small_frame(store.spark, orphan, INSURANCE_POLICY.schema))
+    before = store.tables()
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(increment, "enforce_constraints", Mock(side_effect=OSError("power cut")))
+        run_increment(store)
+
+    report, records = run_increment(store, SECOND_RUN)
+    assert set(report.counts.values()) == {12} and list(map(len, report.previews.values())) == [10, 1]
+    assert tuples(records.filter("number_clash").select("person_id")) == [(22,)]
+    assert set(run_increment(store)[0].counts.values()) == {0}
+
+    after = store.tables()
+    enforce_constraints(after.frames(WAREHOUSE))
+    assert tuples(after[maintenance.REISSUED_NUMBERS]) == [(11, "POL-000022")]
+    for table in (*CORE, DIM_PERSON, FACT_CHARGE):
+        old, new = set(tuples(before[table])), tuples(after[table])
+        assert old <= set(new) and len(new) == len(old) + 12
+    first_new_fact = after[FACT_CHARGE].filter("fact_id = 4")
+    assert tuples(first_new_fact) == [(4, 10, 4, 20240122, Decimal("100.01"), "USD", SECOND_RUN)]
+
+
+def test_the_history_continues_and_never_changes_an_ended_version(spark, store):
+    third_run = datetime(2025, 3, 1, tzinfo=timezone.utc)
+    export(store, FIRST_PEOPLE)
+    run_mart(store, run_time=FIRST_RUN)
+    for people, run_time in [(SECOND_PEOPLE, SECOND_RUN), (FIRST_PEOPLE, third_run), (FIRST_PEOPLE, None)]:
+        export(store, people)
+        history = keep_person_history(spark, store.location, store.location, run_time)
+    assert tuples(history.select("person_id", "version_no", "age", "valid_from", "valid_to")) == [
+        (1, 1, 30, FIRST_RUN, None),
+        (2, 1, 45, FIRST_RUN, SECOND_RUN),
+        (2, 2, 46, SECOND_RUN, third_run),
+        (2, 3, 45, third_run, None),
+        (3, 1, 52, FIRST_RUN, None),
+        (4, 1, 23, SECOND_RUN, None),
+    ]
