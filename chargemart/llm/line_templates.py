@@ -32,14 +32,16 @@ def remove_template_lines(
     leading_tokens: int = 2,
     similarity: float = 0.7,
     keep_first: bool = False,
+    spared: DataFrame | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Drop the lines whose template occurs in ``min_documents`` or more documents with different texts.
 
     Lines of one template agree in their leading tokens and in at least ``similarity`` of all. With
-    ``keep_first``, the document with the smallest id keeps its lines of each template. Adds ``n_lines``,
-    ``n_removed`` and ``removed_lines``, numbered from 0; input columns of those names are replaced.
+    ``keep_first``, the document with the smallest id keeps its lines of each template. The lines of the
+    column ``text`` of ``spared`` stay everywhere. Adds ``n_lines``, ``n_removed`` and ``removed_lines``,
+    numbered from 0; input columns of those names are replaced.
 
     Whole copies of a document, repeated rows included, count once: they do not make its lines boilerplate.
     Nor does repetition inside one document, however long. Blank lines always stay, null and empty texts stay
@@ -47,9 +49,10 @@ def remove_template_lines(
     """
     texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     with temporary_spool(docs.sparkSession) as keep:
-        lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        lines = _parse(lines.filter(F.col("line").rlike(r"\S")), leading_tokens)
-        lines = keep(lines.select("key", "number", "leaf", "form"))
+        lines = keep(_parse(_lines_of(texts), leading_tokens).select("key", "number", "leaf", "form"))
+        if spared is not None:
+            exempt = keep(_parse(_lines_of(spared.select("text")), leading_tokens).select("form").distinct())
+            lines = keep(lookup_join(lines, exempt, "form", "left_anti"))
 
         forms = keep(_comparable_forms(texts, lines, min_documents, leading_tokens))
         templates = keep(_generalise(forms, min_documents, similarity))
@@ -76,6 +79,12 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
     return remove_template_lines(read_texts(spark, data_dir)).select("doc_id", "text", "n_lines", "n_removed")
 
 
+def _lines_of(texts: DataFrame) -> DataFrame:
+    """Each ``line`` that is not blank, with its ``number``."""
+    lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("number", "line")).drop("text")
+    return lines.filter(F.col("line").rlike(r"\S"))
+
+
 def _parse(lines: DataFrame, leading_tokens: int) -> DataFrame:
     """Add a line's masked ``tokens``, their hash as its ``form``, and the ``leaf`` of the tree that it reaches.
 
@@ -131,7 +140,8 @@ def _recurring_lines(
     lines: DataFrame, min_documents: int, keep_first: bool, keep: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """For each document that loses any, the numbers of its ``removed_lines``."""
-    spread = lines.groupBy("template").agg(F.count_distinct("key.digest").alias("texts"), F.min("key.id").alias("first"))
+    texts, first = F.count_distinct("key.digest").alias("texts"), F.min("key.id").alias("first")
+    spread = lines.groupBy("template").agg(texts, first)
     removed = lookup_join(lines, keep(spread.filter(F.col("texts") >= min_documents)), "template")
     if keep_first:
         removed = removed.filter(~F.col("key.id").eqNullSafe(F.col("first")))

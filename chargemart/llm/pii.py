@@ -37,7 +37,7 @@ def label_snippets(docs: DataFrame, max_examples: int = MAX_EXAMPLES, *, text_co
     text = F.col("text")
     per_document = max(2, -(-max_examples // max(docs.count(), 1)))
     texts = docs.select(F.col(text_col).alias("text")).filter(text != "")
-    texts = texts.select("text", F.xxhash64("text").alias("seed"), F.regexp_instr("text", F.lit("[0-9@]")).alias("sign"))
+    texts = texts.withColumns({"seed": F.xxhash64(text), "sign": F.regexp_instr(text, F.lit("[0-9@]"))})
 
     def snippet(number: Column) -> Column:
         draw = F.xxhash64("seed", number)
@@ -71,7 +71,8 @@ def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, steps: i
     random = np.random.default_rng(0)
     tagger = Tagger.untrained(ALPHABET_SIZE, len(KINDS) + 1, random)
     if examples:
-        symbols, _ = symbols_of([example.piece.ljust(EXAMPLE_CHARS, PADDING) for example in examples], _symbol, np.uint8)
+        padded = [example.piece.ljust(EXAMPLE_CHARS, PADDING) for example in examples]
+        symbols, _ = symbols_of(padded, _symbol, np.uint8)
         tags = np.zeros((len(examples), EXAMPLE_CHARS), np.int8)
         for of_example, example in zip(tags, examples):
             for span in example.spans or ():

@@ -33,7 +33,8 @@ PATTERNS = {
 _LINE_OF_INTEREST = re.compile(r"[0-9@]")
 
 # The wider shapes that a tagged span may have.
-_LOOSE_EMAIL = re.compile(r"(?i)[\w.%+-]+(?: ?@ ?| at | ?[\[(]at[\])] ?)[\w-]+(?:(?:\.| dot | ?[\[(]dot[\])] ?)[\w-]+)+")
+_AT, _DOT = r" ?@ ?| at | ?[\[(]at[\])] ?", r"\.| dot | ?[\[(]dot[\])] ?"
+_LOOSE_EMAIL = re.compile(rf"(?i)[\w.%+-]+(?:{_AT})[\w-]+(?:(?:{_DOT})[\w-]+)+")
 _LOOSE_NUMBER = re.compile(r"[+(]?[0-9][ ()./0-9-]+[0-9]")
 MAX_LOOSE_CHARS = 254
 

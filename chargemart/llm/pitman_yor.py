@@ -153,8 +153,8 @@ class _Sampler:
         sampled, tables, masses, weights = state.agg(F.count("*"), *sums).first()
         lone = self.vocabulary - sampled
         new_table = self.parent.new_table_weight(tables + lone)
-        rest = new_table + lone * (1 - self.parent.discount)
-        self.totals.append(_ParentTotals(tables + lone, new_table / (self.vocabulary + 1), masses + rest, weights + rest))
+        spare, rest = new_table / (self.vocabulary + 1), new_table + lone * (1 - self.parent.discount)
+        self.totals.append(_ParentTotals(tables + lone, spare, masses + rest, weights + rest))
         return state
 
     def average(self, shards: DataFrame, state: DataFrame) -> DataFrame:

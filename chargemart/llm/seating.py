@@ -39,7 +39,8 @@ class PitmanYor:
         tables = np.ones(len(customers), np.int64)
         for width in 2 ** np.arange(1, EXACT_CUSTOMERS.bit_length()):
             dishes = np.flatnonzero((customers > width // 2) & (customers <= width))
-            logs = self._log_stirling[customers[dishes], 1 : width + 1].T + np.outer(range(width), np.log(rates[dishes]))
+            logs = self._log_stirling[customers[dishes], 1 : width + 1].T
+            logs = logs + np.outer(range(width), np.log(rates[dishes]))
             cumulative = np.exp(logs - logs.max(axis=0)).cumsum(axis=0)
             tables[dishes] += (cumulative < cumulative[-1] * random.random(len(dishes))).sum(axis=0)
         crowded = np.flatnonzero(customers > EXACT_CUSTOMERS)

@@ -5,7 +5,9 @@ placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM split
 ),
 windows AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING) AS run
+    SELECT *,
+        string_agg(word, ' ')
+            OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING) AS run
     FROM placed
 ),
 judged AS (

@@ -85,7 +85,8 @@ def remove_repeated_passages(
 
     fields = f"`{text_col}` string, n_words long, n_removed long, duplicate_spans array<struct<start: int, end: int>>"
     marked = attach(docs, row_key(id_col, text_col), spans)
-    return with_fields(marked, chunked_udf(partial(_cut_out, text_col), fields)(F.col(text_col), F.col("duplicate_spans")))
+    cut_out = chunked_udf(partial(_cut_out, text_col), fields)
+    return with_fields(marked, cut_out(F.col(text_col), F.col("duplicate_spans")))
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:

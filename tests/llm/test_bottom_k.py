@@ -31,7 +31,8 @@ def exact(pair):
 
 def test_sketches_that_are_not_full_are_exact(spark):
     text = prose(Random(0), 100)
-    pairs = [(text, text[200:]), (text.upper(), text), (None, ""), ("", "a"), ("a", None), ("a b", "a  b"), ("a " * 900, "a")]
+    pairs = [(text, text[200:]), (text.upper(), text), (None, ""), ("", "a"), ("a", None)]
+    pairs += [("a b", "a  b"), ("a " * 900, "a")]
     assert estimates(spark, pairs, 128) == [pytest.approx(exact(pair)) for pair in pairs]
 
 

@@ -9,7 +9,8 @@ from chargemart.llm.chat import ChatTemplate, chat_tokenizer, format_conversatio
 from tests.llm.support import documents, records
 
 TURNS = "conv_id long, turn long, role string, text string"
-HOSTILE = st.lists(st.sampled_from([*ChatTemplate().markers, "\\", "<", "turn>", "/", "\n", " ", "é", "𝄞"])).map("".join)
+FRAGMENTS = [*ChatTemplate().markers, "\\", "<", "turn>", "/", "\n", " ", "é", "𝄞"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def formatted(spark, turns, **options):

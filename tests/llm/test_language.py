@@ -18,9 +18,11 @@ def plain_kneser_ney(counts, gram):
         return 1 / ALPHABET_SIZE
     lower = plain_kneser_ney(Counter(seen[1:] for seen in counts), gram[1:])
     following = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
+    if not following:
+        return lower
     of_counts = Counter(counts.values())
     discount = (of_counts[1] + 1) / (of_counts[1] + 2 * of_counts[2] + 2)
-    return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following) if following else lower
+    return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following)
 
 
 def trigrams(text):

@@ -31,14 +31,16 @@ def test_recurring_templates_go_and_all_other_lines_stay(spark, as_if_large):
     docs = documents(spark, [*rows, rows[1], *untouched, (40, "All rights reserved.")])
 
     result = records(remove_template_lines(docs))
-    assert Counter((row["doc_id"], row["text"]) for row in result) == Counter([*expected, expected[1], *untouched, (40, "")])
+    expected += [expected[1], *untouched, (40, "")]
+    assert Counter((row["doc_id"], row["text"]) for row in result) == Counter(expected)
     counts = {row["doc_id"]: (row["n_lines"], row["n_removed"], row["removed_lines"]) for row in result}
     assert (counts[1], counts[901], counts[902]) == ((9, 4, [0, 1, 2, 4]), (0, 0, []), (1, 0, []))
 
 
-def test_the_first_document_can_keep_a_template(spark):
-    docs = documents(spark, [(n, f"page {n} of many\n{'own ' * n}") for n in (3, 1, 2)])
-    result = records(remove_template_lines(docs, min_documents=3, keep_first=True))
+def test_the_first_document_and_spared_lines_can_stay(spark):
+    docs = documents(spark, [(n, f"page {n} of many\nto be spared\n{'own ' * n}") for n in (3, 1, 2)])
+    spared = documents(spark, [(1, "first line\nto be spared"), (2, None)])
+    result = records(remove_template_lines(docs, min_documents=3, keep_first=True, spared=spared))
     assert {row["doc_id"]: row["n_removed"] for row in result} == {1: 0, 2: 1, 3: 1}
 
 

@@ -32,7 +32,8 @@ def log_stirling(customers, discount):
 def assert_counts_are_exact(row, text, counts):
     tokens, total = tokens_in(text), counts.total() + 0.5 * (len(counts) + 1)
     assert (row["n_tokens"], row["n_known"]) == (len(tokens), sum(token in counts for token in tokens))
-    assert row["base_score"] == pytest.approx(math.fsum(math.log10((counts[each] + 0.5) / total) for each in tokens), 1e-9)
+    base_score = math.fsum(math.log10((counts[token] + 0.5) / total) for token in tokens)
+    assert row["base_score"] == pytest.approx(base_score, rel=1e-9)
 
 
 @pytest.mark.parametrize(("customers", "rate"), [(2, 0.3), (7, 2), (256, 30), (300, 0.2), (900, 40), (900, 20_000)])
@@ -59,12 +60,13 @@ def test_predictions_approach_the_exact_posterior_mean(spark):
 
     def predicted(customers, tables, word, in_parent):
         mass = customers.get(word, 0) - prior.discount * tables.get(word, 0)
-        return (mass + prior.new_table_weight(sum(tables.values())) * in_parent) / (prior.strength + sum(customers.values()))
+        mass += prior.new_table_weight(sum(tables.values())) * in_parent
+        return mass / (prior.strength + sum(customers.values()))
 
     sums, total = Counter(), 0
     for seating in product(*(range(1, count + 1) for count in pairs.values())):
         rooms = {
-            context: [{w: n for (v, w), n in zip(pairs, counts) if v == context} for counts in (pairs.values(), seating)]
+            context: [{w: n for (v, w), n in zip(pairs, each) if v == context} for each in (pairs.values(), seating)]
             for context in words
         }
         sent = {word: sum(tables.get(word, 0) for _, tables in rooms.values()) for word in words}

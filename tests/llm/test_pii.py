@@ -21,7 +21,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = ["a", "_", "@", "b.c", ".", "-", " ", "\n", "+", "(", "é", "٣", "0", "1.2.", "255", "0256", "4111111111111111"]
+FRAGMENTS = [*"a_@.- \n+(é٣0", "b.c", "x@y.z", "1.2.", "255", "0256", "4111111111111111", "+1 555 010 "]
 
 
 def plain_spans(text):
@@ -30,7 +30,9 @@ def plain_spans(text):
         luhn = sum(digit if place % 2 == 0 else 2 * digit % 9 or digit for place, digit in enumerate(digits[::-1]))
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     matches = [(kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text)]
     return sorted(((kind, *match.span()) for kind, match in matches if valid(kind, match[0])), key=lambda span: span[1])
@@ -42,7 +44,7 @@ def tagger(spark, small_dir):
 
 
 @settings(deadline=None, max_examples=1000, database=None)
-@given(st.lists(st.sampled_from([*FRAGMENTS, "x@y.z", "+1 555 010 "]), max_size=14).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
 def test_the_linear_patterns_equal_the_plain_ones(text):
     assert pattern_spans(text) == plain_spans(text)
 

@@ -60,7 +60,8 @@ def test_crowded_buckets_lose_no_link(spark):
     values = clustered_fingerprints(Random(1), 400)
     links = link_fingerprints(small_frame(spark, zip(values), "fingerprint long"), 2, bucket_rows=8)
     expected = smallest_reachable(values, lambda a, b: (a ^ b).bit_count() <= 2)
-    assert dict(connected_components(links).collect()) == {node: root for node, root in expected.items() if node != root}
+    roots = dict(connected_components(links).collect())
+    assert roots == {node: root for node, root in expected.items() if node != root}
 
 
 def test_a_long_chain_and_a_hub_are_each_one_component(spark):

@@ -23,7 +23,8 @@ def covered_by_brute_force(sequences, window):
 
 
 def block_of(passages):
-    return ReferenceBlock(np.unique(np.concatenate(passages), return_inverse=True)[1], offsets_of([*map(len, passages)]))
+    _, words = np.unique(np.concatenate(passages), return_inverse=True)
+    return ReferenceBlock(words, offsets_of([len(passage) for passage in passages]))
 
 
 @settings(deadline=None, max_examples=300, database=None)
