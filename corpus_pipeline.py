@@ -28,9 +28,11 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Remove lines of recurring templates, recount ``n_chars``, and drop documents that this leaves blank.
 
     Each template stays in its first document, or else a large family of near copies would vanish altogether.
+    The benchmark's own lines stay too: with holes in it, an item that leaked often would escape the later search.
     """
+    options = {"keep_first": True, "spared": read_table(spark, sf_dir, "benchmark")}
     has_content = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
-    cleaned = shielded(docs, lambda rows: remove_template_lines(rows, keep_first=True).filter(has_content))
+    cleaned = shielded(docs, lambda rows: remove_template_lines(rows, **options).filter(has_content))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
