@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,9 @@ from xxhash import xxh3_64_intdigest
 # An odd multiplier with well-spread bits: 2^64 divided by the golden ratio.
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
+_IS_WORD_BYTE = bytes(not bytes([byte]).isspace() for byte in range(256))
+_LOW_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
+
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each sequence starts, followed by where the last one ends."""
@@ -68,15 +71,33 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * powers[:-1], out=sums[1:])
     inverse = np.uint64(pow(int(HASH_BASE), -len(values), 2**64))
-    hashes = (sums[ends] - sums[starts]) * powers[len(values) - starts] * inverse
-    return (hashes ^ (hashes >> np.uint64(32))) * HASH_BASE
+    return _scrambled((sums[ends] - sums[starts]) * powers[len(values) - starts] * inverse)
 
 
 def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of all words between ASCII white space, and each text's offset among them."""
-    words = [text.split() for text in texts]
-    offsets = offsets_of([len(of_text) for of_text in words])
-    return np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, offsets[-1]), offsets
+    """The 64-bit hashes of all words between ASCII white space, and each text's offset among them.
+
+    A word of up to 16 bytes is read as two integers, so that only the few longer ones are hashed one by one.
+    """
+    joined = b" ".join([b"", *texts, b" " * 16])
+    in_word = np.frombuffer(joined.translate(_IS_WORD_BYTE), bool)
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eight_bytes = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    head, tail = (eight_bytes[starts + skip] & _LOW_BYTES.take(lengths - skip, mode="clip") for skip in (0, 8))
+    hashes = _scrambled(_scrambled(head + lengths.view(np.uint64) * HASH_BASE) + tail)
+    long = np.flatnonzero(lengths > 16)
+    hashes[long] = [xxh3_64_intdigest(joined[start:end]) for start, end in edges.reshape(-1, 2)[long].tolist()]
+    return hashes, np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """Mix the bits of each value in place, one to one."""
+    for _ in range(2):
+        values ^= values >> np.uint64(32)
+        values *= HASH_BASE
+    values ^= values >> np.uint64(29)
+    return values
 
 
 def symbols_of(texts: Sequence[str], symbol: Callable[[str], int], dtype: type) -> tuple[np.ndarray, np.ndarray]:

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chargemart.llm.arrays import dense_ids, find, look_up, unpack
+from chargemart.llm.arrays import dense_ids, find, slices_of_size, unpack
 from chargemart.llm.bigram_shards import COMBINE_BYTES, END_TOKEN, PLANNING_FRACTION, Layout, bigrams, parcels
-from chargemart.llm.corpus import attach, flat_column, in_fold, map_chunks, or_empty, read_texts, table_of
+from chargemart.llm.corpus import attach, flat_column, in_fold, map_chunks, read_texts, table_of
 from chargemart.llm.pitman_yor import BigramModel, train_bigram_model
 from chargemart.operators.joins import lookup_join
-from chargemart.runtime import spool
+from chargemart.runtime import spool, temporary_spool
 
-_SUMS = "key long, rows long, n_tokens long, n_known long, base_score double, score double"
+# What is added up for each text. ``rows`` counts the rows that have it.
+_SUMS = {"rows": "long", "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+TOKENS_AT_ONCE = 1 << 18
 
 
 def score_documents(
@@ -40,23 +44,15 @@ def score_documents(
     key = F.xxhash64(id_col, text_col)
     texts = docs.select(F.col(text_col).alias("text"), key.alias("key"))
     sampled = _tokens_by_shard(texts.sample(PLANNING_FRACTION, seed=0), model.layout)
-    tasks = F.ceil(F.sum(F.size("words")) / PLANNING_FRACTION / task_tokens).alias("tasks")
-    busy = spool(sampled.groupBy("shard").agg(tasks).filter(F.col("tasks") > 1))
-
-    struct, tasks = StructType.fromDDL(_SUMS), F.coalesce("tasks", F.lit(1))
-    score_shard = partial(_score_shard, struct, model.tokens, model.vocabulary, model.unknown_probability)
-    sums = []
-    for turn, part in enumerate(model.parts):
-        tokens = lookup_join(_tokens_by_shard(texts, model.layout, turn, len(model.parts)), busy, "shard", "left")
-        tokens = tokens.withColumn("task", F.pmod(F.xxhash64("keys"), tasks))
-        copies = lookup_join(part, busy, "shard", "left").withColumn("task", F.explode(F.sequence(F.lit(0), tasks - 1)))
-        grouped = copies.drop("tasks").groupBy("shard", "task").cogroup(tokens.drop("tasks").groupBy("shard", "task"))
-        sums.append(spool(_add_up(grouped.applyInArrow(lambda shard, rows: score_shard(shard, rows), struct))))
-
-    # Repeated rows share a key, so each gets its part of their sums.
-    scores = _add_up(reduce(DataFrame.union, sums)).select(
-        "key", *((F.col(field.name) / F.col("rows")).cast(field.dataType).alias(field.name) for field in struct[2:])
-    )
+    load = F.sum(F.size("words")) / PLANNING_FRACTION / task_tokens
+    loads = spool(sampled.groupBy("shard").agg(load.alias("load")))
+    busy = spool(loads.filter(F.col("load") > 1).select("shard", F.ceil("load").alias("tasks")))
+    adders = math.ceil((loads.agg(F.sum("load")).first()[0] or 1) / len(model.parts))
+    with temporary_spool(docs.sparkSession) as keep:
+        turns = [keep(_score_turn(texts, model, turn, busy, adders)) for turn in range(len(model.parts))]
+        # Repeated rows share a key, so each gets its part of their sums.
+        shares = [(F.sum(name) / F.sum("rows")).cast(dtype).alias(name) for name, dtype in _SUMS.items()]
+        scores = spool(reduce(DataFrame.union, turns).groupBy("key").agg(*shares).drop("rows"))
     return attach(docs, key, scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens"))))
 
 
@@ -80,29 +76,59 @@ def _tokens_by_shard(texts: DataFrame, layout: Layout, turn: int = 0, turns: int
         chosen = chosen[np.argsort(contexts[chosen])]
         return parcels(shards[chosen], contexts=contexts[chosen], words=words[chosen], keys=keys[chosen])
 
-    return map_chunks(texts, deal, "shard long, contexts array<long>, words array<long>, keys array<long>", COMBINE_BYTES)
-
-
-def _score_shard(
-    struct: StructType, all_tokens: int, vocabulary: int, unknown_probability: float, shard: pa.Table, tokens: pa.Table
-) -> pa.Table:
-    """Sums per text. What depends on one word is taken where it is the context, since that shard knows it."""
-    model = unpack(shard["model"][0])
-    contexts = flat_column(tokens, "contexts")
-    places = find(model["words"], contexts)
-    pairs = places << 32 | find(model["words"], flat_column(tokens, "words"))
-    bonuses = look_up(model["contexts"].astype(np.int64) << 32 | model["dishes"], model["bonus"], pairs, 0.0)
-    counts = np.append(model["customers"], 0)
-    keys, texts = dense_ids(flat_column(tokens, "keys"))
-    sums = {
-        "rows": np.bincount(texts[contexts == END_TOKEN], minlength=len(keys)),
-        "n_tokens": np.bincount(texts),
-        "n_known": np.bincount(texts[places >= 0], minlength=len(keys)),
-        "base_score": np.bincount(texts, np.log10((counts + 0.5) / (all_tokens + 0.5 * (vocabulary + 1)))[places]),
-        "score": np.bincount(texts, np.append(model["base"], np.log10(unknown_probability))[places] + bonuses),
-    }
-    return table_of({"key": keys, **sums}, struct)
-
-
-def _add_up(sums: DataFrame) -> DataFrame:
-    return sums.groupBy("key").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
+    fields = "shard long, contexts array<long>, words array<long>, keys array<long>"
+    return map_chunks(texts, deal, fields, COMBINE_BYTES)
+
+
+def _score_turn(texts: DataFrame, model: BigramModel, turn: int, busy: DataFrame, adders: int) -> DataFrame:
+    """Each text's sums over the shards of one turn. Like the tokens, they travel as lists, to so many tasks."""
+    fields = {"key": "long", **_SUMS}.items()
+    as_rows = StructType.fromDDL(", ".join(f"{name} {dtype}" for name, dtype in fields))
+    as_lists = StructType.fromDDL(", ".join(["shard long", *(f"{name} array<{dtype}>" for name, dtype in fields)]))
+    base_total, unknown_probability = model.tokens + 0.5 * (model.vocabulary + 1), model.unknown_probability
+
+    def score_shard(shard: pa.Table, tokens: pa.Table) -> pa.Table:
+        scorer = _ShardScorer(unpack(shard["model"][0]), base_total, unknown_probability)
+        slices = slices_of_size(pc.list_value_length(tokens["keys"]).to_numpy(), TOKENS_AT_ONCE)
+        parts = [_sums_by_key(scorer.score(tokens[part])) for part in list(slices) or [slice(0)]]
+        sums = _sums_by_key({name: np.concatenate([part[name] for part in parts]) for name in as_rows.names})
+        return table_of(parcels(sums["key"] % adders, **sums), as_lists)
+
+    def add_up(lists: pa.Table) -> pa.Table:
+        return table_of(_sums_by_key({name: flat_column(lists, name) for name in as_rows.names}), as_rows)
+
+    def by_task(rows: DataFrame, task: Column) -> GroupedData:
+        return lookup_join(rows, busy, "shard", "left").withColumn("task", task).drop("tasks").groupBy("shard", "task")
+
+    tasks = F.coalesce("tasks", F.lit(1))
+    copies = by_task(model.parts[turn], F.explode(F.sequence(F.lit(0), tasks - 1)))
+    tokens = by_task(_tokens_by_shard(texts, model.layout, turn, len(model.parts)), F.pmod(F.col("keys")[0], tasks))
+    return copies.cogroup(tokens).applyInArrow(score_shard, as_lists).groupBy("shard").applyInArrow(add_up, as_rows)
+
+
+class _ShardScorer:
+    """One shard of a model. Each table by word ends in the entry for an unknown word."""
+
+    def __init__(self, model: dict[str, np.ndarray], base_total: float, unknown_probability: float):
+        self._words, self._pairs = model["words"], model["contexts"].astype(np.int64) << 32 | model["dishes"]
+        self._by_counts = np.log10((np.append(model["customers"], 0) + 0.5) / base_total)
+        self._base, self._bonus = np.append(model["base"], np.log10(unknown_probability)), np.append(model["bonus"], 0)
+
+    def score(self, tokens: pa.Table) -> dict[str, np.ndarray]:
+        """What each token adds. All that depends on one word is taken where it is the context, whose shard knows it."""
+        contexts = flat_column(tokens, "contexts")
+        places = find(self._words, contexts)
+        pairs = find(self._pairs, places << 32 | find(self._words, flat_column(tokens, "words")))
+        return {
+            "key": flat_column(tokens, "keys"),
+            "rows": contexts == END_TOKEN,
+            "n_tokens": np.ones(len(contexts)),
+            "n_known": places >= 0,
+            "base_score": self._by_counts[places],
+            "score": self._base[places] + self._bonus[pairs],
+        }
+
+
+def _sums_by_key(columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    keys, places = dense_ids(columns["key"])
+    return {"key": keys} | {name: np.bincount(places, columns[name]) for name in _SUMS}
