@@ -72,11 +72,20 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def attach(docs: DataFrame, key: Column, results: DataFrame, how: str = "left") -> DataFrame:
+def per_document(rows: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with the texts.
+
+    It grows with the corpus and its files are far smaller than its rows, so it is never broadcast. Hashing
+    each partition of it lets the texts stream past without being sorted.
+    """
+    return rows.hint("shuffle_hash")
+
+
+def attach(docs: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which has at most one row per value of its column ``key``."""
     key_name, values_name = unused_name(docs, "row_key"), unused_name(docs, "results")
     packed = results.select(F.col("key").alias(key_name), F.struct(*results.drop("key").columns).alias(values_name))
-    joined = docs.withColumn(key_name, key).join(packed, key_name, how)
+    joined = docs.withColumn(key_name, key).join(per_document(packed), key_name, "left")
     return with_fields(joined, F.col(values_name)).drop(key_name, values_name)
 
 

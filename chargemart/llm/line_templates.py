@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargemart.llm.corpus import attach, let, read_texts, row_key, with_fields, words_of
+from chargemart.llm.corpus import attach, let, per_document, read_texts, row_key, with_fields, words_of
 from chargemart.operators.joins import lookup_join
 from chargemart.runtime import spool, temporary_spool
 
@@ -115,7 +115,8 @@ def _comparable_forms(texts: DataFrame, lines: DataFrame, min_documents: int, le
     def wanted_of(parts: Column) -> Column:
         return F.transform("wanted", lambda each: F.struct(parts[each.number].alias("line"), each.lines.alias("lines")))
 
-    forms = _parse(texts.join(examples, "key").select(F.inline(let(F.split("text", "\n"), wanted_of))), leading_tokens)
+    fetched = texts.join(per_document(examples), "key").select(F.inline(let(F.split("text", "\n"), wanted_of)))
+    forms = _parse(fetched, leading_tokens)
     cells = F.transform("tokens", lambda token, position: F.xxhash64("leaf", position, token))
     return forms.select("form", "lines", cells.alias("cells")).dropDuplicates(["form"])
 

@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from chargemart.llm.components import connected_components, unite
-from chargemart.llm.corpus import chunked_udf, map_blocks, or_empty, quoted, read_texts, row_key, unused_name, utf8_of
+from chargemart.llm.corpus import (
+    chunked_udf,
+    map_blocks,
+    or_empty,
+    per_document,
+    quoted,
+    read_texts,
+    row_key,
+    unused_name,
+    utf8_of,
+)
 from chargemart.llm.gray_index import GrayIndex
 from chargemart.operators.joins import lookup_join
 from chargemart.runtime import spool
@@ -93,9 +103,13 @@ def drop_near_duplicates(
     It is the one with the smallest id. Ties, as between repeated rows, are broken by content.
     """
     members = _components(docs, shingle_words, max_distance, id_col, text_col)
-    leaders = members.filter(F.col("key") == F.col("leader")).select("key").distinct()
+    leaders = spool(members.filter(F.col("key") == F.col("leader")).groupBy("key").count())
     key, rank = unused_name(docs, "row_key"), unused_name(docs, "rank")
-    kept = docs.withColumn(key, row_key(id_col, text_col)).join(leaders.toDF(key), key, "left_semi")
+    keyed = docs.withColumn(key, row_key(id_col, text_col))
+    kept = keyed.join(per_document(leaders.select("key").toDF(key)), key, "left_semi")
+    # Only repeated rows need the second shuffle of the texts.
+    if leaders.filter(F.col("count") > 1).isEmpty():
+        return kept.drop(key)
     rest = F.to_json(F.struct(*map(quoted, docs.drop(text_col).columns)))
     ranked = kept.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rest)))
     return ranked.filter(F.col(rank) == 1).drop(key, rank)

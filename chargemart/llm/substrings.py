@@ -26,6 +26,7 @@ from chargemart.llm.corpus import (
     chunked_udf,
     map_blocks,
     map_chunks,
+    per_document,
     read_texts,
     row_key,
     utf8_of,
@@ -78,7 +79,7 @@ def remove_repeated_passages(
         wanted = F.collect_set(F.struct("start", "end", route.alias("route"))).alias("wanted")
         suspects = keep(lookup_join(anchored, shared, "anchor").groupBy("key").agg(wanted))
 
-        suspects = texts.join(suspects, "key").select("text", "key", "wanted")
+        suspects = texts.join(per_document(suspects), "key").select("text", "key", "wanted")
         passages = map_chunks(suspects, partial(_cut_passages, window), f"{place}, route long, words string", 4 << 20)
         spans = map_blocks(passages, "route", partial(_parse_block, window), place, BLOCK_PASSAGES)
         spans = spool(spans.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("duplicate_spans")))
