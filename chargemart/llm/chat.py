@@ -18,9 +18,11 @@ from tokenizers import Tokenizer
 
 from chargemart.llm.corpus import chunked_udf, or_empty, tokenizer_path, with_fields
 from chargemart.operators.joins import lookup_join
+from chargemart.operators.sequences import in_sequence
 from chargemart.runtime import spool
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+TURN_ORDER = ("unnumbered", "turn", "role", "text")
 TURNS_PER_CHUNK = 4096
 
 
@@ -123,23 +125,24 @@ def format_conversations(
             result["loss_mask"].append(span_mask(tokens.offsets, [(lo, hi + beyond_text) for lo, hi in trained]))
         return result
 
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")))
+    in_order = F.sort_array(F.collect_list(F.struct(*TURN_ORDER)))
     conversations = _with_parts(turns, part_bytes).groupBy("conv_id", "part").agg(in_order.alias("turns"))
     fields = "formatted string, token_ids array<int>, loss_mask array<boolean>"
     return with_fields(conversations, chunked_udf(format_chunk, fields, TURNS_PER_CHUNK)(F.col("turns"))).drop("turns")
 
 
 def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Add ``part``, which cuts an oversized conversation into equal ranges of turn numbers."""
+    """Add ``part``, which cuts an oversized conversation into runs of equally many turns."""
     turns = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    turns = turns.withColumn("conversation", F.struct("conv_id"))
+    turns = turns.withColumns({"conversation": F.struct("conv_id"), "unnumbered": F.isnull("turn")})
     size = F.sum(F.octet_length("role") + F.octet_length("text") + 1)
-    number = F.col("turn").cast("double")
-    oversized = (
-        turns.groupBy("conversation")
-        .agg(F.ceil(size / part_bytes).alias("parts"), F.min(number).alias("low"), F.max(number).alias("high"))
-        .filter(F.col("parts") > 1)
-    )
-    progress = (number - F.col("low")) / (F.col("high") - F.col("low") + 1)
-    part = F.coalesce(F.floor(progress * F.col("parts")), F.col("parts"), F.lit(0))
-    return lookup_join(turns, spool(oversized), "conversation", "left", spread_by="turn").withColumn("part", part)
+    part_turns = F.when(size > part_bytes, F.ceil(F.count("*") / size * part_bytes))
+    oversized = spool(turns.groupBy("conversation").agg(part_turns.alias("part_turns")).dropna())
+    if oversized.isEmpty():
+        return turns.withColumn("part", F.lit(0).cast("long"))
+
+    sized = lookup_join(turns, oversized, "conversation", "left", spread_by="turn")
+    whole = F.isnull("part_turns")
+    numbered = in_sequence(spool(sized.filter(~whole)), "conversation", TURN_ORDER)
+    part = F.zeroifnull(F.floor((F.col("position") - 1) / F.col("part_turns")))
+    return numbered.unionByName(sized.filter(whole), allowMissingColumns=True).withColumn("part", part)

@@ -57,8 +57,8 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     assert formatted(spark, []) == {}
 
 
-def test_an_oversized_conversation_is_cut_between_turns(spark):
-    turns = [(1, 1_000 * n, "user", f"turn {n}") for n in range(200)] + [(1, None, "user", "last")]
+def test_an_oversized_conversation_is_cut_between_turns(spark, as_if_large):
+    turns = [(1, n**5, "user", f"turn {n}") for n in range(400)] + [(1, None, "user", "last")] * 200
     rows = formatted(spark, [*turns, (2, 0, "user", "a"), (2, 10**15, "user", "b")], part_bytes=300)
     parts = [ChatTemplate().parse(rows[key]["formatted"]) for key in sorted(rows)]
     assert parts.pop() == [("user", "a"), ("user", "b")]
