@@ -170,7 +170,8 @@ def map_blocks(
 ) -> DataFrame:
     """Bring together the rows that share a value of ``by``, and work on blocks of many whole groups.
 
-    A block is sorted by that column and has about ``block_rows`` rows. The caller keeps groups bounded.
+    A block is sorted by that column and has at most three times ``block_rows``. Only a group of over twice
+    ``block_rows`` can be cut, and each of its pieces then has at least ``block_rows``.
     """
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
@@ -179,9 +180,10 @@ def map_blocks(
         waiting = None
         for batch in batches:
             waiting = batch if waiting is None else pa.concat_batches([waiting, batch])
-            while len(waiting) > block_rows and waiting[by][block_rows] != waiting[by][-1]:
+            while len(waiting) > 3 * block_rows:
                 keys = waiting[by].to_numpy()
-                cut = keys.searchsorted(keys[block_rows], side="right")
+                group_end = keys.searchsorted(keys[block_rows], side="right")
+                cut = group_end if group_end <= 3 * block_rows else 2 * block_rows
                 yield record_batch(work(waiting[:cut]), schema)
                 waiting = waiting[cut:]
         if waiting:

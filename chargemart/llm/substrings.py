@@ -81,7 +81,9 @@ def remove_repeated_passages(
 
         suspects = texts.join(per_document(suspects), "key").select("text", "key", "wanted")
         passages = map_chunks(suspects, partial(_cut_passages, window), f"{place}, route long, words string", 4 << 20)
-        spans = map_blocks(passages, "route", partial(_parse_block, window), place, BLOCK_PASSAGES)
+        # A route too long for a block has only copies of one window, and they match in any piece of it.
+        block_passages = max(BLOCK_PASSAGES, max_anchor_passages)
+        spans = map_blocks(passages, "route", partial(_parse_block, window), place, block_passages)
         spans = spool(spans.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("duplicate_spans")))
 
     fields = f"`{text_col}` string, n_words long, n_removed long, duplicate_spans array<struct<start: int, end: int>>"

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chargemart.definitions import definition
+from chargemart.llm import substrings
 from chargemart.llm.arrays import offsets_of
 from chargemart.llm.relative_lz import ReferenceBlock
 from chargemart.llm.substrings import remove_repeated_passages, repeated_passage_report
@@ -64,6 +65,13 @@ def test_removal_equals_brute_force(spark, window, max_anchor_passages):
     assert all((row["doc_id"], row["text"]) in rows for row in result if not row["duplicate_spans"])
 
 
+def test_a_passage_that_more_tasks_see_than_a_block_holds_is_removed_everywhere(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "BLOCK_PASSAGES", 2)
+    docs = spark.range(17, numPartitions=17).selectExpr("id AS doc_id", "concat(id, ' a b c d ', id) AS text")
+    result = remove_repeated_passages(docs, window=3, max_anchor_passages=2)
+    assert sorted((row.doc_id, row.text) for row in result.collect()) == [(n, f"{n} {n}") for n in range(17)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
