@@ -26,6 +26,10 @@ TABLES_PER_WALK = 16
 # An item enters a table only if the sampled steps fall on so many different words of it.
 MIN_SAMPLED_WORDS = 3
 
+# Walks drift apart for good over very many edits, so a longer item is embedded piece by piece, though verified
+# whole. Some piece of a copy has no more than its share of the edits.
+PIECE_WORDS = 64
+
 # Items whose lengths are within this factor are calibrated together, on so many simulated leaks.
 SIZE_CLASS_RATIO = 1.5
 CALIBRATION_LEAKS = 1000
@@ -102,6 +106,9 @@ class ItemIndex:
     def __init__(self, words: np.ndarray, offsets: np.ndarray, max_edit_rate: float, recall: float):
         self._words, self._starts, self._lengths = words, offsets[:-1], np.diff(offsets) - 1
         self._allowed = np.floor(self._lengths * max_edit_rate + 1e-9).astype(np.int64)
+        pieces = np.maximum(self._lengths // PIECE_WORDS, 1)
+        self._piece_items = owners_of(offsets_of(pieces))
+        self._piece_starts = self._starts[self._piece_items] + PIECE_WORDS * ranges(np.zeros_like(pieces), pieces)
         self.tables: list[_Table] = []
         random = np.random.default_rng(0)
         classes = np.floor(np.log(self._lengths) / np.log(SIZE_CLASS_RATIO))
@@ -112,7 +119,10 @@ class ItemIndex:
         """Rows of (sequence, item, start, end, edits): the closest window for each item found in a sequence."""
         items, places, leads = np.hstack([np.empty((3, 0), np.int64), *self._collisions(words, 0)])
         sequences = np.searchsorted(offsets, places, side="right") - 1
-        candidates = _sorted_rows(np.array([sequences, items, places - leads]), distinct=3)
+        # Collisions of one copy put its start a few words apart. Rounding lets them share one verification.
+        starts = places - leads
+        starts -= starts % (self._allowed[items] + 1)
+        candidates = _sorted_rows(np.array([sequences, items, starts]), distinct=3)
 
         verified = [np.empty((5, 0), np.int64)]
         scales = np.ceil(np.log2(self._lengths[candidates[1]]))
@@ -145,29 +155,30 @@ class ItemIndex:
             if found.mean() >= needed and not len(members):
                 return
             tried = len(self.tables)
-            self._add_table(int(self._lengths[leaked].min()), random)
+            self._add_table(min(self._lengths[leaked].min(), PIECE_WORDS), random)
 
     def _add_table(self, window_words: int, random: np.random.Generator) -> None:
         """A walk takes two steps per word on average. The table holds all items that outlast its steps."""
         steps = sorted(random.choice(2 * window_words, SAMPLED_STEPS, replace=False).tolist())
-        embedded = walk(self._words, self._starts, len(self.tables) // TABLES_PER_WALK, steps)
+        embedded = walk(self._words, self._piece_starts, len(self.tables) // TABLES_PER_WALK, steps)
         places = np.array([embedded[step].places for step in steps])
         varied = np.count_nonzero(np.diff(places, axis=0), axis=0) + 1 >= MIN_SAMPLED_WORDS
-        items = np.flatnonzero(varied & (self._words[places[-1]] != END))
-        keys = self._words[places[:, items]] * HASH_BASE
+        pieces = np.flatnonzero(varied & (self._words[places[-1]] != END))
+        keys = self._words[places[:, pieces]] * HASH_BASE
         for row in range(1, len(keys)):
             keys[row] += keys[row - 1] * HASH_BASE
         order = np.argsort(keys[-1])
-        self.tables.append(_Table(steps, keys[:, order], items[order], (places[0] - self._starts)[items[order]]))
+        items = self._piece_items[pieces[order]]
+        self.tables.append(_Table(steps, keys[:, order], items, places[0, pieces[order]] - self._starts[items]))
 
     def _simulated_leak(self, item: int, random: np.random.Generator) -> np.ndarray:
-        """An item with all the edits that it is allowed, of random kinds and at random places, amid other words."""
-        length = self._lengths[item]
+        """An item, or a few pieces of it, with all the edits allowed, of random kinds and places, amid other words."""
+        length = min(self._lengths[item], 4 * PIECE_WORDS)
         strangers = random.integers(1, 2**64, (3, length), dtype=np.uint64)
         slots = np.array([strangers[0], self._words[self._starts[item] :][:length]]).T
         used = np.tile([False, True], (length, 1))
         substitute_delete_insert = np.array([[True, False], [False, False], [True, True]])
-        edited = random.permutation(length)[: self._allowed[item]]
+        edited = random.permutation(length)[: self._allowed[item] * length // self._lengths[item]]
         used[edited] = substitute_delete_insert[random.integers(3, size=len(edited))]
         return np.concatenate([strangers[1], slots[used], strangers[2], [END]])
 
@@ -181,7 +192,7 @@ class ItemIndex:
         """
         lengths, allowed = self._lengths[items], self._allowed[items]
         low = np.maximum(starts - allowed, offsets[sequences])
-        sizes = np.minimum(starts + lengths + allowed, offsets[sequences + 1] - 1) - low
+        sizes = np.minimum(starts + lengths + 2 * allowed, offsets[sequences + 1] - 1) - low
         columns = np.arange(sizes.max() + 1)
         width, region = len(columns), words.take(low[:, None] + columns[:-1], mode="clip")
 

@@ -15,7 +15,7 @@ def codec():
     return ByteCodec(RANK_FILE)
 
 
-@settings(deadline=None, max_examples=400, database=None)
+@settings(deadline=None, max_examples=400, derandomize=True)
 @given(st.text(" \n\t\r\u00a0\u3000\x1casl'1٣.,é中。𝄞", max_size=60), st.integers(1, 9))
 def test_slicing_changes_no_token(codec, text, slice_chars):
     assert codec.encode(text, slice_chars).tolist() == codec.of_texts.encode_ordinary(text)

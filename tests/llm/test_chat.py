@@ -23,7 +23,7 @@ def under_mask(row):
     return chat_tokenizer().decode(ids, skip_special_tokens=False)
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.tuples(HOSTILE, HOSTILE)))
 def test_no_text_can_pose_as_a_turn(turns):
     template = ChatTemplate()

@@ -57,6 +57,15 @@ def test_the_search_reaches_its_recall_and_reports_exact_distances():
         assert edits == truth[row, item] == distance_to_best_window(items[item], texts[row][start:end])
 
 
+def test_a_long_item_is_found_and_verified_whole():
+    random = Random(3)
+    item = prose(random, 3_000).split()
+    index = ItemIndex(*word_sequences([" ".join(item)]), max_edit_rate=0.15, recall=0.95)
+    texts = [corrupted(item, 450, random), item[400:], item[:2_000]]
+    found = index.search(*word_sequences([" ".join(words) for words in texts]))
+    assert found[:, 0].tolist() == [0, 1] and found[1].tolist() == [1, 0, 0, 2_600, 400]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 500])
 def test_leaks_are_marked_among_odd_rows(spark, block_bytes):
     random = Random(2)

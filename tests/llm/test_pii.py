@@ -43,7 +43,7 @@ def tagger(spark, small_dir):
     return pii.train_tagger(pii.label_snippets(read_texts(spark, small_dir)))
 
 
-@settings(deadline=None, max_examples=1000, database=None)
+@settings(deadline=None, max_examples=1000, derandomize=True)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
 def test_the_linear_patterns_equal_the_plain_ones(text):
     assert pattern_spans(text) == plain_spans(text)

@@ -28,7 +28,7 @@ def block_of(passages):
     return ReferenceBlock(words, offsets_of([len(passage) for passage in passages]))
 
 
-@settings(deadline=None, max_examples=300, database=None)
+@settings(deadline=None, max_examples=300, derandomize=True)
 @given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=30), min_size=1, max_size=5), st.integers(1, 6))
 def test_factors_and_their_boundaries_cover_every_repeat(passages, window):
     covered = [set() for _ in passages]
