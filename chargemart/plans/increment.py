@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chargemart.functions.dates import date_key
 from chargemart.functions.policies import standard_policy
-from chargemart.operators.integrity import enforce_constraints
+from chargemart.operators.integrity import IntegrityError, enforce_constraints
 from chargemart.operators.joins import lookup_join
 from chargemart.operators.keys import surrogate_keys
 from chargemart.plans.dimensions import write_calendar, write_categories
@@ -31,10 +31,14 @@ from chargemart.schema import (
     PERSON,
     POLICY_CHARGE,
 )
+from chargemart.sources.spec import TableSpec
 from chargemart.sources.store import Load, Store, working_store
 
 ID_COLUMNS = ("person_id", "policy_id", "person_key", "fact_id")
 
+# The staged rows that increments have turned into facts since those were last rewritten.
+CARRIED_ROWS = TableSpec.unconstrained("audit", "carried_rows", stg_row_id="bigint")
+
 
 def run_increment(store: Store, run_time: datetime | None = None) -> tuple[LoadReport, DataFrame]:
     """Add a person, profile, policy, charge, dimension row and fact for each valid staged row without a person.
@@ -46,6 +50,7 @@ def run_increment(store: Store, run_time: datetime | None = None) -> tuple[LoadR
     with store.load(run_time=run_time) as load:
         write_validated(load)
         rejects, records = concurrently(store.spark, [partial(write_rejects, load), partial(_new_records, load)])
+        carried = _carried_once(load, records)
         days = records.select(F.col("policy_start_dt").alias("date")).distinct()
         small_dimensions = [partial(write_calendar, load, days), partial(write_categories, load, records, records)]
         concurrently(store.spark, small_dimensions)
@@ -56,6 +61,7 @@ def run_increment(store: Store, run_time: datetime | None = None) -> tuple[LoadR
         sources = dict.fromkeys([PERSON, HEALTH_PROFILE, POLICY_CHARGE, FACT_CHARGE], records) | {DIM_PERSON: keyed}
         added = dict(zip(sources, concurrently(store.spark, [partial(load.append, *each) for each in sources.items()])))
         added[INSURANCE_POLICY], clashing = append_policies(load, records)
+        load.replace(CARRIED_ROWS, carried, made_from=FACT_CHARGE)
         counts = enforce_constraints(added, keys_from=load.frames([DIM_DATE, *CATEGORIES.values()]))
 
     report = LoadReport.of(
@@ -97,6 +103,16 @@ def _new_records(load: Load) -> DataFrame:
     )
 
 
+def _carried_once(load: Load, records: DataFrame) -> DataFrame:
+    """The rows carried so far and now. A new export that lacks an earlier increment's people must not double it."""
+    carried = records.select("stg_row_id")
+    if not load.is_current(CARRIED_ROWS, FACT_CHARGE):
+        return carried
+    if not carried.intersect(load[CARRIED_ROWS]).isEmpty():
+        raise IntegrityError("some staged rows have a fact but no longer a person; refresh the warehouse first")
+    return carried.union(load[CARRIED_ROWS])
+
+
 def _highest_ids(load: Load) -> dict[str, int]:
     """The highest positive value of each id in any table, so that no new row adopts an orphan."""
     ids = [load[t].select([name for name in ID_COLUMNS if name in t.names]) for t in (*CORE, DIM_PERSON, FACT_CHARGE)]

@@ -341,6 +341,10 @@ def test_an_increment_appends_once_and_reports_numbers_in_use(store, delivery, m
     first_new_fact = after[FACT_CHARGE].filter("fact_id = 4")
     assert tuples(first_new_fact) == [(4, 10, 4, 20240122, Decimal("100.01"), "USD", SECOND_RUN)]
 
+    export(store, SECOND_PEOPLE)
+    with pytest.raises(IntegrityError, match="no longer a person"):
+        run_increment(store)
+
 
 def test_the_history_continues_and_never_changes_an_ended_version(spark, store):
     third_run = datetime(2025, 3, 1, tzinfo=timezone.utc)
