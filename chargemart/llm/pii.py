@@ -17,6 +17,7 @@ from chargemart.llm.arrays import run_offsets, symbols_of
 from chargemart.llm.corpus import chunked_udf, or_empty, read_texts, with_fields
 from chargemart.llm.lstm_crf import Tagger
 from chargemart.llm.pii_rules import HARMLESS_LAYOUTS, KINDS, LAYOUTS, Span, is_plausible, made_up_value, pattern_spans
+from chargemart.runtime import spool
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 EXAMPLE_CHARS = 80
@@ -34,9 +35,9 @@ def label_snippets(docs: DataFrame, max_examples: int = MAX_EXAMPLES, *, text_co
     Half of a document's snippets lie around a digit or an at sign, if it has one. The patterns label them.
     Most also get a made-up value: personal data in a spelling that the patterns may miss, or a look-alike.
     """
-    text = F.col("text")
-    per_document = max(2, -(-max_examples // max(docs.count(), 1)))
-    texts = docs.select(F.col(text_col).alias("text")).filter(text != "")
+    text, size = F.col("text"), docs.count()
+    per_document = max(2, -(-max_examples // max(size, 1)))
+    texts = _thinned(docs.select(F.col(text_col).alias("text")), "text", size, max_examples // 2).filter(text != "")
     texts = texts.withColumns({"seed": F.xxhash64(text), "sign": F.regexp_instr(text, F.lit("[0-9@]"))})
 
     def snippet(number: Column) -> Column:
@@ -52,7 +53,7 @@ def label_snippets(docs: DataFrame, max_examples: int = MAX_EXAMPLES, *, text_co
 
     snippets = texts.select(F.inline(F.transform(F.sequence(F.lit(1), F.lit(per_document)), snippet)))
     labels = chunked_udf(label_chunk, f"text string, spans {SPANS}")(text, F.col("draw"))
-    return with_fields(snippets.orderBy("draw").limit(max_examples), labels).drop("draw")
+    return spool(with_fields(snippets.distinct().orderBy("draw").limit(max_examples), labels).drop("draw"))
 
 
 def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, steps: int = TRAINING_STEPS) -> Tagger:
@@ -66,7 +67,7 @@ def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, steps: i
     start = F.col("number") * EXAMPLE_CHARS
     inside = F.filter("spans", lambda span: (span.end > start) & (span.start < start + EXAMPLE_CHARS))
     pieces = pieces.select("piece", start.alias("start"), inside.alias("spans"))
-    examples = pieces.orderBy(F.xxhash64("piece")).take(max_examples)
+    examples = _thinned(pieces, "piece", pieces.count(), max_examples).orderBy(F.xxhash64("piece")).take(max_examples)
 
     random = np.random.default_rng(0)
     tagger = Tagger.untrained(ALPHABET_SIZE, len(KINDS) + 1, random)
@@ -128,6 +129,11 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _thinned(rows: DataFrame, column: str, size: int, wanted: int) -> DataFrame:
+    """Of ``size`` rows, about twice the wanted number by hash, so that choosing among them is bounded work."""
+    return rows.filter(F.xxhash64(F.lit("thinning"), column) / 2.0**64 + 0.5 < 2 * wanted / max(size, 1))
+
+
 def _combined(text: str, matched: list[Span], tagged: list[Span]) -> list[Span]:
     if not tagged:
         return matched
