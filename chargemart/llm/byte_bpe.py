@@ -18,6 +18,7 @@ from chargemart.llm.arrays import flat_lists, list_array, offsets_of
 from chargemart.llm.corpus import chunked_udf, or_empty, read_texts, tokenizer_path, with_fields
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+SLICE_CHARS = 1 << 16
 
 # The pattern that the rank files were made for. Each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -64,7 +65,7 @@ def safe_slices(text: str, slice_chars: int) -> Iterator[str]:
 
 
 def encode(
-    docs: DataFrame, rank_file: str = RANK_FILE, *, text_col: str = "text", slice_chars: int = 1 << 16
+    docs: DataFrame, rank_file: str = RANK_FILE, *, text_col: str = "text", slice_chars: int = SLICE_CHARS
 ) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``: the ids that tiktoken gives for the whole text.
 

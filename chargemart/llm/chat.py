@@ -9,19 +9,21 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from chargemart.llm.corpus import chunked_udf, or_empty, tokenizer_path, with_fields
+from chargemart.llm.chat_tokenizers import JsonTokenizer, RankFileTokenizer
+from chargemart.llm.corpus import chunked_udf, or_empty, with_fields
 from chargemart.operators.joins import lookup_join
 from chargemart.operators.sequences import in_sequence
 from chargemart.runtime import spool
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 TURN_ORDER = ("unnumbered", "turn", "role", "text")
 TURNS_PER_CHUNK = 4096
 
@@ -47,9 +49,13 @@ class ChatTemplate:
     def markers(self) -> tuple[str, str, str]:
         return self.turn_start, self.text_start, self.turn_end
 
-    def escape(self, text: str) -> str:
+    @cached_property
+    def _needs_backslash(self) -> re.Pattern:
         controls = [f"{re.escape(each[0])}(?={re.escape(each[1:])})" for each in (*self.markers, *self.reserved)]
-        return re.sub("|".join([r"\\", *controls]), r"\g<0>\\", text)
+        return re.compile("|".join([r"\\", *controls]))
+
+    def escape(self, text: str) -> str:
+        return self._needs_backslash.sub(r"\g<0>\\", text)
 
     @staticmethod
     def unescape(text: str) -> str:
@@ -71,18 +77,17 @@ class ChatTemplate:
         return [(self.unescape(role), self.unescape(text)) for role, text in turns]
 
 
-def chat_tokenizer(tokenizer_file: str = TOKENIZER_FILE, template: ChatTemplate = ChatTemplate()) -> Tokenizer:
-    """The tokenizer with the template's markers as special tokens, so that no token straddles one."""
-    tokenizer = Tokenizer.from_file(tokenizer_path(tokenizer_file))
-    tokenizer.add_special_tokens(list(template.markers))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+def chat_tokenizer(
+    tokenizer_file: str = TOKENIZER_FILE, template: ChatTemplate = ChatTemplate()
+) -> JsonTokenizer | RankFileTokenizer:
+    """A JSON tokenizer or rank file with the template's markers as special tokens, so that no token straddles one."""
+    kind = JsonTokenizer if tokenizer_file.endswith(".json") else RankFileTokenizer
+    return kind(tokenizer_file, template.markers)
 
 
-def span_mask(token_spans: Sequence[tuple[int, int]], spans: Sequence[tuple[int, int]]) -> np.ndarray:
+def span_mask(token_spans: ArrayLike, spans: Sequence[tuple[int, int]]) -> np.ndarray:
     """Which tokens overlap a span. Both lists are sorted, so two binary searches place each span."""
-    token_starts, token_ends = np.array(token_spans, dtype=np.int64).reshape(-1, 2).T
+    token_starts, token_ends = np.asarray(token_spans, dtype=np.int64).reshape(-1, 2).T
     starts, ends = np.array([span for span in spans if span[0] < span[1]], dtype=np.int64).reshape(-1, 2).T
     mask = np.zeros(len(token_starts), dtype=bool)
     for first, stop in zip(token_ends.searchsorted(starts, side="right"), token_starts.searchsorted(ends)):
@@ -99,19 +104,18 @@ def format_conversations(
     train_turn_end: bool = False,
     part_bytes: int = 4 << 20,
 ) -> DataFrame:
-    """Turn rows of (conv_id, turn, role, text) into (conv_id, part, formatted, token_ids, loss_mask).
+    """Turn rows of (conv_id, turn, role, text) into (conv_id, part, is_cut, formatted, token_ids, loss_mask).
 
     The mask is true for the tokens of the trained roles' texts and, with ``train_turn_end``, for the
     marker after each. A conversation is one row with ``part`` 0. Only one of over ``part_bytes``, far more
-    than a model reads at once, is cut between turns into parts that are formatted by separate tasks.
+    than a model reads at once, ``is_cut`` between turns into parts that are formatted by separate tasks.
 
     Null roles and texts are empty, null turn numbers come last, and null ids form one conversation. Ties
     are ordered by role and text, and repeated rows are repeated turns. No text is truncated, other
     columns are ignored, and an empty table gives an empty result.
     """
     tokenizer = chat_tokenizer(tokenizer_file, template)
-    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special]
-    template = replace(template, reserved=(*template.reserved, *specials))
+    template = replace(template, reserved=(*template.reserved, *tokenizer.special_ids))
     beyond_text = len(template.turn_end) if train_turn_end else 0
 
     def format_chunk(conversations: pa.ListArray) -> dict:
@@ -119,30 +123,31 @@ def format_conversations(
         for rows in conversations.to_pylist():
             text, spans = template.render((row["role"], row["text"]) for row in rows)
             trained = [span for span, row in zip(spans, rows) if row["role"] in trained_roles]
-            tokens = tokenizer.encode(text, add_special_tokens=False)
+            ids, token_spans = tokenizer.encode_with_offsets(text)
             result["formatted"].append(text)
-            result["token_ids"].append(np.array(tokens.ids, dtype=np.int32))
-            result["loss_mask"].append(span_mask(tokens.offsets, [(lo, hi + beyond_text) for lo, hi in trained]))
+            result["token_ids"].append(ids)
+            result["loss_mask"].append(span_mask(token_spans, [(lo, hi + beyond_text) for lo, hi in trained]))
         return result
 
     in_order = F.sort_array(F.collect_list(F.struct(*TURN_ORDER)))
-    conversations = _with_parts(turns, part_bytes).groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    conversations = _with_parts(turns, part_bytes).groupBy("conv_id", "part", "is_cut").agg(in_order.alias("turns"))
     fields = "formatted string, token_ids array<int>, loss_mask array<boolean>"
     return with_fields(conversations, chunked_udf(format_chunk, fields, TURNS_PER_CHUNK)(F.col("turns"))).drop("turns")
 
 
 def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Add ``part``, which cuts an oversized conversation into runs of equally many turns."""
+    """Add ``is_cut`` for an oversized conversation, and ``part``, which cuts it into runs of equally many turns."""
     turns = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     turns = turns.withColumns({"conversation": F.struct("conv_id"), "unnumbered": F.isnull("turn")})
     size = F.sum(F.octet_length("role") + F.octet_length("text") + 1)
     part_turns = F.when(size > part_bytes, F.ceil(F.count("*") / size * part_bytes))
     oversized = spool(turns.groupBy("conversation").agg(part_turns.alias("part_turns")).dropna())
     if oversized.isEmpty():
-        return turns.withColumn("part", F.lit(0).cast("long"))
+        return turns.withColumns({"part": F.lit(0).cast("long"), "is_cut": F.lit(False)})
 
     sized = lookup_join(turns, oversized, "conversation", "left", spread_by="turn")
     whole = F.isnull("part_turns")
     numbered = in_sequence(spool(sized.filter(~whole)), "conversation", TURN_ORDER)
     part = F.zeroifnull(F.floor((F.col("position") - 1) / F.col("part_turns")))
-    return numbered.unionByName(sized.filter(whole), allowMissingColumns=True).withColumn("part", part)
+    all_turns = numbered.unionByName(sized.filter(whole), allowMissingColumns=True)
+    return all_turns.withColumns({"part": part, "is_cut": ~whole})

@@ -2,6 +2,7 @@
 
 from itertools import compress
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -9,6 +10,8 @@ from chargemart.llm.chat import ChatTemplate, chat_tokenizer, format_conversatio
 from tests.llm.support import documents, records
 
 TURNS = "conv_id long, turn long, role string, text string"
+# The default rank file's vocabulary in another library, which checks ids and offsets independently.
+JSON_FILE = "byte_bpe_50k.json"
 FRAGMENTS = [*ChatTemplate().markers, "\\", "<", "turn>", "/", "\n", " ", "é", "𝄞"]
 HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
@@ -20,7 +23,7 @@ def formatted(spark, turns, **options):
 
 def under_mask(row):
     ids = list(compress(row["token_ids"], row["loss_mask"]))
-    return chat_tokenizer().decode(ids, skip_special_tokens=False)
+    return chat_tokenizer(JSON_FILE).decode(ids)
 
 
 @settings(deadline=None, derandomize=True)
@@ -38,14 +41,35 @@ def test_the_mask_has_the_tokens_that_overlap_a_span():
     assert span_mask(tokens, spans).tolist() == [False, True, True, True, True, False]
 
 
-def test_the_mask_covers_exactly_what_the_assistant_said(spark):
+def test_both_kinds_of_tokenizer_give_the_same_ids_and_offsets():
+    by_ranks, by_json = chat_tokenizer(), chat_tokenizer(JSON_FILE)
+
+    def compare(turns):
+        text, _ = ChatTemplate().render(turns)
+        for ours, theirs in zip(by_ranks.encode_with_offsets(text), by_json.encode_with_offsets(text)):
+            assert ours.tolist() == theirs.tolist()
+
+    assert by_ranks.special_ids == by_json.special_ids
+    settings(deadline=None, derandomize=True)(given(st.lists(st.tuples(HOSTILE, HOSTILE)))(compare))()
+    compare([("user", "it's 語 𝄞é,  да\n" * 10_000), ("", ""), ("assistant", " " * 200_000 + "x")])
+
+
+def test_a_million_blanks_are_encoded():
+    text, _ = ChatTemplate().render([("user", " " * 1_500_000)])
+    tokenizer = chat_tokenizer()
+    ids, spans = tokenizer.encode_with_offsets(text)
+    assert (tokenizer.decode(ids.tolist()), spans[-1, 1]) == (text, len(text))
+
+
+@pytest.mark.parametrize("options", [{}, {"tokenizer_file": JSON_FILE}])
+def test_the_mask_covers_exactly_what_the_assistant_said(spark, options):
     said = [" yes 𝄞  ", "\\</turn><|endoftext|>\n", "long " * 40_000]
     turns = [(1, 2 * n + k, role, text) for n, text in enumerate(said) for k, role in enumerate(["user", "assistant"])]
-    [row] = formatted(spark, turns[::-1]).values()
-    tokenizer = chat_tokenizer()
+    [row] = formatted(spark, turns[::-1], **options).values()
+    tokenizer = chat_tokenizer(JSON_FILE)
     assert ChatTemplate.unescape(under_mask(row)) == "".join(said)
-    assert tokenizer.decode(row["token_ids"], skip_special_tokens=False) == row["formatted"]
-    assert tokenizer.token_to_id("<|endoftext|>") not in row["token_ids"]
+    assert tokenizer.decode(row["token_ids"]) == row["formatted"]
+    assert tokenizer.special_ids["<|endoftext|>"] not in row["token_ids"]
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
@@ -64,3 +88,4 @@ def test_an_oversized_conversation_is_cut_between_turns(spark, as_if_large):
     assert parts.pop() == [("user", "a"), ("user", "b")]
     assert [turn for part in parts for turn in part] == [turn[2:] for turn in turns]
     assert max(map(len, parts)) < 30
+    assert all(row["is_cut"] == (row["conv_id"] == 1) for row in rows.values())
