@@ -67,11 +67,16 @@ def approx_distinct_policyholders(spark: SparkSession, data_dir: str, precision:
 def approx_heavy_policyholders(spark: SparkSession, data_dir: str, one_in: int = 100) -> DataFrame:
     """Find the group holders who own at least one in a hundred policies.
 
-    A frequent-items sketch names a few hundred candidates, among them every such holder, and a
-    second scan counts just those. Neither pass shuffles the policies.
+    A frequent-items sketch per bundle of tasks names a few hundred candidates, among them every such
+    holder, and a second scan counts just those. Neither pass shuffles the policies.
     """
     policies = read_tables(spark, data_dir)[INSURANCE_POLICY]
-    candidates = policies.freqItems(["person_id"], support=0.5 / one_in).first()[0]
+    # A bundle's list omits only holders of under a third of the share, and overstates none by a tenth of it.
+    # So the sums put every heavy holder among the first 2 * one_in.
+    frequent = F.call_function("approx_top_k", "person_id", F.lit(5 * one_in), F.lit(40 * one_in))
+    bundles = policies.groupBy((F.spark_partition_id() % SKETCH_BUNDLES).alias("bundle")).agg(frequent.alias("top"))
+    estimates = bundles.select(F.inline("top")).groupBy("item").agg(F.sum("count").alias("estimate"))
+    candidates = [row["item"] for row in estimates.orderBy(F.desc("estimate")).take(2 * one_in)]
     # All other holders fall into one null group, so the window below sees only the candidates and that.
     candidate = F.when(F.col("person_id").isin(candidates), F.col("person_id"))
     return (

@@ -3,10 +3,18 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from chargemart.definitions import definition
-from chargemart.reports.estimates import PERCENTS, approx_charge_quantiles, approx_distinct_policyholders
+from chargemart.reports.estimates import (
+    PERCENTS,
+    SKETCH_BUNDLES,
+    approx_charge_quantiles,
+    approx_distinct_policyholders,
+    approx_heavy_policyholders,
+)
 from chargemart.reports.segments import sample_facts_for_audit
+from chargemart.runtime import session_settings
 from chargemart.views.star import SEGMENT
 from tests.odd_tables import odd_rows
 from tests.support import run_sql, tuples, write_tables
@@ -51,6 +59,19 @@ def test_distinct_holders_are_within_five_percent(spark, data_dir):
         assert estimate[2] == pytest.approx(truth[2], rel=0.05, abs=3)
 
 
+def test_heavy_holders_are_found_whether_spread_over_all_files_or_in_one(spark, odd_dir, tmp_path):
+    number, size = F.col("id"), 200_000
+    holder = F.when(number % 100 == 0, -1).when(number <= 2020, -2).when(number % 100 == 1, -3).otherwise(number)
+    example = spark.read.parquet(f"{odd_dir}/insurance_policy.parquet")
+    same = {field.name: F.lit(value).cast(field.dataType) for field, value in zip(example.schema, example.first())}
+    policies = spark.range(size, numPartitions=SKETCH_BUNDLES + 6).withColumns(same)
+    policies = policies.withColumns({"policy_id": number, "person_id": holder}).drop("id")
+    policies.write.parquet(f"{tmp_path}/insurance_policy.parquet")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        found = approx_heavy_policyholders(spark, str(tmp_path)).collect()
+    assert sorted(found) == [(-2, 2000, size), (-1, 2000, size)]
+
+
 def test_the_audit_sample_is_even_unbiased_and_weighted(spark, data_dir):
     facts = run_sql(data_dir, definition("labelled_facts")).to_pandas()
     sample = sample_facts_for_audit(spark, data_dir).toPandas()
