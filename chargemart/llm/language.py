@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass, fields, replace
 
 import numpy as np
 import pyarrow as pa
@@ -52,14 +52,19 @@ def train_language_models(
     order: int = 4,
     false_reject_rate: float = 0.002,
     sample_bytes: int = 8 << 20,
+    max_languages: int = 1000,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> list[LanguageModel]:
     """Fit and calibrate a model per language, each in a task of its own.
 
     The languages have equal shares of a sample of ``sample_bytes`` of distinct whole texts, drawn by
-    hash, which bounds both the tasks and the models. Rows without a label or a letter are not used.
-    Limits are set to reject at most about ``false_reject_rate`` of a language's own texts.
+    hash, which bounds both the tasks and the models. Rows without a label or a letter are not used, and
+    more than ``max_languages`` labels are refused.
+
+    Limits are set to reject at most about ``false_reject_rate`` of a language's own texts. A language with
+    too few texts for that takes the highest limit of the others. Its model is the vaguest and so the best
+    for any nonsense; without a limit, one stray label would let everything through.
     """
     struct = StructType.fromDDL(_LEVEL_ROWS)
     schema = to_arrow_schema(struct)
@@ -71,13 +76,15 @@ def train_language_models(
         return pa.Table.from_pylist([{**common, "order": n, **asdict(level)} for n, level in levels], schema)
 
     texts = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
-    fitted = _sample(texts.dropna(), sample_bytes).groupBy("lang").applyInArrow(fit_language, struct).toArrow()
+    sample = _sample(texts.dropna(), sample_bytes, max_languages)
+    fitted = sample.groupBy("lang").applyInArrow(fit_language, struct).toArrow()
     models: dict[str, LanguageModel] = {}
     for row in fitted.sort_by([("lang", "ascending"), ("order", "ascending")]).to_struct_array():
         lang = row["lang"].as_py()
         model = models.setdefault(lang, LanguageModel(lang, [], row["limit"].as_py()))
         model.levels.append(Level(*(row[field.name].values.to_numpy() for field in fields(Level))))
-    return list(models.values())
+    highest = max((model.limit for model in models.values() if model.limit < math.inf), default=math.inf)
+    return [replace(model, limit=min(model.limit, highest)) for model in models.values()]
 
 
 def identify_languages(docs: DataFrame, models: Sequence[LanguageModel], *, text_col: str = "text") -> DataFrame:
@@ -117,11 +124,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs.select("doc_id", "held_out", "text"), models).drop("text")
 
 
-def _sample(texts: DataFrame, sample_bytes: int) -> DataFrame:
+def _sample(texts: DataFrame, sample_bytes: int, max_languages: int) -> DataFrame:
     """Of each language, the distinct texts with the smallest hashes, until they fill its share."""
     size = F.octet_length("text")
     variety = spool(texts.groupBy("lang").agg(F.approx_count_distinct("text").alias("n"), F.avg(size).alias("mean")))
-    share = sample_bytes / max(variety.count(), 1)
+    if (languages := variety.count()) > max_languages:
+        raise ValueError(f"the labels name {languages} languages, but max_languages is {max_languages}")
+    share = sample_bytes / max(languages, 1)
 
     # Thinning to a little more than is needed keeps the rest of the corpus out of the shuffle.
     rate = (1.5 * share / (F.col("mean") + 1) + 20) / F.col("n")

@@ -62,6 +62,21 @@ def test_unseen_texts_are_identified_and_strange_ones_rejected(spark, models):
     assert [row["rejected"] for row in result] == [False] * len(known) + [True] * 2
 
 
+def test_a_stray_label_does_not_switch_rejection_off(spark):
+    random = Random(3)
+    rows = [(n, prose(random, 80), "aa") for n in range(40)] + [(40, prose(random, 30, "bb"), "bb")]
+    strange = [(41, "qxj wvp fgd " * 30, None), (42, "αβγ δεζ " * 20, None)]
+    docs = documents(spark, rows + strange, LABELLED)
+    result = records(identify_languages(docs, train_language_models(docs)))
+    assert [row["doc_id"] for row in result if row["rejected"]] == [41, 42]
+
+
+def test_too_many_labels_are_refused(spark):
+    docs = documents(spark, [(n, "some text", f"label {n}") for n in range(3)], LABELLED)
+    with pytest.raises(ValueError, match="3 languages"):
+        train_language_models(docs, max_languages=2)
+
+
 def test_texts_without_a_letter_are_undetermined(spark, models):
     result = records(identify_languages(documents(spark, [*ODD_ROWS, (1, "12 \u0301 ½")]), models))
     undetermined = [(row["lang_pred"], row["score"], row["rejected"]) == ("und", 0, True) for row in result]
