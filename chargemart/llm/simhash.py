@@ -103,16 +103,16 @@ def drop_near_duplicates(
     It is the one with the smallest id. Ties, as between repeated rows, are broken by content.
     """
     members = _components(docs, shingle_words, max_distance, id_col, text_col)
-    leaders = spool(members.filter(F.col("key") == F.col("leader")).groupBy("key").count())
+    copies = spool(members.groupBy("key", (F.col("key") == F.col("leader")).alias("leads")).count())
     key, rank = unused_name(docs, "row_key"), unused_name(docs, "rank")
     keyed = docs.withColumn(key, row_key(id_col, text_col))
-    kept = keyed.join(per_document(leaders.select("key").toDF(key)), key, "left_semi")
-    # Only repeated rows need the second shuffle of the texts.
-    if leaders.filter(F.col("count") > 1).isEmpty():
-        return kept.drop(key)
-    rest = F.to_json(F.struct(*map(quoted, docs.drop(text_col).columns)))
-    ranked = kept.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rest)))
-    return ranked.filter(F.col(rank) == 1).drop(key, rank)
+    # Only repeated rows need a sort. Each task then passes on one of them, and the join shares that shuffle.
+    if not copies.filter(F.col("count") > 1).isEmpty():
+        rest = F.to_json(F.struct(*map(quoted, docs.drop(text_col).columns)))
+        ranked = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rest)))
+        keyed = ranked.filter(F.col(rank) == 1).drop(rank)
+    leaders = copies.filter("leads").select(F.col("key").alias(key))
+    return keyed.join(per_document(leaders), key, "left_semi").drop(key)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

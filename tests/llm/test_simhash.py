@@ -12,6 +12,7 @@ from chargemart.llm.gray_index import GrayIndex, gray_rank
 from chargemart.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups, simhash_groups
 from chargemart.runtime import small_frame
 from tests.llm.support import ODD_ROWS, documents, lower_ascii, prose, records, words_in
+from tests.support import physical_plan
 
 
 def plain_simhash(text):
@@ -89,3 +90,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = Counter((row["doc_id"], row["text"]) for row in records(drop_near_duplicates(docs)))
     assert kept == Counter([(901, None), (5, "no id"), (904, "é𝄞"), (904, "x"), (None, "only without an id")])
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_repeated_rows_are_reduced_before_their_only_shuffle(spark, tmp_path):
+    rows = [(1, "a b c d"), *[(2, "a b c d")] * 500, (3, "other words")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents"))
+    kept = drop_near_duplicates(spark.read.parquet(str(tmp_path / "documents")))
+    _, reduced, below = physical_plan(kept).partition("row_number(), 1, Partial")
+    assert reduced and "Join" not in below
+    assert sorted(row["doc_id"] for row in records(kept)) == [1, 3]
