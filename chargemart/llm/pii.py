@@ -1,12 +1,15 @@
 """Finding email addresses, IP addresses, card numbers and phone numbers with a character-level tagger.
 
 Patterns find the standard spellings. The tagger reads every character as well, and adds what they miss:
-national phone numbers, disguised email addresses, IPv6 and the like.
+national phone numbers, disguised email addresses, IPv6 and the like. From labelled spans it also learns
+kinds that have no pattern, such as names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from random import Random
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,13 @@ OTHER_LETTER, OTHER_CHARACTER, ALPHABET_SIZE = 128, 129, 130
 PADDING = "\n"
 
 
+class SpanTagger(NamedTuple):
+    """A trained network, and the kinds that its tags from 1 on stand for."""
+
+    network: Tagger
+    kinds: tuple[str, ...]
+
+
 def label_snippets(docs: DataFrame, max_examples: int = MAX_EXAMPLES, *, text_col: str = "text") -> DataFrame:
     """Training rows of (text, spans) for a corpus that nobody has labelled: at most ``max_examples`` snippets.
 
@@ -56,33 +66,36 @@ def label_snippets(docs: DataFrame, max_examples: int = MAX_EXAMPLES, *, text_co
     return spool(with_fields(snippets.distinct().orderBy("draw").limit(max_examples), labels).drop("draw"))
 
 
-def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, steps: int = TRAINING_STEPS) -> Tagger:
+def train_tagger(
+    labelled: DataFrame, max_examples: int = MAX_EXAMPLES, steps: int = TRAINING_STEPS, *, kinds: Sequence[str] = KINDS
+) -> SpanTagger:
     """Train on rows of ``text`` and ``spans`` (kind, start, end), cut into short pieces.
 
-    At most ``max_examples`` pieces, drawn by hash, are collected. Null texts are skipped, null spans
-    are none, and a tagger that had no examples tags nothing.
+    At most ``max_examples`` pieces, drawn by hash, are collected. Null texts are skipped. Spans that
+    are null, have a null field or are of none of ``kinds`` are ignored. A tagger that had no examples tags nothing.
     """
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{EXAMPLE_CHARS}}}"), 0)
     pieces = labelled.select("spans", F.posexplode(cut).alias("number", "piece"))
     start = F.col("number") * EXAMPLE_CHARS
     inside = F.filter("spans", lambda span: (span.end > start) & (span.start < start + EXAMPLE_CHARS))
-    pieces = pieces.select("piece", start.alias("start"), inside.alias("spans"))
+    wanted = F.filter(inside, lambda span: span.kind.isin(*kinds))
+    pieces = pieces.select("piece", start.alias("start"), wanted.alias("spans"))
     examples = _thinned(pieces, "piece", pieces.count(), max_examples).orderBy(F.xxhash64("piece")).take(max_examples)
 
     random = np.random.default_rng(0)
-    tagger = Tagger.untrained(ALPHABET_SIZE, len(KINDS) + 1, random)
+    network = Tagger.untrained(ALPHABET_SIZE, len(kinds) + 1, random)
     if examples:
         padded = [example.piece.ljust(EXAMPLE_CHARS, PADDING) for example in examples]
         symbols, _ = symbols_of(padded, _symbol, np.uint8)
         tags = np.zeros((len(examples), EXAMPLE_CHARS), np.int8)
         for of_example, example in zip(tags, examples):
             for span in example.spans or ():
-                of_example[max(span.start - example.start, 0) : span.end - example.start] = KINDS.index(span.kind) + 1
-        tagger.fit(symbols.reshape(tags.shape).T, tags.T, steps, random)
-    return tagger
+                of_example[max(span.start - example.start, 0) : span.end - example.start] = kinds.index(span.kind) + 1
+        network.fit(symbols.reshape(tags.shape).T, tags.T, steps, random)
+    return SpanTagger(network, tuple(kinds))
 
 
-def find_personal_data(docs: DataFrame, tagger: Tagger, *, text_col: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, tagger: SpanTagger, *, text_col: str = "text") -> DataFrame:
     """Add ``pattern_spans``, and ``spans``, which has those and the tagger's. Both are sorted by start and kind.
 
     A tagged span is added if it overlaps no pattern's span and is plausible for its kind. Positions are code
@@ -98,16 +111,30 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, *, text_col: str = "text
     return with_fields(docs, chunked_udf(find_in_chunk, f"pattern_spans {SPANS}, spans {SPANS}")(or_empty(text_col)))
 
 
-def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
+def redact(docs: DataFrame, placeholder: str = "[{kind}]", *, text_col: str = "text") -> DataFrame:
+    """Replace the ``spans`` that ``find_personal_data`` added by a placeholder, which may name their kind.
+
+    Spans that overlap share the placeholder of the first. A text that is null or has no spans stays as it
+    is, and so do all other columns: the spans still refer to the original text. Rows are independent.
+    """
+
+    def redact_chunk(texts: pa.Array, spans: pa.Array) -> dict:
+        rows = zip(texts.to_pylist(), spans.to_pylist())
+        return {"text": [text and _redacted(text, of_text or [], placeholder) for text, of_text in rows]}
+
+    return docs.withColumn(text_col, chunked_udf(redact_chunk, "text string")(F.col(text_col), F.col("spans"))["text"])
+
+
+def tagged_spans(tagger: SpanTagger, texts: list[str]) -> list[list[Span]]:
     """For each text, the runs of characters to which the tagger gives one kind."""
     symbols, offsets = symbols_of([text + PADDING for text in texts], _symbol, np.uint8)
-    tags = tagger.tag(symbols, offsets, _symbol(PADDING))
+    tags = tagger.network.tag(symbols, offsets, _symbol(PADDING))
     tags[offsets[1:] - 1] = 0
     runs = run_offsets(tags)
     found: list[list[Span]] = [[] for _ in texts]
     for run in np.flatnonzero(tags[runs[:-1]]):
         row = np.searchsorted(offsets, runs[run], side="right") - 1
-        found[row].append(Span(KINDS[tags[runs[run]] - 1], *(runs[run : run + 2] - offsets[row]).tolist()))
+        found[row].append(Span(tagger.kinds[tags[runs[run]] - 1], *(runs[run : run + 2] - offsets[row]).tolist()))
     return found
 
 
@@ -148,6 +175,15 @@ def _combined(text: str, matched: list[Span], tagged: list[Span]) -> list[Span]:
     return sorted(matched + added, key=lambda span: span.order)
 
 
+def _redacted(text: str, spans: list[dict], placeholder: str) -> str:
+    pieces, done = [], 0
+    for span in spans:
+        if span["start"] >= done:
+            pieces += text[done : span["start"]], placeholder.format(kind=span["kind"])
+        done = max(done, span["end"])
+    return "".join(pieces) + text[done:]
+
+
 def _labelled(snippet: str, random: Random) -> tuple[str, list[Span]]:
     """A snippet with its spans. One without any usually gets a made-up value between two of its words."""
     if (spans := pattern_spans(snippet)) or random.random() < 0.15:

@@ -20,7 +20,7 @@ class Span(NamedTuple):
 
     @property
     def order(self) -> tuple[int, int]:
-        return self.start, KINDS.index(self.kind)
+        return self.start, (*KINDS, self.kind).index(self.kind)
 
 
 # A match counts if its group took part. Consuming the runs that fail keeps the search linear.
@@ -99,9 +99,11 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def is_plausible(kind: str, value: str) -> bool:
-    """Whether a value that no pattern matched could still be of this kind."""
+    """Whether a value that no pattern matched could still be of this kind. Only ``KINDS`` have a known shape."""
     if len(value) > MAX_LOOSE_CHARS:
         return False
+    if kind not in KINDS:
+        return True
     if kind == "email":
         return bool(_LOOSE_EMAIL.fullmatch(value))
     if kind == "ip":

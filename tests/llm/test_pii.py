@@ -100,6 +100,32 @@ def test_the_tagger_adds_other_spellings_wherever_the_windows_fall(spark, tagger
     assert np.mean([len(each) == 1 and each.items() <= values.items() for each in found]) > 0.9
 
 
+def test_the_tagger_learns_a_kind_of_the_callers_own(spark):
+    random = Random(2)
+
+    def signed(number):
+        before, name = f"{prose(random, 3)} Dr. ", prose(random, 1, "bb")
+        ignored = [None, ("hobby", 0, 2), (None, 0, 2), ("name", None, 2)]
+        return number, f"{before}{name} {prose(random, 2)}", [("name", len(before), len(before + name)), *ignored]
+
+    training, unseen = [signed(n) for n in range(300)], [signed(n) for n in range(50)]
+    labelled = documents(spark, training, f"doc_id long, text string, spans {pii.SPANS}")
+    names = pii.train_tagger(labelled, steps=100, kinds=["name"])
+    result = records(pii.find_personal_data(documents(spark, [row[:2] for row in unseen]), names))
+    found = [[tuple(span.values()) for span in row["spans"]] for row in result]
+    assert np.mean([spans == row[2][:1] for spans, row in zip(found, unseen)]) > 0.9
+
+
+def test_redaction_covers_every_span_and_nothing_else(spark, tagger):
+    long = prose(Random(3), 50_000)
+    rows = [(1, "𝄞 a@b.example, 10.0.0.1."), (2, "call +30569309025904 now"), (3, f"{long} a@b.example")]
+    result = records(pii.redact(pii.find_personal_data(documents(spark, [*rows, *ODD_ROWS]), tagger)))
+    expected = [(1, "𝄞 [email], [ip]."), (2, "call [phone] now"), (3, f"{long} [email]"), *ODD_ROWS]
+    assert [(row["doc_id"], row["text"]) for row in result] == expected
+    assert [span["kind"] for span in result[1]["spans"]] == ["phone", "card"]
+    assert pii.redact(pii.find_personal_data(documents(spark, []), tagger)).collect() == []
+
+
 def test_odd_rows(spark, tagger):
     long = "𝄞 " + prose(Random(1), 160_000) + " on 2024-05-17, version 1.22.3: a@b.example"
     result = records(pii.find_personal_data(documents(spark, [*ODD_ROWS, (1, long)]), tagger))
