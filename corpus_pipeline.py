@@ -2,10 +2,18 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the columns that they were given.
+
+Every stage reads whole texts, however long, and turns an empty table into an empty one. Further columns pass
+through whatever their names and values, but for the two that the last stage replaces. Repeated rows and null ids
+are treated like any other row until near-dedup, which keeps one of each group.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +23,11 @@ from chargemart.llm.decontamination import find_benchmark_leaks
 from chargemart.llm.language import identify_languages, train_language_models
 from chargemart.llm.line_templates import remove_template_lines
 from chargemart.llm.simhash import drop_near_duplicates
-from chargemart.runtime import spool
+from chargemart.runtime import spool, temporary_spool
+from chargemart.sources.files import Folder
+from chargemart.sources.manifest import digest
+
+FINISHED = "_FINISHED"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,6 +41,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Each template stays in its first document, or else a large family of near copies would vanish altogether.
     The benchmark's own lines stay too: with holes in it, an item that leaked often would escape the later search.
+    Texts that were null or blank to begin with pass through.
     """
     options = {"keep_first": True, "spared": read_table(spark, sf_dir, "benchmark")}
     has_content = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
@@ -37,12 +50,15 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of close SimHash fingerprints, and only once."""
+    """Keep the document with the smallest id of each group of close SimHash fingerprints, and only once.
+
+    Null and empty texts are one group. A null id comes last, and ties are broken by content.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark. An empty benchmark drops none."""
+    """Drop the documents that hold an item of the benchmark. Null and empty texts or items match nothing."""
     benchmark = read_table(spark, sf_dir, "benchmark")
     return shielded(docs, lambda rows: find_benchmark_leaks(rows, benchmark).filter(~F.col("contaminated")))
 
@@ -61,9 +77,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written as Parquet and read by the next stage."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``. Each result is written as Parquet and read by the next stage.
+
+    Without ``output``, only the last result is kept, in the shared folder. With it, every stage's result stays
+    there, and a later run on unchanged input tables continues after the last stage that was finished.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = spool(stage(spark, docs, sf_dir))
+    if output is None:
+        with temporary_spool(spark) as keep:
+            for _, stage in STAGES[:-1]:
+                docs = keep(stage(spark, docs, sf_dir))
+            return spool(STAGES[-1][1](spark, docs, sf_dir))
+
+    inputs = Folder(spark, sf_dir)
+    stamp = digest([inputs.location, inputs.last_changes("{documents,benchmark}.parquet")])
+    for name, stage in STAGES:
+        docs = _written_once(spark, f"{output}/{name}/from-{stamp}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def _written_once(spark: SparkSession, location: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Read the finished attempt under ``location``, or make a new one. Unfinished attempts are left alone."""
+    attempts = Folder(spark, location)
+    attempt = min((name for name in attempts.names("*") if attempts.exists(f"{name}/{FINISHED}")), default=None)
+    if attempt is None:
+        attempt = uuid.uuid4().hex
+        compute().write.parquet(f"{attempts.location}/{attempt}", compression="zstd")
+        attempts.create_text(f"{attempt}/{FINISHED}", "")
+    return spark.read.parquet(f"{attempts.location}/{attempt}")
