@@ -1,8 +1,11 @@
+from collections import Counter
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from chargemart.llm.byte_bpe import decode
-from tests.llm.support import documents, prose, records
+from tests.llm.support import ODD_ROWS, documents, prose, records
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string, n_removed string"
 
@@ -44,3 +47,44 @@ def test_stages_keep_the_columns_of_an_empty_table(spark, tmp_path):
     results = [stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES]
     assert all(result.collect() == [] for result in results)
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
+
+
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("language_id", [901, 902, 903, None]),
+        ("line_dedup", []),
+        ("near_dedup", [902, 903, None, 904]),
+        ("decontamination", []),
+        ("byte_bpe", []),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, dropped):
+    folder = write_corpus(spark, tmp_path, [(n, text, None) for n, text in ODD_ROWS], [None, ""])
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = records(stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder))
+    assert Counter(row["doc_id"] for row in result) == Counter(n for n, _ in ODD_ROWS) - Counter(dropped)
+
+
+def test_a_stopped_run_resumes_unless_its_input_changed(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def use_stages(**conditions):
+        def stage(name):
+            return lambda _, docs, __: calls.append(name) or docs.filter(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage(name)) for name in conditions])
+
+    def kept():
+        return sorted(row["doc_id"] for row in records(corpus_pipeline.run(spark, folder, str(tmp_path / "output"))))
+
+    folder = write_corpus(spark, tmp_path, [(n, "text", "aa") for n in range(4)], [])
+    use_stages(first="doc_id > 0", second="assert_true(doc_id < 3) IS NULL")
+    with pytest.raises(Exception, match="is not true"):
+        kept()
+    use_stages(first="doc_id > 0", second="doc_id < 3")
+    assert kept() == kept() == [1, 2]
+    assert calls == ["first", "second", "second"]
+
+    spark.read.parquet(f"{folder}/documents.parquet").write.parquet(f"{folder}/documents.parquet", mode="append")
+    assert kept() == [1, 1, 2, 2]
