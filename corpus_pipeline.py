@@ -10,8 +10,9 @@ are treated like any other row until near-dedup, which keeps one of each group.
 
 from __future__ import annotations
 
+import argparse
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from chargemart.llm.decontamination import find_benchmark_leaks
 from chargemart.llm.language import identify_languages, train_language_models
 from chargemart.llm.line_templates import remove_template_lines
 from chargemart.llm.simhash import drop_near_duplicates
-from chargemart.runtime import spool, temporary_spool
+from chargemart.runtime import build_session, spool, temporary_spool
 from chargemart.sources.files import Folder
 from chargemart.sources.manifest import digest
 
@@ -97,6 +98,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training corpus.")
+    parser.add_argument("data", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="where stage results are kept; a stopped run resumes there")
+    options = parser.parse_args(argv)
+    corpus = run(build_session("corpus pipeline"), options.data, options.output)
+    folder = F.regexp_replace(F.min("_metadata.file_path"), "/[^/]*$", "")
+    documents, tokens, location = corpus.agg(F.count("*"), F.sum("n_tokens"), folder).first()
+    print(f"{documents} documents with {tokens} tokens are in {location}" if documents else "no document is left")
+
+
 def _written_once(spark: SparkSession, location: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Read the finished attempt under ``location``, or make a new one. Unfinished attempts are left alone."""
     attempts = Folder(spark, location)
@@ -106,3 +118,7 @@ def _written_once(spark: SparkSession, location: str, compute: Callable[[], Data
         compute().write.parquet(f"{attempts.location}/{attempt}", compression="zstd")
         attempts.create_text(f"{attempt}/{FINISHED}", "")
     return spark.read.parquet(f"{attempts.location}/{attempt}")
+
+
+if __name__ == "__main__":
+    main()
