@@ -88,3 +88,12 @@ def test_a_stopped_run_resumes_unless_its_input_changed(spark, tmp_path, monkeyp
 
     spark.read.parquet(f"{folder}/documents.parquet").write.parquet(f"{folder}/documents.parquet", mode="append")
     assert kept() == [1, 1, 2, 2]
+
+
+def test_the_command_tells_where_the_corpus_is(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda _: spark)
+    folder = write_corpus(spark, tmp_path, [(1, "one two", "aa"), (2, "One two", "aa"), (3, None, None)], [])
+    corpus_pipeline.main([folder, "--output", str(tmp_path / "output")])
+    summary, _, location = capsys.readouterr().out.strip().partition(" are in ")
+    assert summary == "1 documents with 2 tokens"
+    assert [row["decoded"] for row in records(decode(spark.read.parquet(location)))] == [b"one two"]
