@@ -39,9 +39,9 @@ def remove_template_lines(
     """Drop the lines whose template occurs in ``min_documents`` or more documents with different texts.
 
     Lines of one template agree in their leading tokens and in at least ``similarity`` of all. With
-    ``keep_first``, the document with the smallest id keeps its lines of each template. The lines of the
-    column ``text`` of ``spared`` stay everywhere. Adds ``n_lines``, ``n_removed`` and ``removed_lines``,
-    numbered from 0; input columns of those names are replaced.
+    ``keep_first``, the document with the smallest id keeps its lines of each template, and so do its exact
+    copies: equal texts stay equal. The lines of the column ``text`` of ``spared`` stay everywhere.
+    Adds ``n_lines``, ``n_removed`` and ``removed_lines``, numbered from 0; input columns of those names are replaced.
 
     Whole copies of a document, repeated rows included, count once: they do not make its lines boilerplate.
     Nor does repetition inside one document, however long. Blank lines always stay, null and empty texts stay
@@ -145,5 +145,8 @@ def _recurring_lines(
     spread = lines.groupBy("template").agg(texts, first)
     removed = lookup_join(lines, keep(spread.filter(F.col("texts") >= min_documents)), "template")
     if keep_first:
-        removed = removed.filter(~F.col("key.id").eqNullSafe(F.col("first")))
+        # Several texts can share the smallest id. Their digests then decide.
+        firsts = removed.filter(F.col("key.id").eqNullSafe(F.col("first")))
+        keepers = keep(firsts.groupBy("template").agg(F.min("key.digest").alias("keeper")))
+        removed = lookup_join(lines, keepers, "template").filter(F.col("key.digest") != F.col("keeper"))
     return removed.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))

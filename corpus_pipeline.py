@@ -41,6 +41,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Remove lines of recurring templates, recount ``n_chars``, and drop documents that this leaves blank.
 
     Each template stays in its first document, or else a large family of near copies would vanish altogether.
+    It stays in that document's exact copies as well, so that near-dedup still finds them equal.
     The benchmark's own lines stay too: with holes in it, an item that leaked often would escape the later search.
     Texts that were null or blank to begin with pass through.
     """

@@ -3,6 +3,8 @@
 from collections import Counter
 from random import Random
 
+import pytest
+
 from chargemart.llm.line_templates import remove_template_lines
 from tests.llm.support import ODD_ROWS, documents, prose, records
 
@@ -44,5 +46,13 @@ def test_the_first_document_and_spared_lines_can_stay(spark):
     assert {row["doc_id"]: row["n_removed"] for row in result} == {1: 0, 2: 1, 3: 1}
 
 
+@pytest.mark.parametrize("ids", [(1, 1, 2), (None, None, None), (None, 2, 1)])
+def test_one_text_is_first_even_if_ids_are_shared_or_null(spark, ids):
+    rows = [(n, f"{word}\nthe same footer") for n, word in zip(ids, ["one", "two", "three"])]
+    docs = documents(spark, [*rows, *((None, text) for _, text in rows)])
+    result = records(remove_template_lines(docs, min_documents=3, keep_first=True))
+    assert list(Counter(row["text"] for row in result if row["n_removed"] == 0).values()) == [2]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_template_lines(documents(spark, [])).collect() == []

@@ -41,6 +41,15 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert all(row["score"] == row["n_removed"] == "own" for row in result)
 
 
+def test_copies_of_the_first_holder_of_boilerplate_leave_one_document(spark, tmp_path):
+    random = Random(0)
+    footer, bodies = prose(random, 40), [prose(random, 60) for _ in range(6)]
+    texts = [(n, f"{body}\n{footer}", "aa") for n, body in enumerate([*bodies, bodies[0], bodies[0]])]
+    result = records(decode(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts, []))))
+    expected = list(enumerate([texts[0][1], *bodies[1:]]))
+    assert sorted((row["doc_id"], row["decoded"].decode()) for row in result) == expected
+
+
 def test_stages_keep_the_columns_of_an_empty_table(spark, tmp_path):
     folder = write_corpus(spark, tmp_path, [], [])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
