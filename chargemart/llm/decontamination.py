@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargemart.llm.arrays import list_array, span_hashes, symbols_of
+from chargemart.llm.arrays import list_array, ranges, span_hashes, symbols_of
 from chargemart.llm.cgk import END, MIN_SAMPLED_WORDS, ItemIndex
 from chargemart.llm.corpus import (
     ROW_OVERHEAD_BYTES,
@@ -98,6 +98,24 @@ def find_benchmark_leaks(
     return marked.withColumn("contaminated", F.size("leaks") > 0)
 
 
+def add_leaked_lines(marked: DataFrame, *, text_col: str = "text") -> DataFrame:
+    """Add or replace ``line_numbers``: the lines, from 0, that the ``leaks`` of ``find_benchmark_leaks`` overlap."""
+
+    def lines_under(text: str, leaks: list[dict]) -> list[int]:
+        offsets = word_sequences(text.split("\n"))[1]
+        # A leak's word positions do not count the END after each line.
+        first_words = offsets - np.arange(len(offsets))
+        edges = [[leak["start"] for leak in leaks], [leak["end"] - 1 for leak in leaks]]
+        first, last = np.searchsorted(first_words, edges, side="right") - 1
+        return np.unique(ranges(first, last - first + 1)).tolist()
+
+    def locate_chunk(texts: pa.Array, leaks: pa.Array) -> dict:
+        return {"numbers": list(map(lines_under, texts.to_pylist(), leaks.to_pylist()))}
+
+    located = chunked_udf(locate_chunk, "numbers array<int>")(or_empty(text_col), F.col("leaks"))
+    return marked.withColumn("line_numbers", located["numbers"])
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds benchmark items, which ones and where."""
     marked = find_benchmark_leaks(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))

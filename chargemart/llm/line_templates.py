@@ -33,6 +33,7 @@ def remove_template_lines(
     similarity: float = 0.7,
     keep_first: bool = False,
     spared: DataFrame | None = None,
+    protected: DataFrame | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -40,7 +41,8 @@ def remove_template_lines(
 
     Lines of one template agree in their leading tokens and in at least ``similarity`` of all. With
     ``keep_first``, the document with the smallest id keeps its lines of each template, and so do its exact
-    copies: equal texts stay equal. The lines of the column ``text`` of ``spared`` stay everywhere.
+    copies: equal texts stay equal. The lines of the column ``text`` of ``spared`` stay everywhere. A document
+    with a ``text`` of ``protected`` keeps that row's ``line_numbers``, though they count towards their templates.
     Adds ``n_lines``, ``n_removed`` and ``removed_lines``, numbered from 0; input columns of those names are replaced.
 
     Whole copies of a document, repeated rows included, count once: they do not make its lines boilerplate.
@@ -58,7 +60,12 @@ def remove_template_lines(
         templates = keep(_generalise(forms, min_documents, similarity))
         template = F.coalesce("template", "form").alias("template")
         lines = keep(lookup_join(lines, templates, "form", "left").select("key", "number", template))
-        removed = spool(_recurring_lines(lines, min_documents, keep_first, keep))
+        removed = _recurring_lines(lines, min_documents, keep_first, keep)
+        if protected is not None:
+            places = protected.select(F.xxhash64("text").alias("digest"), F.explode("line_numbers").alias("number"))
+            removed = removed.select("key", "key.digest", "number")
+            removed = lookup_join(removed, keep(places.distinct()), ["digest", "number"], "left_anti")
+        removed = spool(removed.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("removed_lines")))
 
     numbers = F.coalesce("removed_lines", F.array().cast("array<int>"))
 
@@ -140,7 +147,7 @@ def _generalise(forms: DataFrame, min_documents: int, similarity: float) -> Data
 def _recurring_lines(
     lines: DataFrame, min_documents: int, keep_first: bool, keep: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """For each document that loses any, the numbers of its ``removed_lines``."""
+    """The lines whose template recurs; with ``keep_first``, only those outside its first text."""
     texts, first = F.count_distinct("key.digest").alias("texts"), F.min("key.id").alias("first")
     spread = lines.groupBy("template").agg(texts, first)
     removed = lookup_join(lines, keep(spread.filter(F.col("texts") >= min_documents)), "template")
@@ -149,4 +156,4 @@ def _recurring_lines(
         firsts = removed.filter(F.col("key.id").eqNullSafe(F.col("first")))
         keepers = keep(firsts.groupBy("template").agg(F.min("key.digest").alias("keeper")))
         removed = lookup_join(lines, keepers, "template").filter(F.col("key.digest") != F.col("keeper"))
-    return removed.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
+    return removed

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from chargemart.llm.byte_bpe import encode
 from chargemart.llm.corpus import read_table, shielded
-from chargemart.llm.decontamination import find_benchmark_leaks
+from chargemart.llm.decontamination import add_leaked_lines, find_benchmark_leaks
 from chargemart.llm.language import identify_languages, train_language_models
 from chargemart.llm.line_templates import remove_template_lines
 from chargemart.llm.simhash import drop_near_duplicates
@@ -42,12 +42,16 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Each template stays in its first document, or else a large family of near copies would vanish altogether.
     It stays in that document's exact copies as well, so that near-dedup still finds them equal.
-    The benchmark's own lines stay too: with holes in it, an item that leaked often would escape the later search.
+    The benchmark's own lines stay too, and every line that a leak overlaps, even in part: with holes in it, an item
+    that leaked often would escape the later search.
     Texts that were null or blank to begin with pass through.
     """
-    options = {"keep_first": True, "spared": read_table(spark, sf_dir, "benchmark")}
+    benchmark = read_table(spark, sf_dir, "benchmark")
     has_content = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
-    cleaned = shielded(docs, lambda rows: remove_template_lines(rows, **options).filter(has_content))
+    with temporary_spool(spark) as keep:
+        contaminated = keep(find_benchmark_leaks(docs.select("doc_id", "text"), benchmark).filter("contaminated"))
+        options = {"keep_first": True, "spared": benchmark, "protected": add_leaked_lines(contaminated)}
+        cleaned = shielded(docs, lambda rows: remove_template_lines(rows, **options).filter(has_content))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from chargemart.llm.byte_bpe import decode
+from chargemart.llm.corpus import read_table
 from tests.llm.support import ODD_ROWS, documents, prose, records
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string, n_removed string"
@@ -50,6 +51,36 @@ def test_copies_of_the_first_holder_of_boilerplate_leave_one_document(spark, tmp
     assert sorted((row["doc_id"], row["decoded"].decode()) for row in result) == expected
 
 
+@pytest.mark.parametrize("edited", [False, True])
+def test_a_leak_that_starts_and_ends_inside_recurring_lines_is_still_dropped(spark, tmp_path, edited):
+    # The benchmark item and its leaks, with or without a changed word, are made up for the test.
+    random = Random(0)
+    before, head, inner, tail, after, footer = (prose(random, 12) for _ in range(6))
+    item = f"{head}\n{inner}\n{tail}"
+    leak = item.replace(inner, f"{inner} kari") if edited else item
+    family = [f"{prose(random, 10)}\n\n{before} {leak} {after}" for _ in range(6)]
+    clean = [prose(random, 80) for _ in range(6)]
+    texts = [(n, f"{text}\n{footer}", "aa") for n, text in enumerate([*clean, *family])]
+    folder = write_corpus(spark, tmp_path, texts, [item])
+
+    assert sorted(row["doc_id"] for row in records(corpus_pipeline.run(spark, folder))) == list(range(6))
+    cleaned = records(corpus_pipeline.remove_boilerplate(spark, read_table(spark, folder, "documents"), folder))
+    assert sorted(row["text"] for row in cleaned) == sorted([texts[0][1], *clean[1:], *family])
+
+
+def test_only_the_lines_under_a_leak_stay_and_they_still_count_as_boilerplate(spark, tmp_path):
+    # The benchmark item and its leaks are made up for the test.
+    item, opening, closing = "one two three\nfour five six", "One, two: three!", "(four five six)"
+    banner, words = "欢迎 it's Straße\n* * *", ["red", "green", "blue", "black"]
+    texts = [f"{banner}\n{opening}\nfirst\nthe end", f"{opening}\nsecond"]
+    texts += [f"{word}\n{banner}\n{opening}\n{closing}\nthe end" for word in words]
+    folder = write_corpus(spark, tmp_path, [(n, text, "aa") for n, text in enumerate(texts)], [item])
+
+    cleaned = records(corpus_pipeline.remove_boilerplate(spark, read_table(spark, folder, "documents"), folder))
+    expected = [texts[0], "second", *(f"{word}\n{opening}\n{closing}" for word in words)]
+    assert sorted((row["doc_id"], row["text"]) for row in cleaned) == list(enumerate(expected))
+
+
 def test_stages_keep_the_columns_of_an_empty_table(spark, tmp_path):
     folder = write_corpus(spark, tmp_path, [], [])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
