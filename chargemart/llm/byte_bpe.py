@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargemart.llm.arrays import flat_lists, list_array, offsets_of
-from chargemart.llm.corpus import chunked_udf, or_empty, read_texts, tokenizer_path, with_fields
+from chargemart.llm.corpus import chunked_udf, or_empty, read_texts, tokenizer_path, utf8_of, with_fields
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SLICE_CHARS = 1 << 16
@@ -65,22 +65,34 @@ def safe_slices(text: str, slice_chars: int) -> Iterator[str]:
 
 
 def encode(
-    docs: DataFrame, rank_file: str = RANK_FILE, *, text_col: str = "text", slice_chars: int = SLICE_CHARS
+    docs: DataFrame,
+    rank_file: str = RANK_FILE,
+    *,
+    text_col: str = "text",
+    slice_chars: int = SLICE_CHARS,
+    verify: bool = False,
 ) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``: the ids that tiktoken gives for the whole text.
 
     A null or empty text has no tokens, and the names of special tokens are ordinary text. A long text is
     encoded in slices, which bounds the encoder's memory and changes no id. Rows are independent, so
     repeats and nulls in other columns pass through; input columns with a result's name are replaced.
+
+    With ``verify``, each row's ids are decoded again, and ``round_trip`` tells whether they give the text's bytes.
     """
     codec = ByteCodec(rank_file)
 
     def encode_chunk(texts: pa.Array) -> dict:
         ids = [codec.encode(text, slice_chars) for text in texts.to_pylist()]
         lengths = [len(of_text) for of_text in ids]
-        return {"token_ids": list_array(offsets_of(lengths), np.concatenate(ids).view(np.int32)), "n_tokens": lengths}
-
-    return with_fields(docs, chunked_udf(encode_chunk, "token_ids array<int>, n_tokens long")(or_empty(text_col)))
+        added = {"token_ids": list_array(offsets_of(lengths), np.concatenate(ids).view(np.int32)), "n_tokens": lengths}
+        if verify:
+            decoded = (codec.of_texts.decode_bytes(of_text.tolist()) for of_text in ids)
+            added["round_trip"] = [back == text for back, text in zip(decoded, utf8_of(texts))]
+        return added
+
+    fields = "token_ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
+    return with_fields(docs, chunked_udf(encode_chunk, fields)(or_empty(text_col)))
 
 
 def decode(rows: DataFrame, rank_file: str = RANK_FILE, *, ids_col: str = "token_ids") -> DataFrame:

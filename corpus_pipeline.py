@@ -4,7 +4,7 @@ Each stage takes a session, the documents that the stage before it kept, and the
 tables. All but the last return the columns that they were given.
 
 Every stage reads whole texts, however long, and turns an empty table into an empty one. Further columns pass
-through whatever their names and values, but for the two that the last stage replaces. Repeated rows and null ids
+through whatever their names and values, but for the three that the last stage replaces. Repeated rows and null ids
 are treated like any other row until near-dedup, which keeps one of each group.
 """
 
@@ -70,8 +70,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``. A null or empty text has none."""
-    return encode(docs).drop("text")
+    """Replace each text by its ``token_ids`` and ``n_tokens``. A null or empty text has none.
+
+    All ids are decoded again, and ``round_trip`` tells whether they give back the text, byte for byte.
+    """
+    return encode(docs, verify=True).drop("text")
 
 
 STAGES = [

@@ -2,8 +2,10 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from chargemart.llm import byte_bpe
 from chargemart.llm.byte_bpe import decode
 from chargemart.llm.corpus import read_table
 from tests.llm.support import ODD_ROWS, documents, prose, records
@@ -81,6 +83,24 @@ def test_only_the_lines_under_a_leak_stay_and_they_still_count_as_boilerplate(sp
     assert sorted((row["doc_id"], row["text"]) for row in cleaned) == list(enumerate(expected))
 
 
+def test_the_last_stage_tells_whether_the_ids_decode_to_the_text(spark, tmp_path, monkeypatch):
+    def round_trips():
+        docs = documents(spark, [*ODD_ROWS, (1, "Upper Case")]).withColumn("decoded", F.lit("own"))
+        result = records(corpus_pipeline.tokenize(spark, docs, str(tmp_path)))
+        assert all(row["decoded"] == "own" and "text" not in row for row in result)
+        return Counter((row["doc_id"], row["round_trip"]) for row in result)
+
+    # A fault made up for the test: this codec loses the case of letters.
+    class LossyCodec(byte_bpe.ByteCodec):
+        def encode(self, text, slice_chars):
+            return super().encode(text.lower(), slice_chars)
+
+    unharmed = [(n, True) for n, _ in ODD_ROWS]
+    assert round_trips() == Counter([*unharmed, (1, True)])
+    monkeypatch.setattr(byte_bpe, "ByteCodec", LossyCodec)
+    assert round_trips() == Counter([*unharmed, (1, False)])
+
+
 def test_stages_keep_the_columns_of_an_empty_table(spark, tmp_path):
     folder = write_corpus(spark, tmp_path, [], [])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
