@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from chargemart.runtime import concurrently
+from chargemart.runtime import concurrently, materialize, session_settings
 from chargemart.sources.spec import TableSpec
 
 Frames = Mapping[TableSpec, DataFrame]
 
 ROW_RULES = ("not_null", "width", "check")
 
+# A task that counts key values needs 100 to 250 bytes of memory for each, as nearly all of them differ.
+VALUES_PER_TASK = 1_000_000
+
 
 class IntegrityError(RuntimeError):
     """Tables break their constraints and must not be published."""
@@ -95,6 +99,9 @@ def check_keys(frames: Frames, unique: Sequence[KeyColumn] = (), foreign: Foreig
     Instead of one grouping or join per constraint, each table is scanned once and all constraints
     share one shuffle, which counts each value in its own column and in those that refer to it. The
     counts are combined before that shuffle, so a hot value costs no more than any other.
+
+    The tables' rows are counted first, so that larger tables get more tasks and not larger ones. The
+    check then runs at once, and its findings are kept in the shared folder.
     """
     families = _families(unique, foreign or {})
     findings = []
@@ -107,7 +114,7 @@ def check_keys(frames: Frames, unique: Sequence[KeyColumn] = (), foreign: Foreig
                     f"'{member.column}' AS column_name, '{rule}' AS rule_name, n{place} AS n_rows), NULL)"
                 )
     counts = [F.expr(f"count_if(place = {place}) AS n{place}") for place in range(max(map(len, families)))]
-    return (
+    breaches = (
         _key_values(frames, families)
         .groupBy("family", "number", "text")
         .agg(*counts)
@@ -115,6 +122,9 @@ def check_keys(frames: Frames, unique: Sequence[KeyColumn] = (), foreign: Foreig
         .selectExpr(f"inline(array({', '.join(findings)}))", "coalesce(text, string(number)) AS key_value")
         .filter("n_rows IS NOT NULL")
     )
+    spark = breaches.sparkSession
+    with session_settings(spark, _task_settings(spark, frames, families)):
+        return materialize(breaches)
 
 
 def count_key_violations(frames: Frames) -> DataFrame:
@@ -171,6 +181,26 @@ def _families(unique: Sequence[KeyColumn], foreign: ForeignKeys) -> list[list[Ke
     return list(families.values())
 
 
+def _task_settings(spark: SparkSession, frames: Frames, families: Sequence[Sequence[KeyColumn]]) -> dict[str, str]:
+    """Settings that give a task about ``VALUES_PER_TASK`` values at most, before and after the shuffle.
+
+    Spark sizes tasks by compressed bytes, which for keys are a tenth or less of the memory that counting
+    them takes. A scan cannot be cut finer than the row groups of its files.
+    """
+    columns = Counter(member.table for members in families for member in members)
+    rows = concurrently(spark, [frames[table].count for table in columns])
+    values = [n_rows * n_columns for n_rows, n_columns in zip(rows, columns.values(), strict=True)]
+
+    def tasks(n_values: int) -> str:
+        return str(max(math.ceil(n_values / VALUES_PER_TASK), spark.sparkContext.defaultParallelism))
+
+    return {
+        "spark.sql.files.minPartitionNum": tasks(max(values)),
+        "spark.sql.shuffle.partitions": tasks(sum(values)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+
 def _key_values(frames: Frames, families: Sequence[Sequence[KeyColumn]]) -> DataFrame:
     """Every non-null value, as ``number`` or ``text``, with its column's ``family`` and ``place`` in it."""
     entries = defaultdict(list)

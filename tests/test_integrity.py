@@ -1,15 +1,29 @@
 """Every planted violation stops a publication."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from chargemart.operators import integrity
 from chargemart.operators.cascade import cascade_delete
-from chargemart.operators.integrity import EmptyInputError, IntegrityError, enforce_constraints, require_non_empty
+from chargemart.operators.integrity import (
+    EmptyInputError,
+    IntegrityError,
+    KeyColumn,
+    check_keys,
+    enforce_constraints,
+    require_non_empty,
+)
 from chargemart.plans.core import run_core
+from chargemart.runtime import session_settings
 from chargemart.schema import CORE, HEALTH_PROFILE, INSURANCE_POLICY, PERSON, POLICY_CHARGE
 from chargemart.sources.store import working_store
+from tests.support import tuples
 
 FAR_BELOW = -(2**62) - 1
+PERSON_ID = KeyColumn(PERSON, "person_id")
+SMALL_TASK = 1000
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +33,13 @@ def clean(spark, odd_dir):
     return store.tables().frames(CORE)
 
 
+@pytest.fixture(params=[3, 9])
+def many_values(request, spark, monkeypatch):
+    """A number of values that fills several tasks on every core."""
+    monkeypatch.setattr(integrity, "VALUES_PER_TASK", SMALL_TASK)
+    return request.param * spark.sparkContext.defaultParallelism * SMALL_TASK
+
+
 def changed(frames, table, column, values):
     value = F.col(column)
     for key, new in values.items():
@@ -51,6 +72,36 @@ def test_sound_tables_pass_and_are_counted(clean):
     assert enforce_constraints(no_lineage) == dict.fromkeys(CORE, clean[PERSON].count())
 
 
+def test_more_keys_are_counted_by_more_tasks_not_by_larger_ones(spark, many_values):
+    twice = spark.range(many_values).selectExpr("id div 2 * 1000003 AS person_id")
+    repeated = check_keys({PERSON: twice}, unique=[PERSON_ID])
+    assert max(size for _, size in tuples(repeated.groupBy(F.spark_partition_id()).count())) <= SMALL_TASK
+    assert tuples(repeated.select("key_value", "n_rows")) == sorted(
+        (str(n * 1000003), 2) for n in range(many_values // 2)
+    )
+
+
+def test_more_keys_are_read_by_more_tasks_not_by_larger_ones(spark, tmp_path, many_values):
+    pq.write_table(pa.table({"id": range(many_values)}), tmp_path / "people.parquet", row_group_size=SMALL_TASK // 4)
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "0"}):
+        # With the reading task as the key, the findings tell how many rows each task read.
+        by_task = spark.read.parquet(str(tmp_path)).select(F.spark_partition_id().alias("person_id"))
+        sizes = [found.n_rows for found in check_keys({PERSON: by_task}, unique=[PERSON_ID]).collect()]
+    assert sum(sizes) == many_values
+    assert max(sizes) <= 1.5 * SMALL_TASK
+
+
+def test_orphans_of_a_hot_key_are_counted_and_the_session_keeps_its_settings(spark, many_values):
+    frames = {
+        PERSON: spark.range(1, many_values - 1).toDF("person_id"),
+        INSURANCE_POLICY: spark.range(many_values).selectExpr("IF(id % 3 = 0, 0, nullif(id, 1)) AS person_id"),
+    }
+    settings = spark.conf.getAll
+    orphans = check_keys(frames, foreign={KeyColumn(INSURANCE_POLICY, "person_id"): PERSON_ID})
+    assert tuples(orphans.select("key_value", "n_rows")) == [("0", many_values // 3), (str(many_values - 1), 1)]
+    assert spark.conf.getAll == settings
+
+
 def test_a_deletion_cascades_down_but_not_up(spark, clean):
     def removed(table):
         remaining = cascade_delete(clean, table, spark.range(7, 9).toDF(table.key))
